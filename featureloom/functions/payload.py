@@ -23,7 +23,9 @@ def parse_payload(text: ColumnOrName) -> Column:
     text = as_column(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     parsed = F.try_parse_json(F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), wrapped))
-    return F.when(text_at(parsed, "$[1]") == _END_MARK, value_at(parsed, "$[0]"))
+    # Spark shares one parse between both uses only if neither sits in a conditional branch.
+    index = F.when(text_at(parsed, "$[1]") == _END_MARK, 0)
+    return F.get(F.array(value_at(parsed, "$[0]")), index)
 
 
 def value_at(payload: ColumnOrName, path: str) -> Column:

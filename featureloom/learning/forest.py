@@ -13,19 +13,16 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import by_position, where_known
+from featureloom.functions.columns import by_position, select_exactly
 from featureloom.learning.splits import SEED
-from featureloom.session import concurrently
+from featureloom.operators.quantiles import column_medians
 from featureloom.sources.files import Location
+from featureloom.sources.workspace import cached
 from featureloom.transforms.imputation import Imputer
 from featureloom.transforms.scaling import StandardScaler
 
 Fill = Literal["zero", "median"]
 
-_MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_predicted"}
-_ROWS_PER_PARTITION = 250_000
-_FEWEST_PARTITIONS = 4
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -37,15 +34,22 @@ class ForestSettings:
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def mllib_params(self, rows: int) -> dict[str, Any]:
-        """The MLlib parameters. Small training sets get smaller leaves, so that trees can split."""
-        return _MLLIB_COLUMNS | {
+    def estimator(self, classify: bool, rows: int) -> RandomForestRegressor | RandomForestClassifier:
+        """The MLlib estimator. Small training sets get smaller leaves, so that trees can split."""
+        params = {
+            "featuresCol": "_features",
+            "labelCol": "_label",
+            "predictionCol": "_predicted",
             "numTrees": self.trees,
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
-            "minInstancesPerNode": max(1, min(self.min_leaf_rows, rows >> self.max_depth)),
+            "minInstancesPerNode": max(1, min(self.min_leaf_rows, rows // 2**self.max_depth)),
             "seed": self.seed,
         }
+        if not classify:
+            return RandomForestRegressor(featureSubsetStrategy="all", **params)
+        params |= {"rawPredictionCol": "_votes", "probabilityCol": "_chances"}
+        return RandomForestClassifier(featureSubsetStrategy="sqrt", **params)
 
 
 @dataclass(frozen=True)
@@ -84,31 +88,23 @@ class ForestModel:
         """
         if not predictors:
             raise ValueError("a model needs at least one predictor")
-        train = where_known(train, target)
-        renamed, columns = by_position(train)
-        label = _label(columns[target], classes)
-        extent = renamed.select(label).agg(F.count("*"), F.min("_label"), F.max("_label"))
-        (count, *target_range), (medians, scaler) = concurrently(
-            train.sparkSession, extent.first, lambda: _fit_preparation(train, predictors)
-        )
+        rows, columns = by_position(select_exactly(train, [key, target, *predictors]))
+        rows, label = rows.where(columns[target].isNotNull()), _label(columns[target], classes)
+        extent = rows.select(label).agg(F.count("*"), F.min("_label"), F.max("_label"))
+        count, *target_range = extent.first()
         if not count:
             raise ValueError(f"there are no training rows with a value of {target}")
 
         # Bootstrap samples follow partition and row order, so a repeatable fit must fix both.
-        partitions = max(_FEWEST_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
-        inputs = _prepared({name: columns[name] for name in predictors}, medians, scaler)
-        examples = (
-            renamed.select(columns[key].alias("_key"), label, inputs.alias("_inputs"))
-            .repartition(partitions, "_key")
-            .sortWithinPartitions("_key", "_label", "_inputs")
-            .select("_label", array_to_vector("_inputs").alias("_features"))
-        )
-        params = settings.mllib_params(count)
+        arranged = rows.repartition(_partitions(count), columns[key])
+        with cached(arranged.sortWithinPartitions(*columns.values())) as examples:
+            named = examples.toDF(*columns)
+            medians = Imputer(column_medians(named, predictors, count))
+            scaler = StandardScaler.fit(medians.apply(named), predictors)
+            inputs = _inputs({name: columns[name] for name in predictors}, medians, scaler)
+            forest = settings.estimator(classes is not None, count).fit(examples.select(label, inputs))
         if classes is None:
-            forest = RandomForestRegressor(featureSubsetStrategy="all", **params).fit(examples)
             return cls(forest, list(predictors), medians, scaler, target_range=target_range)
-        params |= {"rawPredictionCol": "_votes", "probabilityCol": "_chances"}
-        forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **params).fit(examples)
         return cls(forest, list(predictors), medians, scaler, classes=list(classes))
 
     def predict(self, rows: DataFrame, fill: Fill = "zero") -> DataFrame:
@@ -119,8 +115,8 @@ class ForestModel:
         """
         renamed, columns = by_position(rows)
         raw = {name: columns.get(name, F.lit(None)) for name in self.predictors}
-        vectors = array_to_vector(_prepared(raw, self.fills(fill), self.scaler))
-        scored = self.forest.transform(renamed.withColumn("_features", vectors))
+        inputs = _inputs(raw, self.fills(fill), self.scaler)
+        scored = self.forest.transform(renamed.select("*", inputs))
 
         if self.classes is None:
             # Averaging the trees can step outside the targets' range by a rounding error.
@@ -189,12 +185,17 @@ def _label(target: Column, classes: Sequence[Any] | None) -> Column:
     return code.cast("double").alias("_label", metadata=nominal)
 
 
-def _fit_preparation(train: DataFrame, predictors: Sequence[str]) -> tuple[Imputer, StandardScaler]:
-    medians = Imputer.fit(train, median=predictors)
-    return medians, StandardScaler.fit(medians.apply(train), predictors)
+def _inputs(raw: dict[str, Column], fills: Imputer, scaler: StandardScaler) -> Column:
+    """The filled and scaled predictors as a vector. One that never had a value is always 0."""
+    filled = {name: fills.filled(name, value.cast("double")) for name, value in raw.items()}
+    scaled = (F.zeroifnull(scaler.scaled(name, value)) for name, value in filled.items())
+    return array_to_vector(F.array(*scaled)).alias("_features")
 
 
-def _prepared(raw: dict[str, Column], fills: Imputer, scaler: StandardScaler) -> Column:
-    """The filled and scaled predictors as an array. One that never had a value is always 0."""
-    filled = {name: fills.filled(name, value.cast("double")) for name, value in raw.items()}
-    return F.array(*(F.zeroifnull(scaler.scaled(name, value)) for name, value in filled.items()))
+def _partitions(rows: int) -> int:
+    """How many partitions to train on. The cluster's size must not matter, or the model would vary.
+
+    Every partition sends histograms of a fixed size for each level of the trees, so their number
+    grows more slowly than the rows: 4 for 5,000 rows, 50 for a million, 1,600 for a billion.
+    """
+    return math.ceil(math.sqrt(rows) / 20)

@@ -48,6 +48,8 @@ def extract_recent(transactions: DataFrame, as_of: datetime, period: timedelta)
     counted = with_payload(ordered).withColumn(
         "item_count", F.array_size(payload.basket("payload"))
     )
+    # A variant would print its keys sorted and its numbers normalized; this keeps them as sent.
+    items_json = F.when(F.isnotnull("item_count"), F.get_json_object("metadata", "$.items"))
     return counted.select(
         "transaction_id",
         "customer_id",
@@ -55,9 +57,7 @@ def extract_recent(transactions: DataFrame, as_of: datetime, period: timedelta)
         "amount",
         "channel",
         payload.promo_code("payload").alias("promo_code"),
-        F.when(F.isnotnull("item_count"), payload.text_at("payload", "$.items")).alias(
-            "items_json"
-        ),
+        items_json.alias("items_json"),
         "item_count",
     )
 

@@ -89,7 +89,7 @@ def training_set(
     ``filters`` is a condition, or values that columns must equal. It can use any feature, and any
     column of ``attributes``, a frame with at most one row per ``entity_id``.
     """
-    stored = feature_names(log)
+    stored = feature_names(log) or list(features or ())
     chosen = [name for name in features or () if name in stored] or stored
     rows = pivot_features(known_values(log), stored)
     if attributes is not None:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featureloom.functions.columns import ColumnOrName, as_column
+from featureloom.functions.values import flag
 from featureloom.operators.keyed import join_null_safe
 from featureloom.sources.workspace import materialize
 
@@ -108,7 +109,7 @@ class Timeline:
     segment_rows: int
     hot_key_hashes: tuple[int, ...] = ()
     cuts: tuple[str, ...] = ()
-    """Positions as JSON. A position is repeated if its rows alone fill several segments."""
+    """Ascending positions as JSON. One is repeated if its rows alone fill several segments."""
 
     @classmethod
     def plan(
@@ -232,6 +233,7 @@ class Timeline:
         cuts = (
             sample.withColumn("rank", rank)
             .where(F.pmod("rank", F.lit(step)) == 0)
+            .orderBy("position")
             .select("key_hash", F.to_json("position", _EXACT_TIMES).alias("position"))
             .take(MAX_CUTS)
         )
@@ -243,33 +245,34 @@ class Timeline:
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """The rows with their segment, which never decreases along a key's order."""
-        if self.keys and not self.cuts:
-            return rows.withColumn(_SEGMENT, F.lit(0))
-        last = self._cuts_before(rows, le)
         if len(set(self.cuts)) == len(self.cuts):
-            return rows.withColumn(_SEGMENT, F.when(self._is_hot(), last).otherwise(0))
+            return self._count_cuts(rows, _SEGMENT, le)
 
         # Rows that tie in the order are interchangeable, so a crowd of them is dealt out among
         # the segments between its cuts. The deal is random, and is stored to be read only one way.
         ordinary, hot = self.split(rows)
-        first = self._cuts_before(rows, lt)
-        dealt = hot.withColumn(_SEGMENT, first).withColumn(
-            _SEGMENT, F.col(_SEGMENT) + (F.rand(0) * (last - F.col(_SEGMENT) + 1)).cast("int")
-        )
-        return ordinary.withColumn(_SEGMENT, F.lit(0)).union(materialize(dealt))
-
-    def _cuts_before(self, rows: DataFrame, precedes: Callable[[Column, Column], Column]) -> Column:
-        """How many cuts precede a row's position, found by binary search."""
-        position = self._position()
-        kind = ArrayType(rows.select(position).schema[0].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), kind, _EXACT_TIMES))
-        strides = [1 << bit for bit in reversed(range(max(len(self.cuts), 1).bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            probe = F.get(cuts, found + stride - 1)
-            return F.when(precedes(probe, position), found + stride).otherwise(found)
+        bounded = self._count_cuts(self._count_cuts(hot, "_first", lt), "_last", le)
+        choices = F.col("_last") - F.col("_first") + 1
+        dealt = bounded.withColumn(_SEGMENT, F.col("_first") + (F.rand(0) * choices).cast("int"))
+        stored = materialize(dealt.drop("_first", "_last"))
+        return ordinary.withColumn(_SEGMENT, F.lit(0)).union(stored)
+
+    def _count_cuts(
+        self, rows: DataFrame, name: str, precedes: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Add a column that says how many cuts precede each hot row; it is 0 for other rows.
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        This is a binary search with one projection per halving, which Spark compiles to plain code.
+        """
+        rows = rows.withColumns(
+            {"_position": F.when(self._is_hot(), self._position()), name: F.lit(0)}
+        )
+        kind = ArrayType(rows.schema["_position"].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            pivot = F.get(F.from_json(F.lit(f"[{','.join(pivots)}]"), kind, _EXACT_TIMES), name)
+            rows = rows.withColumn(name, 2 * F.col(name) + flag(precedes(pivot, F.col("_position"))))
+        return rows.drop("_position")
 
     def _key_hash(self) -> Column:
         return F.xxhash64(*self.keys) if self.keys else F.lit(0)

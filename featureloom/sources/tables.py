@@ -145,13 +145,19 @@ class Table:
             self.location.publish_version(lambda target: self._write(rows, target / folder))
         self._on_change(self)
 
-    def scan(self) -> DataFrame:
-        """The rows stored now, with the partition columns. Later writes do not change the frame."""
+    def scan(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored now, with the partition columns. Later writes do not change the frame.
+
+        Naming ``batches`` lists only their files, which also tells Spark's planner their true size.
+        """
         schema = schema_of(self.schema, **self.partitions)
         versions = self.location.versions()
-        if not versions:
+        if not versions or (batches is not None and not batches):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(versions[-1].path)
+        root = versions[-1]
+        folders = [root / f"{BATCH}={name}" for name in batches] if batches else [root]
+        reader = self.spark.read.schema(schema).option("basePath", root.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def read(
         self,
@@ -161,9 +167,7 @@ class Table:
         batches: Sequence[str] | None = None,
     ) -> DataFrame:
         """The rows stored now, optionally only those of some batches or of a closed period."""
-        rows = self.scan()
-        if batches is not None:
-            rows = rows.where(F.col(BATCH).isin(list(batches)))
+        rows = self.scan(batches)
         if since is not None:
             rows = rows.where(F.col(MONTH) >= month_of(since))
             rows = rows.where(F.col(self.time_column) >= instant(since))
@@ -207,7 +211,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> Commit:
         """Merge rows into the table. Sending the last named batch again changes nothing."""
-        changes = self._changes()
+        changes = set(self.storage.batches()) - {BASE_BATCH}
         if batch not in changes and len(changes) >= self.compact_after:
             self.storage.replace(self.read())
         return self.storage.append(self.merge(rows), batch)
@@ -217,16 +221,12 @@ class KeyedTable:
         batches = self.storage.batches()
         if len(batches) <= 1:
             return self.storage.read(batches=batches)
-        stored = self.storage.scan()
+        changes = self.storage.read(batches=[name for name in batches if name != BASE_BATCH])
         if BASE_BATCH not in batches:
-            return self.merge(stored.drop(BATCH))
-        base = stored.where(F.col(BATCH) == BASE_BATCH).drop(BATCH)
-        changes = stored.where(F.col(BATCH) != BASE_BATCH).drop(BATCH)
+            return self.merge(changes)
+        base = self.storage.read(batches=[BASE_BATCH])
         changed_keys = changes.select(*self.keys)
         touched = base.join(changed_keys, self.keys, "left_semi")
         untouched = base.join(changed_keys, self.keys, "left_anti")
         merged = untouched.unionByName(self.merge(touched.unionByName(changes)))
         return merged.select(*self.storage.schema.names)
-
-    def _changes(self) -> list[str]:
-        return [name for name in self.storage.batches() if name != BASE_BATCH]
