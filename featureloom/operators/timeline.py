@@ -149,43 +149,23 @@ class Timeline:
     def accumulate(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Add a column per fold."""
         segmented = self._segmented(rows)
-        segment = Window.partitionBy(*self.keys, _SEGMENT)
-        result = segmented.withColumns(
-            {
-                name: fold.over_rows(fold.value).over(self._frame(segment, self.order, fold, 0))
-                for name, fold in folds.items()
-            }
-        )
+        result = _fold(segmented, [*self.keys, _SEGMENT], self._sort_order(), folds, frame_end=0)
         if not self.cuts:
             return result.drop(_SEGMENT)
 
         carried = {name: f"_carried_{name}" for name in folds}
+        position = self._position()
         summaries = (
             segmented.where(self._is_hot())
             .groupBy(*self.keys, _SEGMENT)
-            .agg(
-                *(
-                    fold.summarize(fold.value, self._position()).alias(carried[name])
-                    for name, fold in folds.items()
-                )
-            )
-        )
-        key = Window.partitionBy(*self.keys)
-        from_other_segments = summaries.withColumns(
-            {
-                carried[name]: fold.over_rows(F.col(carried[name])).over(
-                    self._frame(key, [_SEGMENT], fold, -1)
-                )
-                for name, fold in folds.items()
-            }
-        )
-        return (
-            join_null_safe(result, F.broadcast(from_other_segments), [*self.keys, _SEGMENT])
-            .withColumns(
-                {name: folds[name].merge(F.col(name), F.col(carried[name])) for name in folds}
-            )
-            .drop(_SEGMENT, *carried.values())
+            .agg(*(f.summarize(f.value, position).alias(carried[n]) for n, f in folds.items()))
         )
+        across = {carried[n]: replace(f, value=F.col(carried[n])) for n, f in folds.items()}
+        from_other_segments = _fold(summaries, self.keys, [F.asc(_SEGMENT)], across, frame_end=-1)
+        merged = {n: f.merge(F.col(n), F.col(carried[n])) for n, f in folds.items()}
+        # There is one row per segment of a hot key, so at most twice MAX_CUTS in all.
+        joined = join_null_safe(result, F.broadcast(from_other_segments), [*self.keys, _SEGMENT])
+        return joined.withColumns(merged).drop(_SEGMENT, *carried.values())
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that numbers each key's rows from 1."""
@@ -206,7 +186,7 @@ class Timeline:
         blocks of consecutive rows, each with a copy of the rows just outside it.
         """
         ordinary, hot = self.split(rows)
-        window = Window.partitionBy(*self.keys).orderBy(*self._sorted(self.order))
+        window = Window.partitionBy(*self.keys).orderBy(*self._sort_order())
         numbered = {number: F.row_number().over(window).cast("long")}
         result = ordinary.withColumns(numbered | columns(window))
         if hot is None:
@@ -287,16 +267,33 @@ class Timeline:
             parts += [F.isnull(name), F.col(name)] if self.nulls_last else [F.col(name)]
         return F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
 
-    def _sorted(self, names: Sequence[str], reverse: bool = False) -> list[Column]:
-        if self.nulls_last:
-            direction = F.desc_nulls_first if reverse else F.asc_nulls_last
-        else:
-            direction = F.desc_nulls_last if reverse else F.asc_nulls_first
-        return [direction(name) for name in names]
-
-    def _frame(self, window: WindowSpec, order: Sequence[str], fold: Fold, end: int) -> WindowSpec:
-        """The rows that a fold sees. Looking ahead sorts in reverse, to keep the frame linear."""
-        if fold.reach is Reach.ALL:
-            return window
-        ordered = window.orderBy(*self._sorted(order, reverse=fold.reach is Reach.LATER))
-        return ordered.rowsBetween(Window.unboundedPreceding, end)
+    def _sort_order(self) -> list[Column]:
+        direction = F.asc_nulls_last if self.nulls_last else F.asc_nulls_first
+        return [direction(name) for name in self.order]
+
+
+def _fold(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    folds: Mapping[str, Fold],
+    frame_end: int,
+) -> DataFrame:
+    """Evaluate folds as plain windows, up to the current row (0) or just short of it (-1).
+
+    Spark needs quadratic time for a frame that looks ahead without bound. Such folds look back
+    along the reversed row numbers instead.
+    """
+    whole = Window.partitionBy(*group)
+    so_far = (Window.unboundedPreceding, frame_end)
+    frames = {
+        Reach.ALL: whole,
+        Reach.EARLIER: whole.orderBy(*order).rowsBetween(*so_far),
+        Reach.LATER: whole.orderBy(F.desc("_row")).rowsBetween(*so_far),
+    }
+    numbered = rows.withColumn("_row", F.row_number().over(whole.orderBy(*order)))
+    for reach in (Reach.EARLIER, Reach.ALL, Reach.LATER):
+        columns = {n: f.over_rows(f.value) for n, f in folds.items() if f.reach is reach}
+        if columns:
+            numbered = numbered.withColumns({n: c.over(frames[reach]) for n, c in columns.items()})
+    return numbered.select(*dict.fromkeys([*rows.columns, *folds]))

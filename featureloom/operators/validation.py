@@ -71,7 +71,7 @@ def with_verdicts(candidates: DataFrame, definitions: DataFrame) -> DataFrame:
         ["created_at", "feature_value", "source", "feature_id"],
         row_count=candidates.count(),
     )
-    ranked = timeline.accumulate(checked, {"from_newest": running_count(Reach.LATER)})
-    superseded = (F.col("verdict") == ACCEPTED) & (F.col("from_newest") > 1)
+    ranked = timeline.accumulate(checked, {"no": running_count(), "of": running_count(Reach.ALL)})
+    superseded = (F.col("verdict") == ACCEPTED) & (F.col("no") < F.col("of"))
     final = F.when(superseded, "repeated_key").otherwise(F.col("verdict"))
     return ranked.select(*FEATURE_LOG.names, final.alias("verdict"))

@@ -99,11 +99,6 @@ class Table:
         """Whether the table has been created."""
         return bool(self.location.versions())
 
-    def create(self) -> None:
-        """Create the table empty, unless it exists."""
-        if not self.exists():
-            self.clear()
-
     def clear(self) -> None:
         """Start a new, empty version of the table."""
         self.location.publish_version(Location.make_folder)

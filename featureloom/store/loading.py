@@ -80,9 +80,10 @@ class TransactionLedger:
             lambda: self._changes(rows.where(F.isnotnull("transaction_id"))),
             lambda: self.quarantine.append(anonymous, content_name(anonymous)).appended,
         )
-        self.table.upsert(changes.drop("is_new"))
-        is_new = F.col("is_new")
-        report = MergeReport(*changes.agg(F.count_if(is_new), F.count_if(~is_new)).first(), set_aside)
+        inserted, updated = changes.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first()
+        if inserted or updated:
+            self.table.upsert(changes)
+        report = MergeReport(inserted, updated, set_aside)
         logger.info("merged deliveries: %s", report)
         return report
 
@@ -101,5 +102,9 @@ class TransactionLedger:
 
 def _append_unseen(table: Table, rows: DataFrame) -> int:
     """Append the records that a table lacks. Only its rows from the same files are compared."""
-    same_files = table.read().join(rows.select("file_name").distinct(), "file_name", "left_semi")
-    return table.append(rows.join(same_files, _RECORD_KEY, "left_anti")).appended
+    if table.batches():
+        stored = table.read().join(rows.select("file_name").distinct(), "file_name", "left_semi")
+        rows = materialize(rows.join(stored, _RECORD_KEY, "left_anti"))
+        if rows.isEmpty():
+            return 0
+    return table.append(rows).appended

@@ -7,6 +7,7 @@ import pytest
 
 from featureloom import Location, get_session
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
+from tests.awkward_data import write_awkward_data, write_empty_data
 from tests.support import session_settings
 
 
@@ -30,6 +31,24 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """All datasets, small and as awkward as their schemas allow."""
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    """All datasets, without rows."""
+    return write_empty_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_data_dir(request, data_root, awkward_dir, empty_dir) -> Path:
+    """Each of the three kinds of data in turn."""
+    return {"sample": data_root / "sf0.1", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     """An empty folder for a test's output."""

@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureloom import Location
 from featureloom.schemas import DATASETS
 from featureloom.sources.datasets import small_frame
 
@@ -62,6 +66,35 @@ def session_settings(spark, settings: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of an application."""
+
+
+@contextmanager
+def stop_before_write(allowed: int):
+    """Let ``allowed`` writes through, and stop the next ones with their files written but hidden."""
+    publish, writes = Location.publish, count()
+
+    def publish_or_stop(location, name, write):
+        def write_then_stop(folder):
+            write(folder)
+            has_content = any(Path(folder.path).iterdir())
+            if has_content and next(writes) >= allowed:
+                raise Stopped
+
+        return publish(location, name, write_then_stop)
+
+    with patch.object(Location, "publish", publish_or_stop):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The frame's physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows equally often, in any order, up to floating-point error."""
     actual, expected = (_sorted_rows(rows) for rows in (actual, expected))

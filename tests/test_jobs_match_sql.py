@@ -2,23 +2,12 @@
 
 import pytest
 
-from tests.awkward_data import write_awkward_data, write_empty_data
 from tests.stated_jobs import STATED_JOBS
 from tests.support import assert_matches_sql
 
 every_job = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_empty_data(tmp_path_factory.mktemp("empty"))
-
-
 @every_job
 def test_on_sample_data(spark, data_root, job):
     data_dir = data_root / "sf0.01"
