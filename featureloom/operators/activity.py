@@ -30,6 +30,9 @@ TX_COUNT = "tx_count_30d"
 HIGH_VALUE_COUNT = "high_value_tx_count_30d"
 ACTIVITY_FEATURES = (MEAN_AMOUNT, TX_COUNT, HIGH_VALUE_COUNT)
 
+# What the features are for a customer without recent transactions.
+IDLE_VALUES = {MEAN_AMOUNT: None, TX_COUNT: 0.0, HIGH_VALUE_COUNT: 0.0}
+
 TALLIES = ("amount_sum", "tx_count", "high_value_tx_count")
 
 
@@ -147,6 +150,7 @@ def activity_at_deliveries(
     Deliveries span a short period, and most transactions count throughout it. Clipping their spans
     to that period lets them collapse into one row per customer before anything is sorted.
     """
+    deliveries = materialize(deliveries)
     first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
     first, last = (instant(moment or datetime.max) for moment in (first, last))
     time = F.col("transaction_ts")

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.columns import by_position
 from featureloom.functions.times import duration
 from featureloom.operators.serving import only_features
 from featureloom.operators.timeline import Timeline, running_max
@@ -71,6 +73,34 @@ def join_as_of(
     )
 
 
+def serving_skew(
+    labels: DataFrame, log: DataFrame, names: Sequence[str], ttl: Mapping[str, timedelta]
+) -> DataFrame:
+    """Per feature, how often training sees another value for a label than serving could return.
+
+    They differ where a version was written late, corrected afterwards or had expired. A model
+    trained on such values meets others in production. ``label_id`` must be unique.
+    """
+
+    def values(view: str, **options: Any) -> DataFrame:
+        joined = join_as_of(labels.select("label_id", "entity_id", "label_ts"), log, names, **options)
+        rows, columns = by_position(joined)
+        vector = F.array(*(columns[name] for name in names))
+        return rows.select(columns["label_id"].alias("label_id"), vector.alias(view))
+
+    both = values("trained").join(values("served", as_served=True, ttl=ttl), "label_id")
+    pairs = both.withColumn("feature_name", F.lit(list(names))).select(
+        F.inline(F.arrays_zip("feature_name", "trained", "served"))
+    )
+    trained, served = F.col("trained"), F.col("served")
+    return pairs.groupBy("feature_name").agg(
+        F.count("*").alias("label_count"),
+        F.count_if(~trained.eqNullSafe(served)).alias("mismatch_count"),
+        F.count_if(trained.isNotNull() & served.isNull()).alias("unserved_count"),
+        F.avg(F.abs(trained - served)).alias("mean_abs_difference"),
+    )
+
+
 def times_to_live(definitions: DataFrame, names: Sequence[str]) -> dict[str, timedelta]:
     """How long the named features stay fresh, for those whose definition says so."""
     limited = only_features(definitions, names).select("feature_name", "ttl_hours").dropna()

@@ -5,7 +5,7 @@ is the one with the greatest ``feature_ts``, then ``created_at``, then ``feature
 lowest. A newest version with a null value hides the older ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -112,6 +112,24 @@ def changed_values(
     )
 
 
+def lapsed_values(
+    log: DataFrame, active: DataFrame, idle_values: Mapping[str, float | None]
+) -> DataFrame:
+    """The ``idle_values`` for each inactive entity's features that still show something else.
+
+    ``active`` holds each active ``entity_id`` once.
+    """
+    name, idle = F.col("feature_name"), F.lit(None).cast("double")
+    for feature, value in idle_values.items():
+        idle = F.when(name == feature, value).otherwise(idle)
+    return (
+        latest_values(log.where(name.isin(*idle_values)))
+        .where(~F.col("feature_value").eqNullSafe(idle))
+        .join(active, "entity_id", "left_anti")
+        .withColumn("feature_value", idle)
+    )
+
+
 def values_to_restore(log: DataFrame, moment: datetime) -> DataFrame:
     """For every feature in the log, the value in force at ``moment``; null if there was none."""
     in_force = F.col("feature_ts") <= instant(moment)

@@ -1,11 +1,12 @@
 """Jobs that report on the contents and health of the feature log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureloom.operators import monitoring, versions
-from featureloom.plans.defaults import BASELINE_TIME, CLOCK
+from featureloom.operators import monitoring, point_in_time, versions
+from featureloom.plans.defaults import BASELINE_TIME, CHURN_FEATURES, CLOCK
 from featureloom.sources.datasets import read_dataset
 
 
@@ -56,5 +57,14 @@ def feature_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = C
     return monitoring.overdue_features(customers, definitions, _log(spark, data_dir), as_of)
 
 
+def training_serving_skew(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = CHURN_FEATURES
+) -> DataFrame:
+    """How often each feature's training value differs from what serving could have returned."""
+    labels = read_dataset(spark, data_dir, "label_events")
+    ttl = point_in_time.times_to_live(read_dataset(spark, data_dir, "feature_definitions"), features)
+    return point_in_time.serving_skew(labels, _log(spark, data_dir), features, ttl)
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "feature_store")

@@ -1,5 +1,7 @@
 """What the jobs in ``plans.monitoring`` return, as SQL."""
 
+from featureloom.plans.defaults import CHURN_FEATURES
+from featureloom.plans.serving_sql import LABELS_WITH_FEATURES, LABELS_WITH_SERVED_FEATURES
 from featureloom.plans.shared_sql import (
     NEWEST_FIRST,
     NOW,
@@ -97,3 +99,16 @@ OVERDUE_FEATURES = f"""
     LEFT JOIN updates USING (entity_id, feature_name)
     WHERE last_feature_ts IS NULL OR last_feature_ts + to_hours(ttl_hours) < {NOW}
 """
+
+_FEATURES = f"FOR feature_name IN ({', '.join(CHURN_FEATURES)})"
+
+SERVING_SKEW = f"""
+    SELECT feature_name, count(*) AS label_count,
+           count(*) FILTER (trained IS DISTINCT FROM served) AS mismatch_count,
+           count(trained) FILTER (served IS NULL) AS unserved_count,
+           avg(abs(trained - served)) AS mean_abs_difference
+    FROM (FROM ({LABELS_WITH_FEATURES}) UNPIVOT INCLUDE NULLS (trained {_FEATURES}))
+    JOIN (FROM ({LABELS_WITH_SERVED_FEATURES}) UNPIVOT INCLUDE NULLS (served {_FEATURES}))
+    USING (label_id, feature_name)
+    GROUP BY feature_name
+"""

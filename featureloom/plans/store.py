@@ -106,6 +106,14 @@ def store_changed_features(
     return _stored_log(spark, data_dir, output).append_changes(activity, as_of)
 
 
+def reset_lapsed_features(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
+) -> DataFrame:
+    """Append and return idle 30-day features for the customers who have stopped paying."""
+    activity = recent_activity(read_dataset(spark, data_dir, "customer_transactions"), as_of)
+    return _stored_log(spark, data_dir, output).reset_lapsed(activity, as_of).rows
+
+
 def rollback_features(
     spark: SparkSession,
     data_dir: str,

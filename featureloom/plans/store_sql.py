@@ -64,6 +64,16 @@ CHANGED_FEATURES = f"""
     WHERE stored.feature_value IS NULL OR abs(candidate.feature_value - stored.feature_value) > 1e-6
 """
 
+LAPSE_VERSIONS = f"""
+    SELECT {_stamped("lapse")} FROM (
+        SELECT entity_id, feature_name, stored.feature_value AS stored_value,
+               if(feature_name = 'avg_tx_amount_30d', NULL, 0)::DOUBLE AS feature_value
+        FROM {newest_values()} AS stored ANTI JOIN {recent_values()} USING (entity_id)
+        WHERE feature_name IN ('avg_tx_amount_30d', 'tx_count_30d', 'high_value_tx_count_30d')
+    )
+    WHERE stored_value IS DISTINCT FROM feature_value
+"""
+
 ROLLBACK_VERSIONS = f"""
     SELECT {_stamped("rollback")}
     FROM (SELECT entity_id, feature_name FROM {newest_values()})

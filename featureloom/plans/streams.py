@@ -22,14 +22,10 @@ from featureloom.store.feature_store import FeatureStore
 from featureloom.streaming.alerts import AlertMonitor
 from featureloom.streaming.online import OnlineTable
 from featureloom.streaming.refresh import keep_store_current
+from featureloom.streaming.replay import Replay
 from featureloom.streaming.runner import read_arrivals
 from featureloom.streaming.scoring import RequestScorer
-from featureloom.streaming.windows import (
-    ALLOWED_LATENESS,
-    WindowTable,
-    closed_windows,
-    emit_windows,
-)
+from featureloom.streaming.windows import ALLOWED_LATENESS, ClosingWindows, WindowTable
 
 
 def stream_refresh_features(
@@ -71,16 +67,23 @@ def stream_watermarked_features(
     output: str | None = None,
     window_hours: float = 24.0,
     lateness_hours: float = 48.0,
+    replay: bool = True,
 ) -> DataFrame:
-    """Each customer's event-time windows, emitted once when the watermark closes them."""
+    """Each customer's event-time windows, emitted once when the watermark closes them.
+
+    The recorded deliveries are replayed in their order of arrival, so that rows behind the
+    watermark are dropped as they would have been. Turn ``replay`` off to follow a live folder.
+    """
     folder = output_folder(spark, output, "closed-windows")
-    windows = closed_windows(
-        _arrivals(spark, data_dir, "transaction_batches"),
-        length=timedelta(hours=window_hours),
-        lateness=timedelta(hours=lateness_hours),
-    )
-    emit_windows(windows, folder).awaitTermination()
-    return spark.read.schema(windows.schema).parquet((folder / "closed_windows").path)
+    length, lateness = timedelta(hours=window_hours), timedelta(hours=lateness_hours)
+    windows = ClosingWindows(folder, length, lateness=lateness)
+    if replay:
+        recording = Replay(folder / "replay")
+        deliveries = recording.prepare(read_dataset(spark, data_dir, "transaction_batches"))
+        recording.feed(windows.follow(deliveries, interval="0 seconds"))
+    else:
+        windows.follow(_arrivals(spark, data_dir, "transaction_batches")).awaitTermination()
+    return windows.read()
 
 
 def stream_online_store(

@@ -70,6 +70,13 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename the folder. The target must not exist."""
+        if target.exists():
+            raise FileExistsError(f"another writer has made {target.path}")
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def publish(self, name: str, write: Callable[[Location], None]) -> Location:
         """Make the subfolder ``name`` appear complete or not at all.
 
@@ -77,10 +84,7 @@ class Location:
         """
         staged, target = self / f"_staged-{uuid4().hex}", self / name
         write(staged)
-        if target.exists():
-            raise FileExistsError(f"another writer has published {target.path}")
-        if not self._file_system.rename(staged._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not publish {target.path}")
+        staged.move_to(target)
         return target
 
     def versions(self) -> list[Location]:

@@ -12,6 +12,7 @@ from featureloom.operators import validation, versions
 from featureloom.operators.activity import (
     ACTIVITY_FEATURES,
     HIGH_VALUE_COUNT,
+    IDLE_VALUES,
     MEAN_AMOUNT,
     TX_COUNT,
     nightly_activity,
@@ -60,16 +61,22 @@ class FeatureLog(Table):
         candidates = versions.unpivot_features(activity, "customer_id", features)
         # A version dated after `as_of` stays the newest, so that a candidate would differ from it
         # on every run. Values that this very time already has are therefore left out.
-        stored_now = self.read(since=as_of, until=as_of)
-        changes = materialize(
-            versions.changed_values(candidates, only_features(self.read(), features)).join(
-                stored_now, [*versions.SERIES, "feature_value"], "left_anti"
-            )
-        )
+        stored_now = self.read(since=as_of, until=as_of).select(*candidates.columns).distinct()
+        differing = versions.changed_values(candidates, only_features(self.read(), features))
+        changes = materialize(differing.join(stored_now, candidates.columns, "left_anti"))
         commit = self.append(versions.stamp(changes, ACTIVITY_SOURCE, as_of))
         logger.info("stored %d new or changed feature values", commit.appended)
         return changes
 
+    def reset_lapsed(self, activity: DataFrame, as_of: datetime) -> Commit:
+        """Append zero counts and a null mean for the customers who are no longer in ``activity``.
+
+        A refresh writes nothing for them, so their last values would be served for ever.
+        """
+        active = activity.select(F.col("customer_id").alias("entity_id"))
+        resets = versions.lapsed_values(self.read(), active, IDLE_VALUES)
+        return self.append(versions.stamp(resets, "lapse", as_of), batch_name("lapse", as_of))
+
     def append_validated(
         self,
         candidates: DataFrame,

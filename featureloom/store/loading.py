@@ -93,7 +93,8 @@ class TransactionLedger:
 
     def _changes(self, delivered: DataFrame) -> DataFrame:
         """The winning row of each delivered id, unless that is the one already stored."""
-        stored = self.read().join(delivered, "transaction_id", "left_semi")
+        delivered = materialize(one_per_id(delivered))
+        stored = materialize(self.read().join(delivered, "transaction_id", "left_semi"))
         before = stored.select("transaction_id", F.struct(*DELIVERIES.names).alias("before"))
         compared = one_per_id(stored.unionByName(delivered)).join(before, "transaction_id", "left")
         changed = compared.where(~F.struct(*DELIVERIES.names).eqNullSafe(F.col("before")))

@@ -1,0 +1,55 @@
+"""Replaying recorded deliveries to a stream in the order in which they arrived.
+
+What a watermark drops depends on the order of arrival. A stream that reads a backlog all at once
+sees no row as late; a replay shows what it would have emitted had it been running all along.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from featureloom.functions.times import MICROSECOND, epoch_micros
+from featureloom.schemas import DELIVERIES
+from featureloom.sources.files import Location
+from featureloom.streaming.runner import read_arrivals
+
+DELIVERY_INTERVAL = timedelta(hours=12)
+
+_TURN = "turn"
+
+
+class Replay:
+    """Deliveries that wait in a folder and enter an inbox turn by turn. It resumes after a stop."""
+
+    def __init__(self, location: Location):
+        self.location = location
+        self._waiting = location / "waiting"
+        self._inbox = location / "inbox"
+
+    def prepare(self, deliveries: DataFrame, every: timedelta = DELIVERY_INTERVAL) -> DataFrame:
+        """Group the deliveries into one turn per period, and return the stream that will get them."""
+        turn = F.ceil(epoch_micros("received_at") / (every // MICROSECOND))
+        writer = deliveries.withColumn(_TURN, turn).hint("rebalance", _TURN).write.partitionBy(_TURN)
+        if not self._waiting.exists():
+            self.location.publish(self._waiting.name, lambda folder: writer.parquet(folder.path))
+        self._inbox.make_folder()
+        return read_arrivals(self.location.spark, self._inbox.path, DELIVERIES)
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Hand the turns to a running query, each once it has handled the last, and then stop it."""
+        turns = self._waiting.names(f"{_TURN}=")
+        try:
+            _catch_up(query)
+            for name in sorted(turns, key=lambda name: int(name.partition("=")[2])):
+                (self._waiting / name).move_to(self._inbox / name)
+                _catch_up(query)
+        finally:
+            query.stop()
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    # The first wait can be ended by a trigger that listed the inbox before the newest files came.
+    query.processAllAvailable()
+    query.processAllAvailable()

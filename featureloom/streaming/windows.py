@@ -2,7 +2,7 @@
 
 There are two ways to bound what a stream must remember. ``WindowTable`` keeps no state in the
 stream at all: it adds each micro-batch's tallies to a stored table, so rows count however late they
-are. ``closed_windows`` keeps open windows in Spark's state store and emits each once, for good,
+are. ``ClosingWindows`` keeps open windows in Spark's state store and emits each once, for good,
 when the watermark passes it.
 """
 
@@ -24,6 +24,7 @@ ALLOWED_LATENESS = timedelta(hours=48)
 
 _WINDOW = schema_of(customer_id=STRING, window_start=TIME, window_end=TIME)
 _WINDOW_TALLIES = schema_of(_WINDOW, amount_sum=DOUBLE, tx_count=LONG, high_value_tx_count=LONG)
+_WINDOW_FEATURES = schema_of(_WINDOW, avg_tx_amount=DOUBLE, tx_count=LONG, high_value_tx_count=LONG)
 
 
 class WindowTable:
@@ -53,7 +54,7 @@ class WindowTable:
         if self.allowed_lateness is None:
             self._tally(transactions, batch)
             return
-        late = is_late(self.allowed_lateness)
+        late = F.col("transaction_ts") < F.col("received_at") - duration(self.allowed_lateness)
         concurrently(
             self.location.spark,
             lambda: self._tally(transactions.where(~late), batch),
@@ -68,47 +69,51 @@ class WindowTable:
         return self.windows.upsert(activity.window_tallies(transactions, self.days), batch)
 
 
-def is_late(allowed: timedelta) -> Column:
-    """Whether a row was delivered more than ``allowed`` after its own time."""
-    return F.col("transaction_ts") < F.col("received_at") - duration(allowed)
+class ClosingWindows:
+    """Stored features in windows that are written once, when the watermark closes them.
 
+    A window closes when the newest transaction is ``lateness`` past its end. Its state is then
+    freed, and rows that still arrive for it are dropped. Windows tumble unless ``slide`` is given.
+    """
 
-def closed_windows(
-    deliveries: DataFrame,
-    length: timedelta,
-    slide: timedelta | None = None,
-    lateness: timedelta = ALLOWED_LATENESS,
-) -> DataFrame:
-    """A stream with each customer's window once, when the newest time is ``lateness`` past its end.
+    def __init__(
+        self,
+        location: Location,
+        length: timedelta,
+        slide: timedelta | None = None,
+        lateness: timedelta = ALLOWED_LATENESS,
+    ):
+        self.location = location
+        self.length = length
+        self.slide = slide or length
+        self.lateness = lateness
+        self._closed = location / "closed_windows"
+
+    def follow(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Append the windows of a stream as they close.
+
+        Rows dated after their own delivery are left out: one wrong clock would otherwise push the
+        watermark ahead and close every window early.
+        """
+        credible = activity.attributable(deliveries).where(
+            F.col("transaction_ts") <= F.col("received_at")
+        )
+        tallied = credible.select(
+            "customer_id", as_utc("transaction_ts").alias("event_time"), *activity.tallies()
+        ).withWatermark("event_time", _seconds(self.lateness))
+        window = F.window("event_time", _seconds(self.length), _seconds(self.slide))
+        closed = activity.add_up(tallied, ["customer_id", window]).select(
+            "customer_id",
+            from_utc("window.start").alias("window_start"),
+            from_utc("window.end").alias("window_end"),
+            *activity.features(suffix=""),
+        )
+        writer = configured_writer(closed, self.location / "_checkpoint", interval)
+        return writer.outputMode("append").start(self._closed.path, format="parquet")
 
-    The window's state is then freed, and rows that still arrive for it are dropped. Windows tumble
-    unless ``slide`` is given. Rows dated after their own delivery are left out: one wrong clock
-    would otherwise push the watermark ahead and close every window early.
-    """
-    credible = activity.attributable(deliveries).where(
-        F.col("transaction_ts") <= F.col("received_at")
-    )
-    tallied = credible.select(
-        "customer_id", as_utc("transaction_ts").alias("event_time"), *activity.tallies()
-    ).withWatermark("event_time", _seconds(lateness))
-    window = F.window("event_time", _seconds(length), _seconds(slide or length))
-    return activity.add_up(tallied, ["customer_id", window]).select(
-        "customer_id",
-        from_utc("window.start").alias("window_start"),
-        from_utc("window.end").alias("window_end"),
-        *activity.features(suffix=""),
-    )
-
-
-def emit_windows(
-    windows: DataFrame, location: Location, interval: str | None = None
-) -> StreamingQuery:
-    """Append closed windows to the Parquet folder ``closed_windows``, exactly once."""
-    return (
-        configured_writer(windows, location / "_checkpoint", interval)
-        .outputMode("append")
-        .start((location / "closed_windows").path, format="parquet")
-    )
+    def read(self) -> DataFrame:
+        """The features of every window that has closed."""
+        return self.location.spark.read.schema(_WINDOW_FEATURES).parquet(self._closed.path)
 
 
 def _seconds(length: timedelta) -> str:

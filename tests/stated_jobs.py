@@ -25,6 +25,7 @@ STATED_JOBS = {
     store.ingest_and_refresh: store_sql.LATEST_FEATURES_AFTER_INGESTION,
     store.refresh_stale_features: store_sql.REFRESHED_MEANS,
     store.store_changed_features: store_sql.CHANGED_FEATURES,
+    store.reset_lapsed_features: store_sql.LAPSE_VERSIONS,
     store.rollback_features: store_sql.ROLLBACK_VERSIONS,
     store.nightly_feature_backfill: store_sql.NIGHTLY_FEATURES,
     store.validate_features: store_sql.FEATURE_VERDICT_COUNTS,
@@ -72,6 +73,7 @@ STATED_JOBS = {
     monitoring.feature_drift: monitoring_sql.POPULATION_STABILITY,
     monitoring.feature_anomalies: monitoring_sql.ANOMALIES,
     monitoring.feature_freshness: monitoring_sql.OVERDUE_FEATURES,
+    monitoring.training_serving_skew: monitoring_sql.SERVING_SKEW,
     transforms.impute_feature_medians: transforms_sql.MEDIAN_FILLED_VECTORS,
     transforms.impute_amount_median: transforms_sql.MEDIAN_FILLED_AMOUNTS,
     transforms.impute_mean_mode: transforms_sql.FILLED_CUSTOMERS,
@@ -94,6 +96,7 @@ STATED_JOBS = {
     streams.stream_refresh_features: streams_sql.LAST_REFRESHES,
     streams.stream_daily_features: streams_sql.DAILY_WINDOWS,
     streams.stream_sliding_features: streams_sql.SLIDING_WINDOWS,
+    streams.stream_watermarked_features: streams_sql.CLOSED_DAILY_WINDOWS,
     streams.stream_online_store: streams_sql.ONLINE_FEATURES,
     streams.stream_feature_alerts: streams_sql.FEATURE_ALERTS,
 }

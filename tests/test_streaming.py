@@ -1,7 +1,6 @@
 """Streams give the same tables however their input is cut into batches, replayed or resumed."""
 
 from datetime import timedelta
-from pathlib import Path
 from shutil import copytree
 
 import pyarrow.parquet as pq
@@ -14,7 +13,7 @@ from featureloom.schemas import DATASETS, DELIVERIES, FEATURE_LOG
 from featureloom.streaming.online import OnlineTable
 from featureloom.streaming.refresh import keep_store_current
 from featureloom.streaming.runner import read_arrivals, start_stream
-from featureloom.streaming.windows import WindowTable, closed_windows, emit_windows
+from featureloom.streaming.windows import ClosingWindows, WindowTable
 from tests.stated_jobs import STATED_JOBS
 from tests.support import (
     assert_matches_sql,
@@ -130,11 +129,10 @@ def test_a_watermark_emits_each_window_once_and_frees_its_state(spark, tmp_path,
 
     def deliver(*rows):
         write_parquet(inbox / f"{rows[0][0]}.parquet", DELIVERIES, rows)
-        windows = closed_windows(read_arrivals(spark, str(inbox), DELIVERIES), DAY, lateness=DAY)
-        query = emit_windows(windows, folder)
+        windows = ClosingWindows(folder, DAY, lateness=DAY)
+        query = windows.follow(read_arrivals(spark, str(inbox), DELIVERIES))
         query.awaitTermination()
-        closed = spark.read.schema(windows.schema).parquet((folder / "closed_windows").path)
-        return closed.collect(), query.lastProgress.stateOperators[0].numRowsTotal
+        return windows.read().collect(), query.lastProgress.stateOperators[0].numRowsTotal
 
     first_day = ("a", at("2025-03-09"), at("2025-03-10"), 75.0, 2, 1)
     assert deliver(
