@@ -80,7 +80,7 @@ def _parser(commands: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentP
         subparser = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description
         )
-        subparser.add_argument("--result", help="write the returned rows to this new Parquet folder")
+        subparser.add_argument("--result", help="write the returned rows to a new Parquet folder")
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 subparser.add_argument(

@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def literally(name: str) -> Column:
+    """The column with this name, in which dots and backticks have no special meaning."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def by_position(frame: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """The frame with neutral column names, and its columns keyed by their exact former names.
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import by_position
 from featureloom.functions.hashing import hash_bucket, standard_normal
 from featureloom.learning.splits import SEED
-from featureloom.learning.training import numeric_columns
+from featureloom.learning.training import columns_with_values
 from featureloom.operators.activity import MEAN_AMOUNT, TX_COUNT
 from featureloom.operators.quantiles import column_medians
 from featureloom.transforms.encoding import sorted_codes
 
-HIGH_VALUE, LOW_VALUE = "High Value", "Low Value"
+HIGH_VALUE, LOW_VALUE = VALUE_CLASSES = ("High Value", "Low Value")
 ID_HASH_BUCKETS = 1_000
 
 # The features that a made-up target is based on, best first, each with its factor and the standard
@@ -26,7 +26,7 @@ def with_value_class(vectors: DataFrame, label: str, decimals: int | None = None
     Without a mean amount column the first feature decides. Rounding to ``decimals`` first keeps
     means that differ only by floating-point error in the same class.
     """
-    base = MEAN_AMOUNT if MEAN_AMOUNT in vectors.columns else features_with_values(vectors)[0]
+    base = MEAN_AMOUNT if MEAN_AMOUNT in vectors.columns else _features_with_values(vectors)[0]
     renamed, columns = by_position(vectors)
     value = columns[base] if decimals is None else F.round(columns[base], decimals)
     value_class = F.when(value > _median(renamed, value), HIGH_VALUE).otherwise(LOW_VALUE)
@@ -38,7 +38,7 @@ def with_noisy_target(vectors: DataFrame, target: str, seed: int = SEED) -> Data
 
     Gaps in the feature take its median. The noise depends only on ``entity_id`` and the seed.
     """
-    available = features_with_values(vectors)
+    available = _features_with_values(vectors)
     base = next((name for name in _TARGET_BASES if name in available), available[0])
     factor, deviation = _TARGET_BASES.get(base, _OTHER_TARGET_BASE)
     renamed, columns = by_position(vectors)
@@ -48,20 +48,15 @@ def with_noisy_target(vectors: DataFrame, target: str, seed: int = SEED) -> Data
 
 
 def id_features(entities: DataFrame) -> DataFrame:
-    """For each distinct ``entity_id``, its position among the sorted ids and a stable hash bucket."""
+    """Each distinct ``entity_id`` with its sorted position and a stable hash bucket."""
     ordinals = sorted_codes(entities, ["entity_id"], "entity_id_numeric")
     return ordinals.withColumn("entity_id_hash", hash_bucket("entity_id", ID_HASH_BUCKETS))
 
 
-def features_with_values(vectors: DataFrame) -> list[str]:
-    """The sorted names of the features that have at least one value. None is an error."""
-    names = sorted(numeric_columns(vectors))
-    renamed, columns = by_position(vectors)
-    counts = renamed.agg(*(F.count(columns[name]) for name in names)).first() if names else ()
-    available = [name for name, count in zip(names, counts) if count]
-    if not available:
-        raise ValueError("the store holds no feature values")
-    return available
+def _features_with_values(vectors: DataFrame) -> list[str]:
+    if available := columns_with_values(vectors):
+        return available
+    raise ValueError("the store holds no feature values")
 
 
 def _median(rows: DataFrame, value: Column) -> Column:

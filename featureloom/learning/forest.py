@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -34,7 +35,7 @@ class ForestSettings:
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def estimator(self, classify: bool, rows: int) -> RandomForestRegressor | RandomForestClassifier:
+    def estimator(self, classify: bool, rows: int) -> Estimator:
         """The MLlib estimator. Small training sets get smaller leaves, so that trees can split."""
         params = {
             "featuresCol": "_features",
@@ -102,7 +103,8 @@ class ForestModel:
             medians = Imputer(column_medians(named, predictors, count))
             scaler = StandardScaler.fit(medians.apply(named), predictors)
             inputs = _inputs({name: columns[name] for name in predictors}, medians, scaler)
-            forest = settings.estimator(classes is not None, count).fit(examples.select(label, inputs))
+            estimator = settings.estimator(classes is not None, count)
+            forest = estimator.fit(examples.select(label, inputs))
         if classes is None:
             return cls(forest, list(predictors), medians, scaler, target_range=target_range)
         return cls(forest, list(predictors), medians, scaler, classes=list(classes))

@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import by_position
+from featureloom.functions.columns import by_position, where_known
+from featureloom.learning.forest import ForestModel, ForestSettings
+from featureloom.learning.training import columns_with_values
 from featureloom.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
 from featureloom.sources.datasets import small_frame
 from featureloom.sources.workspace import materialize
@@ -106,11 +108,19 @@ class Covariances:
         )
         values = list(slots.values())
         pairs = list(combinations_with_replacement(range(len(names)), 2))
-        measured = complete.dropna().agg(*(F.covar_pop(values[i], values[j]) for i, j in pairs))
-
+        # A constant's variance can come out as a rounding residue, so its range has to tell.
+        varies, measured = (
+            complete.dropna()
+            .agg(
+                F.array(*(F.min(value) < F.max(value) for value in values)),
+                F.array(*(F.covar_pop(values[i], values[j]) for i, j in pairs)),
+            )
+            .first()
+        )
         covariance = np.zeros((len(names), len(names)))
-        for (i, j), value in zip(pairs, measured.first()):
-            covariance[i, j] = covariance[j, i] = value or 0.0
+        for (i, j), value in zip(pairs, measured):
+            if varies[i] and varies[j]:
+                covariance[i, j] = covariance[j, i] = value
         deviations = np.sqrt(covariance.diagonal()[:-1])
         scale = np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
         return cls(covariance[:-1, :-1] * np.outer(scale, scale), covariance[:-1, -1] * scale)
@@ -171,6 +181,25 @@ def eliminate_recursively(
     )
 
 
+def forest_importances(
+    rows: DataFrame, key: str, target: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """The numeric columns ranked by their importance in a forest that predicts ``target``.
+
+    Columns that have no value in any row with a target are left out.
+    """
+    labelled = materialize(where_known(rows, target))
+    predictors = [name for name in columns_with_values(labelled) if name not in (key, target)]
+    ranked = []
+    if predictors:
+        ranked = ForestModel.fit(labelled, key, target, predictors, settings=settings).importances()
+    return small_frame(
+        rows.sparkSession,
+        [(name, share, rank, rank <= 10) for rank, (name, share) in enumerate(ranked, 1)],
+        schema_of(feature_name=STRING, importance=DOUBLE, importance_rank=INT, in_top_ten=BOOLEAN),
+    )
+
+
 def _contingency(
     rows: DataFrame, features: Sequence[str], target: str, weight: str | None = None
 ) -> DataFrame:
@@ -195,7 +224,8 @@ def _contingency(
         .withColumn("classes", F.count("*").over(feature))
     )
     value_total = F.sum("observed").over(Window.partitionBy("feature_name", "value"))
-    return cells.join(class_margins, ["feature_name", "class"]).withColumn("value_total", value_total)
+    with_class_margins = cells.join(class_margins, ["feature_name", "class"])
+    return with_class_margins.withColumn("value_total", value_total)
 
 
 def _for_every_feature(scores: DataFrame, features: Sequence[str], zero: list[str]) -> DataFrame:

@@ -73,7 +73,9 @@ def train_test_split(
     decided = drawn.where(F.col("_bucket") != boundary)
     contested = drawn.where(F.col("_bucket") == boundary)
     contestants = sum(buckets[label][bucket] for label, (bucket, _) in boundaries.items())
-    timeline = Timeline.plan(contested, ["_class"], ["_draw", "_key"], row_count=contestants)
+    timeline = Timeline.plan(
+        contested, ["_class", "_bucket"], ["_draw", "_key"], row_count=contestants
+    )
     ranked = timeline.number(contested, "_rank")
     return (
         decided.withColumn(SPLIT, _side(F.col("_bucket") < boundary))

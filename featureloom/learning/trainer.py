@@ -8,7 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from featureloom.functions.columns import select_exactly
-from featureloom.learning.fallbacks import id_features, with_noisy_target, with_value_class
+from featureloom.learning.fallbacks import (
+    VALUE_CLASSES,
+    id_features,
+    with_noisy_target,
+    with_value_class,
+)
 from featureloom.learning.forest import ForestModel, ForestSettings
 from featureloom.learning.scoring import score
 from featureloom.learning.splits import SEED, TEST_SHARE
@@ -64,7 +69,7 @@ class ModelTrainer:
                 raise ValueError(f"the store has no feature {target_column}")
             noisy = with_noisy_target(rows, target_column, random_state)
             rows = select_exactly(noisy, [*rows.columns, target_column])
-        return self._train(rows, target_column, test_size, random_state, classify=False)
+        return self._train(rows, target_column, test_size, random_state)
 
     def train_classification_model(
         self,
@@ -78,31 +83,32 @@ class ModelTrainer:
 
         A target that the store lacks is made by ``with_value_class``, which gets ``decimals``.
         """
-        rows = self.vectors
+        rows, classes = self.vectors, None
         if target_column not in rows.columns:
-            rows = with_value_class(rows, target_column, decimals)
-        return self._train(rows, target_column, test_size, random_state, classify=True)
+            rows, classes = with_value_class(rows, target_column, decimals), VALUE_CLASSES
+        return self._train(
+            rows, target_column, test_size, random_state, classify=True, classes=classes
+        )
 
     def predict_for_entity(self, entity_id: str, model: ForestModel) -> dict[str, Any]:
         """One entity's prediction, with the inputs used and all its stored features."""
         scored = score(model, self.log, [entity_id]).first()
         if scored is None:
             raise ValueError(f"entity {entity_id} is not in the store")
+        stored = feature_vectors(self.log, entity_ids=[entity_id]).first()
         return {
             "entity_id": entity_id,
             "prediction": scored["prediction"],
             "features_used": {name: scored[name] for name in model.predictors},
-            "all_available_features": feature_vectors(self.log, entity_ids=[entity_id])
-            .first()
-            .asDict(),
+            "all_available_features": stored.asDict(),
         }
 
     def _train(
-        self, rows: DataFrame, target: str, test_share: float, seed: int, *, classify: bool
+        self, rows: DataFrame, target: str, test_share: float, seed: int, **options: Any
     ) -> Training:
         if not numeric_columns(rows, excluding=[target]):
             rows = rows.join(id_features(rows), "entity_id")
         settings = replace(self.settings, seed=seed)
         return train_forest(
-            rows, "entity_id", target, classify=classify, test_share=test_share, settings=settings
+            rows, "entity_id", target, test_share=test_share, settings=settings, **options
         )

@@ -7,9 +7,10 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from featureloom.functions.columns import select_exactly, where_known
+from featureloom.functions.columns import by_position, select_exactly, where_known
 from featureloom.learning.forest import ForestModel, ForestSettings
 from featureloom.learning.metrics import classification_report, regression_report
 from featureloom.learning.splits import SPLIT, TEST, TEST_SHARE, TRAIN, train_test_split
@@ -77,6 +78,14 @@ def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]
     return [name for name in numeric if name not in excluding]
 
 
+def columns_with_values(rows: DataFrame) -> list[str]:
+    """The names of the numeric columns that hold at least one value, sorted."""
+    names = sorted(numeric_columns(rows))
+    renamed, columns = by_position(rows)
+    counts = renamed.agg(*(F.count(columns[name]) for name in names)).first() if names else ()
+    return [name for name, count in zip(names, counts) if count]
+
+
 def train_forest(
     rows: DataFrame,
     key: str,
@@ -84,19 +93,21 @@ def train_forest(
     predictors: Sequence[str] | None = None,
     *,
     classify: bool = False,
+    classes: Sequence[Any] | None = None,
     test_share: float = TEST_SHARE,
     settings: ForestSettings = ForestSettings(),
 ) -> Training:
     """Train on the rows that have a target, by default with all other numeric columns.
 
     Rows that bring a ``split`` column keep it. Others are split at random, and by class for a
-    classifier. Medians, scaling and forest are all learned from the train rows alone.
+    classifier, whose ``classes`` are by default those that occur. Medians, scaling and forest are
+    all learned from the train rows alone.
     """
     if predictors is None:
         predictors = numeric_columns(rows, excluding=[key, target])
     kept = [key, target, *predictors, *([SPLIT] if SPLIT in rows.columns else [])]
     usable = materialize(where_known(select_exactly(rows, kept), target))
-    classes = _sorted_classes(usable, target) if classify else None
+    classes = (classes or _sorted_classes(usable, target)) if classify else None
     if SPLIT not in kept:
         stratify = target if classify else None
         usable = train_test_split(

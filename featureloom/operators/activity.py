@@ -20,6 +20,7 @@ from featureloom.functions.times import (
     truncate_to_day,
 )
 from featureloom.functions.values import fill_constant, threshold_flag
+from featureloom.operators.keyed import partition_before_expanding
 from featureloom.operators.time_sums import span_sums, trailing_sums
 from featureloom.sources.workspace import materialize
 
@@ -196,7 +197,7 @@ def _tally_by_day(transactions: DataFrame, first_day: Column, last_day: Column)
     ).where(F.col("first_day") <= F.col("last_day"))
     copies = (
         add_up(ranges, ["customer_id", "first_day", "last_day"])
-        .repartition("customer_id")
+        .transform(partition_before_expanding, "customer_id")
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     )
     return add_up(copies, ["customer_id", "day"])

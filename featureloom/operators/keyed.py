@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.session import shuffle_tasks
+
 
 def aggregate_structs(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates over structs, which Spark computes by sorting.
@@ -24,6 +26,14 @@ def greatest_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return winners.select(*keys, "_winner.*")
 
 
+def partition_before_expanding(frame: DataFrame, key: str) -> DataFrame:
+    """Partition rows by a key ahead of an explode, so that their copies never enter a shuffle.
+
+    The number of tasks is fixed, or Spark would choose it by the size before the explode.
+    """
+    return frame.repartition(shuffle_tasks(frame.sparkSession), key)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -204,7 +204,7 @@ def anomalies(log: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFra
 def overdue_features(
     customers: DataFrame, definitions: DataFrame, log: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Every customer's defined features that are ``missing``, or ``stale`` by their time to live."""
+    """Every customer's defined features that are ``missing`` or have gone ``stale``."""
     defined = collect_small(definitions.select("feature_name"), MAX_VECTOR_WIDTH, "definitions")
     names = [row.feature_name for row in defined]
     expected = customers.select(

@@ -83,7 +83,8 @@ def serving_skew(
     """
 
     def values(view: str, **options: Any) -> DataFrame:
-        joined = join_as_of(labels.select("label_id", "entity_id", "label_ts"), log, names, **options)
+        probes = labels.select("label_id", "entity_id", "label_ts")
+        joined = join_as_of(probes, log, names, **options)
         rows, columns = by_position(joined)
         vector = F.array(*(columns[name] for name in names))
         return rows.select(columns["label_id"].alias("label_id"), vector.alias(view))

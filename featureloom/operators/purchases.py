@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.times import days_between
 from featureloom.functions.values import flag
-from featureloom.operators.keyed import join_null_safe
+from featureloom.operators.keyed import join_null_safe, partition_before_expanding
 from featureloom.operators.quantiles import HALF, exact_quantiles
 from featureloom.operators.timeline import Timeline, running_count, running_sum
 
@@ -169,7 +169,9 @@ def latest_purchase_run(sales: DataFrame) -> DataFrame:
     )
 
 
-def attach_features(customers: DataFrame, features: DataFrame, zero: Sequence[str] = ()) -> DataFrame:
+def attach_features(
+    customers: DataFrame, features: DataFrame, zero: Sequence[str] = ()
+) -> DataFrame:
     """Every customer with their features. Those named in ``zero`` are 0 where they are missing."""
     return customers.join(features, "customer_id", "left").fillna(0, subset=list(zero))
 
@@ -193,7 +195,8 @@ def customer_feature_table(customers: DataFrame, sales: DataFrame, as_of: dateti
         .transform(attach_features, latest_purchase_run(sales), rolling[1:])
     )
     spread = ["median_purchase", "std_purchase"]
-    return table.select(demographics + totals + amounts + spread + dates + days + categories + rolling)
+    behaviour = totals + amounts + spread + dates + days
+    return table.select(demographics + behaviour + categories + rolling)
 
 
 def mean_embeddings(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -208,7 +211,7 @@ def mean_embeddings(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
         .join(vectors, "product_id", "left_semi")
-        .repartition("customer_id")
+        .transform(partition_before_expanding, "customer_id")
     )
     elements = bought.join(vectors, "product_id").select(
         "customer_id", "times", F.posexplode("embedding").alias("dim_no", "element")

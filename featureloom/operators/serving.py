@@ -68,7 +68,7 @@ def feature_vectors(
     entity_ids: EntityIds = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """The current vector, or the one in force at ``as_of``, of each entity with a known value in it.
+    """Each entity's current vector, or the one in force at ``as_of``, unless it is all null.
 
     Without ``names``, all stored features are served in name order.
     """

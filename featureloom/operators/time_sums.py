@@ -102,7 +102,7 @@ def trailing_sums(
 
 
 def _exact_parts(rows: DataFrame, value: str, label: str) -> dict[str, Column]:
-    """Parts that add up to a column and whose running sums do not round.
+    """Parts that add up to a column and whose running sums lose no digits.
 
     A double is split by magnitude, so that an amount which has left a period, however large,
     leaves no trace in the sums that follow.

@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType
 from featureloom.functions.columns import ColumnOrName, as_column
 from featureloom.functions.values import flag
 from featureloom.operators.keyed import join_null_safe
+from featureloom.session import shuffle_tasks
 from featureloom.sources.workspace import materialize
 
 MIN_SEGMENT_ROWS_SETTING = "spark.featureloom.minSegmentRows"
@@ -126,11 +127,10 @@ class Timeline:
         This counts the rows, unless ``row_count`` says about how many there are, and then samples
         the key and order columns, unless everything fits one task anyway.
         """
-        settings = rows.sparkSession.conf
-        smallest = int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(DEFAULT_MIN_SEGMENT_ROWS)))
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        spark = rows.sparkSession
+        smallest = int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(DEFAULT_MIN_SEGMENT_ROWS)))
         total = rows.count() if row_count is None else row_count
-        segments = min(tasks * _SEGMENTS_PER_TASK, MAX_CUTS // 2)
+        segments = min(shuffle_tasks(spark) * _SEGMENTS_PER_TASK, MAX_CUTS // 2)
         timeline = cls(
             tuple(keys), tuple(order), nulls_last, max(smallest, math.ceil(total / segments))
         )
@@ -251,7 +251,8 @@ class Timeline:
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
             pivot = F.get(F.from_json(F.lit(f"[{','.join(pivots)}]"), kind, _EXACT_TIMES), name)
-            rows = rows.withColumn(name, 2 * F.col(name) + flag(precedes(pivot, F.col("_position"))))
+            is_past_pivot = flag(precedes(pivot, F.col("_position")))
+            rows = rows.withColumn(name, 2 * F.col(name) + is_past_pivot)
         return rows.drop("_position")
 
     def _key_hash(self) -> Column:

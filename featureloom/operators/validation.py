@@ -28,7 +28,7 @@ def transaction_rules(as_of: datetime) -> dict[str, Column]:
 
 
 def count_violations(frame: DataFrame, rules: Mapping[str, Column], unique: str) -> DataFrame:
-    """Per rule, how many rows break it. ``repeated_id`` counts surplus rows per ``unique`` value."""
+    """How many rows break each rule. ``repeated_id`` counts the repeats in ``unique``."""
     broken = frame.agg(
         F.count("*").alias("checked_rows"),
         *(F.count_if(condition).alias(name) for name, condition in rules.items()),

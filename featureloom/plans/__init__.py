@@ -2,8 +2,8 @@
 
 Every job is a function of ``(spark, data_dir)`` that reads the datasets in that folder and returns
 a DataFrame. Keyword arguments set its clock and other options. A job that writes does so under
-``output``, or without one in a new folder inside ``spark.checkpoint.dir``; running it again with the
-same ``output`` resumes it.
+``output``, or without one in a new folder inside ``spark.checkpoint.dir``; running it again with
+the same ``output`` resumes it.
 
 Each ``*_sql`` module states what the jobs beside it return as plain SQL in DuckDB's dialect. The
 tests hold the jobs to it.

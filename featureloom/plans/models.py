@@ -1,7 +1,7 @@
 """Jobs that train, evaluate and apply random forests.
 
-Each saves its models under ``output``, with their medians, scaling, predictor order, label codes
-and a ``report.json`` of metrics and importances. ``ForestModel.load`` reads one back.
+The training jobs save their models under ``output``, with medians, scaling, predictor order, label
+codes and a ``report.json`` of metrics and importances. ``ForestModel.load`` reads one back.
 """
 
 from collections.abc import Sequence
@@ -10,30 +10,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import where_known
 from featureloom.functions.times import instant
-from featureloom.learning.fallbacks import features_with_values
 from featureloom.learning.forest import ForestModel
 from featureloom.learning.scoring import score
+from featureloom.learning.selection import forest_importances
 from featureloom.learning.splits import SPLIT, split_by_time
 from featureloom.learning.trainer import ModelTrainer
 from featureloom.learning.training import Training, train_forest
 from featureloom.operators.activity import ACTIVITY_FEATURES, MEAN_AMOUNT
 from featureloom.operators.point_in_time import join_as_of
 from featureloom.operators.purchases import CATEGORIES, purchase_summary
+from featureloom.operators.serving import feature_names, feature_vectors
 from featureloom.plans.defaults import CHURN_FEATURES, CLOCK, COUNT_FEATURES, TRAINING_TIME
-from featureloom.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
 from featureloom.session import concurrently
-from featureloom.sources.datasets import read_dataset, small_frame, spread
+from featureloom.sources.datasets import read_dataset, spread
 from featureloom.sources.files import Location
 from featureloom.sources.workspace import output_folder
 from featureloom.store.feature_store import LATEST_VIEW, FeatureStore
 from featureloom.store.setup import set_up
 
-IMPORTANCES = schema_of(
-    feature_name=STRING, importance=DOUBLE, importance_rank=INT, in_top_ten=BOOLEAN
-)
-
 
 def train_spend_regressor(
     spark: SparkSession, data_dir: str, *, output: str | None = None
@@ -145,12 +140,9 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, *, target: str = MEAN_AMOUNT
 ) -> DataFrame:
     """The stored features ranked by their importance in a forest that predicts the mean amount."""
-    vectors = ModelTrainer(read_dataset(spark, data_dir, "feature_store")).vectors
-    labelled = where_known(vectors, target)
-    predictors = [name for name in features_with_values(labelled) if name != target]
-    ranked = ForestModel.fit(labelled, "entity_id", target, predictors).importances()
-    rows = [(name, share, rank, rank <= 10) for rank, (name, share) in enumerate(ranked, 1)]
-    return small_frame(spark, rows, IMPORTANCES)
+    log = read_dataset(spark, data_dir, "feature_store")
+    vectors = feature_vectors(log, sorted({target, *feature_names(log)}))
+    return forest_importances(vectors, "entity_id", target)
 
 
 def _buyers(

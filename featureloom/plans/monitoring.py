@@ -62,7 +62,8 @@ def training_serving_skew(
 ) -> DataFrame:
     """How often each feature's training value differs from what serving could have returned."""
     labels = read_dataset(spark, data_dir, "label_events")
-    ttl = point_in_time.times_to_live(read_dataset(spark, data_dir, "feature_definitions"), features)
+    definitions = read_dataset(spark, data_dir, "feature_definitions")
+    ttl = point_in_time.times_to_live(definitions, features)
     return point_in_time.serving_skew(labels, _log(spark, data_dir), features, ttl)
 
 

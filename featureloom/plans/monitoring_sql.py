@@ -38,7 +38,8 @@ VERSION_HISTORY = f"""
             PARTITION BY entity_id, feature_name, feature_ts ORDER BY {NEWEST_FIRST}
         ) = 1
     )
-    SELECT entity_id, feature_name, row_number() OVER series AS version_no, feature_ts AS valid_from,
+    SELECT entity_id, feature_name, row_number() OVER series AS version_no,
+           feature_ts AS valid_from,
            lead(feature_ts) OVER series AS valid_to, feature_value,
            feature_value - lag(feature_value) OVER series AS value_change
     FROM versions WINDOW series AS (PARTITION BY entity_id, feature_name ORDER BY feature_ts)
@@ -55,7 +56,8 @@ FEATURE_PROFILES = f"""
 
 POPULATION_STABILITY = f"""
     WITH periods AS (
-        SELECT feature_name, feature_value AS x, false AS is_current FROM {known_values("2025-10-01")}
+        SELECT feature_name, feature_value AS x, false AS is_current
+        FROM {known_values("2025-10-01")}
         UNION ALL SELECT feature_name, feature_value, true FROM {known_values()}
     ), features AS (
         SELECT feature_name, min(x) FILTER (NOT is_current) AS lo,

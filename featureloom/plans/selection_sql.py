@@ -46,7 +46,8 @@ MUTUAL_INFORMATION_SCORES = """
     WITH observations AS (
         UNPIVOT (
             SELECT if(amount >= 100, 1, 0) AS y, channel, customer_id,
-                   dayname(transaction_ts) AS day_of_week, hour(transaction_ts)::VARCHAR AS hour_of_day
+                   dayname(transaction_ts) AS day_of_week,
+                   hour(transaction_ts)::VARCHAR AS hour_of_day
             FROM customer_transactions WHERE transaction_ts IS NOT NULL
         ) ON channel, customer_id, day_of_week, hour_of_day INTO NAME feature_name VALUE x
     ), cells AS (
@@ -84,7 +85,8 @@ CLASSIFICATION_METRICS = """
         SELECT *, dense_rank() OVER (ORDER BY model_name, split) AS group_no
         FROM prediction_log WHERE actual_class IS NOT NULL AND predicted_class IS NOT NULL
     ), names AS (
-        SELECT DISTINCT group_no, unnest([actual_class, predicted_class]) AS class_name FROM outcomes
+        SELECT DISTINCT group_no, unnest([actual_class, predicted_class]) AS class_name
+        FROM outcomes
     ), counts AS (
         SELECT model_name, split, class_name,
                count(*) FILTER (actual_class = class_name) AS support,

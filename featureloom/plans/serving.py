@@ -108,7 +108,8 @@ def point_in_time_join_as_served(
 ) -> DataFrame:
     """Every label with what serving could have returned then: written, and not yet expired."""
     labels = read_dataset(spark, data_dir, "label_events")
-    ttl = point_in_time.times_to_live(read_dataset(spark, data_dir, "feature_definitions"), features)
+    definitions = read_dataset(spark, data_dir, "feature_definitions")
+    ttl = point_in_time.times_to_live(definitions, features)
     log = _log(spark, data_dir)
     return point_in_time.join_as_of(labels, log, features, as_served=True, ttl=ttl)
 

@@ -13,9 +13,9 @@ from featureloom.plans.defaults import CLOCK, FIRST_NIGHT, LAST_NIGHT, TRAINING_
 from featureloom.schemas import DELIVERIES
 from featureloom.session import concurrently
 from featureloom.sources.datasets import read_dataset, spread, union_all
-from featureloom.sources.tables import BASE_BATCH, content_name
+from featureloom.sources.tables import content_name
 from featureloom.sources.workspace import output_folder
-from featureloom.store.feature_log import FeatureLog
+from featureloom.store.feature_log import NIGHTS_PER_BATCH, FeatureLog
 from featureloom.store.feature_store import LATEST_VIEW, LOG_TABLE, FeatureStore
 from featureloom.store.setup import audit, set_up
 from featureloom.store.snapshot_store import SnapshotStore
@@ -48,10 +48,11 @@ def verify_feature_store(
     the command ``verify``, or ``audit(FeatureStore.open(spark, location))``.
     """
     folder = output_folder(spark, output, "stores")
-    build_feature_store(spark, data_dir, output=(folder / "ready").path, as_of=as_of)
+    stores = {name: folder / name for name in ("ready", "absent")}
+    build_feature_store(spark, data_dir, output=stores["ready"].path, as_of=as_of)
     return union_all(
-        audit(FeatureStore.open(spark, (folder / name).path)).select(F.lit(name).alias("store"), "*")
-        for name in ("ready", "absent")
+        audit(FeatureStore.open(spark, location.path)).select(F.lit(name).alias("store"), "*")
+        for name, location in stores.items()
     )
 
 
@@ -74,8 +75,8 @@ def ingest_and_refresh(
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
     concurrently(
         spark,
-        lambda: store.append_transactions(history, BASE_BATCH),
-        lambda: store.log.append(read_dataset(spark, data_dir, "feature_store"), BASE_BATCH),
+        lambda: store.seed_transactions(history),
+        lambda: store.log.seed(read_dataset(spark, data_dir, "feature_store")),
     )
     if batch_path:
         batch = spark.read.schema(DELIVERIES).parquet(batch_path)
@@ -133,11 +134,13 @@ def nightly_feature_backfill(
     output: str | None = None,
     first_night: datetime = FIRST_NIGHT,
     last_night: datetime = LAST_NIGHT,
+    as_of: datetime = CLOCK,
+    nights_per_batch: int = NIGHTS_PER_BATCH,
 ) -> DataFrame:
     """Store and return the 30-day features of past nights, each blind to later transactions."""
     log = FeatureLog(output_folder(spark, output, "backfill") / LOG_TABLE)
     transactions = read_dataset(spark, data_dir, "customer_transactions")
-    return log.backfill(transactions, first_night, last_night)
+    return log.backfill(transactions, first_night, last_night, as_of, nights_per_batch)
 
 
 def validate_features(
@@ -168,7 +171,7 @@ def publish_customer_snapshot(
 ) -> DataFrame:
     """Append and return the next numbered snapshot of every listed customer's purchase features."""
     store = SnapshotStore(output_folder(spark, output, "snapshots"))
-    store.table.append(read_dataset(spark, data_dir, "customer_features"), BASE_BATCH)
+    store.table.seed(read_dataset(spark, data_dir, "customer_features"))
     customers = read_dataset(spark, data_dir, "customers")
     return store.publish(customers, read_dataset(spark, data_dir, "sales_data"), as_of).rows
 
@@ -176,6 +179,5 @@ def publish_customer_snapshot(
 def _stored_log(spark: SparkSession, data_dir: str, output: str | None) -> FeatureLog:
     """The log under ``output``. A new one starts as a copy of the input log, which is read-only."""
     log = FeatureLog(output_folder(spark, output, "log") / LOG_TABLE)
-    if not log.batches():
-        log.append(read_dataset(spark, data_dir, "feature_store"), BASE_BATCH)
+    log.seed(read_dataset(spark, data_dir, "feature_store"))
     return log

@@ -48,7 +48,9 @@ STORE_AUDITS = f"""
 """
 
 LATEST_FEATURES_AFTER_INGESTION = f"""
-    WITH all_transactions AS (FROM customer_transactions UNION ALL BY NAME FROM transaction_batches),
+    WITH all_transactions AS (
+        FROM customer_transactions UNION ALL BY NAME FROM transaction_batches
+    ),
     grown_log AS (FROM feature_store UNION ALL BY NAME {_refreshed_means("all_transactions")})
     SELECT entity_id, feature_name, feature_value, feature_ts
     FROM {newest_versions(log="grown_log")}

@@ -16,13 +16,11 @@ from featureloom.operators.versions import latest_versions
 from featureloom.plans.defaults import BASELINE_TIME, COUNT_FEATURES
 from featureloom.schemas import DATASETS
 from featureloom.sources.datasets import dataset_path, read_dataset, spread
-from featureloom.sources.tables import BASE_BATCH
 from featureloom.sources.workspace import output_folder
 from featureloom.store.feature_store import FeatureStore
 from featureloom.streaming.alerts import AlertMonitor
 from featureloom.streaming.online import OnlineTable
 from featureloom.streaming.refresh import keep_store_current
-from featureloom.streaming.replay import Replay
 from featureloom.streaming.runner import read_arrivals
 from featureloom.streaming.scoring import RequestScorer
 from featureloom.streaming.windows import ALLOWED_LATENESS, ClosingWindows, WindowTable
@@ -35,7 +33,7 @@ def stream_refresh_features(
     store = FeatureStore(spark, output_folder(spark, output, "store").path)
     store.create()
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
-    store.append_transactions(history, BASE_BATCH)
+    store.seed_transactions(history)
     store.extend_cleaned()
     keep_store_current(_arrivals(spark, data_dir, "transaction_batches"), store).awaitTermination()
     newest = latest_versions(store.log.read())
@@ -78,9 +76,7 @@ def stream_watermarked_features(
     length, lateness = timedelta(hours=window_hours), timedelta(hours=lateness_hours)
     windows = ClosingWindows(folder, length, lateness=lateness)
     if replay:
-        recording = Replay(folder / "replay")
-        deliveries = recording.prepare(read_dataset(spark, data_dir, "transaction_batches"))
-        recording.feed(windows.follow(deliveries, interval="0 seconds"))
+        windows.replay(read_dataset(spark, data_dir, "transaction_batches"))
     else:
         windows.follow(_arrivals(spark, data_dir, "transaction_batches")).awaitTermination()
     return windows.read()
@@ -106,7 +102,8 @@ def stream_score_requests(
         return read_dataset(spark, data_dir, "feature_store")
 
     if not models.versions():
-        ModelTrainer(read_log(), [MEAN_AMOUNT, *COUNT_FEATURES]).train_regression_model().save(models)
+        trainer = ModelTrainer(read_log(), [MEAN_AMOUNT, *COUNT_FEATURES])
+        trainer.train_regression_model().save(models)
     scorer = RequestScorer(folder, models)
     scorer.follow(_arrivals(spark, data_dir, "label_events"), read_log).awaitTermination()
     return scorer.answers.read()

@@ -1,6 +1,12 @@
 """What the jobs in ``plans.transactions`` return, as SQL."""
 
-from featureloom.plans.shared_sql import ACTIVITY_COLUMNS, NOW, item_count, json_object, whole_number
+from featureloom.plans.shared_sql import (
+    ACTIVITY_COLUMNS,
+    NOW,
+    item_count,
+    json_object,
+    whole_number,
+)
 
 _PARSED = f"(SELECT *, {json_object('metadata')} AS payload FROM customer_transactions)"
 
@@ -35,8 +41,9 @@ MERGED_TRANSACTIONS = """
     WHERE transaction_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id
-        ORDER BY received_at DESC NULLS LAST, transaction_ts DESC NULLS LAST, amount DESC NULLS LAST,
-                 customer_id DESC NULLS LAST, channel DESC NULLS LAST, metadata DESC NULLS LAST
+        ORDER BY received_at DESC NULLS LAST, transaction_ts DESC NULLS LAST,
+                 amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+                 channel DESC NULLS LAST, metadata DESC NULLS LAST
     ) = 1
 """
 
@@ -49,12 +56,14 @@ RULE_VIOLATIONS = f"""
                count(*) FILTER (amount IS NULL) AS null_amount,
                count(*) FILTER (amount < 0) AS negative_amount,
                count(*) FILTER (transaction_ts > {NOW}) AS future_ts,
-               count(*) FILTER (coalesce(channel, '') NOT IN ('web', 'app', 'pos')) AS unknown_channel,
+               count(*) FILTER (coalesce(channel, '') NOT IN ('web', 'app', 'pos'))
+                   AS unknown_channel,
                count(*) FILTER (metadata IS NOT NULL AND payload IS NULL) AS invalid_metadata,
                count(transaction_id) - count(DISTINCT transaction_id) AS repeated_id
         FROM {_PARSED}
     )
-    SELECT rule_name, violations, checked_rows, violations / nullif(checked_rows, 0) AS violation_rate
+    SELECT rule_name, violations, checked_rows,
+           violations / nullif(checked_rows, 0) AS violation_rate
     FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE checked_rows) INTO NAME rule_name VALUE violations)
 """
 
@@ -102,7 +111,8 @@ CALENDAR_FEATURES = """
     SELECT transaction_id, customer_id, transaction_ts,
            year(transaction_ts)::INT AS tx_year, quarter(transaction_ts)::INT AS tx_quarter,
            month(transaction_ts)::INT AS tx_month, day(transaction_ts)::INT AS tx_day,
-           hour(transaction_ts)::INT AS tx_hour, (dayofweek(transaction_ts) + 1)::INT AS day_of_week,
+           hour(transaction_ts)::INT AS tx_hour,
+           (dayofweek(transaction_ts) + 1)::INT AS day_of_week,
            if(isodow(transaction_ts) > 5, 'Weekend', 'Weekday') AS day_type,
            if(isodow(transaction_ts) > 5, 1, 0) AS is_weekend
     FROM customer_transactions

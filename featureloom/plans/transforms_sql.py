@@ -40,7 +40,8 @@ LINE_FILLED_AMOUNTS = f"""
     ), fitted AS (
         SELECT *, regr_avgy(amount, item_count) OVER ()
             + (item_count - regr_avgx(amount, item_count) OVER ())
-            * if(regr_sxx(amount, item_count) OVER () > 0, regr_slope(amount, item_count) OVER (), 0)
+            * CASE WHEN regr_sxx(amount, item_count) OVER () > 0
+                   THEN regr_slope(amount, item_count) OVER () ELSE 0 END
             AS line
         FROM baskets
     )
@@ -79,7 +80,8 @@ SCALED_FEATURES = f"""
 SCALED_SALE_AMOUNTS = """
     SELECT sale_id, sale_amount,
            (sale_amount - min(sale_amount) OVER ())
-               / nullif(max(sale_amount) OVER () - min(sale_amount) OVER (), 0) AS normalized_amount,
+               / nullif(max(sale_amount) OVER () - min(sale_amount) OVER (), 0)
+               AS normalized_amount,
            (sale_amount - avg(sale_amount) OVER ())
                / nullif(stddev_samp(sale_amount) OVER (), 0) AS standardized_amount
     FROM sales_data
@@ -139,9 +141,11 @@ CHANNEL_FLAGS = """
 MEAN_AMOUNT_ENCODINGS = f"""
     SELECT transaction_id, channel, promo_code,
            coalesce(
-               if(channel IS NULL, NULL, avg(amount) OVER (PARTITION BY channel)), avg(amount) OVER ()
+               if(channel IS NULL, NULL, avg(amount) OVER (PARTITION BY channel)),
+               avg(amount) OVER ()
            ) AS channel_encoded,
-           coalesce(avg(amount) OVER (PARTITION BY promo_code), avg(amount) OVER ()) AS promo_encoded
+           coalesce(avg(amount) OVER (PARTITION BY promo_code), avg(amount) OVER ())
+               AS promo_encoded
     FROM (
         SELECT *, coalesce(({json_object("metadata")}) ->> '$.promo', 'NO_PROMO') AS promo_code
         FROM customer_transactions

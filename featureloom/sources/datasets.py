@@ -6,10 +6,10 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureloom.functions.columns import literally
 from featureloom.schemas import DATASETS
 from featureloom.sources.files import Location
 
@@ -48,7 +48,8 @@ def check_schema(frame: DataFrame, schema: StructType) -> DataFrame:
 
 def conform(frame: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The declared columns of a frame cast to their declared types, followed by ``keep``."""
-    return frame.select(*(F.col(field.name).cast(field.dataType) for field in schema), *keep)
+    typed = (literally(field.name).cast(field.dataType).alias(field.name) for field in schema)
+    return frame.select(*typed, *keep)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,7 +58,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Share a small scan among idle cores before costly parsing. Larger scans are left alone."""
+    """Share a small scan among idle cores, by its first column, before costly parsing.
+
+    A scan that has a split for every core is left alone.
+    """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = frame.inputFiles()
@@ -66,7 +70,7 @@ def spread(frame: DataFrame) -> DataFrame:
     size = sum(Location(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // _PARSING_BYTES_PER_TASK)
     splits = max(len(files), size // _SMALLEST_SPLIT_BYTES)
-    return frame.repartition(tasks) if tasks > splits else frame
+    return frame.repartition(tasks, frame.columns[0]) if tasks > splits else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

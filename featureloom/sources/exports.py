@@ -21,7 +21,10 @@ _NOTATIONS: dict[DataType, str] = {
 _XML_SCHEMA = f"""
     transaction array<struct<
         {", ".join(f"{field.name}: string" for field in _FIELDS)},
-        metadata: struct<promo: string, items: struct<item: array<struct<sku: string, qty: string>>>>
+        metadata: struct<
+            promo: string,
+            items: struct<item: array<struct<sku: string, qty: string>>>
+        >
     >>,
     end_mark string,
     corrupt_text string

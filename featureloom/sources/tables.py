@@ -5,7 +5,7 @@ A table is an ordinary partitioned Parquet folder::
     <table>/version-000000001/batch=<name>/[month=<first day>/]part-*.parquet
 
 Appending publishes one ``batch`` folder, and does nothing if that name is already there. Replacing
-publishes a new ``version`` folder. Neither touches existing files. A table has one writer at a time.
+publishes a new ``version`` folder. Neither touches existing files. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -128,6 +128,11 @@ class Table:
         self._on_change(self)
         return Commit(self, batch, is_new)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Give a table its first rows. One that has been written to stays as it is."""
+        if not self.batches():
+            self.append(rows, BASE_BATCH)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the contents by ``rows``, which may be derived from the table itself.
 
@@ -200,9 +205,9 @@ class KeyedTable:
         self.merge = merge
         self.compact_after = compact_after
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace the contents by the merged ``rows``."""
-        self.storage.replace(self.merge(rows))
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows, merged."""
+        self.storage.seed(self.merge(rows))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> Commit:
         """Merge rows into the table. Sending the last named batch again changes nothing."""

@@ -28,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 ACTIVITY_SOURCE = "sql_agg_30d"
 REFRESH_INTERVAL = timedelta(hours=1)
+NIGHTS_PER_BATCH = 31
 REJECTED_FEATURES = schema_of(FEATURE_LOG, verdict=STRING)
 
 _NIGHTS = "nights"
@@ -90,12 +91,13 @@ class FeatureLog(Table):
         tells whether they have been stored before.
         """
         batch = batch or content_name(candidates)
+        set_aside = Table(quarantine, REJECTED_FEATURES)
         is_accepted = F.col("verdict") == validation.ACCEPTED
         with cached(validation.with_verdicts(candidates, definitions)) as rows:
             accepted, rejected = concurrently(
                 self.spark,
                 lambda: self.append(rows.where(is_accepted), batch),
-                lambda: Table(quarantine, REJECTED_FEATURES).append(rows.where(~is_accepted), batch),
+                lambda: set_aside.append(rows.where(~is_accepted), batch),
             )
         return (
             accepted.rows.withColumn("verdict", F.lit(validation.ACCEPTED))
@@ -110,7 +112,12 @@ class FeatureLog(Table):
         return self.append(restored, batch_name("rollback", to, as_of))
 
     def backfill(
-        self, transactions: DataFrame, first: datetime, last: datetime, nights_per_batch: int = 100
+        self,
+        transactions: DataFrame,
+        first: datetime,
+        last: datetime,
+        created_at: datetime,
+        nights_per_batch: int = NIGHTS_PER_BATCH,
     ) -> DataFrame:
         """Append what a daily run from ``first`` to ``last`` would have, and return it as vectors.
 
@@ -121,8 +128,10 @@ class FeatureLog(Table):
         missing = wanted.difference(*self._backfilled_nights().values())
         for start, end in _consecutive(sorted(missing), nights_per_batch):
             nights = nightly_activity(transactions, start, end)
-            values = versions.unpivot_features(nights, "entity_id", ACTIVITY_FEATURES, ["feature_ts"])
-            rows = versions.stamp(values, ACTIVITY_SOURCE, F.col("feature_ts"))
+            values = versions.unpivot_features(
+                nights, "entity_id", ACTIVITY_FEATURES, keep=["feature_ts"]
+            )
+            rows = versions.stamp(values, ACTIVITY_SOURCE, created_at, F.col("feature_ts"))
             self.append(rows, batch_name(_NIGHTS, start, end))
         logger.info("backfilled %d of %d nights", len(missing), len(wanted))
 

@@ -96,6 +96,10 @@ class FeatureStore:
             else:
                 self.namespace.register(table)
 
+    def seed_transactions(self, rows: DataFrame) -> None:
+        """Load the first transactions, with their metadata parsed. A loaded store keeps its own."""
+        self.transactions.seed(with_payload(as_deliveries(rows)))
+
     def append_transactions(self, rows: DataFrame, batch: str | None = None) -> Commit:
         """Append transactions, repeats included, with their metadata parsed.
 
@@ -147,7 +151,8 @@ class FeatureStore:
         else:
             self.extend_cleaned()
         refreshed = self.refresh_features(as_of, features).appended
-        report = IngestReport(appended, refreshed, monitoring.entity_coverage(self.scan(LATEST_VIEW)))
+        entities = monitoring.entity_coverage(self.scan(LATEST_VIEW))
+        report = IngestReport(appended, refreshed, entities)
         logger.info("ingested into %s: %s", self.location.path, report)
         return report
 

@@ -11,7 +11,7 @@ from featureloom.schemas import DELIVERIES, EXPORT_RECORDS, LONG, STRING, TRANSA
 from featureloom.session import concurrently
 from featureloom.sources.exports import parse_records
 from featureloom.sources.files import Location
-from featureloom.sources.tables import BASE_BATCH, KeyedTable, Table, content_name
+from featureloom.sources.tables import KeyedTable, Table, content_name
 from featureloom.sources.workspace import materialize
 from featureloom.store.feature_store import as_deliveries
 
@@ -53,20 +53,23 @@ class MergeReport:
 
 
 class TransactionLedger:
-    """A table with the last delivered row of each transaction id. Rows without one are set aside."""
+    """The last delivered row of each transaction id. Rows without an id are set aside."""
 
     def __init__(self, location: Location):
         self.spark = location.spark
-        self.table = KeyedTable(location / "transactions", DELIVERIES, ["transaction_id"], one_per_id)
+        self.table = KeyedTable(
+            location / "transactions", DELIVERIES, ["transaction_id"], merge=one_per_id
+        )
         self.quarantine = Table(location / "quarantine", DELIVERIES)
 
     def start_from(self, transactions: DataFrame) -> None:
         """Fill a new ledger with the transactions loaded so far. An existing one is kept."""
-        if self.table.storage.exists():
-            return
         rows = as_deliveries(transactions)
-        self.quarantine.append(rows.where(F.isnull("transaction_id")), BASE_BATCH)
-        self.table.load(rows.where(F.isnotnull("transaction_id")))
+        concurrently(
+            self.spark,
+            lambda: self.table.seed(rows.where(F.isnotnull("transaction_id"))),
+            lambda: self.quarantine.seed(rows.where(F.isnull("transaction_id"))),
+        )
 
     def merge(self, deliveries: DataFrame) -> MergeReport:
         """Merge delivered rows by id. Neither their order nor sending them twice matters.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from featureloom.operators.activity import ACTIVITY_FEATURES
 from featureloom.schemas import BOOLEAN, LONG, STRING, schema_of
 from featureloom.sources.datasets import small_frame, union_all
-from featureloom.sources.tables import BASE_BATCH
 from featureloom.store.feature_store import (
     ACTIVITY_VIEW,
     CLEANED_TABLE,
@@ -62,7 +61,7 @@ def set_up(
     report = SetupReport()
     steps = {
         "create tables": lambda: store.create(drop_existing),
-        "load transactions": lambda: store.append_transactions(transactions, BASE_BATCH),
+        "load transactions": lambda: store.seed_transactions(transactions),
         "clean transactions": store.rebuild_cleaned,
         "define views and write features": lambda: store.refresh_features(as_of, ACTIVITY_FEATURES),
         "verify": lambda: report.row_counts.update(_verified_counts(store)),

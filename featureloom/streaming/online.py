@@ -19,7 +19,9 @@ class OnlineTable:
 
     def __init__(self, location: Location):
         self.location = location
-        self.table = KeyedTable(location / "online_features", ONLINE_FEATURES, SERIES, latest_versions)
+        self.table = KeyedTable(
+            location / "online_features", ONLINE_FEATURES, SERIES, merge=latest_versions
+        )
 
     def follow(self, versions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the table up to date from a stream of feature log rows."""

@@ -16,7 +16,7 @@ from featureloom.streaming.runner import start_stream
 LIVE_SOURCE = "live_agg_30d"
 
 # Of the rows that bring a new id, the least by these columns is accepted, nulls last.
-_ACCEPTANCE_ORDER = ("received_at", "transaction_ts", "amount", "customer_id", "channel", "metadata")
+_FIRST_SEEN = ("received_at", "transaction_ts", "amount", "customer_id", "channel", "metadata")
 
 
 def keep_store_current(
@@ -64,9 +64,7 @@ def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     The stored ids are first narrowed to the delivered ones. While those are few, that is a
     broadcast lookup during the scan, and the large table is never shuffled.
     """
-    by_arrival = Window.partitionBy("transaction_id").orderBy(
-        *map(F.asc_nulls_last, _ACCEPTANCE_ORDER)
-    )
+    by_arrival = Window.partitionBy("transaction_id").orderBy(*map(F.asc_nulls_last, _FIRST_SEEN))
     firsts = materialize(
         deliveries.where(F.isnotnull("transaction_id"))
         .withColumn("arrival_no", F.row_number().over(by_arrival))

@@ -29,16 +29,17 @@ class Replay:
         self._inbox = location / "inbox"
 
     def prepare(self, deliveries: DataFrame, every: timedelta = DELIVERY_INTERVAL) -> DataFrame:
-        """Group the deliveries into one turn per period, and return the stream that will get them."""
+        """Group the deliveries into one turn per period, and return the stream that gets them."""
         turn = F.ceil(epoch_micros("received_at") / (every // MICROSECOND))
-        writer = deliveries.withColumn(_TURN, turn).hint("rebalance", _TURN).write.partitionBy(_TURN)
+        turns = deliveries.withColumn(_TURN, turn).hint("rebalance", _TURN)
+        writer = turns.write.partitionBy(_TURN)
         if not self._waiting.exists():
             self.location.publish(self._waiting.name, lambda folder: writer.parquet(folder.path))
         self._inbox.make_folder()
         return read_arrivals(self.location.spark, self._inbox.path, DELIVERIES)
 
     def feed(self, query: StreamingQuery) -> None:
-        """Hand the turns to a running query, each once it has handled the last, and then stop it."""
+        """Hand a running query each turn once it has handled the one before, then stop it."""
         turns = self._waiting.names(f"{_TURN}=")
         try:
             _catch_up(query)

@@ -15,7 +15,7 @@ BatchHandler = Callable[[DataFrame, str], object]
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, as a stream with a declared schema."""
+    """The Parquet files in a folder, and those that arrive, as a stream with a given schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

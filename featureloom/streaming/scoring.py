@@ -28,7 +28,8 @@ class RequestScorer:
         if not choice.versions():
             newest = models.current_version().name
             choice.publish_version(lambda folder: (folder / "version.json").write_json(newest))
-        self.model = ForestModel.read(models / (choice.current_version() / "version.json").read_json())
+        chosen = (choice.current_version() / "version.json").read_json()
+        self.model = ForestModel.read(models / chosen)
 
         inputs = dict.fromkeys(self.model.predictors, DOUBLE)
         prediction = DOUBLE if self.model.classes is None else STRING
@@ -38,7 +39,7 @@ class RequestScorer:
     def follow(
         self, requests: DataFrame, read_log: Callable[[], DataFrame], interval: str | None = None
     ) -> StreamingQuery:
-        """Answer each request once. ``read_log`` is called per micro-batch, for current features."""
+        """Answer each request once. Every micro-batch calls ``read_log`` for current features."""
 
         def answer(rows: DataFrame, batch: str) -> None:
             self.answers.append(answer_requests(rows, self.model, read_log()), batch)

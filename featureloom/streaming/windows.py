@@ -8,20 +8,22 @@ when the watermark passes it.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.functions.times import as_utc, duration, from_utc
 from featureloom.operators import activity
 from featureloom.schemas import DELIVERIES, DOUBLE, LONG, STRING, TIME, schema_of
-from featureloom.session import concurrently
+from featureloom.session import SHUFFLE_PARTITIONS, concurrently, session_settings, shuffle_tasks
 from featureloom.sources.files import Location
 from featureloom.sources.tables import Commit, KeyedTable, Table
+from featureloom.streaming.replay import Replay
 from featureloom.streaming.runner import configured_writer, start_stream
 
 ALLOWED_LATENESS = timedelta(hours=48)
 
+_ROWS_PER_STATE_TASK = 25_000
 _WINDOW = schema_of(customer_id=STRING, window_start=TIME, window_end=TIME)
 _WINDOW_TALLIES = schema_of(_WINDOW, amount_sum=DOUBLE, tx_count=LONG, high_value_tx_count=LONG)
 _WINDOW_FEATURES = schema_of(_WINDOW, avg_tx_amount=DOUBLE, tx_count=LONG, high_value_tx_count=LONG)
@@ -89,11 +91,14 @@ class ClosingWindows:
         self.lateness = lateness
         self._closed = location / "closed_windows"
 
-    def follow(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, deliveries: DataFrame, interval: str | None = None, state_tasks: int | None = None
+    ) -> StreamingQuery:
         """Append the windows of a stream as they close.
 
         Rows dated after their own delivery are left out: one wrong clock would otherwise push the
-        watermark ahead and close every window early.
+        watermark ahead and close every window early. The first start divides the state among
+        ``state_tasks`` for good, by default as many as a shuffle has.
         """
         credible = activity.attributable(deliveries).where(
             F.col("transaction_ts") <= F.col("received_at")
@@ -109,7 +114,17 @@ class ClosingWindows:
             *activity.features(suffix=""),
         )
         writer = configured_writer(closed, self.location / "_checkpoint", interval)
-        return writer.outputMode("append").start(self._closed.path, format="parquet")
+        spark = self.location.spark
+        tasks = state_tasks or shuffle_tasks(spark)
+        with session_settings(spark, {SHUFFLE_PARTITIONS: str(tasks)}):
+            return writer.outputMode("append").start(self._closed.path, format="parquet")
+
+    def replay(self, recorded: DataFrame) -> None:
+        """Stream recorded deliveries in their order of arrival, and wait until all are handled."""
+        replay = Replay(self.location / "replay")
+        needed = recorded.count() // _ROWS_PER_STATE_TASK + 2
+        tasks = min(needed, shuffle_tasks(self.location.spark))
+        replay.feed(self.follow(replay.prepare(recorded), "0 seconds", tasks))
 
     def read(self) -> DataFrame:
         """The features of every window that has closed."""

@@ -12,7 +12,7 @@ from featureloom.sources.files import Location
 class Fitted:
     """Base of the dataclasses that hold a fit.
 
-    Plain fields are saved as JSON. DataFrame fields, which may be of any size, are saved as Parquet.
+    Plain fields are saved as JSON, and DataFrame fields, which may be of any size, as Parquet.
     """
 
     def save(self, location: Location) -> Self:
@@ -44,7 +44,9 @@ class Fitted:
         if document["kind"] != cls.__name__:
             raise TypeError(f"{folder.path} holds a {document['kind']}, not a {cls.__name__}")
         tables = {
-            name: folder.spark.read.schema(StructType.fromJson(schema)).parquet((folder / name).path)
+            name: folder.spark.read.load(
+                (folder / name).path, "parquet", StructType.fromJson(schema)
+            )
             for name, schema in document["tables"].items()
         }
         return cls(**document["values"], **tables)

@@ -57,14 +57,12 @@ class LineImputer(Fitted):
     @classmethod
     def fit(cls, frame: DataFrame, target: str, predictor: str) -> Self:
         """Fit on the rows that have both. If the predictor is constant, the line is flat."""
-        slope, intercept, mean = frame.agg(
-            F.regr_slope(target, predictor),
-            F.regr_intercept(target, predictor),
-            F.regr_avgy(target, predictor),
-        ).first()
-        if slope is None and mean is not None:
-            slope, intercept = 0.0, mean
-        return cls(target, predictor, slope, intercept)
+        # A constant's variance can come out as a rounding residue, so its range has to tell.
+        is_constant = F.min(predictor) == F.max(predictor)
+        slope = F.when(is_constant, 0.0).otherwise(F.regr_slope(target, predictor))
+        complete = frame.where(F.isnotnull(target) & F.isnotnull(predictor))
+        line = complete.agg(slope, F.avg(target) - slope * F.avg(predictor))
+        return cls(target, predictor, *line.first())
 
     def filled(self) -> Column:
         """The target where it is known, else the line's value, which needs the predictor."""

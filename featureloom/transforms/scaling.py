@@ -49,7 +49,8 @@ class FeatureScaler(Fitted):
     @classmethod
     def fit(cls, values: DataFrame) -> Self:
         """Learn a mean and scale per ``feature_name`` from ``feature_value``."""
-        return cls(materialize(values.groupBy("feature_name").agg(*_moments(F.col("feature_value")))))
+        moments = values.groupBy("feature_name").agg(*_moments(F.col("feature_value")))
+        return cls(materialize(moments))
 
     def apply(self, values: DataFrame) -> DataFrame:
         """Add ``scaled_value``, which is null for a feature that was not fitted."""

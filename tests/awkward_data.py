@@ -123,7 +123,8 @@ class _Maker:
             name = self.pick(FEATURES)
             value = {"constant": 0.1, "never_known": None}.get(name, self._amount())
             source = self.pick(["job", "Job", "", "é"])
-            rows.append(self._holed("id", self._id(), name, value, self._time(), self._time(), source))
+            times = (self._time(), self._time())
+            rows.append(self._holed("id", self._id(), name, value, *times, source))
         return self._with_copies(rows)
 
     def feature_definitions(self) -> list[tuple]:
@@ -149,8 +150,8 @@ class _Maker:
         return [self._holed(self._id(), profile, self._time()) for profile in PROFILES * 3]
 
     def products(self) -> list[tuple]:
-        vectors = [[0.1, 0.2, 0.3], [1.5, None, -2.0], [7.0], [], None, [None], [0.0, 1.0, 2.0, 3.0]]
-        return [(f"p{n}", *self._holed("thing", "Food"), vector) for n, vector in enumerate(vectors)]
+        vectors = [[0.1, 0.2, 0.3], [1.5, None, -2.0], [7.0], [], None, [None], [0, 1, 2, 3]]
+        return [(f"p{n}", *self._holed("thing", "Food"), v) for n, v in enumerate(vectors)]
 
     def sales_data(self) -> list[tuple]:
         days = [date(2023, 12, 31), date(2024, 1, 1), date(2025, 10, 2), date(2025, 11, 5)]
@@ -158,7 +159,8 @@ class _Maker:
         def sale() -> tuple:
             sale_id, product = f"s{self.pick(range(300))}", f"p{self.pick(range(9))}"
             day = self.pick([*days, self._time().date()])
-            return self._holed(sale_id, self._id(), product, day, self._amount(), self.pick(CATEGORIES))
+            booked = (sale_id, self._id(), product, day)
+            return self._holed(*booked, self._amount(), self.pick(CATEGORIES))
 
         return self._with_copies([sale() for _ in range(500)]) + [("s", "c0", "p0"), ("s", "bare")]
 

@@ -7,8 +7,8 @@ import pytest
 
 from featureloom import Location, get_session
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
+from featureloom.session import session_settings
 from tests.awkward_data import write_awkward_data, write_empty_data
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,8 @@ def empty_dir(tmp_path_factory) -> Path:
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_data_dir(request, data_root, awkward_dir, empty_dir) -> Path:
     """Each of the three kinds of data in turn."""
-    return {"sample": data_root / "sf0.1", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": data_root / "sf0.1", "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 @pytest.fixture

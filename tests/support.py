@@ -1,7 +1,7 @@
 """Helpers for building test rows and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -34,7 +34,9 @@ def at(text: str) -> datetime:
 
 def frame(spark, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame of the given rows. Values missing from the end of a row are null."""
-    return small_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return small_frame(spark, rows, schema)
 
 
 def write_parquet(path: Path, schema: StructType, rows: Iterable[Sequence]) -> None:
@@ -50,29 +52,13 @@ def log_row(entity, name, value, feature_ts, created_at=None, source="test") ->
     return (f"{entity}_{name}", entity, name, value, *times, source)
 
 
-@contextmanager
-def session_settings(spark, settings: Mapping[str, str]):
-    """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for the sudden end of an application."""
 
 
 @contextmanager
 def stop_before_write(allowed: int):
-    """Let ``allowed`` writes through, and stop the next ones with their files written but hidden."""
+    """Let ``allowed`` writes through; stop later ones with their files written but still hidden."""
     publish, writes = Location.publish, count()
 
     def publish_or_stop(location, name, write):

@@ -143,15 +143,18 @@ def test_validation_stores_the_newest_of_repeated_rows_and_quarantines_the_rest(
 def test_a_backfill_fills_only_the_gaps_and_equals_nightly_runs(spark, folder):
     stored, payments = FeatureLog(folder), frame(spark, TRANSACTIONS, PAYMENTS)
     nights = [at("2025-10-07 10:00") + timedelta(days=number) for number in range(7)]
-    stored.backfill(payments, nights[3], nights[3])
+    stored.backfill(payments, nights[3], nights[3], TODAY)
     with stop_before_write(1), pytest.raises(Stopped):
-        stored.backfill(payments, nights[0], nights[-1], nights_per_batch=2)
-    result = stored.backfill(payments, nights[0], nights[-1])
+        stored.backfill(payments, nights[0], nights[-1], TODAY, nights_per_batch=2)
+    result = stored.backfill(payments, nights[0], nights[-1], TODAY)
+
+    def run_of(night) -> list:
+        return recent_activity(payments, night, include_future=False).collect()
 
     expected = [
         (customer, night, *features)
         for night in nights
-        for customer, *features, _ in recent_activity(payments, night, include_future=False).collect()
+        for customer, *features, _ in run_of(night)
     ]
     assert_same_rows(result, expected)
     assert stored.read().count() == 3 * len(expected)

@@ -81,7 +81,7 @@ def test_nothing_is_learned_from_test_rows_or_from_the_layout(spark):
         "id", "double(nullif(id, 3)) AS x", "sin(id) AS y", "if(id < 41, 'train', 'test') AS split"
     )
     spoiled = F.when(F.col("split") == "test", 1e9).otherwise(1.0)
-    changed = rows.withColumns({"x": F.col("x") * spoiled, "y": F.col("y") * spoiled}).repartition(7)
+    changed = rows.withColumns({name: F.col(name) * spoiled for name in "xy"}).repartition(7)
     first, second = (train_forest(r, "id", "y", settings=SMALL).model for r in (rows, changed))
     assert first.medians == second.medians and first.medians.fills == {"x": 20.5}
     assert first.scaler == second.scaler
@@ -123,7 +123,8 @@ def test_unusable_stores_are_refused(log, trainer):
 
 def test_stand_ins_make_up_for_a_missing_target_or_missing_predictors(log):
     trainer = ModelTrainer(log, ["spend"], SMALL)
-    assert trainer.train_regression_model("margin", derive_target=True).model.predictors == ["spend"]
+    derived = trainer.train_regression_model("margin", derive_target=True)
+    assert derived.model.predictors == ["spend"]
     predictors = trainer.train_regression_model("spend").model.predictors
     assert predictors == ["entity_id_numeric", "entity_id_hash"]
 
@@ -135,6 +136,12 @@ def test_a_single_class_and_a_predictor_without_values_still_train(spark):
     assert_same_rows(answers, [("only", {"only": 1.0})] * 2)
 
 
+def test_the_value_classes_keep_their_codes_if_only_one_occurs(log):
+    training = ModelTrainer(log, ["a.flat"], SMALL).train_classification_model()
+    codes = training.predictions.select("actual", training.model.label_code("actual"))
+    assert_same_rows(codes.distinct(), [("Low Value", 1)])
+
+
 def test_a_restarted_request_stream_keeps_its_model_and_reads_current_features(
     spark, log, tmp_path, folder
 ):

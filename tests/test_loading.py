@@ -10,10 +10,11 @@ import pytest
 
 from featureloom.plans.transactions import load_json_transactions, load_xml_transactions
 from featureloom.schemas import DELIVERIES, EXPORT_RECORDS, TRANSACTIONS
+from featureloom.session import session_settings
 from featureloom.sources.datasets import read_dataset
 from featureloom.sources.exports import read_export_folder
 from featureloom.store.loading import ExportLoader, MergeReport, TransactionLedger
-from tests.support import assert_same_rows, at, frame, session_settings, write_parquet
+from tests.support import assert_same_rows, at, frame, write_parquet
 
 # Made up for the test, and many of them damaged on purpose.
 XML_BODIES = [
@@ -84,7 +85,7 @@ def test_loaded_rows_keep_their_metadata_and_rejected_ones_their_reason(spark, f
         None: "missing_body",
         "<transaction>": "malformed_record",
         "<transaction><amount>12,50</amount></transaction>": "invalid_amount",
-        "<transaction><transaction_ts>noon</transaction_ts></transaction>": "invalid_transaction_ts",
+        "<transaction><transaction_ts>9</transaction_ts></transaction>": "invalid_transaction_ts",
     }
     loader = ExportLoader(folder)
     records = [(number, "a.xml", "xml", body) for number, body in enumerate(bodies)]
@@ -116,8 +117,14 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path, folder)
 
 MONDAY, TUESDAY = at("2025-10-27"), at("2025-10-28")
 STORED = [("kept", "a", MONDAY, 1.0), ("fixed", "a", MONDAY, 900.0), (None, "a", MONDAY, 2.0)]
-FIRST = [("fixed", "a", MONDAY, 90.0, None, None, MONDAY), ("new", "b", None, 5.0, None, None, MONDAY)]
-SECOND = [("fixed", None, None, 9.0, None, None, TUESDAY), (None, "b", None, 3.0, None, None, TUESDAY)]
+FIRST = [
+    ("fixed", "a", MONDAY, 90.0, None, None, MONDAY),
+    ("new", "b", None, 5.0, None, None, MONDAY),
+]
+SECOND = [
+    ("fixed", None, None, 9.0, None, None, TUESDAY),
+    (None, "b", None, 3.0, None, None, TUESDAY),
+]
 
 
 def test_a_merge_reports_what_it_changed(spark, folder):

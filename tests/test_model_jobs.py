@@ -35,7 +35,8 @@ def sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def with_targets(rows: pd.DataFrame, data_dir) -> pd.DataFrame:
     with connect(data_dir) as connection:
-        targets = connection.sql(f"SELECT entity_id, avg_tx_amount_30d AS actual FROM {CURRENT}").df()
+        query = f"SELECT entity_id, avg_tx_amount_30d AS actual FROM {CURRENT}"
+        targets = connection.sql(query).df()
     return rows.drop_duplicates("entity_id").merge(targets.dropna())
 
 
@@ -54,7 +55,9 @@ def test_high_value_classifier(spark, data_dir):
     result = models.train_high_value_classifier(spark, str(data_dir))
     labels = f"""
         SELECT entity_id, if(high, 'High Value', 'Low Value') AS label, if(high, 0, 1) AS label_code
-        FROM (SELECT *, avg_tx_amount_30d > median(avg_tx_amount_30d) OVER () AS high FROM {CURRENT})
+        FROM (
+            SELECT *, avg_tx_amount_30d > median(avg_tx_amount_30d) OVER () AS high FROM {CURRENT}
+        )
     """
     assert_matches_sql(result.drop("split", "predicted_label"), labels, data_dir)
     rows = result.toPandas()
@@ -72,7 +75,9 @@ def test_scores_of_all_entities(spark, data_dir, folder):
     assert error_ratio(rows.actual, rows.prediction, rows.actual.mean()) <= 0.8
 
     saved, first = (folder / "count_regressor").path, rows.iloc[0]
-    again = models.score_entities(spark, str(data_dir), model_path=saved, entity_ids=[first.entity_id])
+    again = models.score_entities(
+        spark, str(data_dir), model_path=saved, entity_ids=[first.entity_id]
+    )
     assert [row.prediction for row in again.collect()] == [first.prediction]
 
 
@@ -149,7 +154,8 @@ def test_answers_to_a_stream_of_requests(spark, data_dir):
     inputs = f"""
         SELECT label_id, entity_id, if(tx_count_30d IS NULL, 'unknown_entity', 'scored') AS status,
                high_value_tx_count_30d, tx_count_30d
-        FROM label_events LEFT JOIN (SELECT entity_id, {ZERO_FILLED} FROM {CURRENT}) USING (entity_id)
+        FROM label_events
+        LEFT JOIN (SELECT entity_id, {ZERO_FILLED} FROM {CURRENT}) USING (entity_id)
     """
     assert_matches_sql(result.drop("prediction"), inputs, data_dir)
     rows = with_targets(result.toPandas(), data_dir)

@@ -42,7 +42,7 @@ def test_elimination_equals_refitting_on_the_rows(spark, data_root):
         weakest = min(weights, key=lambda index: abs(weights[index]))
         remaining.remove(weakest)
         expected.append((LINEAR_PREDICTORS[weakest], False, len(expected) + 1, weights[weakest]))
-    expected += [(LINEAR_PREDICTORS[index], True, None, weight) for index, weight in weights.items()]
+    expected += [(LINEAR_PREDICTORS[index], True, None, weights[index]) for index in remaining]
     assert_same_rows(selection.recursive_elimination(spark, str(data_root / "sf0.01")), expected)
 
 
@@ -59,6 +59,11 @@ def test_constant_predictors_weigh_nothing_and_go_first_by_name(spark):
     assert_same_rows(lasso_weights(rows.limit(0), "x", "y"), [("x", 0.0, False)])
 
 
+def test_a_rounding_residue_does_not_make_a_constant_vary(spark):
+    rows = spark.range(0, 3 * 49, 1, 3).selectExpr("1D AS x", "double(id) AS y")
+    assert_same_rows(lasso_weights(rows, "x", "y"), [("x", 0.0, False)])
+
+
 def test_a_value_equal_to_the_median_or_missing_is_low(spark):
     rows = frame(spark, "entity_id string, avg_tx_amount_30d double", [*VECTORS, ("idle",)])
     high = with_value_class(rows, "label").where("label = 'High Value'")

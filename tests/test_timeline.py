@@ -22,7 +22,8 @@ from featureloom.operators.timeline import (
     running_max,
     running_sum,
 )
-from tests.support import assert_same_rows, at, frame, session_settings
+from featureloom.session import session_settings
+from tests.support import assert_same_rows, at, frame
 
 
 @pytest.fixture(params=["3", "50000"], ids=["split", "whole"])
@@ -35,7 +36,8 @@ def skewed_rows(seed: int) -> list[tuple]:
     """Rows with two hot keys, one of them null, a crowd of copies and nulls in the order."""
     pick = random.Random(seed).choice
     keys = ["hot", "hot", "hot", None, None, *"abcdefgh"]
-    rows = [(pick(keys), pick([None, *range(60)]), pick([None, None, -2, 1, 7])) for _ in range(400)]
+    steps, values = [None, *range(60)], [None, None, -2, 1, 7]
+    rows = [(pick(keys), pick(steps), pick(values)) for _ in range(400)]
     return rows + [("hot", 30, None)] * 120 + [("hot", 31, 1)] * 120 + [("single", 1, 1)]
 
 
@@ -100,7 +102,8 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, step):
     }
     with session_settings(spark, settings):
         numbered = Timeline.plan(rows, ["key"], ["step"]).number(rows, "number")
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("number")).collect()
+        by_task = numbered.groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.count("*"), F.sum("number")).collect()
     assert max(size for _, size, _ in tasks) < total / 12
     assert sum(numbers for _, _, numbers in tasks) == 60_000 + sum(range(30_001))
 

@@ -69,13 +69,16 @@ def test_column_scale_uses_the_sample_deviation_and_nulls_constants(spark, reloa
     assert evaluate(spark, scale.min_max(), AMOUNTS) == pytest.approx([0, 70 / 285, 185 / 285, 1])
     assert evaluate(spark, scale.z_score(), [275.7643]) == pytest.approx([1])
     flat = reloaded(ColumnScale.fit(numbers(spark, [0.1] * 3), "x"))
-    assert evaluate(spark, flat.min_max(), [0.1]) == evaluate(spark, flat.z_score(), [0.1]) == [None]
+    assert evaluate(spark, flat.min_max(), [0.1]) == [None]
+    assert evaluate(spark, flat.z_score(), [0.1]) == [None]
 
 
 def test_bins_put_edges_and_unseen_extremes_where_they_belong(spark, reloaded):
     rows, probes = numbers(spark, [0.0, 10.0, 20.0, 30.0, 40.0]), [-1e300, 10.0, 40.0, 1e300, None]
-    assert evaluate(spark, reloaded(EqualWidthBins.fit(rows, "x", 4)).bin(), probes) == [1, 2, 4, 4, None]
-    assert evaluate(spark, reloaded(QuantileBins.fit(rows, "x", 4)).bin(), probes) == [1, 1, 4, 4, None]
+    equal_width = reloaded(EqualWidthBins.fit(rows, "x", 4))
+    assert evaluate(spark, equal_width.bin(), probes) == [1, 2, 4, 4, None]
+    equal_size = reloaded(QuantileBins.fit(rows, "x", 4))
+    assert evaluate(spark, equal_size.bin(), probes) == [1, 1, 4, 4, None]
 
 
 def test_long_form_transforms_leave_unfitted_features_null(spark, reloaded):
@@ -142,3 +145,8 @@ def test_daily_sketches_stay_within_their_errors(spark, any_data_dir):
             assert bisect_left(values, found) <= (share + 0.01) * len(values)
             assert bisect_right(values, found) >= (share - 0.01) * len(values)
     assert not days
+
+
+def test_a_constant_predictor_is_recognized_however_the_rows_are_divided(spark):
+    rows = spark.range(0, 3 * 49, 1, 3).selectExpr("1 AS x", "double(id) AS y")
+    assert LineImputer.fit(rows, "y", "x") == LineImputer("y", "x", 0.0, 73.0)
