@@ -1,6 +1,7 @@
 """Small helpers for addressing columns."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def literally(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
+def mapped(key: Column, values: Mapping[Any, Any]) -> Column:
+    """The value that a small dictionary has for the key, or null."""
+    return F.create_map(*(F.lit(part) for pair in values.items() for part in pair))[key]
+
+
 def by_position(frame: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """The frame with neutral column names, and its columns keyed by their exact former names.
 

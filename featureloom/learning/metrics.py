@@ -54,9 +54,10 @@ def classification_report(
         averaged = ((F.sum(F.col(s) * weight) / F.sum(weight)).alias(s) for s in _CLASS_SCORES)
         return F.struct(F.lit(kind).alias("row_kind"), *averaged)
 
+    # Accuracy is written as pooled F1, so all branches need the same tallies and share one scan.
     overall = classes.groupBy(*groups).agg(
         F.sum(support).alias("support"),
-        (F.sum(hits) / F.sum(support)).alias("accuracy"),
+        (2 * F.sum(hits) / F.sum(support + guesses)).alias("accuracy"),
         F.array(means("macro", F.lit(1)), means("weighted", support)).alias("means"),
     )
     per_class = join_null_safe(classes, overall.select(*groups, "accuracy"), groups)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import select_exactly
 from featureloom.learning.forest import Fill, ForestModel
+from featureloom.operators.lookup import look_up
 from featureloom.operators.serving import EntityIds, filter_entities, pivot_features
 from featureloom.operators.versions import known_values
 from featureloom.schemas import STRING, schema_of
@@ -53,7 +54,7 @@ def answer_requests(requests: DataFrame, model: ForestModel, log: DataFrame) ->
     scores = materialize(_scores(model, log, requests.select("entity_id"), "zero"))
     answers = scores.drop("entity_id").columns
     status = F.when(F.isnull("prediction"), UNKNOWN_ENTITY).otherwise(SCORED)
-    answered = requests.join(scores, "entity_id", "left").withColumn("status", status)
+    answered = look_up(requests, scores, ["entity_id"], "left").withColumn("status", status)
     return select_exactly(answered, [*requests.columns, "status", *answers])
 
 

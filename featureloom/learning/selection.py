@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import by_position, where_known
 from featureloom.learning.forest import ForestModel, ForestSettings
 from featureloom.learning.training import columns_with_values
+from featureloom.operators.lookup import look_up
 from featureloom.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
 from featureloom.sources.datasets import small_frame
 from featureloom.sources.workspace import materialize
@@ -224,7 +225,7 @@ def _contingency(
         .withColumn("classes", F.count("*").over(feature))
     )
     value_total = F.sum("observed").over(Window.partitionBy("feature_name", "value"))
-    with_class_margins = cells.join(class_margins, ["feature_name", "class"])
+    with_class_margins = look_up(cells, class_margins, ["feature_name", "class"])
     return with_class_margins.withColumn("value_total", value_total)
 
 

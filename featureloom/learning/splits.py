@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import by_position
+from featureloom.functions.columns import by_position, mapped
 from featureloom.functions.hashing import seeded_hash
 from featureloom.operators.timeline import Timeline
 from featureloom.sources.datasets import collect_small
@@ -67,8 +67,9 @@ def train_test_split(
 
     quotas = apportion(sizes, test_size)
     boundaries = {label: _boundary(buckets[label], quota) for label, quota in quotas.items()}
-    boundary = _by_class({label: bucket for label, (bucket, _) in boundaries.items()})
-    places_left = _by_class({label: places for label, (_, places) in boundaries.items()})
+    own_class = F.col("_class")
+    boundary = mapped(own_class, {label: bucket for label, (bucket, _) in boundaries.items()})
+    places_left = mapped(own_class, {label: places for label, (_, places) in boundaries.items()})
 
     decided = drawn.where(F.col("_bucket") != boundary)
     contested = drawn.where(F.col("_bucket") == boundary)
@@ -108,9 +109,5 @@ def _boundary(bucket_sizes: Mapping[int, int], quota: int) -> tuple[int, int]:
     raise ValueError("the quota exceeds the class")
 
 
-def _by_class(values: Mapping[int, int]) -> Column:
-    return F.create_map(*(F.lit(part) for pair in values.items() for part in pair))[F.col("_class")]
-
-
 def _side(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)

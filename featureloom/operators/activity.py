@@ -21,6 +21,7 @@ from featureloom.functions.times import (
 )
 from featureloom.functions.values import fill_constant, threshold_flag
 from featureloom.operators.keyed import partition_before_expanding
+from featureloom.operators.lookup import is_small, look_up
 from featureloom.operators.time_sums import span_sums, trailing_sums
 from featureloom.sources.workspace import materialize
 
@@ -63,18 +64,23 @@ def attributable(transactions: DataFrame) -> DataFrame:
 
 
 def recent_activity(
-    transactions: DataFrame, as_of: datetime, *, include_future: bool = True
+    transactions: DataFrame,
+    as_of: datetime,
+    *,
+    days: int = WINDOW.days,
+    include_future: bool = True,
 ) -> DataFrame:
-    """The features and total spend of each customer who was active in the last 30 days.
+    """The features and total spend of each customer who was active in the last ``days`` days.
 
     Transactions dated after ``as_of`` count unless ``include_future`` is off, which is what a run
     for a past time needs.
     """
-    recent = transactions.where(F.col("transaction_ts") >= instant(as_of - WINDOW))
+    recent = transactions.where(F.col("transaction_ts") >= instant(as_of - days * DAY))
     if not include_future:
         recent = recent.where(F.col("transaction_ts") <= instant(as_of))
     totals = add_up(recent.select("customer_id", *tallies()), ["customer_id"])
-    return totals.select("customer_id", *features(), F.col("amount_sum").alias("sum_30day"))
+    spend = F.col("amount_sum").alias(f"sum_{days}day")
+    return totals.select("customer_id", *features(f"_{days}d"), spend)
 
 
 def nightly_activity(transactions: DataFrame, first: datetime, last: datetime) -> DataFrame:
@@ -166,9 +172,10 @@ def activity_at_deliveries(
         )
         .where(F.col("_start") <= F.col("_end"))
     )
-    collapsed = add_up(spans, ["customer_id", "_start", "_end"]).join(
-        deliveries, "customer_id", "left_semi"
-    )
+    # Other customers' spans do no harm, and are worth removing only if that needs no shuffle.
+    if is_small(customers := deliveries.select("customer_id")):
+        spans = look_up(spans, customers, ["customer_id"], "left_semi")
+    collapsed = add_up(spans, ["customer_id", "_start", "_end"])
     summed = span_sums(
         materialize(deliveries.unionByName(collapsed, allowMissingColumns=True)),
         ["customer_id"],

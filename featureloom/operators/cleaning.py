@@ -1,19 +1,23 @@
-"""Turning raw transactions and profiles into typed columns."""
+"""Turning raw transactions and profiles into typed columns, and resolving repeated ids."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions import payload
 from featureloom.functions.times import day_of_week, instant, truncate_to_day
 from featureloom.functions.values import HIGH_VALUE_AMOUNT, fill_constant, threshold_flag
-from featureloom.operators.keyed import greatest_row
+from featureloom.operators.keyed import greatest_row, newest_first
 from featureloom.schemas import DELIVERIES
+from featureloom.sources.workspace import materialize
 
 # Which of the rows sharing a transaction id wins: the greatest by these columns.
 _PRECEDENCE = ("received_at", "transaction_ts", "amount", "customer_id", "channel", "metadata")
 
+# Of the rows that bring a new id, the least by these columns is accepted, nulls last.
+_FIRST_SEEN = ("received_at", "transaction_ts", "amount", "customer_id", "channel", "metadata")
+
 
 def with_payload(transactions: DataFrame) -> DataFrame:
     """Add ``payload``, the parsed ``metadata``, unless the rows already carry it."""
@@ -40,14 +44,29 @@ def one_per_id(deliveries: DataFrame) -> DataFrame:
     return greatest_row(deliveries, ["transaction_id"], _PRECEDENCE).select(*DELIVERIES.names)
 
 
+def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first delivered row of each transaction id that is not stored yet.
+
+    The stored ids are first narrowed to the delivered ones. While those are few, that is a
+    broadcast lookup during the scan, and the large table is never shuffled.
+    """
+    by_arrival = Window.partitionBy("transaction_id").orderBy(*map(F.asc_nulls_last, _FIRST_SEEN))
+    firsts = materialize(
+        deliveries.where(F.isnotnull("transaction_id"))
+        .withColumn("arrival_no", F.row_number().over(by_arrival))
+        .where(F.col("arrival_no") == 1)
+        .drop("arrival_no")
+    )
+    known = stored.select("transaction_id").distinct().join(firsts, "transaction_id", "left_semi")
+    return firsts.join(known, "transaction_id", "left_anti")
+
+
 def extract_recent(transactions: DataFrame, as_of: datetime, period: timedelta) -> DataFrame:
     """Transactions since ``period`` before ``as_of``, with promo code and basket, newest first."""
     recent = transactions.where(F.col("transaction_ts") >= instant(as_of - period))
     # Sorting first keeps the sort's sampling pass from parsing every payload a second time.
-    ordered = recent.orderBy(F.desc("transaction_ts"), "transaction_id")
-    counted = with_payload(ordered).withColumn(
-        "item_count", F.array_size(payload.basket("payload"))
-    )
+    ordered = with_payload(newest_first(recent, "transaction_ts"))
+    counted = ordered.withColumn("item_count", F.array_size(payload.basket("payload")))
     # A variant would print its keys sorted and its numbers normalized; this keeps them as sent.
     items_json = F.when(F.isnotnull("item_count"), F.get_json_object("metadata", "$.items"))
     return counted.select(

@@ -1,4 +1,4 @@
-"""Grouping and joining by keys that may be null or hot."""
+"""Grouping, sorting and joining by keys that may be null or hot."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,12 @@ def greatest_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return winners.select(*keys, "_winner.*")
 
 
+def newest_first(frame: DataFrame, time: str) -> DataFrame:
+    """Sort by descending time. Ties are ordered by task, so that a crowd of them is divided too."""
+    numbered = frame.withColumn("_task", F.spark_partition_id())
+    return numbered.orderBy(F.desc(time), "_task").drop("_task")
+
+
 def partition_before_expanding(frame: DataFrame, key: str) -> DataFrame:
     """Partition rows by a key ahead of an explode, so that their copies never enter a shuffle.
 

@@ -1,9 +1,6 @@
-"""Watching the feature log: coverage, distributions, drift, outliers and freshness.
-
-Per-feature statistics are materialized before they are joined back. Spark then knows their size,
-and broadcasts them only if they are small.
-"""
+"""Watching the feature log: coverage, distributions, drift, outliers and freshness."""
 
+import json
 from datetime import datetime
 from fractions import Fraction
 
@@ -12,8 +9,9 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.times import instant, truncate_to_day
 from featureloom.operators.keyed import aggregate_structs
+from featureloom.operators.lookup import look_up
 from featureloom.operators.quantiles import exact_quantiles
-from featureloom.operators.serving import MAX_VECTOR_WIDTH
+from featureloom.operators.serving import MAX_VECTOR_WIDTH, only_features
 from featureloom.operators.versions import (
     SERIES,
     identified,
@@ -153,7 +151,7 @@ def drift(log: DataFrame, baseline_time: datetime, bins: int = 10) -> DataFrame:
     counts = (
         values.unpivot("feature_name", ["baseline", "current"], "period", "value")
         .where(value.isNotNull())
-        .join(ranges, "feature_name")
+        .transform(look_up, ranges, ["feature_name"])
         .groupBy("feature_name", bin_no.alias("bin_no"))
         .agg(*(F.count_if(F.col("period") == name).alias(name) for name in ("baseline", "current")))
     )
@@ -191,8 +189,8 @@ def outliers(
 ) -> DataFrame:
     """The values, with their ``z_score``, that lie more than ``deviations`` from the usual mean."""
     z_score = F.try_divide(F.col("feature_value") - F.col("mean"), "deviation")
-    scored = values.join(usual, "feature_name").select(*values.columns, z_score.alias("z_score"))
-    return scored.where(F.abs("z_score") > deviations)
+    scored = look_up(values, usual, ["feature_name"]).withColumn("z_score", z_score)
+    return scored.where(F.abs("z_score") > deviations).select(*values.columns, "z_score")
 
 
 def anomalies(log: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -205,14 +203,14 @@ def overdue_features(
     customers: DataFrame, definitions: DataFrame, log: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Every customer's defined features that are ``missing`` or have gone ``stale``."""
-    defined = collect_small(definitions.select("feature_name"), MAX_VECTOR_WIDTH, "definitions")
-    names = [row.feature_name for row in defined]
+    rules = definitions.select("feature_name", "ttl_hours")
+    ttl_hours = dict(collect_small(rules, MAX_VECTOR_WIDTH, "feature definitions"))
+    defined = F.from_json(F.lit(json.dumps(ttl_hours)), "map<string, int>")
     expected = customers.select(
-        F.col("customer_id").alias("entity_id"),
-        F.explode(F.lit(names).cast("array<string>")).alias("feature_name"),
+        F.col("customer_id").alias("entity_id"), F.explode(defined).alias(*rules.columns)
     )
     updates = (
-        log.where(F.col("feature_name").isin(names))
+        only_features(log, list(ttl_hours))
         .groupBy(*SERIES)
         .agg(F.max("feature_ts").alias("last_feature_ts"))
     )
@@ -221,7 +219,6 @@ def overdue_features(
     status = F.when(last.isNull(), "missing").when(expired, "stale")
     return (
         expected.join(updates, SERIES, "left")
-        .join(definitions.select("feature_name", "ttl_hours"), "feature_name")
         .select(*SERIES, status.alias("status"), last)
         .where(F.isnotnull("status"))
     )

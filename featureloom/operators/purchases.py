@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.times import days_between
 from featureloom.functions.values import flag
-from featureloom.operators.keyed import join_null_safe, partition_before_expanding
+from featureloom.operators.keyed import join_null_safe, newest_first, partition_before_expanding
+from featureloom.operators.lookup import look_up
 from featureloom.operators.quantiles import HALF, exact_quantiles
 from featureloom.operators.timeline import Timeline, running_count, running_sum
 
@@ -31,12 +32,12 @@ def enrich(sales: DataFrame, customers: DataFrame, products: DataFrame, since: d
     """Listed customers' sales of listed products, with segment and product name, newest first."""
     return (
         sales.where(F.col("sale_date") >= since)
-        .join(customers.select("customer_id", "customer_segment"), "customer_id")
-        .join(products.select("product_id", "product_name"), "product_id")
+        .transform(look_up, customers.select("customer_id", "customer_segment"), ["customer_id"])
+        .transform(look_up, products.select("product_id", "product_name"), ["product_id"])
         .select(
             "sale_id", "customer_id", "sale_date", "sale_amount", "customer_segment", "product_name"
         )
-        .orderBy(F.desc("sale_date"), "sale_id")
+        .transform(newest_first, "sale_date")
     )
 
 
@@ -207,13 +208,13 @@ def mean_embeddings(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     vectors = products.select("product_id", "embedding").where(F.array_size("embedding") > 0)
     bought = (
-        sales.where(F.isnotnull("customer_id"))
+        look_up(sales, vectors.select("product_id"), ["product_id"], "left_semi")
+        .where(F.isnotnull("customer_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
-        .join(vectors, "product_id", "left_semi")
         .transform(partition_before_expanding, "customer_id")
     )
-    elements = bought.join(vectors, "product_id").select(
+    elements = look_up(bought, vectors, ["product_id"]).select(
         "customer_id", "times", F.posexplode("embedding").alias("dim_no", "element")
     )
     weighted = F.sum(F.col("element").cast("double") * F.col("times"))

@@ -12,8 +12,9 @@ every row is processed, and any choice of cuts gives the same result.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import Enum
 from operator import le, lt
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from featureloom.functions.columns import ColumnOrName, as_column
+from featureloom.functions.columns import ColumnOrName, as_column, mapped
 from featureloom.functions.values import flag
 from featureloom.operators.keyed import join_null_safe
 from featureloom.session import shuffle_tasks
@@ -108,7 +109,7 @@ class Timeline:
     order: tuple[str, ...]
     nulls_last: bool
     segment_rows: int
-    hot_key_hashes: tuple[int, ...] = ()
+    cuts_by_key_hash: Mapping[int, int] = field(default_factory=dict)
     cuts: tuple[str, ...] = ()
     """Ascending positions as JSON. One is repeated if its rows alone fill several segments."""
 
@@ -140,6 +141,11 @@ class Timeline:
         """The same plan, for use on rows that have been reduced to one per key and position."""
         return replace(self, cuts=tuple(dict.fromkeys(self.cuts)))
 
+    def segment_count(self) -> Column:
+        """Into how many segments a row's key is cut."""
+        cuts = F.when(self._is_hot(), mapped(self._key_hash(), self.cuts_by_key_hash))
+        return F.zeroifnull(cuts) + 1
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if not self.cuts:
@@ -219,7 +225,7 @@ class Timeline:
         )
         return replace(
             self,
-            hot_key_hashes=tuple(sorted({cut.key_hash for cut in cuts})),
+            cuts_by_key_hash=Counter(cut.key_hash for cut in cuts),
             cuts=tuple(cut.position for cut in cuts),
         )
 
@@ -259,7 +265,7 @@ class Timeline:
         return F.xxhash64(*self.keys) if self.keys else F.lit(0)
 
     def _is_hot(self) -> Column:
-        return self._key_hash().isin(*self.hot_key_hashes) if self.keys else F.lit(True)
+        return self._key_hash().isin(*self.cuts_by_key_hash) if self.keys else F.lit(True)
 
     def _position(self) -> Column:
         """A struct that sorts like the rows of a key do."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.payload import parse_payload
 from featureloom.functions.times import instant
 from featureloom.functions.values import CHANNELS
+from featureloom.operators.lookup import look_up
 from featureloom.operators.timeline import Reach, Timeline, running_count
 from featureloom.operators.versions import VERSION_KEY
 from featureloom.schemas import FEATURE_LOG
@@ -62,7 +63,7 @@ def with_verdicts(candidates: DataFrame, definitions: DataFrame) -> DataFrame:
         .when((value < F.col("min_value")) | (value > F.col("max_value")), "out_of_range")
         .otherwise(ACCEPTED)
     )
-    checked = candidates.join(rules, "feature_name", "left").select(
+    checked = look_up(candidates, rules, ["feature_name"], "left").select(
         *FEATURE_LOG.names, verdict.alias("verdict")
     )
     timeline = Timeline.plan(

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.columns import mapped
 from featureloom.functions.times import instant
 from featureloom.operators.keyed import greatest_row
 from featureloom.operators.timeline import Reach, Timeline, nearest_known, running_count
@@ -34,10 +35,8 @@ def version() -> Column:
 
 def feature_id() -> Column:
     """The id that all versions of an entity's feature share."""
-    suffix = name = F.col("feature_name")
-    for full, short in ID_SUFFIXES.items():
-        suffix = F.when(name == full, short).otherwise(suffix)
-    return F.concat("entity_id", F.lit("_"), suffix)
+    name = F.col("feature_name")
+    return F.concat("entity_id", F.lit("_"), F.coalesce(mapped(name, ID_SUFFIXES), name))
 
 
 def unpivot_features(
@@ -119,9 +118,8 @@ def lapsed_values(
 
     ``active`` holds each active ``entity_id`` once.
     """
-    name, idle = F.col("feature_name"), F.lit(None).cast("double")
-    for feature, value in idle_values.items():
-        idle = F.when(name == feature, value).otherwise(idle)
+    name = F.col("feature_name")
+    idle = mapped(name, idle_values).cast("double")
     return (
         latest_values(log.where(name.isin(*idle_values)))
         .where(~F.col("feature_value").eqNullSafe(idle))

@@ -8,6 +8,7 @@ Each catches up with the files that are there and returns its table. Run again w
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureloom.learning.trainer import ModelTrainer
 from featureloom.operators.activity import ACTIVITY_FEATURES, MEAN_AMOUNT, WINDOW
@@ -20,8 +21,8 @@ from featureloom.sources.workspace import output_folder
 from featureloom.store.feature_store import FeatureStore
 from featureloom.streaming.alerts import AlertMonitor
 from featureloom.streaming.online import OnlineTable
-from featureloom.streaming.refresh import keep_store_current
-from featureloom.streaming.runner import read_arrivals
+from featureloom.streaming.refresh import LIVE_SOURCE, keep_store_current
+from featureloom.streaming.runner import BATCH_BYTES, read_arrivals
 from featureloom.streaming.scoring import RequestScorer
 from featureloom.streaming.windows import ALLOWED_LATENESS, ClosingWindows, WindowTable
 
@@ -35,8 +36,9 @@ def stream_refresh_features(
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
     store.seed_transactions(history)
     store.extend_cleaned()
-    keep_store_current(_arrivals(spark, data_dir, "transaction_batches"), store).awaitTermination()
-    newest = latest_versions(store.log.read())
+    whole_deliveries = _arrivals(spark, data_dir, "transaction_batches", batch_bytes=None)
+    keep_store_current(whole_deliveries, store).awaitTermination()
+    newest = latest_versions(store.log.read().where(F.col("source") == LIVE_SOURCE))
     return pivot_features(newest, ACTIVITY_FEATURES, keys=["entity_id", "feature_ts"])
 
 
@@ -123,5 +125,7 @@ def stream_feature_alerts(
     return monitor.alerts.read()
 
 
-def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_arrivals(spark, dataset_path(data_dir, name), DATASETS[name])
+def _arrivals(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    return read_arrivals(spark, dataset_path(data_dir, name), DATASETS[name], batch_bytes)

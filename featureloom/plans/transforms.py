@@ -13,6 +13,7 @@ from featureloom.functions import payload, values
 from featureloom.operators import versions
 from featureloom.operators.activity import ACTIVITY_FEATURES
 from featureloom.operators.cleaning import with_payload
+from featureloom.operators.lookup import look_up
 from featureloom.operators.serving import feature_vectors
 from featureloom.plans.defaults import SERVED_FEATURES, TRAINING_TIME
 from featureloom.session import concurrently
@@ -147,7 +148,7 @@ def cross_country_category(
 ) -> DataFrame:
     """The buyer's country crossed with the sale's category, as text and as a code."""
     countries = read_dataset(spark, data_dir, "customers").select("customer_id", "country")
-    sales = read_dataset(spark, data_dir, "sales_data").join(countries, "customer_id", "left")
+    sales = look_up(read_dataset(spark, data_dir, "sales_data"), countries, ["customer_id"], "left")
     pair = ["country", "category"]
     rows = sales.select("sale_id", *pair, values.crossed(*pair).alias("crossed"))
     encoder = LabelEncoder.fit(rows, pair, "cross_code")

@@ -2,16 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from featureloom.functions.columns import literally
 from featureloom.schemas import DATASETS
-from featureloom.sources.files import Location
 
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -57,20 +56,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner assumes for a frame; for a table, that of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Share a small scan among idle cores, by its first column, before costly parsing.
+    """Share a small scan among idle cores before costly parsing.
 
     A scan that has a split for every core is left alone.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles()
-    if len(files) >= cores:
-        return frame
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _PARSING_BYTES_PER_TASK)
-    splits = max(len(files), size // _SMALLEST_SPLIT_BYTES)
-    return frame.repartition(tasks, frame.columns[0]) if tasks > splits else frame
+    size = estimated_bytes(frame)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // _PARSING_BYTES_PER_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    # Unlike a bare repartition, dealing by row position needs no sort to be repeatable on a scan.
+    return frame.repartition(tasks, F.monotonically_increasing_id()) if tasks > splits else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

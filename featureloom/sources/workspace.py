@@ -44,8 +44,8 @@ def output_folder(spark: SparkSession, path: str | None, job: str) -> Location:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table in the shared folder, and read it from there.
 
-    The result survives the loss of any executor. Spark also knows its true size, so a join
-    broadcasts it only if it is small, and otherwise shuffles and splits skewed partitions.
+    The result survives the loss of any executor. Its true size is known too, which a join needs
+    to decide whether it may be broadcast.
     """
     spark = frame.sparkSession
     scratch = ScratchFolder(shared_folder(spark))

@@ -61,11 +61,15 @@ class FeatureLog(Table):
         """Append the customers' values that are new or have changed, and return those changes."""
         candidates = versions.unpivot_features(activity, "customer_id", features)
         # A version dated after `as_of` stays the newest, so that a candidate would differ from it
-        # on every run. Values that this very time already has are therefore left out.
-        stored_now = self.read(since=as_of, until=as_of).select(*candidates.columns).distinct()
-        differing = versions.changed_values(candidates, only_features(self.read(), features))
-        changes = materialize(differing.join(stored_now, candidates.columns, "left_anti"))
-        commit = self.append(versions.stamp(changes, ACTIVITY_SOURCE, as_of))
+        # on every run. What earlier runs for the same time have stored is therefore left out.
+        label = batch_name("changes", as_of)
+        earlier_runs = self.batches(label)
+        changes = versions.changed_values(candidates, only_features(self.read(), features))
+        changes = materialize(
+            changes.join(self.read(batches=earlier_runs), candidates.columns, "left_anti")
+        )
+        rows = versions.stamp(changes, ACTIVITY_SOURCE, as_of)
+        commit = self.append(rows, f"{label}-{len(earlier_runs) + 1}")
         logger.info("stored %d new or changed feature values", commit.appended)
         return changes
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featureloom.operators import monitoring, serving
 from featureloom.operators.activity import MEAN_AMOUNT
-from featureloom.operators.cleaning import clean, with_payload
+from featureloom.operators.cleaning import clean, unseen_transactions, with_payload
 from featureloom.schemas import CLEANED_TRANSACTIONS, DELIVERIES, STORED_TRANSACTIONS
 from featureloom.sources.catalog import Namespace
 from featureloom.sources.datasets import conform
@@ -100,13 +100,18 @@ class FeatureStore:
         """Load the first transactions, with their metadata parsed. A loaded store keeps its own."""
         self.transactions.seed(with_payload(as_deliveries(rows)))
 
-    def append_transactions(self, rows: DataFrame, batch: str | None = None) -> Commit:
-        """Append transactions, repeats included, with their metadata parsed.
+    def append_transactions(
+        self, rows: DataFrame, batch: str | None = None, *, new_ids_only: bool = False
+    ) -> Commit:
+        """Append transactions with their metadata parsed: all, or one row per id not yet stored.
 
         A batch is stored once. It is recognized by its name, or by its content if it has none.
         """
         deliveries = as_deliveries(rows)
-        return self.transactions.append(with_payload(deliveries), batch or content_name(deliveries))
+        batch = batch or content_name(deliveries)
+        if new_ids_only:
+            deliveries = unseen_transactions(deliveries, self.transactions.read())
+        return self.transactions.append(with_payload(deliveries), batch)
 
     def rebuild_cleaned(self) -> None:
         """Clean all stored transactions anew."""

@@ -2,22 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.operators.activity import ACTIVITY_FEATURES, WINDOW, activity_at_deliveries
 from featureloom.operators.versions import stamp, unpivot_features
 from featureloom.session import concurrently
-from featureloom.sources.workspace import materialize
 from featureloom.store.feature_store import FeatureStore
 from featureloom.streaming.runner import start_stream
 
 LIVE_SOURCE = "live_agg_30d"
 
-# Of the rows that bring a new id, the least by these columns is accepted, nulls last.
-_FIRST_SEEN = ("received_at", "transaction_ts", "amount", "customer_id", "channel", "metadata")
-
 
 def keep_store_current(
     deliveries: DataFrame, store: FeatureStore, interval: str | None = None
@@ -38,9 +34,7 @@ def apply_deliveries(store: FeatureStore, deliveries: DataFrame, batch: str) ->
     accepted rows are stored first, and the other tables are derived from that stored batch, so a
     replay completes whichever of them a stop left out.
     """
-    if batch not in store.transactions.batches():
-        store.append_transactions(unseen_transactions(deliveries, store.transactions.read()), batch)
-    accepted = store.transactions.read(batches=[batch])
+    accepted = store.append_transactions(deliveries, batch, new_ids_only=True).rows
     _, earliest = concurrently(
         store.spark, store.extend_cleaned, lambda: accepted.agg(F.min("received_at")).first()[0]
     )
@@ -56,20 +50,3 @@ def apply_deliveries(store: FeatureStore, deliveries: DataFrame, batch: str) ->
     )
     values = unpivot_features(refreshes, "customer_id", ACTIVITY_FEATURES, keep=["received_at"])
     store.log.append(stamp(values, LIVE_SOURCE, F.col("received_at")), batch)
-
-
-def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first delivered row of each transaction id that is not stored yet.
-
-    The stored ids are first narrowed to the delivered ones. While those are few, that is a
-    broadcast lookup during the scan, and the large table is never shuffled.
-    """
-    by_arrival = Window.partitionBy("transaction_id").orderBy(*map(F.asc_nulls_last, _FIRST_SEEN))
-    firsts = materialize(
-        deliveries.where(F.isnotnull("transaction_id"))
-        .withColumn("arrival_no", F.row_number().over(by_arrival))
-        .where(F.col("arrival_no") == 1)
-        .drop("arrival_no")
-    )
-    known = stored.select("transaction_id").distinct().join(firsts, "transaction_id", "left_semi")
-    return firsts.join(known, "transaction_id", "left_anti")

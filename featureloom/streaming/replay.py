@@ -36,7 +36,7 @@ class Replay:
         if not self._waiting.exists():
             self.location.publish(self._waiting.name, lambda folder: writer.parquet(folder.path))
         self._inbox.make_folder()
-        return read_arrivals(self.location.spark, self._inbox.path, DELIVERIES)
+        return read_arrivals(self.location.spark, self._inbox.path, DELIVERIES, batch_bytes=None)
 
     def feed(self, query: StreamingQuery) -> None:
         """Hand a running query each turn once it has handled the one before, then stop it."""

@@ -9,16 +9,22 @@ from pyspark.sql.types import StructType
 from featureloom.sources.files import Location
 from featureloom.sources.workspace import scratch_scope
 
+BATCH_BYTES = 1 << 40
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files in a folder, and those that arrive, as a stream with a given schema."""
+    """The Parquet files in a folder, and those that arrive, as a stream with a given schema.
+
+    A backlog is worked off in micro-batches of ``batch_bytes``, so that a stop loses only one of
+    them. With None, files that arrived together are never separated.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.values import flag
+from featureloom.operators.lookup import look_up
 from featureloom.operators.quantiles import exact_quantiles
 from featureloom.sources.workspace import materialize
 from featureloom.transforms.fitted import Fitted
@@ -78,7 +79,7 @@ class FeatureQuantileBins(Fitted):
         """Add ``value_bin``, which is null for a feature that was not fitted."""
         edges = [F.get("edges", index) for index in range(self.bins - 1)]
         value_bin = F.when(F.isnotnull("edges"), _bin_between(F.col("feature_value"), edges))
-        return values.join(self.edges, "feature_name", "left").select(
+        return look_up(values, self.edges, ["feature_name"], "left").select(
             *values.columns, value_bin.alias("value_bin")
         )
 

@@ -1,7 +1,6 @@
 """Replacing categories with numbers.
 
-The mappings stay tables, so a column may have any number of categories. Spark broadcasts a mapping
-only if its files are small; otherwise it shuffles, and splits the partitions of hot categories.
+The mappings stay tables, so a column may have any number of categories.
 """
 
 from collections.abc import Sequence
@@ -13,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.operators.lookup import look_up
 from featureloom.operators.timeline import Timeline
 from featureloom.sources.workspace import materialize
 from featureloom.transforms.fitted import Fitted
@@ -42,13 +42,14 @@ class LabelEncoder(Fitted):
         """Add the code, which is null for null. An unseen value fails the job that reads it."""
         message = F.concat(F.lit("no code was fitted for "), F.to_json(F.struct(*self.columns)))
         checked = F.coalesce(self.code, F.when(_complete(self.columns), F.raise_error(message)))
-        return frame.join(self.mapping, self.columns, "left").select(
+        return look_up(frame, self.mapping, self.columns, "left").select(
             *frame.columns, checked.alias(self.code)
         )
 
     def decode(self, frame: DataFrame) -> DataFrame:
         """Add the values that the codes stand for."""
-        return frame.join(self.mapping, self.code, "left").select(*frame.columns, *self.columns)
+        decoded = look_up(frame, self.mapping, [self.code], "left")
+        return decoded.select(*frame.columns, *self.columns)
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class TargetEncoder(Fitted):
     def apply(self, frame: DataFrame, output: str) -> DataFrame:
         """Add the encoded category as the column ``output``."""
         encoded = F.coalesce("category_mean", F.lit(self.overall_mean))
-        return frame.join(self.means, self.column, "left").select(
+        return look_up(frame, self.means, [self.column], "left").select(
             *frame.columns, encoded.alias(output)
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import by_position, map_columns
+from featureloom.operators.lookup import look_up
 from featureloom.sources.workspace import materialize
 from featureloom.transforms.fitted import Fitted
 
@@ -55,7 +56,7 @@ class FeatureScaler(Fitted):
     def apply(self, values: DataFrame) -> DataFrame:
         """Add ``scaled_value``, which is null for a feature that was not fitted."""
         scaled = F.try_divide(F.col("feature_value") - F.col("mean"), "scale")
-        return values.join(self.moments, "feature_name", "left").select(
+        return look_up(values, self.moments, ["feature_name"], "left").select(
             *values.columns, scaled.alias("scaled_value")
         )
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from featureloom import Location, get_session
+from featureloom.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from featureloom.session import session_settings
 from tests.awkward_data import write_awkward_data, write_empty_data
@@ -57,7 +58,7 @@ def folder(spark, tmp_path) -> Location:
 
 
 @pytest.fixture
-def tiny_segments(spark):
-    """Make even a few rows count as a hot key, so that small inputs take the large-scale path."""
-    with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "3"}):
+def as_if_large(spark):
+    """Make small inputs take the large-scale paths: a few rows are hot, and nothing is small."""
+    with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "3", MAX_BROADCAST_BYTES_SETTING: "0"}):
         yield

@@ -15,7 +15,7 @@ def test_on_sample_data(spark, data_root, job):
 
 
 @every_job
-def test_on_awkward_data_with_hot_keys_split(spark, awkward_dir, tiny_segments, job):
+def test_on_awkward_data_with_hot_keys_split(spark, awkward_dir, as_if_large, job):
     assert_matches_sql(job(spark, str(awkward_dir)), STATED_JOBS[job], awkward_dir)
 
 

@@ -1,25 +1,27 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from featureloom.operators import purchases
+from featureloom.operators.cleaning import unseen_transactions
+from featureloom.operators.keyed import newest_first
+from featureloom.operators.lookup import MAX_BROADCAST_BYTES_SETTING, look_up
+from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from featureloom.plans import sales, serving, transactions
 from featureloom.schemas import DELIVERIES
 from featureloom.session import session_settings
 from featureloom.sources.datasets import read_dataset
-from featureloom.streaming.refresh import unseen_transactions
-from featureloom.transforms.encoding import LabelEncoder, TargetEncoder
-from tests.support import frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan
 
-NO_BROADCASTS_AND_TINY_PARTITIONS = {
+NO_HELP_FROM_SPARK = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+    MIN_SEGMENT_ROWS_SETTING: "100",
 }
 
 
@@ -32,6 +34,11 @@ def shuffles(rows) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE))
 
 
+def busiest_task_share(rows) -> float:
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -42,6 +49,7 @@ def shuffles(rows) -> int:
         (serving.latest_feature_values, 1),
         (serving.point_in_time_join, 1),
         (sales.rolling_purchase_features, 1),
+        (sales.customer_embeddings, 2),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -49,14 +57,6 @@ def test_number_of_shuffles(spark, data_root, job, expected):
     assert shuffles(job(spark, str(data_root / "sf0.001"))) == expected
 
 
-def test_vectors_are_unpacked_after_the_last_shuffle_once_sales_outweigh_the_catalog(
-    spark, data_dir
-):
-    many_sales = spark.range(10**9).selectExpr("string(id) customer_id", "string(-id) product_id")
-    products = read_dataset(spark, data_dir, "products")
-    assert shuffles(purchases.mean_embeddings(many_sales, products)) == 2
-
-
 def test_the_window_bound_reaches_the_scan_and_payloads_are_not_read(spark, data_dir):
     plan = physical_plan(transactions.customer_agg_30d(spark, data_dir))
     assert "GreaterThanOrEqual(transaction_ts,2025-10-02T00:00)" in plan
@@ -81,21 +81,28 @@ def test_a_small_delivery_is_looked_up_while_the_stored_ids_are_scanned(spark, d
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
 
 
-@pytest.mark.parametrize(
-    "encode",
-    [
-        lambda rows, to: LabelEncoder.fit(rows, ["category"], "code").save(to).apply(rows),
-        lambda rows, to: TargetEncoder.fit(rows, "category", "y").save(to).apply(rows, "mean"),
-    ],
-    ids=["labels", "targets"],
-)
-def test_a_mapping_too_large_to_broadcast_splits_its_hot_category(spark, folder, encode):
-    category = F.when(F.col("id") < 20_000, -1).otherwise(F.col("id"))
-    rows = spark.range(0, 60_000, 1, 24).select(category.alias("category"), F.sin("id").alias("y"))
-    with session_settings(spark, NO_BROADCASTS_AND_TINY_PARTITIONS):
-        encoded = encode(rows, folder)
-        assert len(encoded.collect()) == 60_000
-        assert "skew=true" in physical_plan(encoded)
+def test_only_a_small_table_is_broadcast(spark):
+    rows = spark.range(10**9)
+    with session_settings(spark, NO_HELP_FROM_SPARK):
+        assert "Broadcast" in physical_plan(look_up(rows, spark.range(100), ["id"]))
+        assert "Broadcast" not in physical_plan(look_up(spark.range(100), rows, ["id"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_salted(spark, how):
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id END AS key"
+    rows = spark.range(0, 30_000, 1, 32).selectExpr(key)
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, NO_HELP_FROM_SPARK | {MAX_BROADCAST_BYTES_SETTING: "0"}):
+        joined = look_up(rows, table, ["key"], how)
+        assert busiest_task_share(joined) < 0.15
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
+def test_a_sort_divides_a_crowd_of_identical_rows(spark):
+    rows = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 3 = 0, 7, id) AS time")
+    with session_settings(spark, NO_HELP_FROM_SPARK):
+        assert busiest_task_share(newest_first(rows, "time")) < 0.15
 
 
 @pytest.mark.parametrize(

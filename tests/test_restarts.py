@@ -14,6 +14,7 @@ from tests.support import Stopped, assert_same_rows, stop_before_write
 WRITING_JOBS = [
     store.refresh_stale_features,
     store.store_changed_features,
+    store.reset_lapsed_features,
     store.rollback_features,
     store.nightly_feature_backfill,
     store.validate_features,

@@ -102,7 +102,7 @@ def test_the_fallback_target_covers_every_entity_with_a_value(spark, awkward_dir
         selection.derive_fallback_target(spark, str(empty_dir))
 
 
-def test_id_features_are_sorted_positions_and_stable_even_hashes(spark, data_root, tiny_segments):
+def test_id_features_are_sorted_positions_and_stable_even_hashes(spark, data_root, as_if_large):
     small, large = (
         sorted(selection.entity_id_features(spark, str(data_root / scale)).collect())
         for scale in ("sf0.001", "sf0.01")

@@ -28,7 +28,7 @@ def test_the_test_set_has_its_exact_size(spark, rows, share, expected):
     assert_same_rows(split.select("id"), zip(range(rows)))
 
 
-def test_sizes_stay_exact_when_all_keys_are_equal(spark, tiny_segments):
+def test_sizes_stay_exact_when_all_keys_are_equal(spark, as_if_large):
     assert len(held_out(train_test_split(spark.range(500).selectExpr("7 AS id"), "id"))) == 100
 
 

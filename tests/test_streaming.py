@@ -1,13 +1,15 @@
 """Streams give the same tables however their input is cut into batches, replayed or resumed."""
 
 from datetime import timedelta
+from itertools import count
 from shutil import copytree
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from featureloom import FeatureStore
+from featureloom import FeatureStore, Location
 from featureloom.plans import streams
 from featureloom.schemas import DATASETS, DELIVERIES, FEATURE_LOG
 from featureloom.streaming.online import OnlineTable
@@ -16,6 +18,7 @@ from featureloom.streaming.runner import read_arrivals, start_stream
 from featureloom.streaming.windows import ClosingWindows, WindowTable
 from tests.stated_jobs import STATED_JOBS
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -107,6 +110,27 @@ def test_a_batch_that_was_stored_but_not_confirmed_is_not_added_again(spark, tmp
     assert_same_rows(table.late.read(), rows[1:])
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, folder):
+    table, files = OnlineTable(folder), str(awkward_dir / "feature_store.parquet")
+    table.follow(read_arrivals(spark, files, FEATURE_LOG, batch_bytes=1)).awaitTermination()
+    assert len(table.table.storage.batches()) == 2
+    assert_matches_sql(table.read(), STATED_JOBS[streams.stream_online_store], awkward_dir)
+
+
+def test_a_replay_resumes_with_the_turn_at_which_it_stopped(spark, awkward_dir, folder):
+    job, move_to, moves = streams.stream_watermarked_features, Location.move_to, count()
+
+    def move_or_stop(source, target):
+        if next(moves) == 3:
+            raise Stopped
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", move_or_stop), pytest.raises(Stopped):
+        job(spark, str(awkward_dir), output=folder.path)
+    result = job(spark, str(awkward_dir), output=folder.path)
+    assert_matches_sql(result, STATED_JOBS[job], awkward_dir)
+
+
 def test_the_online_table_can_be_read_while_its_stream_runs(spark, tmp_path, folder):
     arrivals = [(2.0, "2025-10-02", 2.0), (1.0, "2025-10-01", 2.0), (None, "2025-10-03", None)]
     inbox, table = tmp_path / "inbox", OnlineTable(folder)

@@ -43,7 +43,7 @@ def skewed_rows(seed: int) -> list[tuple]:
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "global"])
 @pytest.mark.parametrize("nulls_last", [False, True])
-def test_folds_equal_plain_windows(spark, tiny_segments, keys, nulls_last):
+def test_folds_equal_plain_windows(spark, as_if_large, keys, nulls_last):
     rows = frame(spark, "key string, step int, value int", skewed_rows(1))
     order = ["step", "value", "key"]
     timeline = Timeline.plan(rows, keys, order, nulls_last=nulls_last)
@@ -75,7 +75,7 @@ def test_folds_equal_plain_windows(spark, tiny_segments, keys, nulls_last):
     assert_same_rows(timeline.accumulate(rows, folds), expected)
 
 
-def test_sliding_frames_reach_across_several_blocks(spark, tiny_segments):
+def test_sliding_frames_reach_across_several_blocks(spark, as_if_large):
     rows = frame(spark, "key string, step int, value int", skewed_rows(2))
     timeline = Timeline.plan(rows, ["key"], ["step", "value"])
     assert timeline.segment_rows < 25
