@@ -45,6 +45,7 @@ class ForestSettings:
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
             "minInstancesPerNode": max(1, min(self.min_leaf_rows, rows // 2**self.max_depth)),
+            "cacheNodeIds": True,
             "seed": self.seed,
         }
         if not classify:

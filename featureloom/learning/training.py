@@ -17,7 +17,7 @@ from featureloom.learning.splits import SPLIT, TEST, TEST_SHARE, TRAIN, train_te
 from featureloom.session import concurrently
 from featureloom.sources.datasets import collect_small
 from featureloom.sources.files import Location
-from featureloom.sources.workspace import materialize
+from featureloom.sources.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -106,16 +106,17 @@ def train_forest(
     if predictors is None:
         predictors = numeric_columns(rows, excluding=[key, target])
     kept = [key, target, *predictors, *([SPLIT] if SPLIT in rows.columns else [])]
-    usable = materialize(where_known(select_exactly(rows, kept), target))
-    classes = (classes or _sorted_classes(usable, target)) if classify else None
-    if SPLIT not in kept:
-        stratify = target if classify else None
-        usable = train_test_split(
-            usable, key, test_share=test_share, seed=settings.seed, stratify=stratify
-        )
-    train = usable.where(usable[SPLIT] == TRAIN)
+    usable = where_known(select_exactly(rows, kept), target)
+    if SPLIT in kept:
+        assigned = materialize(usable)
+    else:
+        options = {"test_share": test_share, "stratify": target if classify else None}
+        with cached(usable):
+            assigned = materialize(train_test_split(usable, key, seed=settings.seed, **options))
+    classes = (classes or _sorted_classes(assigned, target)) if classify else None
+    train = assigned.where(F.col(SPLIT) == TRAIN)
     model = ForestModel.fit(train, key, target, predictors, classes=classes, settings=settings)
-    return Training(model, usable, key, target)
+    return Training(model, assigned, key, target)
 
 
 def _sorted_classes(rows: DataFrame, target: str) -> list[Any]:

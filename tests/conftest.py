@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone has daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

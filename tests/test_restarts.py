@@ -1,4 +1,4 @@
-"""A job that was stopped between any two of its writes ends up as one that never stopped."""
+"""Jobs give the same results when they are stopped between writes or lose their executors."""
 
 from contextlib import suppress
 from itertools import count
@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from featureloom import Location
-from featureloom.plans import sales, store, streams, transactions
-from tests.support import Stopped, assert_same_rows, stop_before_write
+from featureloom.plans import sales, serving, store, streams, transactions
+from tests.stated_jobs import STATED_JOBS
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop_before_write
 
 WRITING_JOBS = [
     store.refresh_stale_features,
@@ -60,3 +61,18 @@ def test_one_write_per_attempt_and_a_surplus_run_store_every_row_once(
     for name, rows in smooth.items():
         assert rows, f"{name} is empty"
         assert_same_rows(stopped[name], rows)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [sales.cumulative_sales, sales.enrich_sales, serving.point_in_time_join],
+    ids=lambda job: job.__name__,
+)
+def test_a_result_is_recomputed_after_its_shuffle_files_are_lost(
+    spark, awkward_dir, as_if_large, job
+):
+    result = job(spark, str(awkward_dir))
+    result.collect()
+    executor = spark.sparkContext._jsc.env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_matches_sql(result, STATED_JOBS[job], awkward_dir)
