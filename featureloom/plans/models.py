@@ -1,7 +1,7 @@
 """Jobs that train, evaluate and apply random forests.
 
-The training jobs save their models under ``output``, with medians, scaling, predictor order, label
-codes and a ``report.json`` of metrics and importances. ``ForestModel.load`` reads one back.
+The training jobs save their models in ``output/models``, with medians, scaling, predictor order,
+label codes and a ``report.json`` of metrics and importances. ``ForestModel.load`` reads one back.
 """
 
 from collections.abc import Sequence
@@ -72,16 +72,16 @@ def transactions_to_predictions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
     """Build a store from raw transactions, train both models on it and score every customer."""
-    store = FeatureStore(spark, output_folder(spark, output, "store").path)
+    store = FeatureStore(spark, output_folder(spark, output).path)
     transactions = spread(read_dataset(spark, data_dir, "customer_transactions"))
     set_up(store, transactions, as_of).raise_if_failed()
 
     trainer = ModelTrainer(store.scan(LATEST_VIEW), ACTIVITY_FEATURES)
-    vectors, models = trainer.vectors, (store.location / "models").path
+    vectors, output = trainer.vectors, store.location.path
     regression, classification = concurrently(
         spark,
-        lambda: _keep(trainer.train_regression_model(), models, "spend_regressor"),
-        lambda: _keep(trainer.train_classification_model(decimals=6), models, "value_classifier"),
+        lambda: _keep(trainer.train_regression_model(), output, "spend_regressor"),
+        lambda: _keep(trainer.train_classification_model(decimals=6), output, "value_classifier"),
     )
     classes = _class_predictions(classification, "label", "predicted_label")
     scored = regression.model.predict(vectors).join(classes, "entity_id")
@@ -154,7 +154,7 @@ def _buyers(
 
 
 def _keep(training: Training, output: str | None, name: str) -> Training:
-    training.save(output_folder(training.rows.sparkSession, output, name) / name)
+    training.save(output_folder(training.rows.sparkSession, output) / "models" / name)
     return training
 
 

@@ -100,6 +100,6 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    table = Table(output_folder(rows.sparkSession, output, name) / name, rows.schema)
+    table = Table(output_folder(rows.sparkSession, output) / name, rows.schema)
     table.replace(rows)
     return table.read()

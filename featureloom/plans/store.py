@@ -16,7 +16,7 @@ from featureloom.sources.datasets import read_dataset, spread, union_all
 from featureloom.sources.tables import content_name
 from featureloom.sources.workspace import output_folder
 from featureloom.store.feature_log import NIGHTS_PER_BATCH, FeatureLog
-from featureloom.store.feature_store import LATEST_VIEW, LOG_TABLE, FeatureStore
+from featureloom.store.feature_store import LATEST_VIEW, FeatureStore
 from featureloom.store.setup import audit, set_up
 from featureloom.store.snapshot_store import SnapshotStore
 
@@ -33,7 +33,7 @@ def build_feature_store(
     namespace: str | None = None,
 ) -> DataFrame:
     """Set up a store from raw transactions and return its feature log."""
-    store = FeatureStore(spark, output_folder(spark, output, "store").path, namespace)
+    store = FeatureStore(spark, output_folder(spark, output).path, namespace)
     transactions = spread(read_dataset(spark, data_dir, "customer_transactions"))
     set_up(store, transactions, as_of, drop_existing=drop_existing).raise_if_failed()
     return store.log.read()
@@ -47,7 +47,7 @@ def verify_feature_store(
     This checks an installation from end to end. To audit an existing store and change nothing, use
     the command ``verify``, or ``audit(FeatureStore.open(spark, location))``.
     """
-    folder = output_folder(spark, output, "stores")
+    folder = output_folder(spark, output)
     stores = {name: folder / name for name in ("ready", "absent")}
     build_feature_store(spark, data_dir, output=stores["ready"].path, as_of=as_of)
     return union_all(
@@ -70,7 +70,7 @@ def ingest_and_refresh(
     A new store first takes over the existing transactions and feature log. ``batch_path`` names
     other Parquet files to ingest.
     """
-    store = FeatureStore(spark, output_folder(spark, output, "store").path)
+    store = _open_store(spark, output)
     store.create()
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
     concurrently(
@@ -138,7 +138,7 @@ def nightly_feature_backfill(
     nights_per_batch: int = NIGHTS_PER_BATCH,
 ) -> DataFrame:
     """Store and return the 30-day features of past nights, each blind to later transactions."""
-    log = FeatureLog(output_folder(spark, output, "backfill") / LOG_TABLE)
+    log = _open_store(spark, output).log
     transactions = read_dataset(spark, data_dir, "customer_transactions")
     return log.backfill(transactions, first_night, last_night, as_of, nights_per_batch)
 
@@ -147,11 +147,11 @@ def validate_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store the feature rows that pass the registry's rules, quarantine the rest, count both."""
-    folder = output_folder(spark, output, "validation")
-    return FeatureLog(folder / LOG_TABLE).append_validated(
+    store = _open_store(spark, output)
+    return store.log.append_validated(
         read_dataset(spark, data_dir, "feature_store"),
         read_dataset(spark, data_dir, "feature_definitions"),
-        quarantine=folder / "rejected_features",
+        quarantine=store.location / "rejected_features",
     )
 
 
@@ -159,7 +159,7 @@ def snapshots_to_feature_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
     """Append the wide snapshot history to a feature log, and return the appended rows."""
-    log = FeatureLog(output_folder(spark, output, "snapshot-log") / LOG_TABLE)
+    log = _open_store(spark, output).log
     snapshots = read_dataset(spark, data_dir, "customer_features")
     commit = log.append(snapshot_versions(snapshots, as_of), content_name(snapshots))
     logger.info("appended %d feature versions from snapshots", commit.appended)
@@ -170,14 +170,18 @@ def publish_customer_snapshot(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
     """Append and return the next numbered snapshot of every listed customer's purchase features."""
-    store = SnapshotStore(output_folder(spark, output, "snapshots"))
+    store = SnapshotStore(output_folder(spark, output))
     store.table.seed(read_dataset(spark, data_dir, "customer_features"))
     customers = read_dataset(spark, data_dir, "customers")
     return store.publish(customers, read_dataset(spark, data_dir, "sales_data"), as_of).rows
 
 
+def _open_store(spark: SparkSession, output: str | None) -> FeatureStore:
+    return FeatureStore.open(spark, output_folder(spark, output).path)
+
+
 def _stored_log(spark: SparkSession, data_dir: str, output: str | None) -> FeatureLog:
     """The log under ``output``. A new one starts as a copy of the input log, which is read-only."""
-    log = FeatureLog(output_folder(spark, output, "log") / LOG_TABLE)
+    log = _open_store(spark, output).log
     log.seed(read_dataset(spark, data_dir, "feature_store"))
     return log

@@ -31,7 +31,7 @@ def stream_refresh_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Keep a store current from deliveries, and return each touched customer's last refresh."""
-    store = FeatureStore(spark, output_folder(spark, output, "store").path)
+    store = FeatureStore(spark, output_folder(spark, output).path)
     store.create()
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
     store.seed_transactions(history)
@@ -46,7 +46,7 @@ def stream_daily_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Features per customer and day from deliveries, with rows over two days late set aside."""
-    table = WindowTable(output_folder(spark, output, "daily-windows"), 1, ALLOWED_LATENESS)
+    table = WindowTable(output_folder(spark, output) / "daily_windows", 1, ALLOWED_LATENESS)
     table.follow(_arrivals(spark, data_dir, "transaction_batches")).awaitTermination()
     return table.read()
 
@@ -55,7 +55,7 @@ def stream_sliding_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The transaction history replayed into 30-day features that slide by one day."""
-    table = WindowTable(output_folder(spark, output, "sliding-windows"), WINDOW.days)
+    table = WindowTable(output_folder(spark, output) / "sliding_windows", WINDOW.days)
     table.follow(_arrivals(spark, data_dir, "customer_transactions")).awaitTermination()
     return table.read(suffix="_30d")
 
@@ -74,7 +74,7 @@ def stream_watermarked_features(
     The recorded deliveries are replayed in their order of arrival, so that rows behind the
     watermark are dropped as they would have been. Turn ``replay`` off to follow a live folder.
     """
-    folder = output_folder(spark, output, "closed-windows")
+    folder = output_folder(spark, output) / "closing_windows"
     length, lateness = timedelta(hours=window_hours), timedelta(hours=lateness_hours)
     windows = ClosingWindows(folder, length, lateness=lateness)
     if replay:
@@ -88,7 +88,7 @@ def stream_online_store(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """An online table with the newest value per entity and feature, from a stream of versions."""
-    table = OnlineTable(output_folder(spark, output, "online"))
+    table = OnlineTable(output_folder(spark, output) / "online_store")
     table.follow(_arrivals(spark, data_dir, "feature_store")).awaitTermination()
     return table.read()
 
@@ -97,7 +97,7 @@ def stream_score_requests(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Answer a stream of prediction requests. The first run trains and saves the model."""
-    folder = output_folder(spark, output, "answers")
+    folder = output_folder(spark, output) / "request_scorer"
     models = folder / "count_regressor"
 
     def read_log() -> DataFrame:
@@ -119,7 +119,7 @@ def stream_feature_alerts(
     baseline_time: datetime = BASELINE_TIME,
 ) -> DataFrame:
     """Alerts on arriving feature versions that lie over three deviations from a fixed baseline."""
-    monitor = AlertMonitor(output_folder(spark, output, "alerts"))
+    monitor = AlertMonitor(output_folder(spark, output) / "alert_monitor")
     monitor.fix_baseline(read_dataset(spark, data_dir, "feature_store"), baseline_time)
     monitor.follow(_arrivals(spark, data_dir, "feature_store")).awaitTermination()
     return monitor.alerts.read()

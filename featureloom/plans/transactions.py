@@ -35,7 +35,7 @@ def upsert_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Merge deliveries into the transactions by id, so that repeats count once and fixes win."""
-    ledger = TransactionLedger(output_folder(spark, output, "ledger"))
+    ledger = TransactionLedger(output_folder(spark, output) / "ledger")
     ledger.start_from(_transactions(spark, data_dir))
     ledger.merge(read_dataset(spark, data_dir, "transaction_batches"))
     return ledger.read()
@@ -55,7 +55,7 @@ def clean_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Replace the table ``tx_cleaned`` with the dated transactions and their derived columns."""
-    table = cleaned_table(output_folder(spark, output, "cleaning"))
+    table = cleaned_table(output_folder(spark, output))
     table.replace(cleaning.clean(spread(_transactions(spark, data_dir))))
     return table.read()
 
@@ -118,7 +118,7 @@ def _load_exports(
         records = read_export_folder(spark, folder, file_format)
     else:
         records = spread(read_dataset(spark, data_dir, "transaction_files"))
-    parsed = ExportLoader(output_folder(spark, output, "exports")).load(records, file_format)
+    parsed = ExportLoader(output_folder(spark, output) / "exports").load(records, file_format)
     loaded = F.isnull("reason")
     return cleaning.with_payload(parsed).select(
         "record_id",

@@ -186,7 +186,7 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keep[T: Fitted](fitted: T, spark: SparkSession, output: str | None, name: str) -> T:
-    return fitted.save(output_folder(spark, output, name) / name)
+    return fitted.save(output_folder(spark, output) / name)
 
 
 def _parsed_once(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:

@@ -45,6 +45,8 @@ class Namespace:
 
     def register(self, table: Table) -> None:
         """Point the catalog entry named after a table's folder at its current files."""
+        if not self.exists():
+            self.create()
         name = self.qualify(table.location.name)
         version = table.location.current_version().uri
         if not self.has(table.location.name):

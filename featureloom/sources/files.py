@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _VERSION_PREFIX = "version-"
+_SETTINGS_FILE = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,15 @@ class Location:
         numbers = [int(version.name.removeprefix(_VERSION_PREFIX)) for version in self.versions()]
         return self.publish(f"{_VERSION_PREFIX}{max(numbers, default=0) + 1:09d}", write)
 
+    def publish_settings(self, settings: dict[str, Any]) -> None:
+        """Publish a few named values as the next version."""
+        self.publish_version(lambda folder: (folder / _SETTINGS_FILE).write_json(settings))
+
+    def current_settings(self) -> dict[str, Any]:
+        """The values published last; none if there are no versions."""
+        versions = self.versions()
+        return (versions[-1] / _SETTINGS_FILE).read_json() if versions else {}
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

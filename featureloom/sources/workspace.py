@@ -34,10 +34,10 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path) / "featureloom"
 
 
-def output_folder(spark: SparkSession, path: str | None, job: str) -> Location:
+def output_folder(spark: SparkSession, path: str | None) -> Location:
     """Where a job writes: ``path`` if given, else a new folder in the shared one."""
-    folder = Location(spark, path) if path else shared_folder(spark) / f"{job}-{uuid4().hex}"
-    logger.info("%s writes to %s", job, folder.path)
+    folder = Location(spark, path) if path else shared_folder(spark) / f"output-{uuid4().hex}"
+    logger.info("writing under %s", folder.path)
     return folder
 
 

@@ -55,20 +55,21 @@ def as_deliveries(transactions: DataFrame) -> DataFrame:
 class FeatureStore:
     """The store at a location. SQL finds its tables and views in the namespace ``namespace.name``.
 
-    Making the object touches nothing. ``store.setup.set_up`` builds a store, and ``open`` makes an
-    existing one known to a new session.
+    Making the object changes nothing. ``store.setup.set_up`` builds a store, and ``open`` makes an
+    existing one known to a new session. A store remembers its namespace and its views' clock.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
         self.spark = spark
         self.location = Location(spark, location)
+        self._settings = self.location / "_settings"
+        namespace = namespace or self._settings.current_settings().get("namespace")
         self.namespace = Namespace(self.location, namespace)
         register = self.namespace.register
         self.transactions = Table(self.location / RAW_TABLE, STORED_TRANSACTIONS, None, register)
         self.cleaned = cleaned_table(self.location, on_change=register)
         self.log = FeatureLog(self.location / LOG_TABLE, register)
         self.tables = [self.transactions, self.cleaned, self.log]
-        self._clock = self.location / "_clock"
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, namespace: str | None = None) -> FeatureStore:
@@ -82,8 +83,7 @@ class FeatureStore:
             store.namespace.create()
             for table in stored:
                 store.namespace.register(table)
-            if store._clock.versions():
-                as_of = (store._clock.current_version() / "as_of.json").read_json()
+            if as_of := store._settings.current_settings().get("as_of"):
                 store._enter_views(datetime.fromisoformat(as_of))
         return store
 
@@ -124,7 +124,8 @@ class FeatureStore:
 
     def define_views(self, as_of: datetime) -> None:
         """Define both views, with the 30-day window ending at ``as_of``."""
-        self._clock.publish_version(lambda to: (to / "as_of.json").write_json(as_of.isoformat()))
+        settings = {"namespace": self.namespace.name, "as_of": as_of.isoformat()}
+        self._settings.publish_settings(settings)
         self._enter_views(as_of)
 
     def scan(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.operators.cleaning import one_per_id
+from featureloom.operators.lookup import look_up
 from featureloom.schemas import DELIVERIES, EXPORT_RECORDS, LONG, STRING, TRANSACTIONS, schema_of
 from featureloom.session import concurrently
 from featureloom.sources.exports import parse_records
@@ -107,7 +108,8 @@ class TransactionLedger:
 def _append_unseen(table: Table, rows: DataFrame) -> int:
     """Append the records that a table lacks. Only its rows from the same files are compared."""
     if table.batches():
-        stored = table.read().join(rows.select("file_name").distinct(), "file_name", "left_semi")
+        files = materialize(rows.select("file_name").distinct())
+        stored = look_up(table.read(), files, ["file_name"], "left_semi")
         rows = materialize(rows.join(stored, _RECORD_KEY, "left_anti"))
         if rows.isEmpty():
             return 0

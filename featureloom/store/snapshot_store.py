@@ -21,7 +21,6 @@ class SnapshotStore:
 
     def __init__(self, location: Location, namespace: str | None = None):
         self.namespace = Namespace(location, namespace)
-        self.namespace.create()
         self.table = Table(location / SNAPSHOT_TABLE, SNAPSHOTS, on_change=self.namespace.register)
 
     def publish(self, customers: DataFrame, sales: DataFrame, as_of: datetime) -> Commit:

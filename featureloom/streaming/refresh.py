@@ -23,7 +23,9 @@ def keep_store_current(
     Deliveries must arrive whole and in ``received_at`` order: as one file each, or as a folder
     that is moved into place.
     """
-    checkpoint = store.location / "_checkpoints" / "deliveries"
+    # A store that is started over has a new table version, and so reads all deliveries again.
+    version = store.transactions.location.current_version()
+    checkpoint = store.location / "_checkpoints" / version.name
     return start_stream(deliveries, partial(apply_deliveries, store), checkpoint, interval)
 
 

@@ -24,12 +24,10 @@ class RequestScorer:
 
     def __init__(self, location: Location, models: Location):
         self.location = location
-        choice = location / "_model"
-        if not choice.versions():
-            newest = models.current_version().name
-            choice.publish_version(lambda folder: (folder / "version.json").write_json(newest))
-        chosen = (choice.current_version() / "version.json").read_json()
-        self.model = ForestModel.read(models / chosen)
+        settings = location / "_settings"
+        if not settings.current_settings():
+            settings.publish_settings({"model_version": models.current_version().name})
+        self.model = ForestModel.read(models / settings.current_settings()["model_version"])
 
         inputs = dict.fromkeys(self.model.predictors, DOUBLE)
         prediction = DOUBLE if self.model.classes is None else STRING

@@ -7,6 +7,7 @@ import pytest
 
 from featureloom import FeatureStore, audit, set_up
 from featureloom.operators.activity import ACTIVITY_FEATURES, recent_activity
+from featureloom.plans.store import build_feature_store, rollback_features
 from featureloom.schemas import TRANSACTIONS
 from tests.shop import PAYMENTS, TODAY, VECTORS
 from tests.support import Stopped, assert_same_rows, at, frame, stop_before_write
@@ -105,6 +106,14 @@ def test_a_catalog_that_never_saw_the_store_finds_it_without_writing(spark, stor
     assert files() == before
 
 
+def test_later_jobs_keep_a_named_namespace_up_to_date(spark, awkward_dir, folder):
+    arguments = {"spark": spark, "data_dir": str(awkward_dir), "output": folder.path}
+    first_versions = build_feature_store(**arguments, namespace="named_shop").count()
+    assert rollback_features(**arguments, as_of=at("2025-11-02")).count() == first_versions
+    latest = spark.sql("SELECT DISTINCT feature_value, feature_ts FROM named_shop.latest_features")
+    assert_same_rows(latest, [(None, at("2025-11-02"))])
+
+
 def test_refreshing_skips_what_is_at_most_an_hour_old(store):
     assert store.refresh_features(TODAY + HOUR).appended == 0
     assert store.refresh_features(TODAY + 2 * HOUR).appended == 5

@@ -111,7 +111,7 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path, folder)
     for name in ("june/a.json", "b.json"):
         (inbox / name).write_text('{"amount": 1}\n{"amount": 1}\n{"amount": "n/a"}\n')
         load_json_transactions(spark, "", folder=str(inbox), output=folder.path)
-    loader = ExportLoader(folder)
+    loader = ExportLoader(folder / "exports")
     assert (loader.transactions.read().count(), loader.quarantine.read().count()) == (4, 2)
 
 

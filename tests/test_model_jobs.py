@@ -47,7 +47,7 @@ def test_spend_regressor(spark, data_dir, folder):
     train, test = sides(result.toPandas())
     assert test.prediction.between(train.actual.min(), train.actual.max()).all()
     assert error_ratio(test.actual, test.prediction, train.actual.mean()) <= 0.6
-    model = ForestModel.load(folder / "spend_regressor")
+    model = ForestModel.load(folder / "models" / "spend_regressor")
     assert model.forest.getNumTrees == 100 and "avg_tx_amount_30d" not in model.predictors
 
 
@@ -74,7 +74,7 @@ def test_scores_of_all_entities(spark, data_dir, folder):
     assert rows.groupby(list(COUNT_FEATURES)).prediction.nunique().max() == 1
     assert error_ratio(rows.actual, rows.prediction, rows.actual.mean()) <= 0.8
 
-    saved, first = (folder / "count_regressor").path, rows.iloc[0]
+    saved, first = (folder / "models" / "count_regressor").path, rows.iloc[0]
     again = models.score_entities(
         spark, str(data_dir), model_path=saved, entity_ids=[first.entity_id]
     )

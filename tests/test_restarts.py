@@ -34,7 +34,7 @@ WRITING_JOBS = [
 
 def stored_tables(spark, output: Path) -> dict[str, list]:
     """The rows in the current version of every table under a job's output folder."""
-    tables = {path.parent.parent for path in output.glob("*/version-*/batch=*")}
+    tables = {path.parent.parent for path in output.rglob("version-*/batch=*")}
     return {
         table.name: spark.read.parquet(Location(spark, str(table)).current_version().path)
         .drop("batch")
