@@ -33,7 +33,11 @@ from featureloom.store.setup import set_up
 def train_spend_regressor(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Predict each entity's 30-day mean amount from its other stored features."""
+    """Predict each entity's 30-day mean amount from its other stored features.
+
+    The result has the actual and predicted value of every entity that has the target; a fifth of
+    them were held out.
+    """
     trainer = ModelTrainer(read_dataset(spark, data_dir, "feature_store"))
     return _keep(trainer.train_regression_model(), output, "spend_regressor").predictions
 
@@ -41,7 +45,11 @@ def train_spend_regressor(
 def train_high_value_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Class entities as High or Low Value by the median mean amount, and predict that class."""
+    """Class entities as High or Low Value by the median mean amount, and predict that class.
+
+    The mean amount is among the predictors, so high accuracy shows that the flow works, not that
+    value can be foreseen.
+    """
     trainer = ModelTrainer(read_dataset(spark, data_dir, "feature_store"))
     training = _keep(trainer.train_classification_model(), output, "value_classifier")
     return _class_predictions(training, "label", "predicted_label")
@@ -71,7 +79,11 @@ def score_entities(
 def transactions_to_predictions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Build a store from raw transactions, train both models on it and score every customer."""
+    """Build a store from raw transactions, train both models on it and score every customer.
+
+    This is the whole flow in one call. The result holds each active customer's features, value
+    class and both predictions.
+    """
     store = FeatureStore(spark, output_folder(spark, output).path)
     transactions = spread(read_dataset(spark, data_dir, "customer_transactions"))
     set_up(store, transactions, as_of).raise_if_failed()
@@ -92,7 +104,10 @@ def transactions_to_predictions(
 def train_total_spent_regressor(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Predict each customer's total spend from their age and purchase behaviour."""
+    """Predict each customer's total spend from their age and purchase behaviour.
+
+    The features come straight from the sales ledger, with no store in between.
+    """
     features = [
         "total_spent",
         "total_purchases",
@@ -109,7 +124,10 @@ def train_total_spent_regressor(
 def train_segment_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Predict each customer's segment from their age and purchase behaviour."""
+    """Predict each customer's segment from their age and purchase behaviour.
+
+    Each spelling of a segment is a class. Customers without a segment or a sale are left out.
+    """
     features = ["total_purchases", "total_spent", "avg_purchase_amount"]
     features += [f"{category.lower()}_purchases" for category in CATEGORIES]
     rows = _buyers(spark, data_dir, CLOCK, features)
@@ -125,7 +143,11 @@ def train_churn_point_in_time(
     output: str | None = None,
     test_from: datetime = TRAINING_TIME,
 ) -> DataFrame:
-    """Learn churn from earlier labels and the features of their time, and score all labels."""
+    """Learn churn from earlier labels and the features of their time, and score all labels.
+
+    Labels from ``test_from`` on are held out, which tests the model as it will be used: on the
+    future.
+    """
     labels = read_dataset(spark, data_dir, "label_events").dropna(subset=["churned", "label_ts"])
     rows = join_as_of(labels, read_dataset(spark, data_dir, "feature_store"), CHURN_FEATURES)
     rows = rows.withColumn(SPLIT, split_by_time(F.col("label_ts"), instant(test_from)))
@@ -139,7 +161,10 @@ def train_churn_point_in_time(
 def forest_feature_importance(
     spark: SparkSession, data_dir: str, *, target: str = MEAN_AMOUNT
 ) -> DataFrame:
-    """The stored features ranked by their importance in a forest that predicts the mean amount."""
+    """The stored features ranked by their importance in a forest that predicts the mean amount.
+
+    Unlike correlation, this credits curved relations and interactions. The shares add up to 1.
+    """
     log = read_dataset(spark, data_dir, "feature_store")
     vectors = feature_vectors(log, sorted({target, *feature_names(log)}))
     return forest_importances(vectors, "entity_id", target)

@@ -11,47 +11,73 @@ from featureloom.sources.datasets import read_dataset
 
 
 def feature_store_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on the store's current entities and values."""
+    """One row on the store's current entities and values.
+
+    All features are pooled, which makes it a quick check that a load has worked, not a profile.
+    """
     return monitoring.store_statistics(_log(spark, data_dir))
 
 
 def feature_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every defined or stored feature with its description, sources, coverage and last update."""
+    """Every defined or stored feature with its description, sources, coverage and last update.
+
+    It shows both definitions that nothing writes and features that are written without a
+    definition.
+    """
     definitions = read_dataset(spark, data_dir, "feature_definitions")
     return monitoring.registry(definitions, _log(spark, data_dir))
 
 
 def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature version with its number, validity interval and change in value."""
+    """Every feature version with its number, validity interval and change in value.
+
+    The intervals of one feature follow each other without gaps, and the last one is open.
+    """
     return versions.version_history(_log(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's null rate, mean, deviation, range and exact quartiles."""
+    """Each feature's null rate, mean, deviation, range and exact quartiles.
+
+    Only each entity's newest version counts, so this describes what is being served.
+    """
     return monitoring.profile(_log(spark, data_dir))
 
 
 def approx_daily_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's distribution day by day, with approximate quantiles and entity counts."""
+    """Each feature's distribution day by day, with approximate quantiles and entity counts.
+
+    It covers the whole log in one pass, and shows the day on which a writer began to misbehave.
+    """
     return monitoring.daily_profile(_log(spark, data_dir))
 
 
 def feature_drift(
     spark: SparkSession, data_dir: str, *, baseline_time: datetime = BASELINE_TIME
 ) -> DataFrame:
-    """Each feature's drift since a baseline time, as the population stability index."""
+    """Each feature's drift since a baseline time, as the population stability index.
+
+    An index of 0 means no change; above about 0.25 it is usual to retrain.
+    """
     return monitoring.drift(_log(spark, data_dir), baseline_time)
 
 
 def feature_anomalies(
     spark: SparkSession, data_dir: str, *, deviations: float = monitoring.OUTLIER_DEVIATIONS
 ) -> DataFrame:
-    """The current values that lie more than three deviations from their feature's mean."""
+    """The current values that lie more than three deviations from their feature's mean.
+
+    These are candidates for a closer look. A feature with a single value has none.
+    """
     return monitoring.anomalies(_log(spark, data_dir), deviations)
 
 
 def feature_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOCK) -> DataFrame:
-    """The customers' features that are missing or have outlived their time to live."""
+    """The customers' features that are missing or have outlived their time to live.
+
+    This is the work list for a refresh: a row per listed customer and defined feature that needs
+    one.
+    """
     customers = read_dataset(spark, data_dir, "customers")
     definitions = read_dataset(spark, data_dir, "feature_definitions")
     return monitoring.overdue_features(customers, definitions, _log(spark, data_dir), as_of)
@@ -60,7 +86,10 @@ def feature_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = C
 def training_serving_skew(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = CHURN_FEATURES
 ) -> DataFrame:
-    """How often each feature's training value differs from what serving could have returned."""
+    """How often each feature's training value differs from what serving could have returned.
+
+    A high count means that offline metrics will flatter the model.
+    """
     labels = read_dataset(spark, data_dir, "label_events")
     definitions = read_dataset(spark, data_dir, "feature_definitions")
     ttl = point_in_time.times_to_live(definitions, features)

@@ -21,14 +21,20 @@ def filter_large_sales(
 
 
 def enrich_sales(spark: SparkSession, data_dir: str, *, since: date = SALES_SINCE) -> DataFrame:
-    """The sales since a date with customer segment and product name, newest first."""
+    """The sales since a date with customer segment and product name, newest first.
+
+    Sales of unlisted customers or products are left out.
+    """
     customers = read_dataset(spark, data_dir, "customers")
     products = read_dataset(spark, data_dir, "products")
     return purchases.enrich(_sales(spark, data_dir), customers, products, since)
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, total, mean and range of the sales per day, newest day first."""
+    """Count, total, mean and range of the sales per day, newest day first.
+
+    Undated sales form one more row, so the counts add up to the ledger.
+    """
     return purchases.daily_totals(_sales(spark, data_dir))
 
 
@@ -40,12 +46,19 @@ def customer_purchase_aggregates(
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's purchase count, spend and buyer flag in the four main categories."""
+    """Each buyer's purchase count, spend and buyer flag in the four main categories.
+
+    The category is the one booked on the sale, matched exactly. Buyers of other things get zeros.
+    """
     return purchases.category_summary(_sales(spark, data_dir))
 
 
 def spend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of sale amounts, with exact medians, per customer and per category."""
+    """The distribution of sale amounts, with exact medians, per customer and per category.
+
+    Medians show typical spend where a few large sales distort the mean. ``group_kind`` tells the
+    two kinds of row apart.
+    """
     sales = _sales(spark, data_dir)
     return union_all(
         purchases.spend_profile(sales.withColumnRenamed(key, "group_key"), "group_key").select(
@@ -56,22 +69,36 @@ def spend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every sale, the mean of the customer's last 7 sales, and sum and count of the last 30."""
+    """At every sale, the mean of the customer's last 7 sales, and sum and count of the last 30.
+
+    The columns say "7day" and "30day" but count sales. For windows in time, see
+    ``rolling_time_features``.
+    """
     return purchases.rolling_purchases(_sales(spark, data_dir))
 
 
 def cumulative_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every sale, the customer's running total of spend."""
+    """At every sale, the customer's running total of spend.
+
+    Returns lower the total, and sales of one day are added in the order of their ids.
+    """
     return purchases.running_spend(_sales(spark, data_dir))
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every sale, the customer's previous sale date and the days since."""
+    """At every sale, the customer's previous sale date and the days since.
+
+    Gaps that grow are an early sign of churn. A customer's first sale has none.
+    """
     return purchases.gaps_between_purchases(_sales(spark, data_dir))
 
 
 def customer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's element-wise mean of the vectors of the products that they bought."""
+    """Each customer's element-wise mean of the vectors of the products that they bought.
+
+    The mean places a customer's taste in the products' own space. There is a row per customer and
+    vector position.
+    """
     products = read_dataset(spark, data_dir, "products")
     return purchases.mean_embeddings(_sales(spark, data_dir), products)
 
@@ -89,7 +116,11 @@ def rebuild_lifetime_features(
 def build_customer_feature_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Replace and return the table of all 30 features per listed customer."""
+    """Replace and return the table of all 30 features per listed customer.
+
+    It joins demographics with purchase, time, category and rolling features, for models that need
+    no history. Counts and sums are 0 for customers without sales.
+    """
     customers = read_dataset(spark, data_dir, "customers")
     features = purchases.customer_feature_table(customers, _sales(spark, data_dir), as_of)
     return _replace_table(features, output, "customer_feature_table")

@@ -22,26 +22,38 @@ CUSTOMER_ATTRIBUTES = ("customer_segment", "gender", "city", "country")
 def holdout_split(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """The labelled rows split at random into train and test sets of exact sizes."""
+    """The labelled rows split at random into train and test sets of exact sizes.
+
+    The same seed picks the same rows in every run, however the input is laid out.
+    """
     return train_test_split(_labels(spark, data_dir), "label_id", test_share=test_share, seed=seed)
 
 
 def stratified_split(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """The labelled rows split into train and test sets that keep the share of churners."""
+    """The labelled rows split into train and test sets that keep the share of churners.
+
+    Churners are rare, and a plain split could leave too few of them to test on.
+    """
     return train_test_split(
         _labels(spark, data_dir), "label_id", test_share=test_share, seed=seed, stratify="churned"
     )
 
 
 def entity_id_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in predictors from the entity id alone: its sorted position and a hash bucket."""
+    """Stand-in predictors from the entity id alone: its sorted position and a hash bucket.
+
+    They carry no signal, and only let training run on a store with a single feature.
+    """
     return fallbacks.id_features(read_dataset(spark, data_dir, "feature_store"))
 
 
 def derive_fallback_target(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """A stand-in regression target: the 30-day mean amount with repeatable normal noise."""
+    """A stand-in regression target: the 30-day mean amount with repeatable normal noise.
+
+    It lets a training flow be tried before real outcomes exist.
+    """
     vectors = ModelTrainer(read_dataset(spark, data_dir, "feature_store")).vectors
     noisy = fallbacks.with_noisy_target(vectors, "target", seed)
     return select_exactly(noisy, ["entity_id", "base_value", "target"])
@@ -50,13 +62,20 @@ def derive_fallback_target(spark: SparkSession, data_dir: str, *, seed: int = SE
 def correlation_scores(
     spark: SparkSession, data_dir: str, *, target: str = MEAN_AMOUNT
 ) -> DataFrame:
-    """Every stored feature's Pearson correlation with the 30-day mean amount."""
+    """Every stored feature's Pearson correlation with the 30-day mean amount.
+
+    A first, cheap ranking of predictors. It sees only linear relations, and uses the entities that
+    have both values.
+    """
     log = read_dataset(spark, data_dir, "feature_store")
     return selection.correlations(latest_values(log), target)
 
 
 def chi_square_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chi-square statistic of each categorical customer attribute against churn."""
+    """The chi-square statistic of each categorical customer attribute against churn.
+
+    A statistic far above its degrees of freedom marks an attribute that is worth using.
+    """
     # Counting the labels first leaves a hot customer one row per outcome for the join.
     outcomes = (
         read_dataset(spark, data_dir, "label_events")
@@ -68,7 +87,11 @@ def chi_square_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What channel, customer, weekday and hour each say about a transaction being high-value."""
+    """What channel, customer, weekday and hour each say about a transaction being high-value.
+
+    The score rises with the number of distinct values even without a real relation, so that number
+    is shown beside it.
+    """
     dated = read_dataset(spark, data_dir, "customer_transactions").dropna(subset="transaction_ts")
     rows = dated.withColumns(
         {
@@ -82,26 +105,39 @@ def mutual_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_selection(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
-    """The predictors of the 30-day mean amount that survive an L1 penalty."""
+    """The predictors of the 30-day mean amount that survive an L1 penalty.
+
+    A larger ``penalty`` keeps fewer. Only entities with all eight features take part.
+    """
     vectors = feature_vectors(read_dataset(spark, data_dir, "feature_store"), SERVED_FEATURES)
     return selection.lasso_weights(vectors, LINEAR_PREDICTORS, MEAN_AMOUNT, penalty)
 
 
 def recursive_elimination(spark: SparkSession, data_dir: str, *, keep: int = 3) -> DataFrame:
-    """The predictors of the 30-day mean amount that remain when the weakest are dropped in turn."""
+    """The predictors of the 30-day mean amount that remain when the weakest are dropped in turn.
+
+    Refitting after each drop lets a predictor take over from a correlated one. Only entities with
+    all eight features take part.
+    """
     vectors = feature_vectors(read_dataset(spark, data_dir, "feature_store"), SERVED_FEATURES)
     return selection.eliminate_recursively(vectors, LINEAR_PREDICTORS, MEAN_AMOUNT, keep)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE and R-squared per model and split, from logged predictions."""
+    """RMSE and R-squared per model and split, from logged predictions.
+
+    A test error well above the train error shows overfitting.
+    """
     logged = read_dataset(spark, data_dir, "prediction_log")
     groups = ["model_name", "split"]
     return metrics.regression_report(logged, groups, "actual_value", "predicted_value")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and the scores per class for each model and split, from logged predictions."""
+    """Accuracy and the scores per class for each model and split, from logged predictions.
+
+    The rows per class show failures on rare classes that accuracy hides.
+    """
     logged = read_dataset(spark, data_dir, "prediction_log")
     groups = ["model_name", "split"]
     return metrics.classification_report(logged, groups, "actual_class", "predicted_class")

@@ -39,7 +39,10 @@ def serve_latest_vectors(
     features: Sequence[str] = SERVED_FEATURES,
     entity_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """One current vector per entity. No ids means all entities; no features, all stored ones."""
+    """One current vector per entity. No ids means all entities; no features, all stored ones.
+
+    This is what a model reads at prediction time. Entities without any known value are left out.
+    """
     return serving.feature_vectors(_log(spark, data_dir), features, entity_ids=entity_ids)
 
 
@@ -51,7 +54,11 @@ def serve_point_in_time_vectors(
     features: Sequence[str] = SERVED_FEATURES,
     entity_id: str | None = None,
 ) -> DataFrame:
-    """Every entity's vector, or one entity's, as it stood at a past time."""
+    """Every entity's vector, or one entity's, as it stood at a past time.
+
+    Use it to explain a past prediction or to rebuild a past training set. A version counts from its
+    ``feature_ts``, whenever it was written.
+    """
     log = _log(spark, data_dir)
     return serving.feature_vectors(log, features, entity_ids=entity_id, as_of=as_of)
 
@@ -63,7 +70,11 @@ def serve_training_set(
     features: Sequence[str] = ("total_spent", TX_COUNT, MEAN_AMOUNT),
     filters: dict | None = None,
 ) -> DataFrame:
-    """Chosen current features of the customers that match ``filters``, by default Premium ones."""
+    """Chosen current features of the customers that match ``filters``, by default Premium ones.
+
+    Filters can name features or customer attributes. Gaps stay null, since filling them is for
+    training to learn.
+    """
     filters = {"customer_segment": "Premium"} if filters is None else filters
     customers = read_dataset(spark, data_dir, "customers")
     attributes = customers.withColumnRenamed("customer_id", "entity_id")
@@ -71,13 +82,20 @@ def serve_training_set(
 
 
 def serve_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All current features, in name order, of the customers in the waiting deliveries."""
+    """All current features, in name order, of the customers in the waiting deliveries.
+
+    Unlike a vector, this listing also shows null values and how old each value is.
+    """
     requested = read_dataset(spark, data_dir, "transaction_batches").select("customer_id")
     return serving.entity_features(_log(spark, data_dir), requested)
 
 
 def merge_batch_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vector per entity from the stored features and those at its latest delivery."""
+    """One vector per entity from the stored features and those at its latest delivery.
+
+    Deliveries that are not ingested yet can thus inform a prediction. Per feature the newer value
+    wins, and ``live_features`` counts the live ones.
+    """
     deliveries = read_dataset(spark, data_dir, "transaction_batches")
     transactions = read_dataset(spark, data_dir, "customer_transactions")
     latest_deliveries = (
@@ -98,7 +116,11 @@ def merge_batch_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_join(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = CHURN_FEATURES
 ) -> DataFrame:
-    """Every label with the stored values in force at its own time, so that nothing later leaks."""
+    """Every label with the stored values in force at its own time, so that nothing later leaks.
+
+    This is how to build training rows from the log. Joining the current values instead would show a
+    model the future.
+    """
     labels = read_dataset(spark, data_dir, "label_events")
     return point_in_time.join_as_of(labels, _log(spark, data_dir), features)
 
@@ -106,7 +128,10 @@ def point_in_time_join(
 def point_in_time_join_as_served(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = CHURN_FEATURES
 ) -> DataFrame:
-    """Every label with what serving could have returned then: written, and not yet expired."""
+    """Every label with what serving could have returned then: written, and not yet expired.
+
+    Training on these rows reproduces the delays and gaps that the model will meet in production.
+    """
     labels = read_dataset(spark, data_dir, "label_events")
     definitions = read_dataset(spark, data_dir, "feature_definitions")
     ttl = point_in_time.times_to_live(definitions, features)
@@ -115,7 +140,10 @@ def point_in_time_join_as_served(
 
 
 def latest_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's newest whole row of the wide snapshot table."""
+    """Each customer's newest whole row of the wide snapshot table.
+
+    Values are never mixed across snapshots, so a null in the newest row stays.
+    """
     return snapshots.latest_snapshot(read_dataset(spark, data_dir, "customer_features"))
 
 

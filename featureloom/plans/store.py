@@ -32,7 +32,11 @@ def build_feature_store(
     drop_existing: bool = False,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Set up a store from raw transactions and return its feature log."""
+    """Set up a store from raw transactions and return its feature log.
+
+    This is the first job to run. It loads and cleans the transactions, defines the views, writes
+    three 30-day features per active customer and audits the outcome. A failed step is an error.
+    """
     store = FeatureStore(spark, output_folder(spark, output).path, namespace)
     transactions = spread(read_dataset(spark, data_dir, "customer_transactions"))
     set_up(store, transactions, as_of, drop_existing=drop_existing).raise_if_failed()
@@ -94,7 +98,11 @@ def refresh_stale_features(
     as_of: datetime = CLOCK,
     features: Sequence[str] = (MEAN_AMOUNT,),
 ) -> DataFrame:
-    """Append and return a new 30-day mean for active customers not refreshed in the last hour."""
+    """Append and return a new 30-day mean for active customers not refreshed in the last hour.
+
+    The hour's grace lets a scheduler call this as often as it likes without flooding the log. Name
+    more ``features`` to refresh the counts too.
+    """
     activity = recent_activity(read_dataset(spark, data_dir, "customer_transactions"), as_of)
     return _stored_log(spark, data_dir, output).refresh(activity, as_of, features).rows
 
@@ -102,7 +110,11 @@ def refresh_stale_features(
 def store_changed_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Recompute the 30-day features, and append and return only those that are new or changed."""
+    """Recompute the 30-day features, and append and return only those that are new or changed.
+
+    Most customers' values stay the same from run to run, so this keeps the log small. Each row
+    shows the value that it replaces.
+    """
     activity = recent_activity(read_dataset(spark, data_dir, "customer_transactions"), as_of)
     return _stored_log(spark, data_dir, output).append_changes(activity, as_of)
 
@@ -110,7 +122,10 @@ def store_changed_features(
 def reset_lapsed_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Append and return idle 30-day features for the customers who have stopped paying."""
+    """Append and return idle 30-day features for the customers who have stopped paying.
+
+    Refreshes skip such customers, so models would otherwise go on seeing them as active.
+    """
     activity = recent_activity(read_dataset(spark, data_dir, "customer_transactions"), as_of)
     return _stored_log(spark, data_dir, output).reset_lapsed(activity, as_of).rows
 
@@ -123,7 +138,11 @@ def rollback_features(
     to: datetime = TRAINING_TIME,
     as_of: datetime = CLOCK,
 ) -> DataFrame:
-    """Roll the log back by appending the values of an earlier time, and return those rows."""
+    """Roll the log back by appending the values of an earlier time, and return those rows.
+
+    This undoes a bad run without losing the record of it. A feature that did not exist yet gets a
+    null, which hides its later values.
+    """
     return _stored_log(spark, data_dir, output).roll_back(to, as_of).rows
 
 
@@ -137,7 +156,11 @@ def nightly_feature_backfill(
     as_of: datetime = CLOCK,
     nights_per_batch: int = NIGHTS_PER_BATCH,
 ) -> DataFrame:
-    """Store and return the 30-day features of past nights, each blind to later transactions."""
+    """Store and return the 30-day features of past nights, each blind to later transactions.
+
+    This gives a new store the history that training needs. There is a row per night and customer
+    who was active in the 30 days before it.
+    """
     log = _open_store(spark, output).log
     transactions = read_dataset(spark, data_dir, "customer_transactions")
     return log.backfill(transactions, first_night, last_night, as_of, nights_per_batch)
@@ -146,7 +169,11 @@ def nightly_feature_backfill(
 def validate_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store the feature rows that pass the registry's rules, quarantine the rest, count both."""
+    """Store the feature rows that pass the registry's rules, quarantine the rest, count both.
+
+    Run it on rows from other writers before they can reach a model. The result has a row per
+    feature and verdict.
+    """
     store = _open_store(spark, output)
     return store.log.append_validated(
         read_dataset(spark, data_dir, "feature_store"),
@@ -158,7 +185,11 @@ def validate_features(
 def snapshots_to_feature_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Append the wide snapshot history to a feature log, and return the appended rows."""
+    """Append the wide snapshot history to a feature log, and return the appended rows.
+
+    The snapshot features can then be served and joined like any others. Each snapshot row becomes
+    four versions.
+    """
     log = _open_store(spark, output).log
     snapshots = read_dataset(spark, data_dir, "customer_features")
     commit = log.append(snapshot_versions(snapshots, as_of), content_name(snapshots))
@@ -169,7 +200,11 @@ def snapshots_to_feature_log(
 def publish_customer_snapshot(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Append and return the next numbered snapshot of every listed customer's purchase features."""
+    """Append and return the next numbered snapshot of every listed customer's purchase features.
+
+    Customers who never bought get zeros, so a snapshot is complete. The view
+    ``latest_customer_features`` shows each customer's newest row.
+    """
     store = SnapshotStore(output_folder(spark, output))
     store.table.seed(read_dataset(spark, data_dir, "customer_features"))
     customers = read_dataset(spark, data_dir, "customers")

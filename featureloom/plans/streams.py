@@ -30,7 +30,11 @@ from featureloom.streaming.windows import ALLOWED_LATENESS, ClosingWindows, Wind
 def stream_refresh_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Keep a store current from deliveries, and return each touched customer's last refresh."""
+    """Keep a store current from deliveries, and return each touched customer's last refresh.
+
+    Ids that are missing or already stored are dropped, so a delivery that is sent again changes
+    nothing. A new store first takes over the existing transactions.
+    """
     store = FeatureStore(spark, output_folder(spark, output).path)
     store.create()
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
@@ -45,7 +49,11 @@ def stream_refresh_features(
 def stream_daily_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Features per customer and day from deliveries, with rows over two days late set aside."""
+    """Features per customer and day from deliveries, with rows over two days late set aside.
+
+    Lateness is judged by a row's own delivery time, so the result does not depend on how the stream
+    is batched.
+    """
     table = WindowTable(output_folder(spark, output) / "daily_windows", 1, ALLOWED_LATENESS)
     table.follow(_arrivals(spark, data_dir, "transaction_batches")).awaitTermination()
     return table.read()
@@ -54,7 +62,10 @@ def stream_daily_features(
 def stream_sliding_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The transaction history replayed into 30-day features that slide by one day."""
+    """The transaction history replayed into 30-day features that slide by one day.
+
+    No row is ever too late here. Each transaction counts in 30 windows, open ones included.
+    """
     table = WindowTable(output_folder(spark, output) / "sliding_windows", WINDOW.days)
     table.follow(_arrivals(spark, data_dir, "customer_transactions")).awaitTermination()
     return table.read(suffix="_30d")
@@ -87,7 +98,10 @@ def stream_watermarked_features(
 def stream_online_store(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """An online table with the newest value per entity and feature, from a stream of versions."""
+    """An online table with the newest value per entity and feature, from a stream of versions.
+
+    A version that arrives late never replaces a newer one.
+    """
     table = OnlineTable(output_folder(spark, output) / "online_store")
     table.follow(_arrivals(spark, data_dir, "feature_store")).awaitTermination()
     return table.read()
@@ -96,7 +110,10 @@ def stream_online_store(
 def stream_score_requests(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Answer a stream of prediction requests. The first run trains and saves the model."""
+    """Answer a stream of prediction requests. The first run trains and saves the model.
+
+    Every request gets one answer; one for an entity without features says ``unknown_entity``.
+    """
     folder = output_folder(spark, output) / "request_scorer"
     models = folder / "count_regressor"
 
@@ -118,7 +135,10 @@ def stream_feature_alerts(
     output: str | None = None,
     baseline_time: datetime = BASELINE_TIME,
 ) -> DataFrame:
-    """Alerts on arriving feature versions that lie over three deviations from a fixed baseline."""
+    """Alerts on arriving feature versions that lie over three deviations from a fixed baseline.
+
+    The baseline is learned once, so a slow drift cannot move it. Each odd version alerts once.
+    """
     monitor = AlertMonitor(output_folder(spark, output) / "alert_monitor")
     monitor.fix_baseline(read_dataset(spark, data_dir, "feature_store"), baseline_time)
     monitor.follow(_arrivals(spark, data_dir, "feature_store")).awaitTermination()

@@ -20,21 +20,32 @@ from featureloom.store.loading import ExportLoader, TransactionLedger
 def load_json_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Load exported JSON records, or the files in ``folder``, and quarantine unreadable ones."""
+    """Load exported JSON records, or the files in ``folder``, and quarantine unreadable ones.
+
+    The result tells what became of each record. One bad line never fails the load, and records that
+    were loaded before are not stored again.
+    """
     return _load_exports(spark, data_dir, "json", output, folder)
 
 
 def load_xml_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Load exported XML records, or the files in ``folder``, and quarantine unreadable ones."""
+    """Load exported XML records, or the files in ``folder``, and quarantine unreadable ones.
+
+    This works like the JSON load, except that text is trimmed and empty elements count as null.
+    """
     return _load_exports(spark, data_dir, "xml", output, folder)
 
 
 def upsert_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge deliveries into the transactions by id, so that repeats count once and fixes win."""
+    """Merge deliveries into the transactions by id, so that repeats count once and fixes win.
+
+    The result is the merged table: per id, the whole row that was delivered last. Rows without an
+    id are quarantined.
+    """
     ledger = TransactionLedger(output_folder(spark, output) / "ledger")
     ledger.start_from(_transactions(spark, data_dir))
     ledger.merge(read_dataset(spark, data_dir, "transaction_batches"))
@@ -44,7 +55,11 @@ def upsert_transactions(
 def validate_transactions(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Check the raw transactions' schema and count the rows that break each quality rule."""
+    """Check the raw transactions' schema and count the rows that break each quality rule.
+
+    Nothing is dropped or fixed. The rates let a scheduler decide whether features should be
+    computed from this data at all.
+    """
     as_stored = spark.read.parquet(dataset_path(data_dir, "customer_transactions"))
     transactions = spread(check_schema(as_stored, TRANSACTIONS))
     rules = validation.transaction_rules(as_of)
@@ -54,7 +69,11 @@ def validate_transactions(
 def clean_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Replace the table ``tx_cleaned`` with the dated transactions and their derived columns."""
+    """Replace the table ``tx_cleaned`` with the dated transactions and their derived columns.
+
+    Repeats stay. A missing or unreadable promo becomes ``NO_PROMO``, and a missing amount is filled
+    with 0 in a column of its own.
+    """
     table = cleaned_table(output_folder(spark, output))
     table.replace(cleaning.clean(spread(_transactions(spark, data_dir))))
     return table.read()
@@ -63,45 +82,74 @@ def clean_transactions(
 def extract_recent_transactions(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """The last 30 days of transactions with promo code and basket, newest first."""
+    """The last 30 days of transactions with promo code and basket, newest first.
+
+    This is the raw material of the current features, for inspection or export. The basket stays
+    JSON text.
+    """
     return cleaning.extract_recent(_transactions(spark, data_dir), as_of, activity.WINDOW)
 
 
 def transaction_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested basket of every transaction as typed lines."""
+    """The nested basket of every transaction as typed lines.
+
+    Transactions without a readable basket keep one row, so that none disappears from a count.
+    """
     return cleaning.basket_lines(spread(_transactions(spark, data_dir)))
 
 
 def preview_promos(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The first transactions by id with the promo code from their payload."""
+    """The first transactions by id with the promo code from their payload.
+
+    A quick look at whether payloads are being read as expected.
+    """
     return cleaning.first_with_promos(_transactions(spark, data_dir), count)
 
 
 def customer_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed name, age and city from the customers' saved JSON profiles."""
+    """Typed name, age and city from the customers' saved JSON profiles.
+
+    There is a row per saved profile. A damaged profile gives nulls rather than its readable
+    beginning.
+    """
     return cleaning.profile_fields(spread(read_dataset(spark, data_dir, "customer_data")))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year, quarter, month, day, hour, weekday and weekend features of every transaction."""
+    """Year, quarter, month, day, hour, weekday and weekend features of every transaction.
+
+    They let a model pick up seasons and weekly habits. Undated transactions keep their row.
+    """
     rows = _transactions(spark, data_dir).select("transaction_id", "customer_id", "transaction_ts")
     return rows.withColumns(calendar_columns("transaction_ts") | weekend_columns("transaction_ts"))
 
 
 def customer_agg_30d(spark: SparkSession, data_dir: str, *, as_of: datetime = CLOCK) -> DataFrame:
-    """Each active customer's 30-day features, also offered as the view ``customer_agg_30d``."""
+    """Each active customer's 30-day features, also offered as the view ``customer_agg_30d``.
+
+    These are the values that a refresh would store, plus total spend. Transactions without a
+    customer form a row of their own.
+    """
     features = activity.recent_activity(_transactions(spark, data_dir), as_of)
     features.createOrReplaceTempView(ACTIVITY_VIEW)
     return spark.table(ACTIVITY_VIEW)
 
 
 def rolling_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every transaction, the customer's 7-day mean and 30-day sum and count."""
+    """At every transaction, the customer's 7-day mean and 30-day sum and count.
+
+    The windows are measured in time and end at the transaction itself, so a row shows only what was
+    known then.
+    """
     return activity.rolling_activity(_transactions(spark, data_dir))
 
 
 def features_at_label_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label with the 30-day features computed from raw transactions at its own time."""
+    """Every label with the 30-day features computed from raw transactions at its own time.
+
+    Use this where the log has no history for the labels' period. A label without recent
+    transactions gets zero counts.
+    """
     labels = read_dataset(spark, data_dir, "label_events")
     return activity.activity_at(labels, _transactions(spark, data_dir))
 

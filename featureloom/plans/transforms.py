@@ -29,7 +29,10 @@ from featureloom.transforms.scaling import ColumnScale, FeatureScaler
 def impute_feature_medians(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The current feature vectors with each gap filled by the feature's exact median."""
+    """The current feature vectors with each gap filled by the feature's exact median.
+
+    The median is not pulled by outliers, of which spend features have many.
+    """
     log = read_dataset(spark, data_dir, "feature_store")
     vectors = materialize(feature_vectors(log, SERVED_FEATURES))
     medians = Imputer.fit(vectors, median=SERVED_FEATURES)
@@ -39,7 +42,10 @@ def impute_feature_medians(
 def impute_amount_median(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Every transaction's amount, with missing ones flagged and filled by the exact median."""
+    """Every transaction's amount, with missing ones flagged and filled by the exact median.
+
+    The flag lets a model learn from the fact that the amount was missing.
+    """
     rows = read_dataset(spark, data_dir, "customer_transactions").select("transaction_id", "amount")
     median = _keep(Imputer.fit(rows, median=["amount"]), spark, output, "amount_median")
     filled = {"amount_filled": median.filled("amount")}
@@ -47,7 +53,10 @@ def impute_amount_median(
 
 
 def impute_mean_mode(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Every customer's age, gender and city, with gaps flagged and filled by the mean or mode."""
+    """Every customer's age, gender and city, with gaps flagged and filled by the mean or mode.
+
+    An empty text is a value, not a gap.
+    """
     customers = read_dataset(spark, data_dir, "customers")
     customers = customers.withColumn("age", F.col("age").cast("double"))
     fitted = Imputer.fit(customers, mean=["age"], mode=["gender", "city"])
@@ -61,7 +70,11 @@ def impute_mean_mode(spark: SparkSession, data_dir: str, *, output: str | None =
 def impute_amount_by_model(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Every transaction's amount, with missing ones predicted from the size of the basket."""
+    """Every transaction's amount, with missing ones predicted from the size of the basket.
+
+    The model is a straight line through the complete rows. An amount stays null if its basket is
+    unknown too.
+    """
     item_count = F.array_size(payload.basket("payload")).alias("item_count")
     rows = _parsed_once(spark, data_dir, "transaction_id", item_count, "amount")
     line = _keep(LineImputer.fit(rows, "amount", "item_count"), spark, output, "amount_line")
@@ -70,7 +83,11 @@ def impute_amount_by_model(
 
 
 def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature log row with the nearest known value before and after it."""
+    """Every feature log row with the nearest known value before and after it.
+
+    The forward fill is safe for training. The backward fill uses later values, and suits reports
+    only.
+    """
     return versions.fill_along_time(read_dataset(spark, data_dir, "feature_store"))
 
 
@@ -81,7 +98,11 @@ def standard_scale_features(
     output: str | None = None,
     training_time: datetime = TRAINING_TIME,
 ) -> DataFrame:
-    """Today's feature values on the scale that was learned at training time."""
+    """Today's feature values on the scale that was learned at training time.
+
+    Scaling by today's statistics instead would hide any shift from the model. A feature unknown at
+    training time gets null.
+    """
     log = read_dataset(spark, data_dir, "feature_store")
     scaler = FeatureScaler.fit(versions.known_values(log, training_time))
     return _keep(scaler, spark, output, "feature_scaling").apply(versions.known_values(log))
@@ -101,7 +122,11 @@ def scale_sale_amounts(
 def equal_width_age_bins(
     spark: SparkSession, data_dir: str, *, output: str | None = None, bins: int = 4
 ) -> DataFrame:
-    """Every customer's age in bins of equal width and in fixed age groups."""
+    """Every customer's age in bins of equal width and in fixed age groups.
+
+    The bins span the ages that occur, implausible ones included; the groups do not depend on the
+    data.
+    """
     ages = read_dataset(spark, data_dir, "customers").select("customer_id", "age")
     fitted = _keep(EqualWidthBins.fit(ages, "age", bins), spark, output, "age_bins")
     return ages.withColumns({"age_bin": fitted.bin(), "age_group": values.age_group("age")})
@@ -110,7 +135,11 @@ def equal_width_age_bins(
 def equal_frequency_bins(
     spark: SparkSession, data_dir: str, *, output: str | None = None, bins: int = 10
 ) -> DataFrame:
-    """Every transaction's amount in bins between exact quantiles."""
+    """Every transaction's amount in bins between exact quantiles.
+
+    This suits skewed amounts better than equal widths. Equal amounts share a bin, so bins can be
+    uneven or empty.
+    """
     rows = read_dataset(spark, data_dir, "customer_transactions").select("transaction_id", "amount")
     fitted = _keep(QuantileBins.fit(rows, "amount", bins), spark, output, "amount_bins")
     return rows.withColumn("amount_bin", fitted.bin())
@@ -119,7 +148,10 @@ def equal_frequency_bins(
 def approx_equal_frequency_bins(
     spark: SparkSession, data_dir: str, *, output: str | None = None, bins: int = 10
 ) -> DataFrame:
-    """Every current feature value in bins of nearly equal size per feature."""
+    """Every current feature value in bins of nearly equal size per feature.
+
+    The edges come from sketches, so all features are binned without a sort.
+    """
     current = materialize(versions.known_values(read_dataset(spark, data_dir, "feature_store")))
     fitted = FeatureQuantileBins.fit(current, bins)
     return _keep(fitted, spark, output, "feature_bins").apply(current)
@@ -128,7 +160,11 @@ def approx_equal_frequency_bins(
 def label_encode_categories(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Every sale's category and product as integer codes in sorted order."""
+    """Every sale's category and product as integer codes in sorted order.
+
+    Each spelling has its own code. The saved mappings can decode, and refuse values that they have
+    not seen.
+    """
     sales = read_dataset(spark, data_dir, "sales_data")
 
     def encoder(column: str, code: str) -> LabelEncoder:
@@ -146,7 +182,10 @@ def label_encode_categories(
 def cross_country_category(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The buyer's country crossed with the sale's category, as text and as a code."""
+    """The buyer's country crossed with the sale's category, as text and as a code.
+
+    The pair lets a model learn that a category matters more in one country than in another.
+    """
     countries = read_dataset(spark, data_dir, "customers").select("customer_id", "country")
     sales = look_up(read_dataset(spark, data_dir, "sales_data"), countries, ["customer_id"], "left")
     pair = ["country", "category"]
@@ -156,7 +195,10 @@ def cross_country_category(
 
 
 def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's channel as one flag per known channel."""
+    """Every transaction's channel as one flag per known channel.
+
+    Any other channel gives all zeros, so the columns never change with the data.
+    """
     transactions = read_dataset(spark, data_dir, "customer_transactions")
     rows = transactions.select("transaction_id", "customer_id", "channel")
     return rows.withColumns(values.one_hot("channel", values.CHANNELS))
@@ -165,7 +207,11 @@ def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode_transactions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Every transaction's channel and promo code as the mean amount of their category."""
+    """Every transaction's channel and promo code as the mean amount of their category.
+
+    This gives one number even for thousands of codes. A row's own amount is part of its mean; to
+    predict amounts, fit on the train rows only.
+    """
     promo = payload.promo_code("payload", payload.NO_PROMO).alias("promo_code")
     rows = _parsed_once(spark, data_dir, "transaction_id", "channel", promo, "amount")
 
@@ -179,7 +225,10 @@ def target_encode_transactions(
 
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three current 30-day features with their squares and pairwise products."""
+    """The three current 30-day features with their squares and pairwise products.
+
+    They let a linear model fit curves and interactions.
+    """
     names = ["x1", "x2", "x3"]
     vectors = feature_vectors(read_dataset(spark, data_dir, "feature_store"), ACTIVITY_FEATURES)
     return vectors.toDF("entity_id", *names).withColumns(values.polynomial_terms(names))
