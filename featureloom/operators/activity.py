@@ -21,8 +21,9 @@ from featureloom.functions.times import (
 )
 from featureloom.functions.values import fill_constant, threshold_flag
 from featureloom.operators.keyed import partition_before_expanding
-from featureloom.operators.lookup import is_small, look_up
+from featureloom.operators.lookup import look_up
 from featureloom.operators.time_sums import span_sums, trailing_sums
+from featureloom.sources.datasets import is_small
 from featureloom.sources.workspace import materialize
 
 WINDOW = timedelta(days=30)
@@ -137,7 +138,9 @@ def rolling_activity(transactions: DataFrame) -> DataFrame:
 
 def activity_at(labels: DataFrame, transactions: DataFrame, time: str = "label_ts") -> DataFrame:
     """Each label with its entity's features, computed from the 30 days up to its own time."""
-    events = attributable(transactions).select(
+    first, last = _time_range(labels, time)
+    in_reach = F.col("transaction_ts").between(first - duration(WINDOW), last)
+    events = attributable(transactions.where(in_reach)).select(
         F.col("customer_id").alias("entity_id"), F.col("transaction_ts").alias(time), *tallies()
     )
     rows = labels.withColumn("_is_label", F.lit(True)).unionByName(events, allowMissingColumns=True)
@@ -158,8 +161,7 @@ def activity_at_deliveries(
     to that period lets them collapse into one row per customer before anything is sorted.
     """
     deliveries = materialize(deliveries)
-    first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
-    first, last = (instant(moment or datetime.max) for moment in (first, last))
+    first, last = _time_range(deliveries, "received_at")
     time = F.col("transaction_ts")
     spans = (
         attributable(transactions)
@@ -187,6 +189,12 @@ def activity_at_deliveries(
     return _with_features(summed, deliveries.columns).where(F.col(TX_COUNT) > 0)
 
 
+def _time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and last time as literals, which a scan can filter by; the far future if none."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    return instant(first or datetime.max), instant(last or datetime.max)
+
+
 def _with_features(summed: DataFrame, kept: Sequence[str]) -> DataFrame:
     totals = (F.col(f"_total_{name}").alias(name) for name in TALLIES)
     return summed.select(*kept, *totals).select(*kept, *features())

@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.operators.timeline import Timeline
-from featureloom.sources.datasets import estimated_bytes
-
-MAX_BROADCAST_BYTES_SETTING = "spark.featureloom.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 10 << 20
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether a stored table may be broadcast, going by the size of its files."""
-    settings = table.sparkSession.conf
-    limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return estimated_bytes(table) <= limit
+from featureloom.sources.datasets import is_small
 
 
 def look_up(

@@ -30,6 +30,7 @@ def span_sums(
     start: str,
     at: str,
     wanted: Column,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The ``wanted`` rows, with sums over the rows of their key whose span holds their ``at``.
 
@@ -54,7 +55,8 @@ def span_sums(
         for name, (_, end) in sums.items()
         for part_name, part in parts[name].items()
     }
-    timeline = Timeline.plan(steps, keys, ["_at", "_move"])
+    step_count = len(moves) * (rows.count() if row_count is None else row_count)
+    timeline = Timeline.plan(steps, keys, ["_at", "_move"], row_count=step_count)
     summed = timeline.accumulate(steps, {name: running_sum(c) for name, c in changes.items()})
     totals = [reduce(add, map(F.zeroifnull, parts[name])).alias(name) for name in sums]
     return summed.where(move == _READ).select(*rows.columns, *totals)
@@ -97,7 +99,10 @@ def trailing_sums(
         {end: F.col("_micros") + length // MICROSECOND for length, end in ends.items()}
     )
     until = {name: (value, ends[length]) for name, (value, length) in sums.items()}
-    swept = span_sums(spans, keys, until, start="_micros", at="_micros", wanted=wanted)
+    size = timeline.estimated_hot_rows()
+    swept = span_sums(
+        spans, keys, until, start="_micros", at="_micros", wanted=wanted, row_count=size
+    )
     return result.union(swept.select(*columns))
 
 

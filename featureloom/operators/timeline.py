@@ -141,6 +141,10 @@ class Timeline:
         """The same plan, for use on rows that have been reduced to one per key and position."""
         return replace(self, cuts=tuple(dict.fromkeys(self.cuts)))
 
+    def estimated_hot_rows(self) -> int:
+        """About how many rows the hot keys have in all."""
+        return (len(self.cuts) + len(self.cuts_by_key_hash)) * self.segment_rows
+
     def segment_count(self) -> Column:
         """Into how many segments a row's key is cut."""
         cuts = F.when(self._is_hot(), mapped(self._key_hash(), self.cuts_by_key_hash))

@@ -34,7 +34,7 @@ def stratified_split(
 ) -> DataFrame:
     """The labelled rows split into train and test sets that keep the share of churners.
 
-    Churners are rare, and a plain split could leave too few of them to test on.
+    A plain split leaves that share to chance, which makes test scores harder to compare.
     """
     return train_test_split(
         _labels(spark, data_dir), "label_id", test_share=test_share, seed=seed, stratify="churned"

@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 from featureloom.functions.columns import literally
 from featureloom.schemas import DATASETS
 
+# Halves the transaction tables compared with Spark's default, and takes no longer to write.
+COMPRESSION = "zstd"
+
+MAX_BROADCAST_BYTES_SETTING = "spark.featureloom.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 10 << 20
+
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSING_BYTES_PER_TASK = 128 << 10
@@ -61,6 +67,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast, going by the size of its files."""
+    settings = table.sparkSession.conf
+    limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return estimated_bytes(table) <= limit
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share a small scan among idle cores before costly parsing.
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from featureloom.functions.times import instant, truncate_to_day
 from featureloom.schemas import DATE, STRING, schema_of
-from featureloom.sources.datasets import conform, small_frame
+from featureloom.sources.datasets import COMPRESSION, conform, is_small, small_frame
 from featureloom.sources.files import Location
 
 BATCH = "batch"
@@ -181,7 +181,7 @@ class Table:
         if self.time_column:
             rows = rows.withColumn(MONTH, F.trunc(truncate_to_day(self.time_column), "month"))
             partitions = [*partitions, MONTH]
-        rows.write.partitionBy(*partitions).parquet(target.path)
+        rows.write.partitionBy(*partitions).parquet(target.path, compression=COMPRESSION)
 
 
 class KeyedTable:
@@ -217,7 +217,7 @@ class KeyedTable:
         return self.storage.append(self.merge(rows), batch)
 
     def read(self) -> DataFrame:
-        """One row per key. Only changed keys are merged; the rest of the base passes through."""
+        """One row per key. While few keys have changed, the rest of the base is not shuffled."""
         batches = self.storage.batches()
         if len(batches) <= 1:
             return self.storage.read(batches=batches)
@@ -226,7 +226,9 @@ class KeyedTable:
             return self.merge(changes)
         base = self.storage.read(batches=[BASE_BATCH])
         changed_keys = changes.select(*self.keys)
-        touched = base.join(changed_keys, self.keys, "left_semi")
-        untouched = base.join(changed_keys, self.keys, "left_anti")
+        if not is_small(changed_keys):
+            return self.merge(base.unionByName(changes))
+        touched = base.join(F.broadcast(changed_keys), self.keys, "left_semi")
+        untouched = base.join(F.broadcast(changed_keys), self.keys, "left_anti")
         merged = untouched.unionByName(self.merge(touched.unionByName(changes)))
         return merged.select(*self.storage.schema.names)

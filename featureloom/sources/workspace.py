@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.functions.columns import by_position
+from featureloom.sources.datasets import COMPRESSION
 from featureloom.sources.files import Location, ScratchFolder
 
 logger = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def materialize(frame: DataFrame) -> DataFrame:
         scope.append(scratch)
     path = (scratch.location / "rows").path
     rows, _ = by_position(frame)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path).toDF(*frame.columns)
 
 

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from featureloom import Location, get_session
-from featureloom.operators.lookup import MAX_BROADCAST_BYTES_SETTING
-from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from featureloom.session import session_settings
 from tests.awkward_data import write_awkward_data, write_empty_data
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +59,6 @@ def folder(spark, tmp_path) -> Location:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the large-scale paths: a few rows are hot, and nothing is small."""
-    with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "3", MAX_BROADCAST_BYTES_SETTING: "0"}):
+    """Make small inputs take the large-scale paths during a test."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

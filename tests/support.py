@@ -17,8 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from featureloom import Location
+from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from featureloom.schemas import DATASETS
-from featureloom.sources.datasets import small_frame
+from featureloom.sources.datasets import MAX_BROADCAST_BYTES_SETTING, small_frame
+
+# Makes small inputs take the large-scale paths: a few rows are hot, and no table is small.
+AS_IF_LARGE = {MIN_SEGMENT_ROWS_SETTING: "3", MAX_BROADCAST_BYTES_SETTING: "0"}
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",

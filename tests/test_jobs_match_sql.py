@@ -1,24 +1,55 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
+from featureloom.session import session_settings
 from tests.stated_jobs import STATED_JOBS
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 every_job = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 
 
+def compare_selected_jobs(request, spark, data_dir: Path) -> dict[object, Future]:
+    """Run the comparisons that a fixture's tests ask for side by side; each alone idles the CPU."""
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, str(data_dir)), STATED_JOBS[job], data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, data_root):
+    return compare_selected_jobs(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return compare_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_comparisons(request, spark, empty_dir):
+    return compare_selected_jobs(request, spark, empty_dir)
+
+
 @every_job
-def test_on_sample_data(spark, data_root, job):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(job(spark, str(data_dir)), STATED_JOBS[job], data_dir)
+def test_on_sample_data(sample_comparisons, job):
+    sample_comparisons[job].result()
 
 
 @every_job
-def test_on_awkward_data_with_hot_keys_split(spark, awkward_dir, as_if_large, job):
-    assert_matches_sql(job(spark, str(awkward_dir)), STATED_JOBS[job], awkward_dir)
+def test_on_awkward_data_with_hot_keys_split(awkward_comparisons, job):
+    awkward_comparisons[job].result()
 
 
 @every_job
-def test_on_empty_data(spark, empty_dir, job):
-    assert_matches_sql(job(spark, str(empty_dir)), STATED_JOBS[job], empty_dir)
+def test_on_empty_data(empty_comparisons, job):
+    empty_comparisons[job].result()

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from featureloom.operators import purchases
 from featureloom.operators.cleaning import unseen_transactions
 from featureloom.operators.keyed import newest_first
-from featureloom.operators.lookup import MAX_BROADCAST_BYTES_SETTING, look_up
+from featureloom.operators.lookup import look_up
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from featureloom.plans import sales, serving, transactions
 from featureloom.schemas import DELIVERIES
 from featureloom.session import session_settings
-from featureloom.sources.datasets import read_dataset
+from featureloom.sources.datasets import MAX_BROADCAST_BYTES_SETTING, read_dataset
 from tests.support import assert_same_rows, frame, physical_plan
 
 NO_HELP_FROM_SPARK = {
