@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.session import shuffle_tasks
+from featureloom.sources.datasets import estimated_bytes
+
+_BYTES_PER_EXPANDING_TASK = 1 << 20
 
 
 def aggregate_structs(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -35,9 +38,12 @@ def newest_first(frame: DataFrame, time: str) -> DataFrame:
 def partition_before_expanding(frame: DataFrame, key: str) -> DataFrame:
     """Partition rows by a key ahead of an explode, so that their copies never enter a shuffle.
 
-    The number of tasks is fixed, or Spark would choose it by the size before the explode.
+    Spark would size the tasks by the rows before the explode, so they are made smaller here.
     """
-    return frame.repartition(shuffle_tasks(frame.sparkSession), key)
+    spark = frame.sparkSession
+    by_size = estimated_bytes(frame) // _BYTES_PER_EXPANDING_TASK
+    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
+    return frame.repartition(tasks, key)
 
 
 def join_null_safe(
