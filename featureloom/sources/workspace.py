@@ -42,6 +42,14 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one, which lasts until the scratch scope or application ends."""
+    scratch = ScratchFolder(shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(scratch)
+    return scratch.location
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table in the shared folder, and read it from there.
 
@@ -49,10 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     to decide whether it may be broadcast.
     """
     spark = frame.sparkSession
-    scratch = ScratchFolder(shared_folder(spark))
-    if (scope := _scope.get()) is not None:
-        scope.append(scratch)
-    path = (scratch.location / "rows").path
+    path = (scratch_folder(spark) / "rows").path
     rows, _ = by_position(frame)
     rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path).toDF(*frame.columns)
