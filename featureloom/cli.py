@@ -1,4 +1,4 @@
-"""The command line: run any job by name, or audit a store."""
+"""The command line: run any job by name, or audit, attach or drop a store."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureloom.functions.times import now
 from featureloom.plans import (
     models,
     monitoring,
@@ -22,7 +23,10 @@ from featureloom.plans import (
     transactions,
     transforms,
 )
+from featureloom.plans.defaults import CLOCK
+from featureloom.schemas import STRING, schema_of
 from featureloom.session import get_session
+from featureloom.sources.datasets import small_frame
 from featureloom.store.feature_store import FeatureStore
 from featureloom.store.setup import audit
 
@@ -53,13 +57,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def verify(spark: SparkSession, location: str, *, namespace: str | None = None) -> DataFrame:
-    """Report which tables and views of an existing store are present. Changes nothing."""
-    return audit(FeatureStore.open(spark, location, namespace))
+    """Report whether the catalog has a store's namespace, tables and views. Changes nothing."""
+    return audit(FeatureStore(spark, location, namespace))
+
+
+def attach(spark: SparkSession, location: str, *, namespace: str | None = None) -> DataFrame:
+    """Enter an existing store in the catalog, and report on it as verify does."""
+    return audit(FeatureStore(spark, location, namespace).attach())
+
+
+def drop(spark: SparkSession, location: str, *, namespace: str | None = None) -> DataFrame:
+    """Drop a store's views, tables and namespace, and list the folders that may now be deleted."""
+    leftovers = FeatureStore(spark, location, namespace).drop()
+    return small_frame(spark, zip(leftovers), schema_of(folder=STRING))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it as Parquet."""
-    commands = {"verify": verify} | jobs()
+    commands = {"verify": verify, "attach": attach, "drop": drop} | jobs()
     options = vars(_parser(commands).parse_args(argv))
     command, result_path = commands[options.pop("command")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -85,8 +100,8 @@ def _parser(commands: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentP
             if parameter.kind is parameter.KEYWORD_ONLY:
                 subparser.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
+                    default=_default(parameter),
+                    help="default: now" if parameter.default is CLOCK else "default: %(default)s",
                     **_conversion(parameter.annotation),
                 )
             else:
@@ -94,6 +109,13 @@ def _parser(commands: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentP
     return parser
 
 
+def _default(parameter: inspect.Parameter) -> Any:
+    """A job's own default, except that its fixed clock gives way to the current time."""
+    if parameter.default is not CLOCK:
+        return parameter.default
+    return None if NoneType in get_args(parameter.annotation) else now()
+
+
 def _conversion(annotation: Any) -> dict[str, Any]:
     """How argparse should read a value of the annotated type."""
     if get_origin(annotation) is UnionType:

@@ -3,7 +3,7 @@
 All times are zone-less (``timestamp_ntz``), and nothing here depends on the session's time zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ DAY = timedelta(days=1)
 SUNDAY, SATURDAY = 1, 7
 
 
+def now() -> datetime:
+    """The current time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant_sql(moment: datetime) -> str:
     """A time as a SQL literal."""
     if moment.tzinfo is not None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from featureloom.functions import payload
 from featureloom.functions.times import day_of_week, instant, truncate_to_day
 from featureloom.functions.values import HIGH_VALUE_AMOUNT, fill_constant, threshold_flag
-from featureloom.operators.keyed import greatest_row, newest_first
+from featureloom.operators.keyed import aggregate_structs, greatest_row, newest_first
+from featureloom.operators.lookup import likely_matches
 from featureloom.schemas import DELIVERIES
 from featureloom.sources.workspace import materialize
 
@@ -44,11 +45,21 @@ def one_per_id(deliveries: DataFrame) -> DataFrame:
     return greatest_row(deliveries, ["transaction_id"], _PRECEDENCE).select(*DELIVERIES.names)
 
 
+def winning_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivered id's winning row unless that is stored already, and whether it ``is_new``."""
+    rivals = likely_matches(stored, deliveries, "transaction_id").withColumn("held", F.lit(True))
+    rows = rivals.unionByName(deliveries.withColumn("held", F.lit(False)))
+    winner, is_new = F.max(F.struct(*_PRECEDENCE, "held")), ~F.max("held")
+    best = aggregate_structs(rows, ["transaction_id"], winner.alias("row"), is_new.alias("is_new"))
+    won = best.where("NOT row.held").select("transaction_id", "row.*", "is_new")
+    return won.select(*DELIVERIES.names, "is_new")
+
+
 def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The first delivered row of each transaction id that is not stored yet.
 
-    The stored ids are first narrowed to the delivered ones. While those are few, that is a
-    broadcast lookup during the scan, and the large table is never shuffled.
+    The stored ids are narrowed to about the delivered ones during their scan, so that the shuffle
+    grows with the delivery and not with the history.
     """
     by_arrival = Window.partitionBy("transaction_id").orderBy(*map(F.asc_nulls_last, _FIRST_SEEN))
     firsts = materialize(
@@ -57,7 +68,7 @@ def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("arrival_no") == 1)
         .drop("arrival_no")
     )
-    known = stored.select("transaction_id").distinct().join(firsts, "transaction_id", "left_semi")
+    known = likely_matches(stored.select("transaction_id"), firsts, "transaction_id").distinct()
     return firsts.join(known, "transaction_id", "left_anti")
 
 

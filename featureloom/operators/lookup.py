@@ -1,13 +1,17 @@
 """Joining many rows to a table with one row per key, whatever its size and however hot a key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.hashing import hash_bucket, seeded_hash
 from featureloom.operators.timeline import Timeline
 from featureloom.sources.datasets import is_small
 
+_FILTER_WORDS = 1 << 21
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,3 +34,22 @@ def look_up(
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), shares))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among those of ``wanted``, and maybe a few more, without a shuffle.
+
+    Keys that are too many to broadcast are sent as a Bloom filter of fixed size, in which each sets
+    three bits of one word. It lets through one other row in a hundred at ten million keys.
+    """
+    wanted = wanted.select(key)
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi").select(*rows.columns)
+
+    word = hash_bucket(key, _FILTER_WORDS).alias("_word")
+    positions = (F.pmod(seeded_hash(key, seed), F.lit(64)).cast("int") for seed in range(3))
+    flags = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in positions)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), flags)
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(bloom), "_word")
+    return looked_up.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)

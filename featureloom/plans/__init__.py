@@ -4,7 +4,8 @@ Every job is a function of ``(spark, data_dir)`` that reads the datasets in that
 a DataFrame. Keyword arguments set its clock and other options. A job that writes does so under
 ``output``, or without one in a new folder inside ``spark.checkpoint.dir``; running it again with
 the same ``output`` resumes it. All jobs can share one ``output``: those that append to a feature
-log then share the store's, and the others have a subfolder each.
+log then share the store's, and the others have a subfolder each. A job that continues a stored copy
+of its input raises ``SeedMismatch`` if that input has changed since it was copied.
 
 Each ``*_sql`` module states what the jobs beside it return as plain SQL in DuckDB's dialect. The
 tests hold the jobs to it.

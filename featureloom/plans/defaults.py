@@ -5,6 +5,7 @@ from datetime import date, datetime
 from featureloom.operators.activity import ACTIVITY_FEATURES, HIGH_VALUE_COUNT, TX_COUNT
 
 CLOCK = datetime(2025, 11, 1)
+FIRST_LOAD = datetime(2025, 10, 28)
 TRAINING_TIME = datetime(2025, 10, 15)
 BASELINE_TIME = datetime(2025, 10, 1)
 SNAPSHOT_TIME = datetime(2024, 5, 1)

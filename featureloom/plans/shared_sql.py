@@ -45,14 +45,14 @@ def vectors(names: Sequence[str], values: str, any_feature: bool = False) -> str
     return f"(SELECT entity_id, {columns} FROM {values} WHERE {named} GROUP BY entity_id)"
 
 
-def recent_values(transactions: str = "customer_transactions") -> str:
+def recent_values(transactions: str = "customer_transactions", clock: str = NOW) -> str:
     """A subquery with the three 30-day features of identified customers, in long form."""
     return f"""(
         UNPIVOT (
             SELECT entity_id, CAST(COLUMNS('_30d$') AS DOUBLE)
             FROM (
                 SELECT customer_id AS entity_id, {ACTIVITY_COLUMNS} FROM {transactions}
-                WHERE customer_id IS NOT NULL AND transaction_ts >= TIMESTAMP '2025-10-02'
+                WHERE customer_id IS NOT NULL AND transaction_ts >= {clock} - INTERVAL 30 DAY
                 GROUP BY customer_id
             )
         ) ON COLUMNS('_30d$') INTO NAME feature_name VALUE feature_value

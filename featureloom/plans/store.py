@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from featureloom.operators.activity import MEAN_AMOUNT, recent_activity
 from featureloom.operators.snapshots import snapshot_versions
-from featureloom.plans.defaults import CLOCK, FIRST_NIGHT, LAST_NIGHT, TRAINING_TIME
+from featureloom.plans.defaults import CLOCK, FIRST_LOAD, FIRST_NIGHT, LAST_NIGHT, TRAINING_TIME
 from featureloom.schemas import DELIVERIES
 from featureloom.session import concurrently
 from featureloom.sources.datasets import read_dataset, spread, union_all
 from featureloom.sources.tables import content_name
 from featureloom.sources.workspace import output_folder
 from featureloom.store.feature_log import NIGHTS_PER_BATCH, FeatureLog
-from featureloom.store.feature_store import LATEST_VIEW, FeatureStore
-from featureloom.store.setup import audit, set_up
+from featureloom.store.feature_store import LATEST_VIEW, FeatureStore, as_deliveries
+from featureloom.store.setup import AUDIT, audit, set_up
 from featureloom.store.snapshot_store import SnapshotStore
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def build_feature_store(
     data_dir: str,
     *,
     output: str | None = None,
-    as_of: datetime = CLOCK,
+    as_of: datetime | None = CLOCK,
     drop_existing: bool = False,
     namespace: str | None = None,
 ) -> DataFrame:
@@ -36,6 +36,7 @@ def build_feature_store(
 
     This is the first job to run. It loads and cleans the transactions, defines the views, writes
     three 30-day features per active customer and audits the outcome. A failed step is an error.
+    On an existing store, the input replaces the transactions and the log keeps its history.
     """
     store = FeatureStore(spark, output_folder(spark, output).path, namespace)
     transactions = spread(read_dataset(spark, data_dir, "customer_transactions"))
@@ -43,19 +44,43 @@ def build_feature_store(
     return store.log.read()
 
 
+def reload_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    first_as_of: datetime = FIRST_LOAD,
+    as_of: datetime | None = CLOCK,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Set a store up again from the transactions and the waiting deliveries, and return its log.
+
+    The new input replaces the stored transactions, and the log gains their features beside its
+    history. Without a store yet, one is first built from the transactions alone at ``first_as_of``.
+    The replaced copies are freed if this run wrote them; those of earlier runs are reported.
+    """
+    store = FeatureStore(spark, output_folder(spark, output).path, namespace, keep_replaced=0)
+    history = spread(read_dataset(spark, data_dir, "customer_transactions"))
+    if not store.log.batches():
+        set_up(store, history, first_as_of).raise_if_failed()
+    deliveries = read_dataset(spark, data_dir, "transaction_batches")
+    set_up(store, as_deliveries(history).unionByName(deliveries), as_of).raise_if_failed()
+    return store.log.read()
+
+
 def verify_feature_store(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
 ) -> DataFrame:
     """Audit a freshly built store next to one that was never created.
 
     This checks an installation from end to end. To audit an existing store and change nothing, use
-    the command ``verify``, or ``audit(FeatureStore.open(spark, location))``.
+    the command ``verify``, or ``audit(FeatureStore(spark, location))``.
     """
     folder = output_folder(spark, output)
     stores = {name: folder / name for name in ("ready", "absent")}
     build_feature_store(spark, data_dir, output=stores["ready"].path, as_of=as_of)
     return union_all(
-        audit(FeatureStore.open(spark, location.path)).select(F.lit(name).alias("store"), "*")
+        audit(FeatureStore(spark, location.path)).select(F.lit(name).alias("store"), *AUDIT.names)
         for name, location in stores.items()
     )
 
@@ -68,13 +93,15 @@ def ingest_and_refresh(
     as_of: datetime = CLOCK,
     batch_path: str | None = None,
     rebuild: bool = True,
+    keep_replaced: int | None = None,
 ) -> DataFrame:
     """Append the waiting deliveries to a store, refresh stale means and return the latest view.
 
-    A new store first takes over the existing transactions and feature log. ``batch_path`` names
-    other Parquet files to ingest.
+    The store first takes over the existing transactions and feature log, and refuses if it has
+    started from others. ``batch_path`` names other Parquet files to ingest. Turning ``rebuild`` off
+    cleans only what is new and leaves no replaced copy of the cleaned table.
     """
-    store = _open_store(spark, output)
+    store = FeatureStore(spark, output_folder(spark, output).path, keep_replaced=keep_replaced)
     store.create()
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
     concurrently(
@@ -212,11 +239,11 @@ def publish_customer_snapshot(
 
 
 def _open_store(spark: SparkSession, output: str | None) -> FeatureStore:
-    return FeatureStore.open(spark, output_folder(spark, output).path)
+    return FeatureStore(spark, output_folder(spark, output).path).attach()
 
 
 def _stored_log(spark: SparkSession, data_dir: str, output: str | None) -> FeatureLog:
-    """The log under ``output``. A new one starts as a copy of the input log, which is read-only."""
+    """The log under ``output``, whose base is a copy of the read-only input log."""
     log = _open_store(spark, output).log
     log.seed(read_dataset(spark, data_dir, "feature_store"))
     return log

@@ -10,10 +10,10 @@ from featureloom.plans.shared_sql import (
 )
 
 
-def _stamped(source: str) -> str:
+def _stamped(source: str, clock: str = NOW) -> str:
     return f"""
         {FEATURE_ID} AS feature_id, entity_id, feature_name, feature_value,
-        {NOW} AS created_at, {NOW} AS feature_ts, '{source}' AS source
+        {clock} AS created_at, {clock} AS feature_ts, '{source}' AS source
     """
 
 
@@ -32,6 +32,14 @@ def _refreshed_means(transactions: str) -> str:
 
 FIRST_FEATURE_VERSIONS = f"SELECT {_stamped('sql_agg_30d')} FROM {recent_values()}"
 
+_FIRST_LOAD = "TIMESTAMP '2025-10-28'"
+
+VERSIONS_AFTER_RELOAD = f"""
+    WITH all_transactions AS (FROM customer_transactions UNION ALL BY NAME FROM transaction_batches)
+    SELECT {_stamped("sql_agg_30d", _FIRST_LOAD)} FROM {recent_values(clock=_FIRST_LOAD)}
+    UNION ALL SELECT {_stamped("sql_agg_30d")} FROM {recent_values("all_transactions")}
+"""
+
 STORE_AUDITS = f"""
     WITH objects(object_name, kind, row_count) AS (
         SELECT 'customer_transactions', 'table', count(*) FROM customer_transactions

@@ -2,10 +2,14 @@
 
 import hashlib
 import re
+from collections.abc import Sequence
 
 from featureloom.schemas import schema_of
 from featureloom.sources.files import Location
-from featureloom.sources.tables import Table
+from featureloom.sources.tables import BATCH, MONTH, Table
+
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def files_relation(path: str) -> str:
@@ -16,7 +20,8 @@ def files_relation(path: str) -> str:
 class Namespace:
     """A catalog database for the tables under one location, by default named after it.
 
-    The tables are external, so changes to the catalog never touch their files.
+    The tables are external, and the database has an empty subfolder for its own, so no change to
+    the catalog touches their files, not even dropping the database.
     """
 
     def __init__(self, location: Location, name: str | None = None):
@@ -40,11 +45,14 @@ class Namespace:
 
     def create(self) -> None:
         """Create the namespace unless it exists."""
-        location = _quoted(self.location.uri)
+        location = _quoted((self.location / "_catalog" / self.name).uri)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
 
-    def register(self, table: Table) -> None:
-        """Point the catalog entry named after a table's folder at its current files."""
+    def register(self, table: Table, batch: str | None = None) -> None:
+        """Point the catalog entry named after a table's folder at its current files.
+
+        If only ``batch`` is new, only its partitions are listed and added.
+        """
         if not self.exists():
             self.create()
         name = self.qualify(table.location.name)
@@ -56,9 +64,27 @@ class Namespace:
                 raise ValueError(f"{name} exists and does not belong to {self.location.path}")
             self.spark.sql(f"DROP TABLE {name}")
             self._create_entry(name, table, version)
-        if table.batches():
+        elif batch:
+            self._add_partitions(name, table, batch)
+        else:
             self.spark.catalog.recoverPartitions(name)
 
+    def drop(self, views: Sequence[str], tables: Sequence[Table]) -> None:
+        """Remove these entries, and then the namespace unless it holds anything else."""
+        if not self.exists():
+            return
+        for view in views:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualify(view)}")
+        for table in tables:
+            name = self.qualify(table.location.name)
+            if self.has(table.location.name) and self._registered_version(name, table):
+                self.spark.sql(f"DROP TABLE {name}")
+        if self.spark.sql(f"SHOW TABLES IN {self.name}").where("NOT isTemporary").isEmpty():
+            # Spark deletes a database's folder with it, so that must be empty too.
+            folder = Location(self.spark, self.spark.catalog.getDatabase(self.name).locationUri)
+            if not folder.names():
+                self.spark.sql(f"DROP DATABASE {self.name}")
+
     def define_view(self, name: str, query: str) -> None:
         """Create or redefine a view, which is computed anew whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
@@ -73,6 +99,19 @@ class Namespace:
             TBLPROPERTIES ('featureloom.version' = {_quoted(version)})
             """
         )
+        if table.batches():
+            self.spark.catalog.recoverPartitions(name)
+
+    def _add_partitions(self, name: str, table: Table, batch: str) -> None:
+        values = [f"{BATCH} = '{batch}'"]
+        if table.time_column:
+            folders = table.batch_folder(batch).names(f"{MONTH}=")
+            months = (folder.removeprefix(f"{MONTH}=") for folder in folders)
+            literals = ("NULL" if month == _NULL_PARTITION else f"'{month}'" for month in months)
+            values = [f"{values[0]}, {MONTH} = {literal}" for literal in literals]
+        if values:
+            partitions = " ".join(f"PARTITION ({value})" for value in values)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
     def _registered_version(self, name: str, table: Table) -> str | None:
         """The version folder behind a catalog entry, or None if it is somebody else's table."""

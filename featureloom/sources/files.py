@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 _VERSION_PREFIX = "version-"
 _SETTINGS_FILE = "settings.json"
 
+# The version folders that this run has made. No other version may be deleted.
+_own_versions: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -40,8 +43,8 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def size(self) -> int:
-        """The length of the file in bytes."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+        """The length in bytes of the file, or of all files under the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that begin with ``prefix``; none if it is absent."""
@@ -55,14 +58,18 @@ class Location:
         """Create the folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def write_json(self, document: Any) -> None:
-        """Write a small document to a new file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, document: Any) -> None:
+        """Write a small document to a new file."""
+        self.write_bytes(json.dumps(document, indent=2).encode())
+
     def read_json(self) -> Any:
         """Read a small document."""
         stream = self._file_system.open(self._hadoop_path)
@@ -81,10 +88,15 @@ class Location:
     def publish(self, name: str, write: Callable[[Location], None]) -> Location:
         """Make the subfolder ``name`` appear complete or not at all.
 
-        ``write`` fills a hidden folder, which Spark's readers skip, and one rename reveals it.
+        ``write`` fills a hidden folder, which Spark's readers skip, and one rename reveals it. If
+        ``write`` raises, the hidden folder is removed again.
         """
         staged, target = self / f"_staged-{uuid4().hex}", self / name
-        write(staged)
+        try:
+            write(staged)
+        except Exception:
+            staged._file_system.delete(staged._hadoop_path, True)
+            raise
         staged.move_to(target)
         return target
 
@@ -102,7 +114,15 @@ class Location:
     def publish_version(self, write: Callable[[Location], None]) -> Location:
         """Publish the next version. Earlier ones stay, so running readers are not disturbed."""
         numbers = [int(version.name.removeprefix(_VERSION_PREFIX)) for version in self.versions()]
-        return self.publish(f"{_VERSION_PREFIX}{max(numbers, default=0) + 1:09d}", write)
+        version = self.publish(f"{_VERSION_PREFIX}{max(numbers, default=0) + 1:09d}", write)
+        _own_versions.add(version.uri)
+        return version
+
+    def retire(self) -> None:
+        """Delete this folder if it is a version that the present run published; else leave it."""
+        if self.uri in _own_versions:
+            _own_versions.remove(self.uri)
+            self._file_system.delete(self._hadoop_path, True)
 
     def publish_settings(self, settings: dict[str, Any]) -> None:
         """Publish a few named values as the next version."""
@@ -123,10 +143,7 @@ class Location:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder that lasts until it is discarded or the application ends.
-
-    These are the only folders that the library ever deletes.
-    """
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
 
     def __init__(self, parent: Location):
         self.location = parent / f"scratch-{uuid4().hex}"

@@ -5,7 +5,7 @@ A table is an ordinary partitioned Parquet folder::
     <table>/version-000000001/batch=<name>/[month=<first day>/]part-*.parquet
 
 Appending publishes one ``batch`` folder, and does nothing if that name is already there. Replacing
-publishes a new ``version`` folder. Neither touches existing files. There is one writer at a time.
+publishes a new ``version`` folder. Neither changes existing files. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from decimal import Decimal
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureloom.functions.times import instant, truncate_to_day
-from featureloom.schemas import DATE, STRING, schema_of
+from featureloom.schemas import DATE, STRING, VARIANT, schema_of
 from featureloom.sources.datasets import COMPRESSION, conform, is_small, small_frame
 from featureloom.sources.files import Location
 
@@ -31,6 +32,17 @@ MONTH = "month"
 BASE_BATCH = "base"
 
 _TIME_IN_NAMES = "%Y%m%dT%H%M%S.%f"
+_ORIGIN_FILE = "_origin.json"
+
+ChangeListener = Callable[["Table", str | None], None]
+
+
+class SeedMismatch(ValueError):
+    """A table is to start from some rows, but has started from others."""
+
+
+class _NothingToStore(Exception):
+    """Calls off the publishing of an empty batch."""
 
 
 def batch_name(label: str, *moments: datetime) -> str:
@@ -45,9 +57,7 @@ def batch_times(name: str) -> list[datetime]:
 
 def content_name(rows: DataFrame) -> str:
     """A batch name for work that is identified by its rows, in whatever order they come."""
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"rows-{count}-{int(digest or 0) % 2**64:016x}"
+    return _name_of_content(*rows.agg(*_content_summary(rows)).first())
 
 
 def month_of(moment: datetime) -> date:
@@ -57,7 +67,7 @@ def month_of(moment: datetime) -> date:
 
 @dataclass(frozen=True)
 class Commit:
-    """The outcome of an append. ``written`` is false if the batch had been stored before."""
+    """The outcome of an append. ``written`` is false if there was nothing new to store."""
 
     table: Table
     batch: str
@@ -66,7 +76,7 @@ class Commit:
     @cached_property
     def rows(self) -> DataFrame:
         """The stored rows of the batch, whichever run wrote them."""
-        return self.table.read(batches=[self.batch])
+        return self.table.read(batches=[self.batch] if self.table.has_batch(self.batch) else [])
 
     @cached_property
     def appended(self) -> int:
@@ -78,7 +88,10 @@ class Table:
     """A Parquet table with all-or-nothing appends and replacements.
 
     With a ``time_column``, rows are partitioned by its month so that reads of a period skip the
-    rest. ``on_change`` is called after every write.
+    rest. ``on_change`` is called after every write, with the batch if one was appended.
+
+    Replaced versions stay for their readers. With ``keep_replaced``, all but that many of them are
+    deleted, provided that the present run wrote them: the files of earlier runs are never removed.
     """
 
     def __init__(
@@ -86,14 +99,16 @@ class Table:
         location: Location,
         schema: StructType,
         time_column: str | None = None,
-        on_change: Callable[[Table], None] | None = None,
+        on_change: ChangeListener | None = None,
+        keep_replaced: int | None = None,
     ):
         self.spark = location.spark
         self.location = location
         self.schema = schema
         self.time_column = time_column
+        self.keep_replaced = keep_replaced
         self.partitions = {BATCH: STRING} | ({MONTH: DATE} if time_column else {})
-        self._on_change = on_change or (lambda table: None)
+        self._on_change = on_change or (lambda table, batch: None)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -101,8 +116,7 @@ class Table:
 
     def clear(self) -> None:
         """Start a new, empty version of the table."""
-        self.location.publish_version(Location.make_folder)
-        self._on_change(self)
+        self._publish_version(Location.make_folder)
 
     def batches(self, prefix: str = "") -> list[str]:
         """The names of the stored batches that begin with ``prefix``."""
@@ -110,28 +124,59 @@ class Table:
         names = versions[-1].names(f"{BATCH}={prefix}") if versions else []
         return [name.removeprefix(f"{BATCH}=") for name in names]
 
+    def batch_folder(self, batch: str) -> Location:
+        """Where a batch of the existing table lies."""
+        return self.location.current_version() / f"{BATCH}={batch}"
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch is stored. Unlike ``batches``, this does not list the others."""
+        return self.exists() and self.batch_folder(batch).exists()
+
     def superseded_paths(self) -> list[str]:
-        """The replaced versions, which a retention job may delete once nobody reads them."""
+        """The replaced versions that remain. They may be deleted once nobody reads them."""
         return [version.path for version in self.location.versions()[:-1]]
 
     def append(self, rows: DataFrame, batch: str | None = None) -> Commit:
-        """Add rows as one batch. A named batch is stored once, however often it is appended."""
-        batch = batch or uuid4().hex
+        """Add rows as one batch. A named batch is stored once, however often it is appended.
+
+        An unnamed batch that turns out to be empty leaves no trace.
+        """
+        is_named, batch = batch is not None, batch or uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"a batch name may hold letters, digits and '_.-' only: {batch!r}")
-        if not self.exists():
-            self.location.publish_version(Location.make_folder)
-        version, folder = self.location.current_version(), f"{BATCH}={batch}"
-        is_new = not (version / folder).exists()
-        if is_new:
-            version.publish(folder, lambda target: self._write(rows, target))
-        self._on_change(self)
-        return Commit(self, batch, is_new)
+
+        def write(target: Location) -> None:
+            self._write(rows, target)
+            if not is_named and self.spark.read.schema(self.schema).parquet(target.path).isEmpty():
+                raise _NothingToStore
+
+        try:
+            return self._publish_batch(batch, write)
+        except _NothingToStore:
+            return Commit(self, batch, False)
+
+    def origin(self) -> str | None:
+        """The ``content_name`` of the rows that the table started from, if it is on record."""
+        if self.exists() and (record := self.batch_folder(BASE_BATCH) / _ORIGIN_FILE).exists():
+            return record.read_json()
+        return None
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a table its first rows. One that has been written to stays as it is."""
-        if not self.batches():
-            self.append(rows, BASE_BATCH)
+        """Make ``rows`` the base beneath all appended batches, unless they already are.
+
+        A table that has another base raises ``SeedMismatch``, so no input is ever passed over.
+        """
+        if not self.has_batch(BASE_BATCH):
+            self._publish_batch(BASE_BATCH, lambda target: self._write_base(rows, target))
+        elif self.origin() != content_name(conform(rows, self.schema)):
+            raise SeedMismatch(
+                f"{self.location.path} started from other rows; set it up again or use a new folder"
+            )
+
+    def restart_from(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Replace all contents by a new base. ``origin`` names it, if not its own content."""
+        folder = f"{BATCH}={BASE_BATCH}"
+        self._publish_version(lambda target: self._write_base(rows, target / folder, origin))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the contents by ``rows``, which may be derived from the table itself.
@@ -139,11 +184,10 @@ class Table:
         Rows that carry a ``batch`` column keep their batches; others form the batch ``base``.
         """
         if BATCH in rows.columns:
-            self.location.publish_version(lambda target: self._write(rows, target, [BATCH]))
+            self._publish_version(lambda target: self._write(rows, target, [BATCH]))
         else:
             folder = f"{BATCH}={BASE_BATCH}"
-            self.location.publish_version(lambda target: self._write(rows, target / folder))
-        self._on_change(self)
+            self._publish_version(lambda target: self._write(rows, target / folder))
 
     def scan(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, with the partition columns. Later writes do not change the frame.
@@ -176,6 +220,28 @@ class Table:
             rows = rows.where(F.col(self.time_column) <= instant(until))
         return rows.select(*self.schema.names)
 
+    def _publish_batch(self, batch: str, write: Callable[[Location], None]) -> Commit:
+        if not self.exists():
+            self.location.publish_version(Location.make_folder)
+        is_new = not self.has_batch(batch)
+        if is_new:
+            self.location.current_version().publish(f"{BATCH}={batch}", write)
+        self._on_change(self, batch)
+        return Commit(self, batch, is_new)
+
+    def _publish_version(self, write: Callable[[Location], None]) -> None:
+        self.location.publish_version(write)
+        self._on_change(self, None)
+        if self.keep_replaced is not None:
+            for version in self.location.versions()[: -1 - self.keep_replaced]:
+                version.retire()
+
+    def _write_base(self, rows: DataFrame, target: Location, origin: str | None = None) -> None:
+        """Write rows with a record of their content, which is summed up as they pass."""
+        rows, content = conform(rows, self.schema), Observation()
+        self._write(rows.observe(content, *_content_summary(rows)), target)
+        (target / _ORIGIN_FILE).write_json(origin or _name_of_content(**content.get))
+
     def _write(self, rows: DataFrame, target: Location, partitions: Sequence[str] = ()) -> None:
         rows = conform(rows, self.schema, keep=partitions)
         if self.time_column:
@@ -189,7 +255,11 @@ class KeyedTable:
 
     ``merge`` reduces any rows to one per (non-null) key, and must give the same result when it is
     applied in stages. An upsert appends merged changes, and a read merges them with the rows they
-    touch. After ``compact_after`` upserts the changes are folded into a new base.
+    touch; with ``changes_win`` it simply leaves those rows out.
+
+    The changes are folded into a new base once there are ``compact_after`` batches of them and they
+    have reached ``compact_share`` of its size. Rewriting thus costs a bounded multiple of what has
+    changed. Of the bases that a run replaces, only the last stays for running readers.
     """
 
     def __init__(
@@ -199,21 +269,27 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 32,
+        compact_share: float = 0.25,
+        changes_win: bool = False,
     ):
-        self.storage = Table(location, schema)
+        self.storage = Table(location, schema, keep_replaced=1)
         self.keys = list(keys)
         self.merge = merge
         self.compact_after = compact_after
+        self.compact_share = compact_share
+        self.changes_win = changes_win
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first rows, merged."""
+        """Make the merged rows the table's base; see ``Table.seed``."""
+        if self.changes_win and self.storage.batches() and not self.storage.has_batch(BASE_BATCH):
+            raise SeedMismatch(f"{self.storage.location.path} has started without these rows")
         self.storage.seed(self.merge(rows))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> Commit:
         """Merge rows into the table. Sending the last named batch again changes nothing."""
         changes = set(self.storage.batches()) - {BASE_BATCH}
-        if batch not in changes and len(changes) >= self.compact_after:
-            self.storage.replace(self.read())
+        if batch not in changes and len(changes) >= self.compact_after and self._is_worth_folding():
+            self.storage.restart_from(self.read(), self.storage.origin())
         return self.storage.append(self.merge(rows), batch)
 
     def read(self) -> DataFrame:
@@ -221,14 +297,35 @@ class KeyedTable:
         batches = self.storage.batches()
         if len(batches) <= 1:
             return self.storage.read(batches=batches)
-        changes = self.storage.read(batches=[name for name in batches if name != BASE_BATCH])
+        changed = [name for name in batches if name != BASE_BATCH]
+        changes = self.storage.read(batches=changed)
         if BASE_BATCH not in batches:
             return self.merge(changes)
         base = self.storage.read(batches=[BASE_BATCH])
         changed_keys = changes.select(*self.keys)
         if not is_small(changed_keys):
             return self.merge(base.unionByName(changes))
-        touched = base.join(F.broadcast(changed_keys), self.keys, "left_semi")
+        if not self.changes_win:
+            touched = base.join(F.broadcast(changed_keys), self.keys, "left_semi")
+            changes = self.merge(touched.unionByName(changes))
+        elif len(changed) > 1:
+            changes = self.merge(changes)
         untouched = base.join(F.broadcast(changed_keys), self.keys, "left_anti")
-        merged = untouched.unionByName(self.merge(touched.unionByName(changes)))
-        return merged.select(*self.storage.schema.names)
+        return untouched.unionByName(changes).select(*self.storage.schema.names)
+
+    def _is_worth_folding(self) -> bool:
+        base = self.storage.batch_folder(BASE_BATCH)
+        base_bytes = base.size() if base.exists() else 0
+        change_bytes = self.storage.location.current_version().size() - base_bytes
+        return change_bytes >= self.compact_share * base_bytes
+
+
+def _content_summary(rows: DataFrame) -> list[Column]:
+    """Aggregates that tell rows apart. Variants cannot be hashed, and repeat a text column."""
+    names = [field.name for field in rows.schema if field.dataType != VARIANT]
+    row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names))
+    return [F.count("*").alias("count"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest")]
+
+
+def _name_of_content(count: int, digest: Decimal | None) -> str:
+    return f"rows-{count}-{int(digest or 0) % 2**64:016x}"

@@ -1,7 +1,7 @@
 """The stored feature log, and the ways of adding versions to it. Nothing in it is ever changed."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,16 @@ from featureloom.operators.activity import (
 from featureloom.operators.serving import only_features, pivot_features
 from featureloom.schemas import FEATURE_LOG, STRING, schema_of
 from featureloom.session import concurrently
+from featureloom.sources.datasets import union_all
 from featureloom.sources.files import Location
-from featureloom.sources.tables import Commit, Table, batch_name, batch_times, content_name
+from featureloom.sources.tables import (
+    ChangeListener,
+    Commit,
+    Table,
+    batch_name,
+    batch_times,
+    content_name,
+)
 from featureloom.sources.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
@@ -37,9 +45,16 @@ _NIGHTS = "nights"
 class FeatureLog(Table):
     """An append-only table of feature versions. Every method is safe to run again after a stop."""
 
-    def __init__(self, location: Location, on_change: Callable[[Table], None] | None = None):
+    def __init__(self, location: Location, on_change: ChangeListener | None = None):
         super().__init__(location, FEATURE_LOG, "feature_ts", on_change)
 
+    def record(self, activity: DataFrame, as_of: datetime) -> Commit:
+        """Append the customers' three features, except those that have a version of that time."""
+        candidates = versions.unpivot_features(activity, "customer_id", ACTIVITY_FEATURES)
+        same_time = self.read(since=as_of, until=as_of)
+        due = versions.stale_values(candidates, same_time, as_of, timedelta(0))
+        return self.append(versions.stamp(due, ACTIVITY_SOURCE, as_of))
+
     def refresh(
         self,
         activity: DataFrame,
@@ -128,21 +143,23 @@ class FeatureLog(Table):
         Nights that an earlier backfill stored are skipped. The others are computed in runs of up
         to ``nights_per_batch``, each in one pass over its transactions; a stop loses one run.
         """
-        wanted = _nights(first, last)
-        missing = wanted.difference(*self._backfilled_nights().values())
+        wanted, done = _nights(first, last), self._backfilled_nights()
+        batches = [name for name, nights in done.items() if nights & wanted]
+        stored = self.read(since=first, until=last, batches=batches)
+        earlier = pivot_features(stored, ACTIVITY_FEATURES, keys=["entity_id", "feature_ts"])
+        counts = {name: F.col(name).cast("long") for name in (TX_COUNT, HIGH_VALUE_COUNT)}
+        vectors = [earlier.withColumns(counts)]
+
+        missing = wanted.difference(*done.values())
         for start, end in _consecutive(sorted(missing), nights_per_batch):
-            nights = nightly_activity(transactions, start, end)
+            vectors.append(materialize(nightly_activity(transactions, start, end)))
             values = versions.unpivot_features(
-                nights, "entity_id", ACTIVITY_FEATURES, keep=["feature_ts"]
+                vectors[-1], "entity_id", ACTIVITY_FEATURES, keep=["feature_ts"]
             )
             rows = versions.stamp(values, ACTIVITY_SOURCE, created_at, F.col("feature_ts"))
             self.append(rows, batch_name(_NIGHTS, start, end))
         logger.info("backfilled %d of %d nights", len(missing), len(wanted))
-
-        batches = [name for name, nights in self._backfilled_nights().items() if nights & wanted]
-        stored = self.read(since=first, until=last, batches=batches)
-        vectors = pivot_features(stored, ACTIVITY_FEATURES, keys=["entity_id", "feature_ts"])
-        return vectors.withColumns({n: F.col(n).cast("long") for n in (TX_COUNT, HIGH_VALUE_COUNT)})
+        return union_all(vectors)
 
     def _backfilled_nights(self) -> dict[str, set[datetime]]:
         return {name: _nights(*batch_times(name)) for name in self.batches(f"{_NIGHTS}-")}

@@ -55,51 +55,74 @@ def as_deliveries(transactions: DataFrame) -> DataFrame:
 class FeatureStore:
     """The store at a location. SQL finds its tables and views in the namespace ``namespace.name``.
 
-    Making the object changes nothing. ``store.setup.set_up`` builds a store, and ``open`` makes an
-    existing one known to a new session. A store remembers its namespace and its views' clock.
+    Making the object changes nothing. ``store.setup.set_up`` builds a store, and ``attach`` makes
+    an existing one known to a catalog. A store remembers its namespace and its views' clock.
+    ``keep_replaced`` bounds the replaced copies of the transactions; see ``Table``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        namespace: str | None = None,
+        keep_replaced: int | None = None,
+    ):
         self.spark = spark
         self.location = Location(spark, location)
         self._settings = self.location / "_settings"
         namespace = namespace or self._settings.current_settings().get("namespace")
         self.namespace = Namespace(self.location, namespace)
-        register = self.namespace.register
-        self.transactions = Table(self.location / RAW_TABLE, STORED_TRANSACTIONS, None, register)
-        self.cleaned = cleaned_table(self.location, on_change=register)
-        self.log = FeatureLog(self.location / LOG_TABLE, register)
+        options = {"on_change": self.namespace.register, "keep_replaced": keep_replaced}
+        self.transactions = Table(self.location / RAW_TABLE, STORED_TRANSACTIONS, **options)
+        self.cleaned = cleaned_table(self.location, **options)
+        self.log = FeatureLog(self.location / LOG_TABLE, self.namespace.register)
         self.tables = [self.transactions, self.cleaned, self.log]
 
-    @classmethod
-    def open(cls, spark: SparkSession, location: str, namespace: str | None = None) -> FeatureStore:
-        """The store, with whatever exists of it entered in a catalog that does not know it yet.
+    def attach(self) -> FeatureStore:
+        """Enter whatever exists of the store in the catalog. No data is written.
 
-        A session without a metastore forgets its catalog when it ends. No file is written here.
+        A session without a metastore needs this, as it forgets its catalog when it ends.
         """
-        store = cls(spark, location, namespace)
-        stored = [table for table in store.tables if table.exists()]
-        if stored and not store.namespace.exists():
-            store.namespace.create()
-            for table in stored:
-                store.namespace.register(table)
-            if as_of := store._settings.current_settings().get("as_of"):
-                store._enter_views(datetime.fromisoformat(as_of))
-        return store
-
-    def create(self, drop_existing: bool = False) -> None:
-        """Create the namespace and the typed tables. ``drop_existing`` starts them over, empty."""
-        self.namespace.create()
         for table in self.tables:
-            if drop_existing or not table.exists():
+            if table.exists():
+                self.namespace.register(table)
+        if self.namespace.exists() and (settings := self._settings.current_settings()):
+            self._enter_views(settings["as_of"] and datetime.fromisoformat(settings["as_of"]))
+        return self
+
+    def drop(self) -> list[str]:
+        """Drop the views, the tables and the namespace, and return the folders that remain.
+
+        Files that the present run wrote are deleted. Those of earlier runs no longer belong to any
+        table afterwards, and are left for their owner to delete.
+        """
+        leftovers = []
+        for table in self.tables:
+            for version in table.location.versions():
+                version.retire()
+            if table.exists():
                 table.clear()
-            else:
+                leftovers += table.superseded_paths()
+        self.namespace.drop([ACTIVITY_VIEW, LATEST_VIEW], self.tables)
+        return leftovers
+
+    def create(self) -> None:
+        """Create the namespace and whichever of the typed tables are missing."""
+        self.namespace.create()
+        for table in self.tables:
+            if table.exists():
                 self.namespace.register(table)
+            else:
+                table.clear()
 
     def seed_transactions(self, rows: DataFrame) -> None:
-        """Load the first transactions, with their metadata parsed. A loaded store keeps its own."""
+        """Make sure that the store started from these transactions; see ``Table.seed``."""
         self.transactions.seed(with_payload(as_deliveries(rows)))
 
+    def load_transactions(self, rows: DataFrame) -> None:
+        """Replace all stored transactions by these, with their metadata parsed."""
+        self.transactions.restart_from(with_payload(as_deliveries(rows)))
+
     def append_transactions(
         self, rows: DataFrame, batch: str | None = None, *, new_ids_only: bool = False
     ) -> Commit:
@@ -122,10 +145,11 @@ class FeatureStore:
         for batch in sorted(set(self.transactions.batches()) - set(self.cleaned.batches())):
             self.cleaned.append(clean(self.transactions.read(batches=[batch])), batch)
 
-    def define_views(self, as_of: datetime) -> None:
-        """Define both views, with the 30-day window ending at ``as_of``."""
-        settings = {"namespace": self.namespace.name, "as_of": as_of.isoformat()}
-        self._settings.publish_settings(settings)
+    def define_views(self, as_of: datetime | None) -> None:
+        """Define both views. The 30-day window ends at ``as_of``, or else follows the clock."""
+        settings = {"namespace": self.namespace.name, "as_of": as_of and as_of.isoformat()}
+        if settings != self._settings.current_settings():
+            self._settings.publish_settings(settings)
         self._enter_views(as_of)
 
     def scan(self, name: str) -> DataFrame:
@@ -157,7 +181,7 @@ class FeatureStore:
         else:
             self.extend_cleaned()
         refreshed = self.refresh_features(as_of, features).appended
-        entities = monitoring.entity_coverage(self.scan(LATEST_VIEW))
+        entities = monitoring.entity_coverage(self.log.read())
         report = IngestReport(appended, refreshed, entities)
         logger.info("ingested into %s: %s", self.location.path, report)
         return report
@@ -165,7 +189,7 @@ class FeatureStore:
     def get_latest_features(
         self, entity_ids: serving.EntityIds = None, features: Sequence[str] | None = None
     ) -> DataFrame:
-        """One current vector per entity; by default of all entities and all features."""
+        """One current vector per entity; by default of all entities, with all that they have."""
         return serving.feature_vectors(self.log.read(), features, entity_ids=entity_ids)
 
     def get_point_in_time_features(
@@ -195,7 +219,7 @@ class FeatureStore:
         """One row on the store's current contents."""
         return monitoring.store_statistics(self.log.read())
 
-    def _enter_views(self, as_of: datetime) -> None:
+    def _enter_views(self, as_of: datetime | None) -> None:
         namespace = self.namespace
         if namespace.has(CLEANED_TABLE):
             query = views.recent_activity_view(namespace.qualify(CLEANED_TABLE), as_of)

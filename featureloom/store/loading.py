@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.operators.cleaning import one_per_id
+from featureloom.operators.cleaning import one_per_id, winning_deliveries
 from featureloom.operators.lookup import look_up
 from featureloom.schemas import DELIVERIES, EXPORT_RECORDS, LONG, STRING, TRANSACTIONS, schema_of
 from featureloom.session import concurrently
@@ -59,12 +59,12 @@ class TransactionLedger:
     def __init__(self, location: Location):
         self.spark = location.spark
         self.table = KeyedTable(
-            location / "transactions", DELIVERIES, ["transaction_id"], merge=one_per_id
+            location / "transactions", DELIVERIES, ["transaction_id"], one_per_id, changes_win=True
         )
         self.quarantine = Table(location / "quarantine", DELIVERIES)
 
     def start_from(self, transactions: DataFrame) -> None:
-        """Fill a new ledger with the transactions loaded so far. An existing one is kept."""
+        """Fill a new ledger with the transactions loaded so far; see ``Table.seed``."""
         rows = as_deliveries(transactions)
         concurrently(
             self.spark,
@@ -97,12 +97,7 @@ class TransactionLedger:
 
     def _changes(self, delivered: DataFrame) -> DataFrame:
         """The winning row of each delivered id, unless that is the one already stored."""
-        delivered = materialize(one_per_id(delivered))
-        stored = materialize(self.read().join(delivered, "transaction_id", "left_semi"))
-        before = stored.select("transaction_id", F.struct(*DELIVERIES.names).alias("before"))
-        compared = one_per_id(stored.unionByName(delivered)).join(before, "transaction_id", "left")
-        changed = compared.where(~F.struct(*DELIVERIES.names).eqNullSafe(F.col("before")))
-        return materialize(changed.select(*DELIVERIES.names, F.isnull("before").alias("is_new")))
+        return materialize(winning_deliveries(delivered, self.read()))
 
 
 def _append_unseen(table: Table, rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.operators.activity import ACTIVITY_FEATURES
+from featureloom.functions.times import now
 from featureloom.schemas import BOOLEAN, LONG, STRING, schema_of
 from featureloom.sources.datasets import small_frame, union_all
 from featureloom.store.feature_store import (
@@ -36,12 +36,15 @@ STORE_OBJECTS = {
 
 @dataclass
 class SetupReport:
-    """How a setup went. ``row_counts`` is filled by the final audit, if no step failed."""
+    """How a setup went. The last three fields are filled by the final audit, if no step failed."""
 
     completed: list[str] = field(default_factory=list)
     failed: dict[str, Exception] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
+    namespace_exists: bool = False
     row_counts: dict[str, int] = field(default_factory=dict)
+    superseded: list[str] = field(default_factory=list)
+    """Folders of replaced contents, which may be deleted."""
 
     def raise_if_failed(self) -> None:
         """Turn a failed step into an error."""
@@ -50,21 +53,28 @@ class SetupReport:
 
 
 def set_up(
-    store: FeatureStore, transactions: DataFrame, as_of: datetime, *, drop_existing: bool = False
+    store: FeatureStore,
+    transactions: DataFrame,
+    as_of: datetime | None = None,
+    *,
+    drop_existing: bool = False,
 ) -> SetupReport:
-    """Load, clean and aggregate ``transactions``, write the first feature versions and verify.
+    """Load, clean and aggregate ``transactions``, write their feature versions and verify.
 
-    Running it again completes a stopped setup and doubles nothing: a store that has had its first
-    load keeps it, along with all history. ``drop_existing`` starts from an empty store instead.
-    Each step builds on the one before, so the steps after a failed one are skipped.
+    The input replaces the stored transactions, while the log keeps its history and gains only the
+    versions that it lacks for ``as_of``. So a second run completes a stopped one and doubles
+    nothing. Without ``as_of``, the versions get the current time and the 30-day view follows the
+    clock. ``drop_existing`` drops the store first. The steps after a failed one are skipped.
     """
     report = SetupReport()
-    steps = {
-        "create tables": lambda: store.create(drop_existing),
-        "load transactions": lambda: store.seed_transactions(transactions),
+    steps = {"drop the store": store.drop} if drop_existing else {}
+    steps |= {
+        "create tables": store.create,
+        "load transactions": lambda: store.load_transactions(transactions),
         "clean transactions": store.rebuild_cleaned,
-        "define views and write features": lambda: store.refresh_features(as_of, ACTIVITY_FEATURES),
-        "verify": lambda: report.row_counts.update(_verified_counts(store)),
+        "define views": lambda: store.define_views(as_of),
+        "write features": lambda: store.log.record(store.scan(ACTIVITY_VIEW), as_of or now()),
+        "verify": lambda: _verify(store, report),
     }
     for name, step in steps.items():
         if report.failed:
@@ -81,7 +91,7 @@ def set_up(
 
 
 def audit(store: FeatureStore) -> DataFrame:
-    """Whether each table and view of a store is present, and its row count. Changes nothing."""
+    """Whether the namespace and each table and view exist, with row counts. Changes nothing."""
     has_namespace = store.namespace.exists()
     stored = {table.location.name for table in store.tables if has_namespace and table.exists()}
     counted, missing = [], []
@@ -92,7 +102,8 @@ def audit(store: FeatureStore) -> DataFrame:
         else:
             count = rows.select(F.lit(name), F.lit(kind), F.lit(True), F.count("*"))
             counted.append(count.toDF(*AUDIT.names))
-    return union_all([*counted, small_frame(store.spark, missing, AUDIT)])
+    findings = union_all([*counted, small_frame(store.spark, missing, AUDIT)])
+    return findings.withColumn("namespace_exists", F.lit(has_namespace))
 
 
 def _readable(store: FeatureStore, name: str) -> DataFrame | None:
@@ -103,8 +114,10 @@ def _readable(store: FeatureStore, name: str) -> DataFrame | None:
         return None
 
 
-def _verified_counts(store: FeatureStore) -> dict[str, int]:
+def _verify(store: FeatureStore, report: SetupReport) -> None:
     findings = audit(store).collect()
+    report.namespace_exists = findings[0].namespace_exists
     if absent := [row.object_name for row in findings if not row.present]:
         raise RuntimeError(f"the store lacks {absent}")
-    return {row.object_name: row.row_count for row in findings}
+    report.row_counts = {row.object_name: row.row_count for row in findings}
+    report.superseded = [path for table in store.tables for path in table.superseded_paths()]

@@ -4,24 +4,32 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from featureloom.functions.times import instant_sql
+from featureloom.functions.values import HIGH_VALUE_AMOUNT
 from featureloom.operators.activity import HIGH_VALUE_COUNT, MEAN_AMOUNT, TX_COUNT, WINDOW
 from featureloom.operators.snapshots import SNAPSHOT_ORDER
 from featureloom.operators.versions import LATEST_COLUMNS, SERIES, VERSION_ORDER
 from featureloom.schemas import SNAPSHOTS
-from featureloom.sources.tables import MONTH, month_of
+from featureloom.sources.tables import MONTH
 
 
-def recent_activity_view(cleaned: str, as_of: datetime) -> str:
-    """The 30-day features per customer, over a stored table of cleaned transactions."""
-    since = as_of - WINDOW
+def recent_activity_view(
+    transactions: str, as_of: datetime | None, *, by_month: bool = True
+) -> str:
+    """The 30-day features per customer. Without ``as_of``, the window ends whenever it is read.
+
+    ``by_month`` says that the transactions have month partitions, which the view then prunes.
+    """
+    clock = instant_sql(as_of) if as_of else "convert_timezone('UTC', localtimestamp())"
+    since = f"{clock} - INTERVAL {WINDOW.days} DAYS"
+    pruning = f"AND {MONTH} >= trunc(CAST({since} AS DATE), 'month')" if by_month else ""
     return f"""
         SELECT customer_id,
-               avg(amount_filled) AS {MEAN_AMOUNT},
+               avg(coalesce(amount, 0)) AS {MEAN_AMOUNT},
                count(*) AS {TX_COUNT},
-               sum(high_value_flag) AS {HIGH_VALUE_COUNT},
-               sum(amount_filled) AS sum_30day
-        FROM {cleaned}
-        WHERE {MONTH} >= DATE '{month_of(since)}' AND transaction_ts >= {instant_sql(since)}
+               count_if(amount >= {HIGH_VALUE_AMOUNT}) AS {HIGH_VALUE_COUNT},
+               sum(coalesce(amount, 0)) AS sum_30day
+        FROM {transactions}
+        WHERE transaction_ts >= {since} {pruning}
         GROUP BY customer_id
     """
 

@@ -21,6 +21,7 @@ from featureloom.plans import (
 
 STATED_JOBS = {
     store.build_feature_store: store_sql.FIRST_FEATURE_VERSIONS,
+    store.reload_feature_store: store_sql.VERSIONS_AFTER_RELOAD,
     store.verify_feature_store: store_sql.STORE_AUDITS,
     store.ingest_and_refresh: store_sql.LATEST_FEATURES_AFTER_INGESTION,
     store.refresh_stale_features: store_sql.REFRESHED_MEANS,

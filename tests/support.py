@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from featureloom import Location
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
-from featureloom.schemas import DATASETS
 from featureloom.sources.datasets import MAX_BROADCAST_BYTES_SETTING, small_frame
 
 # Makes small inputs take the large-scale paths: a few rows are hot, and no table is small.
@@ -96,11 +95,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each dataset in the folder."""
     connection = duckdb.connect()
-    for name in DATASETS:
-        path = data_dir / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in data_dir.glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from featureloom.cli import jobs, main
+from featureloom.functions.times import now
 from tests.support import assert_same_rows
 
 
@@ -23,4 +24,20 @@ def test_a_built_store_can_be_verified(spark, awkward_dir, folder, capsys):
     main(["build_feature_store", str(awkward_dir), "--output", folder.path, "--drop-existing"])
     capsys.readouterr()
     main(["verify", folder.path])
-    assert capsys.readouterr().out.count("|true") == 5
+    assert capsys.readouterr().out.count("|true") == 10
+
+
+def test_verifying_a_missing_namespace_leaves_it_missing(spark, awkward_dir, folder, capsys):
+    main(["build_feature_store", str(awkward_dir), "--output", folder.path])
+    main(["verify", folder.path, "--namespace", "never_made"])
+    assert "true" not in capsys.readouterr().out and not spark.catalog.databaseExists("never_made")
+    main(["attach", folder.path, "--namespace", "never_made"])
+    assert "false" not in capsys.readouterr().out
+    main(["drop", folder.path, "--namespace", "never_made"])
+    assert not spark.catalog.databaseExists("never_made")
+
+
+def test_the_clock_is_the_current_time_unless_it_is_given(spark, awkward_dir, tmp_path):
+    start, result = now(), str(tmp_path / "result")
+    main(["snapshots_to_feature_log", str(awkward_dir), "--result", result])
+    assert start <= spark.read.parquet(result).first().created_at <= now()

@@ -6,11 +6,15 @@ from pathlib import Path
 import pytest
 
 from featureloom import FeatureStore, audit, set_up
-from featureloom.operators.activity import ACTIVITY_FEATURES, recent_activity
+from featureloom.functions.times import now
+from featureloom.operators.activity import ACTIVITY_FEATURES, WINDOW, recent_activity
+from featureloom.operators.versions import SERIES, identified
 from featureloom.plans.store import build_feature_store, rollback_features
+from featureloom.plans.transactions import customer_agg_30d
 from featureloom.schemas import TRANSACTIONS
+from featureloom.sources.datasets import read_dataset
 from tests.shop import PAYMENTS, TODAY, VECTORS
-from tests.support import Stopped, assert_same_rows, at, frame, stop_before_write
+from tests.support import Stopped, assert_same_rows, at, frame, stop_before_write, write_parquet
 
 HOUR = timedelta(hours=1)
 ROW_COUNTS = {
@@ -86,7 +90,7 @@ def test_a_failed_step_is_reported_and_a_second_run_completes_the_store(spark, f
 
 
 def test_auditing_an_absent_store_creates_nothing(spark, folder):
-    store = FeatureStore.open(spark, folder.path)
+    store = FeatureStore(spark, folder.path).attach()
     assert_same_rows(audit(store).select("present", "row_count"), [(False, None)] * 5)
     assert not folder.exists() and not store.namespace.exists()
 
@@ -98,20 +102,80 @@ def test_the_audit_reports_a_dropped_table_and_the_view_that_needs_it(spark, sto
 
 def test_a_catalog_that_never_saw_the_store_finds_it_without_writing(spark, store):
     def files() -> dict[Path, float]:
-        return {path: path.stat().st_mtime for path in Path(store.location.path).rglob("*")}
+        paths = Path(store.location.path).rglob("*")
+        return {path: path.stat().st_mtime for path in paths if path.is_file()}
 
     before = files()
-    reopened = FeatureStore.open(spark, store.location.path, f"{store.namespace.name}_again")
-    assert row_counts(reopened) == ROW_COUNTS
+    reopened = FeatureStore(spark, store.location.path, f"{store.namespace.name}_again")
+    assert_same_rows(audit(reopened).select("namespace_exists", "present"), [(False, False)] * 5)
+    assert not reopened.namespace.exists()
+    assert row_counts(reopened.attach()) == ROW_COUNTS
     assert files() == before
 
 
 def test_later_jobs_keep_a_named_namespace_up_to_date(spark, awkward_dir, folder):
     arguments = {"spark": spark, "data_dir": str(awkward_dir), "output": folder.path}
-    first_versions = build_feature_store(**arguments, namespace="named_shop").count()
-    assert rollback_features(**arguments, as_of=at("2025-11-02")).count() == first_versions
-    latest = spark.sql("SELECT DISTINCT feature_value, feature_ts FROM named_shop.latest_features")
-    assert_same_rows(latest, [(None, at("2025-11-02"))])
+    built = build_feature_store(**arguments, namespace="named_shop")
+    given = read_dataset(spark, str(awkward_dir), "feature_store")
+    series = identified(built.union(given)).select(*SERIES).distinct()
+    assert_same_rows(rollback_features(**arguments, as_of=at("2026-01-01")).select(*SERIES), series)
+    latest = identified(spark.table("named_shop.latest_features"))
+    assert_same_rows(latest.select("feature_ts").distinct(), [(at("2026-01-01"),)])
+
+
+def test_building_again_loads_a_customer_who_has_been_added(spark, store, payments):
+    newcomer = frame(spark, TRANSACTIONS, [("tx0013", "cust06", at("2025-10-20"), 10.0)])
+    report = set_up(store, payments.union(newcomer), TODAY)
+    assert report.namespace_exists and list(report.row_counts.values()) == [13, 13, 18, 6, 18]
+    assert_same_rows(store.get_latest_features(), [*VECTORS, ("cust06", 10.0, 0.0, 1.0)])
+
+
+def test_a_reload_replaces_the_transactions_and_keeps_the_history(store, payments):
+    set_up(store, payments.where("transaction_id = 'tx0001'"), TODAY + HOUR / 2).raise_if_failed()
+    assert list(row_counts(store).values()) == [1, 1, 18, 1, 15]
+    assert_same_rows(store.get_latest_features("cust01"), [("cust01", 120.5, 1.0, 1.0)])
+    assert_same_rows(store.get_point_in_time_features(None, TODAY), VECTORS)
+
+
+def test_without_a_clock_stamps_and_window_follow_the_current_time(spark, folder):
+    start, store = now(), FeatureStore(spark, folder.path)
+    rows = [("t1", "in", start - WINDOW + HOUR, 1.0), ("t2", "out", start - WINDOW - HOUR, 1.0)]
+    set_up(store, frame(spark, TRANSACTIONS, rows)).raise_if_failed()
+    ((entity, stamp),) = store.log.read().select("entity_id", "feature_ts").distinct().collect()
+    assert entity == "in" and start <= stamp <= now()
+    view = store.namespace.qualify("customer_agg_30d")
+    assert "localtimestamp()" in spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+
+
+def test_retention_leaves_one_cleaned_table_and_all_history(spark, folder, payments):
+    store = FeatureStore(spark, folder.path, keep_replaced=0)
+    set_up(store, payments, TODAY).raise_if_failed()
+    for number in (1, 2, 3):
+        store.ingest(payments, TODAY + 2 * number * HOUR, batch=f"delivery-{number}")
+    assert [len(table.location.versions()) for table in store.tables] == [1, 1, 1]
+    assert list(row_counts(store).values()) == [48, 48, 30, 5, 15]
+
+
+def test_dropping_the_database_leaves_the_files(spark, store):
+    spark.sql(f"DROP DATABASE {store.namespace.name} CASCADE")
+    assert row_counts(store.attach()) == ROW_COUNTS
+
+
+def test_dropping_a_store_spares_what_this_run_did_not_write(store):
+    inherited = store.cleaned.location / "version-000000000"
+    inherited.make_folder()
+    (store.location / "models").make_folder()
+    assert store.drop() == [inherited.path]
+    assert not (store.namespace.exists() or store.transactions.exists() or store.log.exists())
+    assert inherited.exists() and (store.location / "models").exists()
+
+
+def test_the_activity_view_sees_files_that_arrive_later(spark, tmp_path):
+    files = tmp_path / "customer_transactions.parquet"
+    write_parquet(files / "first.parquet", TRANSACTIONS, PAYMENTS[:1])
+    assert customer_agg_30d(spark, str(tmp_path), as_of=TODAY).count() == 1
+    write_parquet(files / "second.parquet", TRANSACTIONS, PAYMENTS[1:])
+    assert spark.sql("SELECT * FROM customer_agg_30d").count() == 5
 
 
 def test_refreshing_skips_what_is_at_most_an_hour_old(store):

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +13,7 @@ from featureloom.schemas import INT, STRING, TIME, TRANSACTIONS, schema_of
 from featureloom.session import concurrently
 from featureloom.sources.catalog import Namespace
 from featureloom.sources.datasets import SchemaMismatch, check_schema, collect_small
-from featureloom.sources.tables import KeyedTable, Table, content_name
+from featureloom.sources.tables import KeyedTable, SeedMismatch, Table, content_name
 from featureloom.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, at, frame, physical_plan
 
@@ -55,6 +56,32 @@ def test_replacing_keeps_earlier_files_for_their_readers(spark, folder):
     assert [Path(path).name for path in table.superseded_paths()] == ["version-000000001"]
 
 
+def test_retention_frees_only_the_versions_that_this_run_wrote(spark, folder):
+    inherited = Path(folder.path, "version-000000001", "notes.txt")
+    inherited.parent.mkdir(parents=True)
+    inherited.write_text("from an earlier run")
+    table = Table(folder, COUNTS, keep_replaced=1)
+    for number in range(3):
+        table.replace(frame(spark, COUNTS, [("a", number)]))
+    assert folder.names() == [f"version-00000000{number}" for number in (1, 3, 4)]
+    assert inherited.exists()
+
+
+def test_a_seed_is_loaded_recognized_or_refused_but_never_skipped(spark, folder):
+    table, rows = Table(folder, COUNTS), frame(spark, COUNTS, [("a", 1), ("b", 2)])
+    table.append(frame(spark, COUNTS, [("c", 3)]))
+    table.seed(rows)
+    table.seed(rows.repartition(2))
+    with pytest.raises(SeedMismatch):
+        table.seed(rows.union(rows))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_appending_nothing_leaves_no_folder(spark, folder):
+    commit = Table(folder, COUNTS).append(frame(spark, COUNTS, []))
+    assert (commit.appended, commit.rows.collect(), folder.current_version().names()) == (0, [], [])
+
+
 def test_reading_a_period_prunes_months_and_includes_both_ends(spark, folder):
     times = [at("2025-08-31"), at("2025-09-15"), at("2025-10-01"), at("2025-10-02"), None]
     table = Table(folder, schema_of(time=TIME), "time")
@@ -87,6 +114,31 @@ def test_upserts_survive_compaction_and_replays(spark, folder):
         expected = [("all", 2 * number), *((f"only {n}", n) for n in range(1, number + 1))]
         assert_same_rows(table.read(), expected)
     assert table.storage.batches() == ["base", "batch-5"]
+    assert len(table.storage.superseded_paths()) == 1
+
+
+def test_a_large_base_is_rewritten_only_for_a_real_share_of_changes(spark, folder):
+    table = KeyedTable(folder, COUNTS, ["key"], add_counts, compact_after=1)
+    base = spark.range(20_000).select(F.md5(F.col("id").cast("string")), F.lit(1)).toDF("key", "n")
+    table.seed(base)
+    for changes in (base.limit(1), base.limit(1), base):
+        table.upsert(changes)
+    assert len(table.storage.batches()) == 4
+    table.upsert(base.limit(1))
+    table.seed(base)
+    assert len(table.storage.batches()) == 2
+    assert table.read().agg(F.sum("n")).first()[0] == 40_003
+
+
+def test_an_append_registers_only_its_own_partitions(spark, folder):
+    namespace = Namespace(folder)
+    table = Table(folder / "times", schema_of(time=TIME), "time", namespace.register)
+    table.clear()
+    rows = [(at("2025-08-31"),), (at("2025-09-01"),), (None,)]
+    with patch.object(type(spark.catalog), "recoverPartitions", side_effect=AssertionError):
+        for copies in (1, 2):
+            table.append(frame(spark, table.schema, rows))
+            assert_same_rows(spark.table(namespace.qualify("times")).select("time"), copies * rows)
 
 
 def test_the_catalog_follows_appends_and_replacements(spark, tmp_path):
