@@ -11,20 +11,22 @@ from featureloom.functions.columns import ColumnOrName, as_column
 
 NO_PROMO = "NO_PROMO"
 
-_END_MARK = "featureloom:end"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
 
 
 def parse_payload(text: ColumnOrName) -> Column:
     """A variant if the text is exactly one well-formed JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array, whose second element must turn out to be an end mark.
+    the first element of an array, whose second element must turn out to be an end mark. The mark is
+    a hash of the text, so that the text cannot bring it along.
     """
     text = as_column(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    end_mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
     parsed = F.try_parse_json(F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), wrapped))
     # Spark shares one parse between both uses only if neither sits in a conditional branch.
-    index = F.when(text_at(parsed, "$[1]") == _END_MARK, 0)
+    index = F.when(F.try_variant_get(parsed, "$[1]", "long") == end_mark, 0)
     return F.get(F.array(value_at(parsed, "$[0]")), index)
 
 
@@ -38,6 +40,16 @@ def text_at(payload: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(payload, path, "string")
 
 
+def written_at(text: ColumnOrName, path: str) -> Column:
+    """``text_at`` for well-formed JSON text, with a number exactly as it is written there."""
+    return text_at(F.try_parse_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')), path)
+
+
+def as_written(value: Column, text: ColumnOrName, path: str) -> Column:
+    """A value from ``text_at``, read again if it may be a number: variants print 1.50 as 1.5."""
+    return F.when(value.rlike(r"\A-?[0-9]"), written_at(text, path)).otherwise(value)
+
+
 def array_at(payload: ColumnOrName, path: str) -> Column:
     """The elements of the array at a path, or null if there is no array."""
     return F.try_variant_get(payload, path, "array<variant>")

@@ -10,11 +10,13 @@ from featureloom.functions.times import calendar_columns, weekend_columns
 from featureloom.operators import activity, cleaning, validation
 from featureloom.plans.defaults import CLOCK
 from featureloom.schemas import TRANSACTIONS
+from featureloom.sources.catalog import files_relation
 from featureloom.sources.datasets import check_schema, dataset_path, read_dataset, spread
 from featureloom.sources.exports import read_export_folder
 from featureloom.sources.workspace import output_folder
 from featureloom.store.feature_store import ACTIVITY_VIEW, cleaned_table
 from featureloom.store.loading import ExportLoader, TransactionLedger
+from featureloom.store.views import recent_activity_view
 
 
 def load_json_transactions(
@@ -128,10 +130,11 @@ def customer_agg_30d(spark: SparkSession, data_dir: str, *, as_of: datetime = CL
     """Each active customer's 30-day features, also offered as the view ``customer_agg_30d``.
 
     These are the values that a refresh would store, plus total spend. Transactions without a
-    customer form a row of their own.
+    customer form a row of their own. The view sees files that arrive later.
     """
-    features = activity.recent_activity(_transactions(spark, data_dir), as_of)
-    features.createOrReplaceTempView(ACTIVITY_VIEW)
+    files = files_relation(dataset_path(data_dir, "customer_transactions"))
+    query = recent_activity_view(files, as_of, by_month=False)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {ACTIVITY_VIEW} AS {query}")
     return spark.table(ACTIVITY_VIEW)
 
 
@@ -167,11 +170,13 @@ def _load_exports(
     else:
         records = spread(read_dataset(spark, data_dir, "transaction_files"))
     parsed = ExportLoader(output_folder(spark, output) / "exports").load(records, file_format)
-    loaded = F.isnull("reason")
+    loaded, promo = F.isnull("reason"), payload.promo_code("payload")
+    if file_format == "json":
+        promo = payload.as_written(promo, "body", "$.metadata.promo")
     return cleaning.with_payload(parsed).select(
         "record_id",
         F.when(loaded, "loaded").otherwise("rejected").alias("status"),
         *(name for name in TRANSACTIONS.names if name != "metadata"),
-        payload.promo_code("payload").alias("promo"),
+        promo.alias("promo"),
         F.when(loaded, F.zeroifnull(F.array_size(payload.basket("payload")))).alias("item_count"),
     )

@@ -90,9 +90,13 @@ def parse_records(records: DataFrame, file_format: str) -> DataFrame:
 def _json_texts(records: DataFrame) -> DataFrame:
     """Add each transaction field as text, and whether the body is one JSON object."""
     metadata = F.nullif(F.to_json(payload.value_at("record", "$.metadata")), F.lit("null"))
+    # A variant reads a number with an exponent as a double, and no longer prints it as it was.
+    is_double = F.schema_of_variant(payload.value_at("record", "$.amount")) == "DOUBLE"
+    amount = F.when(is_double, payload.written_at("body", "$.amount"))
+    amount = amount.otherwise(payload.text_at("record", "$.amount"))
     return records.withColumn("record", payload.parse_payload("body")).withColumns(
         {field.name: payload.text_at("record", f"$.{field.name}") for field in _FIELDS}
-        | {"metadata": metadata, "readable": F.isnotnull("record")}
+        | {"amount": amount, "metadata": metadata, "readable": F.isnotnull("record")}
     )
 
 

@@ -78,6 +78,23 @@ def test_xml_records_load_as_the_standard_library_reads_them(spark, data_root, t
     assert_same_rows(load_xml_transactions(spark, str(tmp_path)), expected)
 
 
+def test_json_numbers_are_judged_and_returned_as_they_are_written(spark, tmp_path):
+    # Made up for the test; the rejected ones are damaged on purpose.
+    outcomes = {
+        '{"amount": 1e3}': ("rejected", None, None),
+        '{"amount": "1e3"}': ("rejected", None, None),
+        '{"a": 1},"featureloom:end"': ("rejected", None, None),
+        '{"a": 1},0]': ("rejected", None, None),
+        '{"amount": 1' + "0" * 50 + "}": ("loaded", 1e50, None),
+        '{"amount": -12.50, "n": "\\"1", "metadata": {"promo": 10.50}}': ("loaded", -12.5, "10.50"),
+        '{"metadata": {"promo": "5\\u00e9"}}': ("loaded", None, "5é"),
+    }
+    records = [(number, "export.json", "json", body) for number, body in enumerate(outcomes)]
+    write_parquet(tmp_path / "transaction_files.parquet", EXPORT_RECORDS, records)
+    loaded = load_json_transactions(spark, str(tmp_path)).orderBy("record_id")
+    assert loaded.select("status", "amount", "promo").collect() == list(outcomes.values())
+
+
 def test_loaded_rows_keep_their_metadata_and_rejected_ones_their_reason(spark, folder):
     basket = "<promo>P</promo><items><item><sku>a</sku><qty>2</qty></item></items>"
     bodies = {
