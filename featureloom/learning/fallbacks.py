@@ -9,6 +9,9 @@ from featureloom.learning.splits import SEED
 from featureloom.learning.training import columns_with_values
 from featureloom.operators.activity import MEAN_AMOUNT, TX_COUNT
 from featureloom.operators.quantiles import column_medians
+from featureloom.operators.serving import pivot_features
+from featureloom.operators.versions import known_values
+from featureloom.sources.workspace import materialize
 from featureloom.transforms.encoding import sorted_codes
 
 HIGH_VALUE, LOW_VALUE = VALUE_CLASSES = ("High Value", "Low Value")
@@ -23,16 +26,25 @@ _OTHER_TARGET_BASE = (10.0, 50.0)
 def with_value_class(vectors: DataFrame, label: str, decimals: int | None = None) -> DataFrame:
     """Add a class: ``High Value`` strictly above the median mean amount, else ``Low Value``.
 
-    Without a mean amount column the first feature decides. Rounding to ``decimals`` first keeps
-    means that differ only by floating-point error in the same class.
+    If nobody has a mean amount, the first feature by name decides. Rounding to ``decimals`` first
+    keeps means that differ only by floating-point error in the same class.
     """
-    base = MEAN_AMOUNT if MEAN_AMOUNT in vectors.columns else _features_with_values(vectors)[0]
+    available = _features_with_values(vectors)
+    base = MEAN_AMOUNT if MEAN_AMOUNT in available else available[0]
     renamed, columns = by_position(vectors)
     value = columns[base] if decimals is None else F.round(columns[base], decimals)
     value_class = F.when(value > _median(renamed, value), HIGH_VALUE).otherwise(LOW_VALUE)
     return renamed.select("*", value_class).toDF(*vectors.columns, label)
 
 
+def target_base_vectors(log: DataFrame) -> DataFrame:
+    """Every entity with a known value, and the feature that ``with_noisy_target`` would pick."""
+    values, name = materialize(known_values(log)), F.col("feature_name")
+    preferred = (F.min(F.when(name == base, name)) for base in _TARGET_BASES)
+    (base,) = values.agg(F.coalesce(*preferred, F.min(name))).first()
+    return pivot_features(values, [] if base is None else [base])
+
+
 def with_noisy_target(vectors: DataFrame, target: str, seed: int = SEED) -> DataFrame:
     """Add ``base_value``, a multiple of the best available feature, and that plus normal noise.
 

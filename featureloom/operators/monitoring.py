@@ -1,17 +1,16 @@
 """Watching the feature log: coverage, distributions, drift, outliers and freshness."""
 
-import json
 from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.functions.hashing import hash_bucket
 from featureloom.functions.times import instant, truncate_to_day
 from featureloom.operators.keyed import aggregate_structs
 from featureloom.operators.lookup import look_up
 from featureloom.operators.quantiles import exact_quantiles
-from featureloom.operators.serving import MAX_VECTOR_WIDTH, only_features
 from featureloom.operators.versions import (
     SERIES,
     identified,
@@ -20,7 +19,7 @@ from featureloom.operators.versions import (
     latest_versions,
     version,
 )
-from featureloom.sources.datasets import collect_small
+from featureloom.session import shuffle_tasks
 from featureloom.sources.workspace import materialize
 
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
@@ -204,13 +203,14 @@ def overdue_features(
 ) -> DataFrame:
     """Every customer's defined features that are ``missing`` or have gone ``stale``."""
     rules = definitions.select("feature_name", "ttl_hours")
-    ttl_hours = dict(collect_small(rules, MAX_VECTOR_WIDTH, "feature definitions"))
-    defined = F.from_json(F.lit(json.dumps(ttl_hours)), "map<string, int>")
-    expected = customers.select(
-        F.col("customer_id").alias("entity_id"), F.explode(defined).alias(*rules.columns)
+    # Customers are dealt into lanes and every lane gets all rules, so neither side must be small.
+    lanes = shuffle_tasks(log.sparkSession)
+    entities = customers.select(F.col("customer_id").alias("entity_id"))
+    expected = entities.withColumn("lane", hash_bucket("entity_id", lanes)).join(
+        rules.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), "lane"
     )
     updates = (
-        only_features(log, list(ttl_hours))
+        look_up(log, rules.select("feature_name"), ["feature_name"], "left_semi")
         .groupBy(*SERIES)
         .agg(F.max("feature_ts").alias("last_feature_ts"))
     )

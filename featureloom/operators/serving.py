@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import by_position
 from featureloom.operators.keyed import greatest_row
+from featureloom.operators.lookup import look_up
 from featureloom.operators.versions import (
     SERIES,
     identified,
@@ -19,7 +20,8 @@ from featureloom.sources.datasets import collect_small
 
 EntityIds = str | Sequence[str] | DataFrame | None
 
-MAX_VECTOR_WIDTH = 10_000
+MAX_VECTOR_WIDTH_SETTING = "spark.featureloom.maxVectorWidth"
+DEFAULT_MAX_VECTOR_WIDTH = 10_000
 
 
 def filter_entities(frame: DataFrame, ids: EntityIds, column: str = "entity_id") -> DataFrame:
@@ -29,16 +31,19 @@ def filter_entities(frame: DataFrame, ids: EntityIds, column: str = "entity_id")
     """
     frame = frame.where(F.isnotnull(column))
     if isinstance(ids, DataFrame):
-        return frame.join(ids.toDF(column).distinct(), column, "left_semi")
+        return look_up(frame, ids.toDF(column).distinct(), [column], "left_semi")
     if isinstance(ids, str):
         ids = [ids]
     return frame.where(F.col(column).isin(list(ids))) if ids else frame
 
 
 def feature_names(values: DataFrame) -> list[str]:
-    """The feature names that occur, in code point order."""
+    """The feature names that occur, in code point order, for when each is to become a column."""
+    settings = values.sparkSession.conf
+    most = int(settings.get(MAX_VECTOR_WIDTH_SETTING, str(DEFAULT_MAX_VECTOR_WIDTH)))
     names = values.select("feature_name").dropna().distinct()
-    return sorted(row.feature_name for row in collect_small(names, MAX_VECTOR_WIDTH, "features"))
+    advice = f"features; name the wanted ones or raise {MAX_VECTOR_WIDTH_SETTING}"
+    return sorted(row.feature_name for row in collect_small(names, most, advice))
 
 
 def only_features(values: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -70,11 +75,11 @@ def feature_vectors(
 ) -> DataFrame:
     """Each entity's current vector, or the one in force at ``as_of``, unless it is all null.
 
-    Without ``names``, all stored features are served in name order.
+    Without ``names``, all features that these entities have are served in name order.
     """
+    log = filter_entities(log, entity_ids)
     names = names or feature_names(log)
-    values = known_values(only_features(log, names), as_of)
-    return pivot_features(filter_entities(values, entity_ids), names)
+    return pivot_features(known_values(only_features(log, names), as_of), names)
 
 
 def training_set(
@@ -82,16 +87,24 @@ def training_set(
     features: Sequence[str] | None = None,
     filters: Mapping[str, Any] | Column | None = None,
     attributes: DataFrame | None = None,
+    *,
+    skip_lacking: bool = True,
 ) -> DataFrame:
     """The chosen current features of every entity that has a known value and passes the filters.
 
-    Requested features that the log lacks are skipped; if it has none of them, all are returned.
-    ``filters`` is a condition, or values that columns must equal. It can use any feature, and any
-    column of ``attributes``, a frame with at most one row per ``entity_id``.
+    With ``skip_lacking``, requested features of which no entity has a value are left out; if that
+    leaves none, all others are returned. ``filters`` gives values that any features or columns of
+    ``attributes`` must equal, or is a condition on those columns and the requested features.
+    ``attributes`` has at most one row per ``entity_id``.
     """
-    stored = feature_names(log) or list(features or ())
-    chosen = [name for name in features or () if name in stored] or stored
-    rows = pivot_features(known_values(log), stored)
+    requested = chosen = list(features or ())
+    if skip_lacking and requested:
+        held = feature_names(known_values(only_features(log, requested)))
+        chosen = [name for name in requested if name in held]
+    chosen = chosen or feature_names(known_values(log))
+    described = ["entity_id", *([] if attributes is None else attributes.columns)]
+    filtered = [n for n in filters if n not in described] if isinstance(filters, Mapping) else []
+    rows = pivot_features(known_values(log), list(dict.fromkeys(chosen + requested + filtered)))
     if attributes is not None:
         rows = rows.join(attributes, "entity_id", "left")
     if isinstance(filters, Column):
@@ -105,7 +118,7 @@ def training_set(
 def entity_features(log: DataFrame, entity_ids: EntityIds) -> DataFrame:
     """The entities' newest versions as rows, nulls included, numbered by feature name."""
     by_name = Window.partitionBy("entity_id").orderBy(F.asc_nulls_last("feature_name"))
-    return filter_entities(latest_versions(log), entity_ids).select(
+    return latest_versions(filter_entities(log, entity_ids)).select(
         "entity_id",
         F.row_number().over(by_name).alias("feature_no"),
         "feature_name",

@@ -8,7 +8,6 @@ from featureloom.functions.times import day_of_week
 from featureloom.functions.values import threshold_flag
 from featureloom.learning import fallbacks, metrics, selection
 from featureloom.learning.splits import SEED, TEST_SHARE, train_test_split
-from featureloom.learning.trainer import ModelTrainer
 from featureloom.operators.activity import HIGH_VALUE_COUNT, MEAN_AMOUNT, TX_COUNT
 from featureloom.operators.serving import feature_vectors
 from featureloom.operators.versions import latest_values
@@ -54,7 +53,7 @@ def derive_fallback_target(spark: SparkSession, data_dir: str, *, seed: int = SE
 
     It lets a training flow be tried before real outcomes exist.
     """
-    vectors = ModelTrainer(read_dataset(spark, data_dir, "feature_store")).vectors
+    vectors = fallbacks.target_base_vectors(read_dataset(spark, data_dir, "feature_store"))
     noisy = fallbacks.with_noisy_target(vectors, "target", seed)
     return select_exactly(noisy, ["entity_id", "base_value", "target"])
 

@@ -73,12 +73,13 @@ def serve_training_set(
     """Chosen current features of the customers that match ``filters``, by default Premium ones.
 
     Filters can name features or customer attributes. Gaps stay null, since filling them is for
-    training to learn.
+    training to learn, and a feature that the store lacks is null throughout.
     """
     filters = {"customer_segment": "Premium"} if filters is None else filters
     customers = read_dataset(spark, data_dir, "customers")
     attributes = customers.withColumnRenamed("customer_id", "entity_id")
-    return serving.training_set(_log(spark, data_dir), features, filters, attributes)
+    log = _log(spark, data_dir)
+    return serving.training_set(log, features, filters, attributes, skip_lacking=False)
 
 
 def serve_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from featureloom.operators import serving
 from featureloom.operators.activity import recent_activity
 from featureloom.operators.point_in_time import join_as_of
 from featureloom.operators.versions import known_values, unpivot_features
-from featureloom.plans.serving import latest_feature_values
-from featureloom.schemas import FEATURE_DEFINITIONS, FEATURE_LOG, LABELS, TRANSACTIONS
+from featureloom.plans.selection import derive_fallback_target
+from featureloom.plans.serving import latest_feature_values, serve_training_set
+from featureloom.schemas import CUSTOMERS, FEATURE_DEFINITIONS, FEATURE_LOG, LABELS, TRANSACTIONS
 from featureloom.sources.tables import Table
 from featureloom.store.feature_log import REJECTED_FEATURES, FeatureLog
 from tests.shop import PAYMENTS, TODAY
@@ -76,6 +77,27 @@ def test_training_filters_take_values_and_conditions(log):
     assert_same_rows(serving.training_set(log, ["a.b"], F.col("`a.b`") > 3), [("late", 4.0)])
 
 
+def test_a_feature_whose_newest_values_are_all_null_is_lacking(log):
+    erased = log.where("entity_id IN ('erased', 'late')")
+    assert serving.training_set(erased, ["visits", "a.b"]).columns == ["entity_id", "a.b"]
+    kept = serving.training_set(erased, ["visits", "a.b"], skip_lacking=False)
+    assert_same_rows(kept, [("late", None, 4.0)])
+
+
+def test_jobs_that_need_few_features_run_beside_very_many_junk_names(spark, tmp_path):
+    rows = [log_row("junk", f"name {number}", 1.0, "2025-10-01") for number in range(10_001)]
+    rows.append(log_row("buyer", "tx_count_30d", 2.0, "2025-10-01"))
+    write_parquet(tmp_path / "feature_store.parquet", FEATURE_LOG, rows)
+    customers = [("junk", "Premium"), ("buyer", "Premium")]
+    write_parquet(tmp_path / "customers.parquet", CUSTOMERS, customers)
+    served = [("junk", None, None, None), ("buyer", None, 2.0, None)]
+    assert_same_rows(serve_training_set(spark, str(tmp_path)), served)
+    targets = derive_fallback_target(spark, str(tmp_path)).drop("target")
+    assert_same_rows(targets, [("junk", 100.0), ("buyer", 100.0)])
+    one_entity = serving.feature_vectors(frame(spark, FEATURE_LOG, rows), entity_ids="buyer")
+    assert_same_rows(one_entity, [("buyer", 2.0)])
+
+
 def test_pivoting_undoes_unpivoting(spark):
     wide = frame(spark, "id string, a double, b double", [("x", 1.0, None), ("y", None, None)])
     assert_same_rows(serving.pivot_features(unpivot_features(wide, "id", "ab"), "ab"), wide)
