@@ -24,19 +24,27 @@ from featureloom.transforms.scaling import StandardScaler
 
 Fill = Literal["zero", "median"]
 
+_SERVICE_RECORD = "_in_service"
+_ROWS_PER_TASK = 50_000
+_FEWEST_TASKS = 4
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. MLlib bins the predictors and needs a limit on the depth."""
+    """The size of a forest. MLlib bins the predictors and needs a limit on the depth.
+
+    Its histograms grow with the number of classes, so more than ``max_classes`` are an error.
+    """
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
-    min_leaf_rows: int = 5
+    min_leaf_rows: int = 1
+    max_classes: int = 1_000
     seed: int = SEED
 
-    def estimator(self, classify: bool, rows: int) -> Estimator:
-        """The MLlib estimator. Small training sets get smaller leaves, so that trees can split."""
+    def estimator(self, classify: bool) -> Estimator:
+        """The MLlib estimator."""
         params = {
             "featuresCol": "_features",
             "labelCol": "_label",
@@ -44,7 +52,7 @@ class ForestSettings:
             "numTrees": self.trees,
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
-            "minInstancesPerNode": max(1, min(self.min_leaf_rows, rows // 2**self.max_depth)),
+            "minInstancesPerNode": self.min_leaf_rows,
             "cacheNodeIds": True,
             "seed": self.seed,
         }
@@ -104,8 +112,7 @@ class ForestModel:
             medians = Imputer(column_medians(named, predictors, count))
             scaler = StandardScaler.fit(medians.apply(named), predictors)
             inputs = _inputs({name: columns[name] for name in predictors}, medians, scaler)
-            estimator = settings.estimator(classes is not None, count)
-            forest = estimator.fit(examples.select(label, inputs))
+            forest = settings.estimator(classes is not None).fit(examples.select(label, inputs))
         if classes is None:
             return cls(forest, list(predictors), medians, scaler, target_range=target_range)
         return cls(forest, list(predictors), medians, scaler, classes=list(classes))
@@ -114,7 +121,7 @@ class ForestModel:
         """Add ``prediction``, and for a classifier ``probabilities``, a map from class to chance.
 
         Null and absent predictors are filled with 0 or with the training median. Nothing is
-        learned from ``rows``.
+        learned from ``rows``. A column that is named like an answer gets the prefix ``input_``.
         """
         renamed, columns = by_position(rows)
         raw = {name: columns.get(name, F.lit(None)) for name in self.predictors}
@@ -132,7 +139,8 @@ class ForestModel:
                 "prediction": F.get(classes, F.col("_predicted").cast("int")),
                 "probabilities": F.map_from_arrays(classes, chances),
             }
-        return scored.select(*(value.alias(name) for name, value in (columns | answers).items()))
+        names = (f"input_{name}" if name.lower() in answers else name for name in rows.columns)
+        return scored.select(*renamed.columns, *answers.values()).toDF(*names, *answers)
 
     def fills(self, fill: Fill) -> Imputer:
         """What stands in for the predictors' missing values."""
@@ -154,8 +162,8 @@ class ForestModel:
 
     @classmethod
     def load(cls, location: Location) -> ForestModel:
-        """The newest model saved at ``location``."""
-        return cls.read(location.current_version())
+        """The model that is in service at ``location``."""
+        return cls.read(version_in_service(location))
 
     def write(self, folder: Location) -> None:
         """Write the model into a new folder."""
@@ -179,6 +187,17 @@ class ForestModel:
         )
 
 
+def put_into_service(location: Location, version: Location) -> None:
+    """Record which of the versions saved at ``location`` is to be used."""
+    (location / _SERVICE_RECORD).publish_settings({"version": version.name})
+
+
+def version_in_service(location: Location) -> Location:
+    """The version that was put into service last, or the newest if none ever was."""
+    name = (location / _SERVICE_RECORD).current_settings().get("version")
+    return location / name if name else location.current_version()
+
+
 def _label(target: Column, classes: Sequence[Any] | None) -> Column:
     """The target as MLlib wants it: a double, or a class code marked with the number of classes."""
     if classes is None:
@@ -196,9 +215,5 @@ def _inputs(raw: dict[str, Column], fills: Imputer, scaler: StandardScaler) -> C
 
 
 def _partitions(rows: int) -> int:
-    """How many partitions to train on. The cluster's size must not matter, or the model would vary.
-
-    Every partition sends histograms of a fixed size for each level of the trees, so their number
-    grows more slowly than the rows: 4 for 5,000 rows, 50 for a million, 1,600 for a billion.
-    """
-    return math.ceil(math.sqrt(rows) / 20)
+    """How many partitions to train on. If the cluster's size mattered, the model would vary."""
+    return max(math.ceil(rows / _ROWS_PER_TASK), _FEWEST_TASKS)

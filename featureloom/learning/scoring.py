@@ -12,29 +12,37 @@ from featureloom.operators.serving import EntityIds, filter_entities, pivot_feat
 from featureloom.operators.versions import known_values
 from featureloom.schemas import STRING, schema_of
 from featureloom.sources.datasets import small_frame
-from featureloom.sources.workspace import materialize
+from featureloom.sources.files import Location
+from featureloom.sources.tables import Table
+from featureloom.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
 SCORED, UNKNOWN_ENTITY = "scored", "unknown_entity"
 
-_UNKNOWN_IDS_SHOWN = 20
+ENTITY_IDS = schema_of(entity_id=STRING)
 
 
 def score(
-    model: ForestModel, log: DataFrame, entity_ids: EntityIds = None, fill: Fill = "zero"
+    model: ForestModel,
+    log: DataFrame,
+    entity_ids: EntityIds = None,
+    fill: Fill = "zero",
+    unknown_at: Location | None = None,
 ) -> DataFrame:
     """The filled, unscaled inputs and the prediction for every entity with any known value.
 
-    With ``entity_ids`` only those are scored, and the ones that the store lacks are logged.
+    With ``entity_ids`` only those are scored. All that the store lacks replace the contents of the
+    table at ``unknown_at``, by default a new one, and a warning says how many and where they are.
     """
     scores = _scores(model, log, entity_ids, fill)
     if not isinstance(entity_ids, DataFrame) and not entity_ids:
         return scores
     scores = materialize(scores)
-    unknown = unknown_entities(entity_ids, scores)
-    if examples := [row.entity_id for row in unknown.take(_UNKNOWN_IDS_SHOWN)]:
-        logger.warning("%d requested ids are not in the store: %s", unknown.count(), examples)
+    unknown = Table(unknown_at or output_folder(log.sparkSession, None), ENTITY_IDS)
+    unknown.replace(unknown_entities(entity_ids, scores))
+    if count := unknown.read().count():
+        logger.warning("%d requested ids are unknown; see %s", count, unknown.location.path)
     return scores
 
 
@@ -42,7 +50,7 @@ def unknown_entities(entity_ids: EntityIds, scores: DataFrame) -> DataFrame:
     """The requested ids that got no score."""
     if not isinstance(entity_ids, DataFrame):
         ids = [entity_ids] if isinstance(entity_ids, str) else entity_ids or []
-        entity_ids = small_frame(scores.sparkSession, zip(ids), schema_of(entity_id=STRING))
+        entity_ids = small_frame(scores.sparkSession, zip(ids), ENTITY_IDS)
     return entity_ids.toDF("entity_id").distinct().join(scores, "entity_id", "left_anti")
 
 
@@ -59,5 +67,5 @@ def answer_requests(requests: DataFrame, model: ForestModel, log: DataFrame) ->
 
 
 def _scores(model: ForestModel, log: DataFrame, entity_ids: EntityIds, fill: Fill) -> DataFrame:
-    vectors = pivot_features(filter_entities(known_values(log), entity_ids), model.predictors)
+    vectors = pivot_features(known_values(filter_entities(log, entity_ids)), model.predictors)
     return model.predict(model.fills(fill).apply(vectors), fill)

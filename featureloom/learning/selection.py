@@ -134,7 +134,10 @@ class Covariances:
         return dict.fromkeys(chosen, 0.0) | dict(zip(varying, weights.tolist()))
 
     def lasso(self, penalty: float) -> list[float]:
-        """The weights under an L1 penalty, by coordinate descent. Dropped ones are exactly 0."""
+        """The weights under an L1 penalty, by coordinate descent. Dropped ones are exactly 0.
+
+        Nearly collinear predictors can keep it from converging, which is an error.
+        """
         weights = np.zeros_like(self.with_target)
         variances = self.between_predictors.diagonal()
         for _ in range(_LASSO_SWEEPS):
@@ -145,8 +148,8 @@ class Covariances:
                 if abs(pull) > penalty:
                     weights[index] = (pull - np.copysign(penalty, pull)) / variances[index]
             if np.abs(weights - before).max() <= _LASSO_TOLERANCE * np.abs(weights).max():
-                break
-        return weights.tolist()
+                return weights.tolist()
+        raise ArithmeticError(f"the lasso has not converged in {_LASSO_SWEEPS} sweeps")
 
 
 def lasso_weights(

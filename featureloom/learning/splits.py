@@ -6,24 +6,23 @@ which buckets are wholly test or train; only the one on the boundary has to be r
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import by_position, mapped
+from featureloom.functions.columns import by_position
 from featureloom.functions.hashing import seeded_hash
-from featureloom.operators.timeline import Timeline
-from featureloom.sources.datasets import collect_small
+from featureloom.functions.values import flag
+from featureloom.operators.lookup import look_up
+from featureloom.operators.timeline import Reach, Timeline, running_count, running_sum
+from featureloom.sources.workspace import materialize
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 TEST_SHARE = 0.2
 SEED = 42
 
 _BUCKETS = 256
-_MAX_CLASS_BUCKETS = 1 << 20
 
 
 def train_test_split(
@@ -50,38 +49,30 @@ def train_test_split(
         "_bucket": F.pmod(seeded_hash(columns[key], seed), F.lit(_BUCKETS)),
     }
     drawn = renamed.withColumns(helpers)
-    histogram = drawn.groupBy("_class", "_bucket").count()
-    buckets: dict[int, dict[int, int]] = defaultdict(dict)
-    for label, bucket, size in collect_small(histogram, _MAX_CLASS_BUCKETS, "class buckets"):
-        buckets[label][bucket] = size
+    cells = drawn.groupBy("_class", "_bucket").count()
+    buckets = F.array_sort(F.collect_list(F.struct("_bucket", "count"))).alias("buckets")
+    classes = materialize(cells.groupBy("_class").agg(F.sum("count").alias("size"), buckets))
 
-    sizes = {label: sum(counts.values()) for label, counts in buckets.items()}
-    total = sum(sizes.values())
+    sizes = F.zeroifnull(F.sum("size")), F.min("size"), F.sum(F.array_max("buckets.count"))
+    class_count, total, smallest, contestants = classes.agg(F.count("*"), *sizes).first()
     if total < 2:
         raise ValueError(f"a split needs at least two rows, but there are {total}")
     test_size = math.ceil(total * Fraction(str(test_share)))
     if test_size == total:
         raise ValueError(f"a test share of {test_share} leaves none of {total} rows to train on")
-    if min(sizes.values()) < 2 or min(test_size, total - test_size) < len(sizes):
+    if smallest < 2 or min(test_size, total - test_size) < class_count:
         return train_test_split(rows, key, test_share=test_share, seed=seed)
 
-    quotas = apportion(sizes, test_size)
-    boundaries = {label: _boundary(buckets[label], quota) for label, quota in quotas.items()}
-    own_class = F.col("_class")
-    boundary = mapped(own_class, {label: bucket for label, (bucket, _) in boundaries.items()})
-    places_left = mapped(own_class, {label: places for label, (_, places) in boundaries.items()})
-
-    decided = drawn.where(F.col("_bucket") != boundary)
-    contested = drawn.where(F.col("_bucket") == boundary)
-    contestants = sum(buckets[label][bucket] for label, (bucket, _) in boundaries.items())
-    timeline = Timeline.plan(
-        contested, ["_class", "_bucket"], ["_draw", "_key"], row_count=contestants
-    )
+    quotas = apportion(classes, "_class", test_size, total, class_count)
+    placed = look_up(drawn, quotas.select("_class", _boundary().alias("_edge")), ["_class"])
+    bucket, boundary = F.col("_bucket"), F.col("_edge.bucket")
+    contested = placed.where(bucket == boundary)
+    timeline = Timeline.plan(contested, ["_class"], ["_draw", "_key"], row_count=contestants)
     ranked = timeline.number(contested, "_rank")
     return (
-        decided.withColumn(SPLIT, _side(F.col("_bucket") < boundary))
-        .union(ranked.withColumn(SPLIT, _side(F.col("_rank") <= places_left)).drop("_rank"))
-        .drop(*helpers)
+        placed.where(bucket != boundary)
+        .select(*renamed.columns, _side(bucket < boundary))
+        .union(ranked.select(*renamed.columns, _side(F.col("_rank") <= F.col("_edge.places"))))
         .toDF(*rows.columns, SPLIT)
     )
 
@@ -91,22 +82,32 @@ def split_by_time(time: Column, cutoff: Column) -> Column:
     return _side(time >= cutoff)
 
 
-def apportion(sizes: Mapping[int, int], places: int) -> dict[int, int]:
-    """Share places among classes in proportion to their sizes, by largest remainder."""
-    total = sum(sizes.values())
-    shares = {label: divmod(places * size, total) for label, size in sizes.items()}
-    leftover = places - sum(whole for whole, _ in shares.values())
-    favoured = set(sorted(shares, key=lambda label: (-shares[label][1], label))[:leftover])
-    return {label: whole + (label in favoured) for label, (whole, _) in shares.items()}
+def apportion(classes: DataFrame, key: str, places: int, total: int, class_count: int) -> DataFrame:
+    """Add each class's ``quota`` of the places, by its ``size`` and the largest remainders."""
+    claim = f"CAST(size AS DECIMAL(19)) * CAST({places} AS DECIMAL(18))"
+    shares = {"whole": F.expr(f"{claim} div {total}"), "shortfall": F.expr(f"-({claim} % {total})")}
+    classes = classes.withColumns(shares)
+    timeline = Timeline.plan(classes, [], ["shortfall", key], row_count=class_count)
+    folds = {"rank": running_count(), "given": running_sum("whole", Reach.ALL)}
+    quota = F.col("whole") + flag(F.col("rank") <= places - F.col("given"))
+    return timeline.accumulate(classes, folds).withColumn("quota", quota).drop(*shares, *folds)
+
+
+def _boundary() -> Column:
+    """The ``bucket`` in which a class's quota runs out, and the ``places`` left for it."""
+
+    def state(bucket: Column, places: Column) -> Column:
+        return F.struct(bucket.cast("long").alias("bucket"), places.alias("places"))
 
+    def fill(so_far: Column, cell: Column) -> Column:
+        places = so_far["places"]
+        return (
+            F.when(so_far["bucket"].isNotNull(), so_far)
+            .when(places <= cell["count"], state(cell["_bucket"], places))
+            .otherwise(state(F.lit(None), places - cell["count"]))
+        )
 
-def _boundary(bucket_sizes: Mapping[int, int], quota: int) -> tuple[int, int]:
-    """The bucket in which a quota runs out, and how much of the quota is left for it."""
-    for bucket, size in sorted(bucket_sizes.items()):
-        if quota <= size:
-            return bucket, quota
-        quota -= size
-    raise ValueError("the quota exceeds the class")
+    return F.aggregate("buckets", state(F.lit(None), F.col("quota")), fill)
 
 
 def _side(is_test: Column) -> Column:

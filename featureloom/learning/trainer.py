@@ -19,7 +19,7 @@ from featureloom.learning.scoring import score
 from featureloom.learning.splits import SEED, TEST_SHARE
 from featureloom.learning.training import Training, numeric_columns, train_forest
 from featureloom.operators.activity import MEAN_AMOUNT
-from featureloom.operators.serving import feature_vectors
+from featureloom.operators.serving import feature_vectors, filter_entities
 from featureloom.sources.workspace import materialize
 
 VALUE_CLASS = "high_value_customer"
@@ -92,14 +92,14 @@ class ModelTrainer:
 
     def predict_for_entity(self, entity_id: str, model: ForestModel) -> dict[str, Any]:
         """One entity's prediction, with the inputs used and all its stored features."""
-        scored = score(model, self.log, [entity_id]).first()
-        if scored is None:
-            raise ValueError(f"entity {entity_id} is not in the store")
         stored = feature_vectors(self.log, entity_ids=[entity_id]).first()
+        if stored is None:
+            raise ValueError(f"entity {entity_id} is not in the store")
+        scored = score(model, filter_entities(self.log, entity_id)).first()
         return {
             "entity_id": entity_id,
             "prediction": scored["prediction"],
-            "features_used": {name: scored[name] for name in model.predictors},
+            "features_used": dict(zip(model.predictors, scored[1:])),
             "all_available_features": stored.asDict(),
         }
 

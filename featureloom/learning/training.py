@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -21,12 +21,13 @@ from featureloom.sources.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_CLASSES = 1_000
-
 
 @dataclass(frozen=True)
 class Training:
-    """A trained model with the rows that it was trained and tested on."""
+    """A model with the rows that it is judged on: their split, key, target and then predictors.
+
+    The first three are known by position, since a predictor may be called ``split`` too.
+    """
 
     model: ForestModel
     rows: DataFrame
@@ -36,10 +37,11 @@ class Training:
     @cached_property
     def predictions(self) -> DataFrame:
         """The key, ``split`` and ``actual`` target of every row, with the model's answers."""
-        answers = ["prediction"] if self.model.classes is None else ["prediction", "probabilities"]
         scored = self.model.predict(self.rows, fill="median")
-        chosen = select_exactly(scored, [self.key, SPLIT, self.target, *answers])
-        return materialize(chosen.toDF(self.key, SPLIT, "actual", *answers))
+        renamed, inputs = by_position(scored)[0], len(self.rows.columns)
+        split, key, actual = renamed.columns[:3]
+        chosen = renamed.select(key, split, actual, *renamed.columns[inputs:])
+        return materialize(chosen.toDF(self.key, SPLIT, "actual", *scored.columns[inputs:]))
 
     @cached_property
     def metrics(self) -> dict[str, Any]:
@@ -86,6 +88,24 @@ def columns_with_values(rows: DataFrame) -> list[str]:
     return [name for name, count in zip(names, counts) if count]
 
 
+def assign_splits(
+    rows: DataFrame, key: str, target: str, *, test_share: float, seed: int, stratify: bool = False
+) -> DataFrame:
+    """The rows that have a target, stored, with a random split as their first column."""
+    with cached(where_known(rows, target)) as usable:
+        options = {"test_share": test_share, "stratify": target if stratify else None}
+        renamed, _ = by_position(train_test_split(usable, key, seed=seed, **options))
+        *others, split = renamed.columns
+        return materialize(renamed.select(split, *others).toDF(SPLIT, *rows.columns))
+
+
+def train_rows(assigned: DataFrame) -> DataFrame:
+    """The train rows of a frame whose first column is the split, without that column."""
+    renamed, _ = by_position(assigned)
+    split = renamed.columns[0]
+    return renamed.where(F.col(split) == TRAIN).drop(split).toDF(*assigned.columns[1:])
+
+
 def train_forest(
     rows: DataFrame,
     key: str,
@@ -94,31 +114,30 @@ def train_forest(
     *,
     classify: bool = False,
     classes: Sequence[Any] | None = None,
+    split: Column | None = None,
     test_share: float = TEST_SHARE,
     settings: ForestSettings = ForestSettings(),
 ) -> Training:
     """Train on the rows that have a target, by default with all other numeric columns.
 
-    Rows that bring a ``split`` column keep it. Others are split at random, and by class for a
-    classifier, whose ``classes`` are by default those that occur. Medians, scaling and forest are
-    all learned from the train rows alone.
+    ``split`` says which rows are ``train`` and ``test``. Without it they are split at random, and
+    by class for a classifier, whose ``classes`` are by default those that occur. Medians, scaling
+    and forest are all learned from the train rows alone.
     """
     if predictors is None:
         predictors = numeric_columns(rows, excluding=[key, target])
-    kept = [key, target, *predictors, *([SPLIT] if SPLIT in rows.columns else [])]
-    usable = where_known(select_exactly(rows, kept), target)
-    if SPLIT in kept:
-        assigned = materialize(usable)
+    kept = [key, target, *predictors]
+    if split is None:
+        options = {"test_share": test_share, "seed": settings.seed, "stratify": classify}
+        assigned = assign_splits(select_exactly(rows, kept), key, target, **options)
     else:
-        options = {"test_share": test_share, "stratify": target if classify else None}
-        with cached(usable):
-            assigned = materialize(train_test_split(usable, key, seed=settings.seed, **options))
-    classes = (classes or _sorted_classes(assigned, target)) if classify else None
-    train = assigned.where(F.col(SPLIT) == TRAIN)
-    model = ForestModel.fit(train, key, target, predictors, classes=classes, settings=settings)
+        renamed, columns = by_position(where_known(rows.select(split, "*"), target))
+        chosen = renamed.select(renamed.columns[0], *(columns[name] for name in kept))
+        assigned = materialize(chosen.toDF(SPLIT, *kept))
+    if classify and not classes:
+        labels = select_exactly(assigned, [target]).distinct()
+        found = collect_small(labels, settings.max_classes, "classes; raise max_classes")
+        classes = sorted(label for (label,) in found)
+    options = {"classes": classes if classify else None, "settings": settings}
+    model = ForestModel.fit(train_rows(assigned), key, target, predictors, **options)
     return Training(model, assigned, key, target)
-
-
-def _sorted_classes(rows: DataFrame, target: str) -> list[Any]:
-    labels = collect_small(select_exactly(rows, [target]).distinct(), MAX_CLASSES, "classes")
-    return sorted(label for (label,) in labels)

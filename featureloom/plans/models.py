@@ -11,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.times import instant
-from featureloom.learning.forest import ForestModel
+from featureloom.learning.forest import ForestModel, ForestSettings
+from featureloom.learning.promotion import retrain
 from featureloom.learning.scoring import score
 from featureloom.learning.selection import forest_importances
-from featureloom.learning.splits import SPLIT, split_by_time
-from featureloom.learning.trainer import ModelTrainer
+from featureloom.learning.splits import SEED, SPLIT, TEST_SHARE, split_by_time
+from featureloom.learning.trainer import VALUE_CLASS, ModelTrainer
 from featureloom.learning.training import Training, train_forest
 from featureloom.operators.activity import ACTIVITY_FEATURES, MEAN_AMOUNT
 from featureloom.operators.point_in_time import join_as_of
 from featureloom.operators.purchases import CATEGORIES, purchase_summary
 from featureloom.operators.serving import feature_names, feature_vectors
-from featureloom.plans.defaults import CHURN_FEATURES, CLOCK, COUNT_FEATURES, TRAINING_TIME
+from featureloom.plans.defaults import (
+    BASELINE_TIME,
+    CHURN_FEATURES,
+    CLOCK,
+    COUNT_FEATURES,
+    TRAINING_TIME,
+)
 from featureloom.session import concurrently
 from featureloom.sources.datasets import read_dataset, spread
 from featureloom.sources.files import Location
@@ -31,27 +38,63 @@ from featureloom.store.setup import set_up
 
 
 def train_spend_regressor(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    target: str = MEAN_AMOUNT,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Predict each entity's 30-day mean amount from its other stored features.
 
-    The result has the actual and predicted value of every entity that has the target; a fifth of
-    them were held out.
+    The result has the actual and predicted value of every entity that has the ``target``, of
+    which ``test_share`` were held out.
     """
     trainer = ModelTrainer(read_dataset(spark, data_dir, "feature_store"))
-    return _keep(trainer.train_regression_model(), output, "spend_regressor").predictions
+    training = trainer.train_regression_model(target, test_share, seed)
+    return _keep(training, output, "spend_regressor").predictions
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    target: str = MEAN_AMOUNT,
+    old_as_of: datetime = BASELINE_TIME,
+    as_of: datetime = CLOCK,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Retrain the spend model, compare it with the earlier one, and serve the better of the two.
+
+    Both predict the same held-out entities from their current features. Both are saved as versions
+    of ``models/promoted_regressor``, where loading gives the one in service.
+    """
+    log = read_dataset(spark, data_dir, "feature_store")
+    contest = retrain(log, target, old_as_of, as_of, test_share, ForestSettings(seed=seed))
+    contest.save(output_folder(spark, output) / "models" / "promoted_regressor")
+    return contest.predictions()
 
 
 def train_high_value_classifier(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    target: str = VALUE_CLASS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Class entities as High or Low Value by the median mean amount, and predict that class.
 
     The mean amount is among the predictors, so high accuracy shows that the flow works, not that
-    value can be foreseen.
+    value can be foreseen. A ``target`` that is a stored feature gives the classes instead.
     """
     trainer = ModelTrainer(read_dataset(spark, data_dir, "feature_store"))
-    training = _keep(trainer.train_classification_model(), output, "value_classifier")
+    training = trainer.train_classification_model(target, test_share, seed)
+    _keep(training, output, "value_classifier")
     return _class_predictions(training, "label", "predicted_label")
 
 
@@ -66,14 +109,16 @@ def score_entities(
     """Score all entities, or the given ones, and show the inputs used.
 
     Without ``model_path``, a model of the mean amount is first trained on the two 30-day counts.
+    The given ids that are not in the store go to the table ``output/unknown_entities``.
     """
+    folder = output_folder(spark, output)
     log = read_dataset(spark, data_dir, "feature_store")
     if model_path:
         model = ForestModel.load(Location(spark, model_path))
     else:
         trainer = ModelTrainer(log, [MEAN_AMOUNT, *COUNT_FEATURES])
-        model = _keep(trainer.train_regression_model(), output, "count_regressor").model
-    return score(model, log, entity_ids)
+        model = _keep(trainer.train_regression_model(), folder.path, "count_regressor").model
+    return score(model, log, entity_ids, unknown_at=folder / "unknown_entities")
 
 
 def transactions_to_predictions(
@@ -102,7 +147,13 @@ def transactions_to_predictions(
 
 
 def train_total_spent_regressor(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: datetime = CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: datetime = CLOCK,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Predict each customer's total spend from their age and purchase behaviour.
 
@@ -116,13 +167,21 @@ def train_total_spent_regressor(
         "spent_last_30_days",
         "electronics_spent",
     ]
-    training = train_forest(_buyers(spark, data_dir, as_of, features), "customer_id", "total_spent")
+    rows = _buyers(spark, data_dir, as_of, features)
+    options = {"test_share": test_share, "settings": ForestSettings(seed=seed)}
+    training = train_forest(rows, "customer_id", "total_spent", **options)
     predictions = _keep(training, output, "total_spent_regressor").predictions
     return predictions.withColumnRenamed("actual", "total_spent")
 
 
 def train_segment_classifier(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    max_classes: int = ForestSettings.max_classes,
 ) -> DataFrame:
     """Predict each customer's segment from their age and purchase behaviour.
 
@@ -131,7 +190,9 @@ def train_segment_classifier(
     features = ["total_purchases", "total_spent", "avg_purchase_amount"]
     features += [f"{category.lower()}_purchases" for category in CATEGORIES]
     rows = _buyers(spark, data_dir, CLOCK, features)
-    training = train_forest(rows, "customer_id", "customer_segment", classify=True)
+    settings = ForestSettings(max_classes=max_classes, seed=seed)
+    options = {"classify": True, "test_share": test_share, "settings": settings}
+    training = train_forest(rows, "customer_id", "customer_segment", **options)
     _keep(training, output, "segment_classifier")
     return _class_predictions(training, "customer_segment", "predicted_segment")
 
@@ -142,6 +203,7 @@ def train_churn_point_in_time(
     *,
     output: str | None = None,
     test_from: datetime = TRAINING_TIME,
+    seed: int = SEED,
 ) -> DataFrame:
     """Learn churn from earlier labels and the features of their time, and score all labels.
 
@@ -150,8 +212,9 @@ def train_churn_point_in_time(
     """
     labels = read_dataset(spark, data_dir, "label_events").dropna(subset=["churned", "label_ts"])
     rows = join_as_of(labels, read_dataset(spark, data_dir, "feature_store"), CHURN_FEATURES)
-    rows = rows.withColumn(SPLIT, split_by_time(F.col("label_ts"), instant(test_from)))
-    training = train_forest(rows, "label_id", "churned", CHURN_FEATURES, classify=True)
+    split = split_by_time(F.col("label_ts"), instant(test_from))
+    options = {"classify": True, "split": split, "settings": ForestSettings(seed=seed)}
+    training = train_forest(rows, "label_id", "churned", CHURN_FEATURES, **options)
     chance = F.coalesce(F.try_element_at("probabilities", F.lit(1)), F.lit(0.0))
     return _keep(training, output, "churn_classifier").predictions.select(
         "label_id", SPLIT, F.col("actual").alias("churned"), chance.alias("churn_score")

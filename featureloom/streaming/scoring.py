@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from featureloom.learning.forest import ForestModel
+from featureloom.learning.forest import ForestModel, version_in_service
 from featureloom.learning.scoring import answer_requests
 from featureloom.schemas import DOUBLE, LONG, STRING, schema_of
 from featureloom.sources.files import Location
@@ -18,15 +18,15 @@ REQUESTS = schema_of(label_id=LONG, entity_id=STRING)
 class RequestScorer:
     """A table of answers that all come from one model.
 
-    The first start picks the newest model in ``models``. Restarts keep that version, even if a
-    newer one has been saved since.
+    The first start picks the model in service at ``models``. Restarts keep that version, even if
+    another has been saved since.
     """
 
     def __init__(self, location: Location, models: Location):
         self.location = location
         settings = location / "_settings"
         if not settings.current_settings():
-            settings.publish_settings({"model_version": models.current_version().name})
+            settings.publish_settings({"model_version": version_in_service(models).name})
         self.model = ForestModel.read(models / settings.current_settings()["model_version"])
 
         inputs = dict.fromkeys(self.model.predictors, DOUBLE)

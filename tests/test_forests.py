@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureloom import ForestModel, ForestSettings, ModelTrainer
-from featureloom.learning.scoring import score
+from featureloom.learning.promotion import retrain
+from featureloom.learning.scoring import ENTITY_IDS, score
 from featureloom.learning.training import train_forest
 from featureloom.schemas import FEATURE_LOG, LABELS
+from featureloom.sources.tables import Table
 from featureloom.streaming.runner import read_arrivals
 from featureloom.streaming.scoring import RequestScorer
-from tests.support import assert_same_rows, frame, log_row, write_parquet
+from tests.support import assert_same_rows, at, frame, log_row, write_parquet
 
 SMALL = ForestSettings(trees=10, max_depth=4)
 
@@ -82,16 +84,19 @@ def test_nothing_is_learned_from_test_rows_or_from_the_layout(spark):
     )
     spoiled = F.when(F.col("split") == "test", 1e9).otherwise(1.0)
     changed = rows.withColumns({name: F.col(name) * spoiled for name in "xy"}).repartition(7)
-    first, second = (train_forest(r, "id", "y", settings=SMALL).model for r in (rows, changed))
+    options = {"split": F.col("split"), "settings": SMALL}
+    first, second = (train_forest(r, "id", "y", **options).model for r in (rows, changed))
     assert first.medians == second.medians and first.medians.fills == {"x": 20.5}
     assert first.scaler == second.scaler
     assert first.predict(rows).collect() == second.predict(rows).collect()
 
 
-def test_scoring_fills_gaps_and_reports_unknown_ids(regression, log, caplog):
+def test_scoring_fills_gaps_and_reports_unknown_ids(regression, log, folder, caplog):
+    unknown = ["no values", *(f"nobody {number}" for number in range(24))]
     with caplog.at_level(logging.WARNING):
-        zeros = score(regression.model, log, ["no inputs", "no values", "nobody"])
-    assert "2 requested ids" in caplog.text and "nobody" in caplog.text
+        zeros = score(regression.model, log, ["no inputs", *unknown], unknown_at=folder)
+    assert "25 requested ids" in caplog.text and folder.path in caplog.text
+    assert_same_rows(Table(folder, ENTITY_IDS).read(), zip(unknown))
     assert_same_rows(zeros, [("no inputs", 0.0, 0.0, 0.0, 0.0)])
     (medians,) = score(regression.model, log, "no inputs", fill="median").collect()
     assert medians[1:4] == tuple(regression.model.medians.fills.values())
@@ -102,7 +107,7 @@ def test_one_entity_is_predicted_with_its_inputs(trainer, regression):
     answer = trainer.predict_for_entity("no target", regression.model)
     assert answer["prediction"] == pytest.approx(30, abs=3)
     assert answer["features_used"] == {"Visits": 0, "a.flat": 0, "visits": 3}
-    assert answer["all_available_features"]["spend"] is None
+    assert answer["all_available_features"] == {"entity_id": "no target", "visits": 3}
     with pytest.raises(ValueError, match="not in the store"):
         trainer.predict_for_entity("nobody", regression.model)
 
@@ -160,3 +165,47 @@ def test_a_restarted_request_stream_keeps_its_model_and_reads_current_features(
     newcomer = frame(spark, FEATURE_LOG, [log_row("newcomer", "visits", 6, "2025-10-02")])
     expected = [(1, "newcomer", "unknown_entity", None, None), (2, "newcomer", "scored", 6.0, 60.0)]
     assert_same_rows(answer((2, "newcomer"), log.union(newcomer)), expected)
+
+
+@pytest.mark.parametrize("rows", [10, 3_000])
+def test_the_leaf_size_does_not_depend_on_the_number_of_rows(spark, rows):
+    train = spark.range(rows).selectExpr("id", "sin(id) AS x", "cos(id) AS y")
+    model = ForestModel.fit(train, "id", "y", ["x"], settings=replace(SMALL, min_leaf_rows=4))
+    assert model.forest.getMinInstancesPerNode() == 4
+
+
+@pytest.mark.parametrize(
+    "names", [("split", "prediction", "actual", "spend"), ("actual", "Split", "x", "prediction")]
+)
+def test_features_may_be_named_like_the_columns_of_a_result(log, names):
+    renamed = log.replace(["visits", "Visits", "a.flat", "spend"], list(names), "feature_name")
+    training = ModelTrainer(renamed, settings=SMALL).train_regression_model(names[-1])
+    assert training.model.predictors == sorted(names[:-1])
+    assert training.predictions.columns == ["entity_id", "split", "actual", "prediction"]
+    assert training.metrics["test_r2"] > 0.95
+    assert score(training.model, renamed, "e6").first().prediction == pytest.approx(60, abs=3)
+
+
+def test_the_first_feature_decides_the_value_class_if_nobody_has_a_mean(spark, log):
+    erased = frame(spark, FEATURE_LOG, [log_row("e1", "avg_tx_amount_30d", None, "2025-10-01")])
+    training = ModelTrainer(log.union(erased), settings=SMALL).train_classification_model()
+    high = training.predictions.where("actual = 'High Value'").select("entity_id")
+    assert_same_rows(high, [(f"e{n}",) for n in range(140) if n % 5 > 2])
+
+
+@pytest.mark.parametrize(("factor", "promoted"), [(2, True), (1, False)])
+def test_a_retrained_model_serves_only_if_it_is_strictly_better(log, folder, factor, promoted):
+    old_time, new_time = at("2025-10-01"), at("2025-11-01")
+    later = log.where("feature_name = 'spend'").withColumns(
+        {
+            "feature_ts": F.col("feature_ts") + F.expr("INTERVAL 1 DAY"),
+            "feature_value": F.col("feature_value") * factor,
+        }
+    )
+    contest = retrain(log.union(later), "spend", old_time, new_time, settings=SMALL)
+    assert contest.promoted == promoted
+    assert contest.save(folder) == folder.versions()[promoted]
+    served = score(ForestModel.load(folder), log, "e6").first().prediction
+    assert served == pytest.approx(60 * factor, rel=0.05)
+    with pytest.raises(ValueError, match="two train rows"):
+        retrain(log, "spend", at("2025-09-01"), new_time, settings=SMALL)

@@ -51,6 +51,34 @@ def test_spend_regressor(spark, data_dir, folder):
     assert model.forest.getNumTrees == 100 and "avg_tx_amount_30d" not in model.predictors
 
 
+def test_retraining_and_promotion(spark, data_dir, folder):
+    result = models.retrain_and_promote(spark, str(data_dir), output=folder.path)
+    targets = f"""
+        SELECT entity_id, feature_value AS actual FROM {known_values("2025-11-01")}
+        WHERE feature_name = 'avg_tx_amount_30d'
+    """
+    assert_matches_sql(result.select("entity_id", "actual"), targets, data_dir)
+    rows = result.toPandas()
+    train, test = sides(rows)
+    old, new = test.old_prediction, test.new_prediction
+    assert max(error_ratio(test.actual, guess, train.actual.mean()) for guess in (old, new)) <= 0.6
+    assert rows.new_prediction.mean() >= 1.03 * rows.old_prediction.mean()
+    errors = [math.sqrt(((test.actual - guess) ** 2).mean()) for guess in (old, new)]
+    assert set(rows.promoted) == {errors[1] < errors[0]}
+    saved = (folder / "models" / "promoted_regressor").versions()
+    assert [(v / "report.json").read_json()["test_rmse"] for v in saved] == pytest.approx(errors)
+
+
+def test_target_and_test_share_can_be_chosen(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    result = models.train_spend_regressor(
+        spark, str(data_dir), target="tx_count_30d", test_share=0.5, seed=1
+    )
+    targets = f"SELECT entity_id, tx_count_30d AS actual FROM {CURRENT} WHERE actual NOT NULL"
+    assert_matches_sql(result.drop("split", "prediction"), targets, data_dir)
+    assert result.where("split = 'test'").count() == math.ceil(result.count() / 2)
+
+
 def test_high_value_classifier(spark, data_dir):
     result = models.train_high_value_classifier(spark, str(data_dir))
     labels = f"""

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from featureloom.learning.fallbacks import with_noisy_target, with_value_class
-from featureloom.learning.selection import eliminate_recursively, lasso_weights
+from featureloom.learning.selection import Covariances, eliminate_recursively, lasso_weights
 from featureloom.plans import selection, serving_sql
 from featureloom.plans.selection import LINEAR_PREDICTORS
 from tests.shop import VECTORS
@@ -115,3 +115,9 @@ def test_id_features_are_sorted_positions_and_stable_even_hashes(spark, data_roo
     assert max(Counter(hashes.values()).values()) <= 10 + len(hashes) / 500
     shared = [row for row in small if row.entity_id in hashes]
     assert shared and all(hashes[row.entity_id] == row.entity_id_hash for row in shared)
+
+
+def test_a_lasso_that_does_not_converge_says_so():
+    nearly_collinear = Covariances(np.array([[1, 1 - 1e-9], [1 - 1e-9, 1]]), np.array([1.0, 2.0]))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        nearly_collinear.lasso(0.1)

@@ -40,11 +40,18 @@ def test_the_choice_depends_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_leftover_places_go_to_the_largest_remainders(spark):
-    assert apportion({1: 14, 2: 8, 3: 3}, 5) == {1: 3, 2: 2, 3: 0}
+    classes = frame(spark, "name int, size long", [(1, 14), (2, 8), (3, 3)])
+    assert_same_rows(apportion(classes, "name", 5, 25, 3), [(1, 14, 3), (2, 8, 2), (3, 3, 0)])
     split = train_test_split(labelled(spark, "a" * 14 + "b" * 9 + "c" * 2), "id", stratify="label")
     assert Counter(row.label for row in held_out(split)) == {"a": 3, "b": 2}
 
 
+def test_very_many_classes_each_get_their_share(spark):
+    rows = spark.range(1_200_000).selectExpr("id", "id % 240000 AS label")
+    test = train_test_split(rows, "id", stratify="label").where("split = 'test'")
+    assert test.selectExpr("count(*)", "count(DISTINCT label)").first() == (240_000, 240_000)
+
+
 @pytest.mark.parametrize("classes", ["aabbb", "a" * 19 + "b"], ids=["tiny test set", "lone row"])
 def test_an_impossible_stratification_gives_the_plain_split(spark, classes):
     rows = labelled(spark, classes)
