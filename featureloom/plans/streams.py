@@ -5,6 +5,7 @@ Each catches up with the files that are there and returns its table. Run again w
 ``featureloom.streaming`` also run without end.
 """
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +27,24 @@ from featureloom.streaming.runner import BATCH_BYTES, read_arrivals
 from featureloom.streaming.scoring import RequestScorer
 from featureloom.streaming.windows import ALLOWED_LATENESS, ClosingWindows, WindowTable
 
+logger = logging.getLogger(__name__)
+
 
 def stream_refresh_features(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Keep a store current from deliveries, and return each touched customer's last refresh.
 
     Ids that are missing or already stored are dropped, so a delivery that is sent again changes
-    nothing. A new store first takes over the existing transactions.
+    nothing. A new store first takes over the existing transactions. If each delivery is one file,
+    ``batch_bytes`` lets a backlog be worked off in parts of that size.
     """
     store = FeatureStore(spark, output_folder(spark, output).path)
     store.create()
     history = spread(read_dataset(spark, data_dir, "customer_transactions"))
     store.seed_transactions(history)
     store.extend_cleaned()
-    whole_deliveries = _arrivals(spark, data_dir, "transaction_batches", batch_bytes=None)
+    whole_deliveries = _arrivals(spark, data_dir, "transaction_batches", batch_bytes)
     keep_store_current(whole_deliveries, store).awaitTermination()
     newest = latest_versions(store.log.read().where(F.col("source") == LIVE_SOURCE))
     return pivot_features(newest, ACTIVITY_FEATURES, keys=["entity_id", "feature_ts"])
@@ -78,20 +82,23 @@ def stream_watermarked_features(
     output: str | None = None,
     window_hours: float = 24.0,
     lateness_hours: float = 48.0,
-    replay: bool = True,
+    clock_skew_hours: float = 1.0,
 ) -> DataFrame:
     """Each customer's event-time windows, emitted once when the watermark closes them.
 
-    The recorded deliveries are replayed in their order of arrival, so that rows behind the
-    watermark are dropped as they would have been. Turn ``replay`` off to follow a live folder.
+    The watermark moves after every micro-batch, and later rows for a closed window are dropped.
+    Rows dated over ``clock_skew_hours`` after their delivery, or without a customer or time, are
+    kept for ``ClosingWindows.set_aside``.
     """
-    folder = output_folder(spark, output) / "closing_windows"
-    length, lateness = timedelta(hours=window_hours), timedelta(hours=lateness_hours)
-    windows = ClosingWindows(folder, length, lateness=lateness)
-    if replay:
-        windows.replay(read_dataset(spark, data_dir, "transaction_batches"))
-    else:
-        windows.follow(_arrivals(spark, data_dir, "transaction_batches")).awaitTermination()
+    windows = ClosingWindows(
+        output_folder(spark, output) / "closing_windows",
+        timedelta(hours=window_hours),
+        lateness=timedelta(hours=lateness_hours),
+        clock_skew=timedelta(hours=clock_skew_hours),
+    )
+    windows.follow(_arrivals(spark, data_dir, "transaction_batches")).awaitTermination()
+    reasons = windows.set_aside().groupBy("reason").count()
+    logger.info("rows set aside so far: %s", dict(reasons.collect()))
     return windows.read()
 
 
@@ -113,18 +120,16 @@ def stream_score_requests(
     """Answer a stream of prediction requests. The first run trains and saves the model.
 
     Every request gets one answer; one for an entity without features says ``unknown_entity``.
+    Features come from the online table, which first catches up with the log's new files.
     """
-    folder = output_folder(spark, output) / "request_scorer"
-    models = folder / "count_regressor"
-
-    def read_log() -> DataFrame:
-        return read_dataset(spark, data_dir, "feature_store")
-
+    root = output_folder(spark, output)
+    online, models = OnlineTable(root / "online_store"), root / "request_scorer" / "count_regressor"
+    online.follow(_arrivals(spark, data_dir, "feature_store")).awaitTermination()
     if not models.versions():
-        trainer = ModelTrainer(read_log(), [MEAN_AMOUNT, *COUNT_FEATURES])
+        trainer = ModelTrainer(online.read(), [MEAN_AMOUNT, *COUNT_FEATURES])
         trainer.train_regression_model().save(models)
-    scorer = RequestScorer(folder, models)
-    scorer.follow(_arrivals(spark, data_dir, "label_events"), read_log).awaitTermination()
+    scorer = RequestScorer(root / "request_scorer", models)
+    scorer.follow(_arrivals(spark, data_dir, "label_events"), online.read).awaitTermination()
     return scorer.answers.read()
 
 

@@ -47,17 +47,12 @@ SLIDING_WINDOWS = f"""
 
 CLOSED_DAILY_WINDOWS = f"""
     WITH credible AS (
-        SELECT *, ceil(epoch_us(received_at) / 43200e6) AS turn FROM transaction_batches
-        WHERE customer_id IS NOT NULL AND transaction_ts <= received_at
-    ), watermarks AS (
-        SELECT turn,
-               max(max(transaction_ts)) OVER earlier_turns - INTERVAL 48 HOUR AS on_arrival,
-               max(max(transaction_ts)) OVER () - INTERVAL 48 HOUR AS at_the_end
-        FROM credible GROUP BY turn
-        WINDOW earlier_turns AS (ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        SELECT *, max(transaction_ts) OVER () - INTERVAL 48 HOUR AS watermark
+        FROM transaction_batches
+        WHERE customer_id IS NOT NULL AND transaction_ts <= received_at + INTERVAL 1 HOUR
     )
-    SELECT {_DAILY_WINDOW_COLUMNS} FROM credible JOIN watermarks USING (turn)
-    WHERE window_end > coalesce(on_arrival, TIMESTAMP '1970-01-01') AND window_end <= at_the_end
+    SELECT {_DAILY_WINDOW_COLUMNS} FROM credible
+    WHERE window_end > TIMESTAMP '1970-01-01' AND window_end <= watermark
     GROUP BY customer_id, window_start
 """
 

@@ -40,7 +40,7 @@ def apply_deliveries(store: FeatureStore, deliveries: DataFrame, batch: str) ->
     _, earliest = concurrently(
         store.spark, store.extend_cleaned, lambda: accepted.agg(F.min("received_at")).first()[0]
     )
-    if earliest is None or batch in store.log.batches():
+    if earliest is None or store.log.has_batch(batch):
         return
 
     earlier_batches = [name for name in store.cleaned.batches() if name != batch]

@@ -15,18 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from featureloom.functions.times import as_utc, duration, from_utc
 from featureloom.operators import activity
 from featureloom.schemas import DELIVERIES, DOUBLE, LONG, STRING, TIME, schema_of
-from featureloom.session import SHUFFLE_PARTITIONS, concurrently, session_settings, shuffle_tasks
+from featureloom.session import concurrently
 from featureloom.sources.files import Location
 from featureloom.sources.tables import Commit, KeyedTable, Table
-from featureloom.streaming.replay import Replay
 from featureloom.streaming.runner import configured_writer, start_stream
 
 ALLOWED_LATENESS = timedelta(hours=48)
+ALLOWED_CLOCK_SKEW = timedelta(hours=1)
 
-_ROWS_PER_STATE_TASK = 25_000
 _WINDOW = schema_of(customer_id=STRING, window_start=TIME, window_end=TIME)
 _WINDOW_TALLIES = schema_of(_WINDOW, amount_sum=DOUBLE, tx_count=LONG, high_value_tx_count=LONG)
 _WINDOW_FEATURES = schema_of(_WINDOW, avg_tx_amount=DOUBLE, tx_count=LONG, high_value_tx_count=LONG)
+_SET_ASIDE = schema_of(DELIVERIES, reason=STRING)
+_OUTCOMES = schema_of(closed=_WINDOW_FEATURES, set_aside=_SET_ASIDE, kind=STRING)
 
 
 class WindowTable:
@@ -76,6 +77,10 @@ class ClosingWindows:
 
     A window closes when the newest transaction is ``lateness`` past its end. Its state is then
     freed, and rows that still arrive for it are dropped. Windows tumble unless ``slide`` is given.
+
+    One wrong clock could push the watermark ahead and close every window early. Rows dated more
+    than ``clock_skew`` after their own delivery are therefore set aside and stored, as are those
+    without a customer or a time.
     """
 
     def __init__(
@@ -84,51 +89,61 @@ class ClosingWindows:
         length: timedelta,
         slide: timedelta | None = None,
         lateness: timedelta = ALLOWED_LATENESS,
+        clock_skew: timedelta = ALLOWED_CLOCK_SKEW,
     ):
         self.location = location
         self.length = length
         self.slide = slide or length
         self.lateness = lateness
-        self._closed = location / "closed_windows"
+        self.clock_skew = clock_skew
+        self._outcomes = location / "outcomes"
 
-    def follow(
-        self, deliveries: DataFrame, interval: str | None = None, state_tasks: int | None = None
-    ) -> StreamingQuery:
-        """Append the windows of a stream as they close.
+    def follow(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Append the windows of a stream as they close, and the rows that it sets aside.
 
-        Rows dated after their own delivery are left out: one wrong clock would otherwise push the
-        watermark ahead and close every window early. The first start divides the state among
-        ``state_tasks`` for good, by default as many as a shuffle has.
+        Both go to one sink, so that they are committed together. The first start divides the state
+        among the session's shuffle tasks for good.
         """
-        credible = activity.attributable(deliveries).where(
-            F.col("transaction_ts") <= F.col("received_at")
+        time = F.col("transaction_ts")
+        reason = (
+            F.when(F.isnull("customer_id"), "no_customer")
+            .when(time.isNull(), "no_time")
+            .when(time > F.col("received_at") + duration(self.clock_skew), "wrong_clock")
+        )
+        judged = deliveries.select(*DELIVERIES.names, reason.alias("reason"))
+        outcomes = _outcome(self._closed(judged.where(F.isnull("reason"))), "closed").unionByName(
+            _outcome(judged.where(F.isnotnull("reason")), "set_aside"), allowMissingColumns=True
         )
+        writer = configured_writer(outcomes, self.location / "_checkpoint", interval)
+        return writer.partitionBy("kind").start(self._outcomes.path, format="parquet")
+
+    def read(self) -> DataFrame:
+        """The features of every window that has closed."""
+        return self._read("closed")
+
+    def set_aside(self) -> DataFrame:
+        """The rows that no window could take, with the ``reason``."""
+        return self._read("set_aside")
+
+    def _closed(self, credible: DataFrame) -> DataFrame:
         tallied = credible.select(
             "customer_id", as_utc("transaction_ts").alias("event_time"), *activity.tallies()
         ).withWatermark("event_time", _seconds(self.lateness))
         window = F.window("event_time", _seconds(self.length), _seconds(self.slide))
-        closed = activity.add_up(tallied, ["customer_id", window]).select(
+        return activity.add_up(tallied, ["customer_id", window]).select(
             "customer_id",
             from_utc("window.start").alias("window_start"),
             from_utc("window.end").alias("window_end"),
             *activity.features(suffix=""),
         )
-        writer = configured_writer(closed, self.location / "_checkpoint", interval)
-        spark = self.location.spark
-        tasks = state_tasks or shuffle_tasks(spark)
-        with session_settings(spark, {SHUFFLE_PARTITIONS: str(tasks)}):
-            return writer.outputMode("append").start(self._closed.path, format="parquet")
-
-    def replay(self, recorded: DataFrame) -> None:
-        """Stream recorded deliveries in their order of arrival, and wait until all are handled."""
-        replay = Replay(self.location / "replay")
-        needed = recorded.count() // _ROWS_PER_STATE_TASK + 2
-        tasks = min(needed, shuffle_tasks(self.location.spark))
-        replay.feed(self.follow(replay.prepare(recorded), "0 seconds", tasks))
 
-    def read(self) -> DataFrame:
-        """The features of every window that has closed."""
-        return self.location.spark.read.schema(_WINDOW_FEATURES).parquet(self._closed.path)
+    def _read(self, kind: str) -> DataFrame:
+        outcomes = self.location.spark.read.schema(_OUTCOMES).parquet(self._outcomes.path)
+        return outcomes.where(F.col("kind") == kind).select(f"{kind}.*")
+
+
+def _outcome(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.select(F.struct("*").alias(kind), F.lit(kind).alias("kind"))
 
 
 def _seconds(length: timedelta) -> str:

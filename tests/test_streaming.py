@@ -1,15 +1,13 @@
 """Streams give the same tables however their input is cut into batches, replayed or resumed."""
 
 from datetime import timedelta
-from itertools import count
 from shutil import copytree
-from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from featureloom import FeatureStore, Location
+from featureloom import FeatureStore
 from featureloom.plans import streams
 from featureloom.schemas import DATASETS, DELIVERIES, FEATURE_LOG
 from featureloom.streaming.online import OnlineTable
@@ -18,7 +16,6 @@ from featureloom.streaming.runner import read_arrivals, start_stream
 from featureloom.streaming.windows import ClosingWindows, WindowTable
 from tests.stated_jobs import STATED_JOBS
 from tests.support import (
-    Stopped,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -117,18 +114,21 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, folder):
     assert_matches_sql(table.read(), STATED_JOBS[streams.stream_online_store], awkward_dir)
 
 
-def test_a_replay_resumes_with_the_turn_at_which_it_stopped(spark, awkward_dir, folder):
-    job, move_to, moves = streams.stream_watermarked_features, Location.move_to, count()
-
-    def move_or_stop(source, target):
-        if next(moves) == 3:
-            raise Stopped
-        move_to(source, target)
-
-    with patch.object(Location, "move_to", move_or_stop), pytest.raises(Stopped):
-        job(spark, str(awkward_dir), output=folder.path)
-    result = job(spark, str(awkward_dir), output=folder.path)
-    assert_matches_sql(result, STATED_JOBS[job], awkward_dir)
+def test_the_watermarked_job_follows_its_folder_and_stores_odd_rows(spark, tmp_path, folder):
+    def deliver(*rows):
+        write_parquet(tmp_path / "transaction_batches.parquet" / rows[0][0], DELIVERIES, rows)
+        return streams.stream_watermarked_features(spark, str(tmp_path), output=folder.path)
+
+    wrong_clock = delivered("t3", "2030-01-01", 1.0, "2025-10-05")
+    anonymous = delivered("t4", "2025-10-04", 1.0, "2025-10-05", customer=None)
+    slightly_ahead = delivered("t2", "2025-10-05 00:00:01", 200.0, "2025-10-05")
+    closed = [("a", at("2025-10-01"), at("2025-10-02"), 10.0, 1, 0)]
+    first = delivered("t1", "2025-10-01", 10.0, "2025-10-05")
+    assert_same_rows(deliver(first, slightly_ahead, wrong_clock, anonymous), closed)
+    closed.append(("a", at("2025-10-05"), at("2025-10-06"), 200.0, 1, 1))
+    assert_same_rows(deliver(delivered("t5", "2025-10-09", 5.0, "2025-10-09")), closed)
+    set_aside = ClosingWindows(folder / "closing_windows", DAY).set_aside()
+    assert_same_rows(set_aside, [(*wrong_clock, "wrong_clock"), (*anonymous, "no_customer")])
 
 
 def test_the_online_table_can_be_read_while_its_stream_runs(spark, tmp_path, folder):
