@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import by_position
 from featureloom.functions.times import duration
 from featureloom.operators.serving import only_features
 from featureloom.operators.timeline import Timeline, running_max
 from featureloom.operators.versions import VERSION_ORDER, identified, version
 from featureloom.sources.datasets import collect_small
 
+# Training sees a version from when it holds; serving also needs it to have been written.
+_TRAINED, _SERVED = 0, 1
+
 
 def join_as_of(
     labels: DataFrame,
@@ -32,45 +33,9 @@ def join_as_of(
     Labels and versions are merged into one timeline per entity, along which the newest version so
     far is carried. The work grows with their sum, where a range join would grow with their product.
     """
-    dated = only_features(identified(log), names).where(F.isnotnull("feature_ts"))
-    available_at = F.col("feature_ts")
-    if as_served:
-        dated = dated.where(F.isnotnull("created_at"))
-        available_at = F.greatest("feature_ts", "created_at")
-    versions = dated.select(
-        "entity_id",
-        available_at.alias("at"),
-        F.lit(False).alias("is_label"),
-        F.array_position(F.lit(list(names)), F.col("feature_name")).alias("feature_no"),
-        *VERSION_ORDER,
-    )
-    probes = labels.select(
-        "entity_id",
-        F.col(time).alias("at"),
-        F.lit(True).alias("is_label"),
-        F.struct("*").alias("label"),
-    )
-    events = probes.unionByName(versions, allowMissingColumns=True)
-
-    slots = {name: f"newest_{number}" for number, name in enumerate(names, 1)}
-    folds = {
-        slot: running_max(F.when(F.col("feature_no") == number, version()))
-        for number, slot in enumerate(slots.values(), 1)
-    }
-
-    def served(name: str) -> Column:
-        newest = F.col(slots[name])
-        if name not in (ttl or {}):
-            return newest["feature_value"]
-        fresh = newest["feature_ts"] >= F.col("at") - duration(ttl[name])
-        return F.when(fresh, newest["feature_value"])
-
-    timeline = Timeline.plan(events, ["entity_id"], ["at", "is_label"])
-    return (
-        timeline.accumulate(events, folds)
-        .where("is_label")
-        .select("label.*", *(served(name).alias(name) for name in names))
-    )
+    view = _SERVED if as_served else _TRAINED
+    values = (_value(view, names, name, ttl).alias(name) for name in names)
+    return _carry_versions(labels, log, names, time, [view]).select("label.*", *values)
 
 
 def serving_skew(
@@ -79,20 +44,19 @@ def serving_skew(
     """Per feature, how often training sees another value for a label than serving could return.
 
     They differ where a version was written late, corrected afterwards or had expired. A model
-    trained on such values meets others in production. ``label_id`` must be unique.
+    trained on such values meets others in production. Both views share one timeline.
     """
-
-    def values(view: str, **options: Any) -> DataFrame:
-        probes = labels.select("label_id", "entity_id", "label_ts")
-        joined = join_as_of(probes, log, names, **options)
-        rows, columns = by_position(joined)
-        vector = F.array(*(columns[name] for name in names))
-        return rows.select(columns["label_id"].alias("label_id"), vector.alias(view))
-
-    both = values("trained").join(values("served", as_served=True, ttl=ttl), "label_id")
-    pairs = both.withColumn("feature_name", F.lit(list(names))).select(
-        F.inline(F.arrays_zip("feature_name", "trained", "served"))
+    probes = labels.select("entity_id", "label_ts")
+    compared = (
+        F.struct(
+            F.lit(name).alias("feature_name"),
+            _value(_TRAINED, names, name).alias("trained"),
+            _value(_SERVED, names, name, ttl).alias("served"),
+        )
+        for name in names
     )
+    carried = _carry_versions(probes, log, names, "label_ts", [_TRAINED, _SERVED])
+    pairs = carried.select(F.inline(F.array(*compared)))
     trained, served = F.col("trained"), F.col("served")
     return pairs.groupBy("feature_name").agg(
         F.count("*").alias("label_count"),
@@ -107,3 +71,47 @@ def times_to_live(definitions: DataFrame, names: Sequence[str]) -> dict[str, tim
     limited = only_features(definitions, names).select("feature_name", "ttl_hours").dropna()
     rows = collect_small(limited, len(names), "definitions of the requested features")
     return {name: timedelta(hours=hours) for name, hours in rows}
+
+
+def _carry_versions(
+    labels: DataFrame, log: DataFrame, names: Sequence[str], time: str, views: Sequence[int]
+) -> DataFrame:
+    """Each ``label`` with the newest version so far of every feature in every view."""
+    written_at = F.when(F.isnotnull("created_at"), F.greatest("feature_ts", "created_at"))
+    available_at = {_TRAINED: F.col("feature_ts"), _SERVED: written_at}
+    arrivals = (F.struct(F.lit(v).alias("view"), available_at[v].alias("at")) for v in views)
+    dated = only_features(identified(log), names).where(F.isnotnull("feature_ts"))
+    versions = dated.select(
+        "entity_id",
+        F.inline(F.array(*arrivals)),
+        F.lit(False).alias("is_label"),
+        F.array_position(F.lit(list(names)), F.col("feature_name")).alias("feature_no"),
+        *VERSION_ORDER,
+    )
+    probes = labels.select(
+        "entity_id",
+        F.col(time).alias("at"),
+        F.lit(True).alias("is_label"),
+        F.struct("*").alias("label"),
+    )
+    events = probes.unionByName(versions.where(F.isnotnull("at")), allowMissingColumns=True)
+    folds = {
+        f"newest_{view}_{number}": running_max(
+            F.when((F.col("view") == view) & (F.col("feature_no") == number), version())
+        )
+        for view in views
+        for number in range(1, len(names) + 1)
+    }
+    timeline = Timeline.plan(events, ["entity_id"], ["at", "is_label"])
+    return timeline.accumulate(events, folds).where("is_label")
+
+
+def _value(
+    view: int, names: Sequence[str], name: str, ttl: Mapping[str, timedelta] | None = None
+) -> Column:
+    """A feature's value in a row of ``_carry_versions``, unless it has outlived its ``ttl``."""
+    newest = F.col(f"newest_{view}_{names.index(name) + 1}")
+    if name not in (ttl or {}):
+        return newest["feature_value"]
+    is_fresh = newest["feature_ts"] >= F.col("at") - duration(ttl[name])
+    return F.when(is_fresh, newest["feature_value"])

@@ -1,6 +1,6 @@
 """Features from the sales ledger. Repeated rows count, and so do returns, with their sign."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,9 +91,16 @@ def category_summary(sales: DataFrame, categories: Sequence[str] = CATEGORIES) -
     return sales.groupBy("customer_id").agg(*(c.alias(name) for name, c in aggregates.items()))
 
 
-def spend_profile(sales: DataFrame, key: str) -> DataFrame:
-    """Count, range, exact median and deviation of the amounts, and the range of dates, per key."""
-    summary = sales.groupBy(key).agg(
+def spend_profile(sales: DataFrame, groupings: Mapping[str, str]) -> DataFrame:
+    """Count, range, exact median and deviation of the amounts, and the range of dates, per group.
+
+    ``groupings`` maps each ``group_kind`` to the column that gives its ``group_key``. They all
+    share the same passes over the sales.
+    """
+    keys = ["group_kind", "group_key"]
+    parts = (part for kind, key in groupings.items() for part in (F.lit(kind), F.col(key)))
+    rows = sales.select(F.explode(F.create_map(*parts)).alias(*keys), "sale_amount", "sale_date")
+    summary = rows.groupBy(*keys).agg(
         F.count("*").alias("sale_count"),
         F.min("sale_amount").alias("min_amount"),
         F.max("sale_amount").alias("max_amount"),
@@ -101,9 +108,10 @@ def spend_profile(sales: DataFrame, key: str) -> DataFrame:
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
     )
-    medians = exact_quantiles(sales, [key], "sale_amount", {"median_amount": HALF})
-    return join_null_safe(summary, medians, [key]).select(
-        key,
+    size = len(groupings) * sales.count()
+    medians = exact_quantiles(rows, keys, "sale_amount", {"median_amount": HALF}, row_count=size)
+    return join_null_safe(summary, medians, keys).select(
+        *keys,
         "sale_count",
         "min_amount",
         "max_amount",

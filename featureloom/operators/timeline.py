@@ -151,24 +151,25 @@ class Timeline:
         return F.zeroifnull(cuts) + 1
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary keys, and those of hot keys if there are any."""
+        """The rows of ordinary keys, and those of hot keys if there are any.
+
+        The latter are stored, so that the several passes over them do not go back to the source.
+        """
         if not self.cuts:
             return rows, None
-        return rows.where(~self._is_hot()), rows.where(self._is_hot())
+        return rows.where(~self._is_hot()), materialize(rows.where(self._is_hot()))
 
     def accumulate(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Add a column per fold."""
-        segmented = self._segmented(rows)
+        segmented, hot = self._segmented(rows)
         result = _fold(segmented, [*self.keys, _SEGMENT], self._sort_order(), folds, frame_end=0)
         if not self.cuts:
             return result.drop(_SEGMENT)
 
         carried = {name: f"_carried_{name}" for name in folds}
         position = self._position()
-        summaries = (
-            segmented.where(self._is_hot())
-            .groupBy(*self.keys, _SEGMENT)
-            .agg(*(f.summarize(f.value, position).alias(carried[n]) for n, f in folds.items()))
+        summaries = hot.groupBy(*self.keys, _SEGMENT).agg(
+            *(f.summarize(f.value, position).alias(carried[n]) for n, f in folds.items())
         )
         across = {carried[n]: replace(f, value=F.col(carried[n])) for n, f in folds.items()}
         from_other_segments = _fold(summaries, self.keys, [F.asc(_SEGMENT)], across, frame_end=-1)
@@ -233,19 +234,20 @@ class Timeline:
             cuts=tuple(cut.position for cut in cuts),
         )
 
-    def _segmented(self, rows: DataFrame) -> DataFrame:
-        """The rows with their segment, which never decreases along a key's order."""
+    def _segmented(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All rows and the hot ones with their segment, which never falls along a key's order."""
         if len(set(self.cuts)) == len(self.cuts):
-            return self._count_cuts(rows, _SEGMENT, le)
+            segmented = self._count_cuts(rows, _SEGMENT, le)
+            return segmented, segmented.where(self._is_hot())
 
         # Rows that tie in the order are interchangeable, so a crowd of them is dealt out among
         # the segments between its cuts. The deal is random, and is stored to be read only one way.
-        ordinary, hot = self.split(rows)
+        ordinary, hot = rows.where(~self._is_hot()), rows.where(self._is_hot())
         bounded = self._count_cuts(self._count_cuts(hot, "_first", lt), "_last", le)
         choices = F.col("_last") - F.col("_first") + 1
         dealt = bounded.withColumn(_SEGMENT, F.col("_first") + (F.rand(0) * choices).cast("int"))
         stored = materialize(dealt.drop("_first", "_last"))
-        return ordinary.withColumn(_SEGMENT, F.lit(0)).union(stored)
+        return ordinary.withColumn(_SEGMENT, F.lit(0)).union(stored), stored
 
     def _count_cuts(
         self, rows: DataFrame, name: str, precedes: Callable[[Column, Column], Column]

@@ -3,12 +3,11 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featureloom.operators import purchases
 from featureloom.operators.snapshots import SNAPSHOT_FEATURES
 from featureloom.plans.defaults import CLOCK, SALES_SINCE
-from featureloom.sources.datasets import read_dataset, union_all
+from featureloom.sources.datasets import read_dataset
 from featureloom.sources.tables import Table
 from featureloom.sources.workspace import output_folder
 
@@ -59,13 +58,8 @@ def spend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Medians show typical spend where a few large sales distort the mean. ``group_kind`` tells the
     two kinds of row apart.
     """
-    sales = _sales(spark, data_dir)
-    return union_all(
-        purchases.spend_profile(sales.withColumnRenamed(key, "group_key"), "group_key").select(
-            F.lit(kind).alias("group_kind"), "*"
-        )
-        for kind, key in {"customer": "customer_id", "category": "category"}.items()
-    )
+    groupings = {"customer": "customer_id", "category": "category"}
+    return purchases.spend_profile(_sales(spark, data_dir), groupings)
 
 
 def rolling_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job whose result SQL can state returns exactly that, without cross joins or Python."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from featureloom.session import session_settings
 from tests.stated_jobs import STATED_JOBS
-from tests.support import AS_IF_LARGE, assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan
 
 every_job = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 
@@ -16,7 +17,9 @@ def compare_selected_jobs(request, spark, data_dir: Path) -> dict[object, Future
     """Run the comparisons that a fixture's tests ask for side by side; each alone idles the CPU."""
 
     def compare(job) -> None:
-        assert_matches_sql(job(spark, str(data_dir)), STATED_JOBS[job], data_dir)
+        result = job(spark, str(data_dir))
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", physical_plan(result))
+        assert_matches_sql(result, STATED_JOBS[job], data_dir)
 
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
     jobs = [test.callspec.params["job"] for test in tests]

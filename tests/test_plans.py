@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from featureloom.operators import purchases
 from featureloom.operators.cleaning import unseen_transactions
 from featureloom.operators.keyed import newest_first
-from featureloom.operators.lookup import look_up
+from featureloom.operators.lookup import likely_matches, look_up
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
-from featureloom.plans import sales, serving, transactions
+from featureloom.plans import monitoring, sales, serving, transactions
 from featureloom.schemas import DELIVERIES
-from featureloom.session import session_settings
+from featureloom.session import SHUFFLE_PARTITIONS, session_settings
 from featureloom.sources.datasets import MAX_BROADCAST_BYTES_SETTING, read_dataset
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -81,6 +81,33 @@ def test_a_small_delivery_is_looked_up_while_the_stored_ids_are_scanned(spark, d
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
 
 
+def test_a_large_delivery_narrows_the_stored_ids_before_any_shuffle(spark):
+    stored, delivered = spark.range(300_000), spark.range(0, 600_000, 20)
+    with session_settings(spark, NO_HELP_FROM_SPARK | {MAX_BROADCAST_BYTES_SETTING: "0"}):
+        narrowed = likely_matches(stored, delivered, "id")
+        assert shuffles(narrowed) == 1
+        assert 15_000 == narrowed.where("id % 20 = 0").count() > narrowed.count() - 100
+
+
+@pytest.mark.parametrize(
+    ("job", "dataset", "most"),
+    [
+        (sales.rolling_purchase_features, "sales_data", 1),
+        (sales.cumulative_sales, "sales_data", 2),
+        (sales.spend_profiles, "sales_data", 3),
+        (transactions.rolling_time_features, "customer_transactions", 1),
+        (transactions.features_at_label_time, "customer_transactions", 1),
+        (monitoring.feature_history, "feature_store", 1),
+        (monitoring.training_serving_skew, "feature_store", 2),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_scans_of_the_source_when_hot_keys_are_split(spark, data_dir, job, dataset, most):
+    with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "50", SHUFFLE_PARTITIONS: "64"}):
+        plan = physical_plan(job(spark, data_dir))
+    assert "_segment" in plan and plan.count(f"/{dataset}.parquet") <= most
+
+
 def test_only_a_small_table_is_broadcast(spark):
     rows = spark.range(10**9)
     with session_settings(spark, NO_HELP_FROM_SPARK):
