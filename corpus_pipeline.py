@@ -17,8 +17,9 @@ from featureloom.llm.toxicity import ToxicityModel
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the labelled documents and drop those judged toxic; without labels, none."""
-    model = ToxicityModel.fit(docs, jobs.training_labels(spark, sf_dir))
+    """Train on the folder's labelled documents and drop the toxic rows; without labels, none."""
+    labelled = jobs.read_table(spark, sf_dir, "documents")
+    model = ToxicityModel.fit(labelled, jobs.training_labels(spark, sf_dir))
     return model.drop_toxic(docs, jobs.TOXICITY_CUTOFF)
 
 
