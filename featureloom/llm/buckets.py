@@ -16,15 +16,17 @@ from featureloom.llm.arrays import from_binary, run_offsets, to_binary
 from featureloom.llm.shipping import ship_library
 from featureloom.session import shuffle_tasks
 
-PACKED = "bucket long, records binary"
+PACKED = "bucket int, records binary"
 
 # About how many records a task holds at a time, on either side of the shuffle.
 RECORDS_AT_ONCE = 400_000
+_LEAST_RECORDS_PER_TASK = 10_000
 
 
 def bucket_count(spark: SparkSession, records: float) -> int:
-    """How many buckets hold this many records and load all shuffle tasks evenly."""
-    return max(int(records // RECORDS_AT_ONCE) + 1, 4 * shuffle_tasks(spark))
+    """The fewest buckets that hold this many records and give every shuffle task as many."""
+    tasks = min(shuffle_tasks(spark), int(records // _LEAST_RECORDS_PER_TASK) + 1)
+    return tasks * (int(records // (tasks * RECORDS_AT_ONCE)) + 1)
 
 
 def records_of(dtype: np.dtype, count: int, **fields) -> np.ndarray:
@@ -41,7 +43,7 @@ def pack(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatc
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     offsets = run_offsets(bucket)
-    columns = [bucket[offsets[:-1]].astype(np.int64), to_binary(records.take(order), offsets)]
+    columns = [bucket[offsets[:-1]].astype(np.int32), to_binary(records.take(order), offsets)]
     return pa.record_batch(columns, names=["bucket", "records"])
 
 
@@ -73,7 +75,11 @@ def scatter(
 
 
 def per_bucket(
-    packed: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    packed: DataFrame,
+    buckets: int,
+    dtype: np.dtype,
+    work: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
     """Shuffle packed records and apply ``work`` to all records of each bucket."""
 
@@ -81,4 +87,6 @@ def per_bucket(
         records, _ = from_binary(rows["records"], dtype)
         return pa.Table.from_batches([work(records.copy())])
 
-    return packed.groupBy("bucket").applyInArrow(on_bucket, schema)
+    # Buckets are dealt out in turn. Hashing so few keys would load the tasks unevenly.
+    tasks = min(buckets, shuffle_tasks(packed.sparkSession))
+    return packed.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(on_bucket, schema)

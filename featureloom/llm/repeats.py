@@ -132,7 +132,7 @@ def _compare(
         return buckets.pack(found, np.where(found["later"], anywhere, found["name"]), count)
 
     packed = buckets.scatter(texts, _DOCUMENT, emit, combine)
-    return buckets.per_bucket(packed, _OCCURRENCE, _findings, _FINDINGS)
+    return buckets.per_bucket(packed, count, _OCCURRENCE, _findings, _FINDINGS)
 
 
 def _mark_recurrences(found: np.ndarray) -> None:

@@ -102,8 +102,9 @@ def screened_sets(texts: DataFrame, holes: Pigeonholes, width: int) -> DataFrame
                 yield _screen(batch[rows], holes, width)
 
     sightings = buckets.scatter(texts, ["doc", "text"], emit, combine)
+    tallies = "doc long, band long, shared long"
     shared = (
-        buckets.per_bucket(sightings, _SIGHTING, _count_shared, "doc long, band long, shared long")
+        buckets.per_bucket(sightings, count, _SIGHTING, _count_shared, tallies)
         .groupBy("doc", "band")
         .agg(F.sum("shared").alias("shared"))
         .groupBy("doc")
@@ -140,12 +141,12 @@ def probe_plans(sets: DataFrame, holes: Pigeonholes) -> DataFrame:
         return buckets.pack(entries[meets], scramble(entries["doc"][meets]), count)
 
     by_key = buckets.scatter(sets, ["doc"], emit, combine)
-    by_doc = buckets.per_bucket(by_key, _ENTRY, measure_lists, buckets.PACKED)
+    by_doc = buckets.per_bucket(by_key, count, _ENTRY, measure_lists, buckets.PACKED)
     schema = (
         "doc long, band long, size long, probes array<long>, entries array<long>, "
         "longest long, typicality double"
     )
-    return stored(buckets.per_bucket(by_doc, _ENTRY, partial(_plan, holes=holes), schema))
+    return stored(buckets.per_bucket(by_doc, count, _ENTRY, partial(_plan, holes=holes), schema))
 
 
 def _filled_subsets(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> np.ndarray:
