@@ -29,12 +29,14 @@ from featureloom.llm.arrays import (
     covered,
     from_lists,
     offsets_of,
+    ranges,
     repeated,
     rows_of,
     run_offsets,
     scramble,
     sequence_hashes,
     to_binary,
+    to_lists,
 )
 from featureloom.llm.frames import boxed, id_of, stored, text_of, total, unboxed
 from featureloom.llm.recompression import Level, rounds
@@ -53,7 +55,12 @@ _OCCURRENCE = np.dtype(
         ("start", "i4"),
     ]
 )
-_FINDINGS = "doc long, variant int, start int, windows int, proven boolean"
+
+# Consecutive windows of a document that are proven or suspected to be repeats.
+_FINDING = np.dtype(
+    [("doc", "i8"), ("variant", "i4"), ("proven", "?"), ("windows", "i4"), ("start", "i4")]
+)
+_FINDINGS = "doc long, variant int, findings array<struct<start int, windows int, proven boolean>>"
 _DOCUMENT = ["doc", "variant"]
 
 _LONG_SYMBOL_WINDOWS = 3
@@ -76,7 +83,7 @@ def remove_repeats(
     without an id take no part and are unchanged. Rows with the same id and text are one document
     and get the same result; different texts under one id are ordered by a hash.
     """
-    repeats = _per_document(_repeated_windows(docs, window, id_col, text_col))
+    repeats = _repeated_windows(docs, window, id_col, text_col)
     rows = boxed(docs, **_identity(id_col, text_col))
     rows = rows.join(repeats.hint("shuffle_hash"), _DOCUMENT, "left")
 
@@ -95,7 +102,7 @@ def _identity(id_col: str, text_col: str) -> dict[str, Column]:
 
 
 def _repeated_windows(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """Findings that together list exactly the windows that are repeats."""
+    """Per document with repeats, the ``findings`` that together list exactly those windows."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = boxed(docs, **_identity(id_col, text_col), text=text_of(text_col)).drop("row")
@@ -104,22 +111,20 @@ def _repeated_windows(docs: DataFrame, window: int, id_col: str, text_col: str)
     expected = total(texts, F.octet_length("text")) / _TEXT_BYTES_PER_OCCURRENCE
     symbols = stored(_compare(texts, partial(_symbol_occurrences, window=window), expected))
 
-    suspects = texts.join(_per_document(symbols).hint("shuffle_hash"), _DOCUMENT)
-    expected = total(symbols.where(~F.col("proven")), F.col("windows"))
+    unproven = F.filter("findings", lambda finding: ~finding["proven"])["windows"]
+    suspected = F.aggregate(unproven, F.lit(0), lambda so_far, windows: so_far + windows)
+    suspects = texts.join(symbols.where(suspected > 0).hint("shuffle_hash"), _DOCUMENT)
+    expected = total(symbols, suspected)
     windows = stored(_compare(suspects, partial(_window_occurrences, window=window), expected))
-    return symbols.where("proven").unionByName(windows)
 
-
-def _per_document(findings: DataFrame) -> DataFrame:
-    """A row per document with its findings, whose number its own length bounds."""
-    finding = F.struct("start", "windows", "proven")
-    return findings.groupBy(*_DOCUMENT).agg(F.collect_set(finding).alias("findings"))
+    proven = F.filter(F.flatten(F.collect_list("findings")), lambda finding: finding["proven"])
+    return symbols.unionByName(windows).groupBy(*_DOCUMENT).agg(proven.alias("findings"))
 
 
 def _compare(
     texts: DataFrame, occurrences: Callable[[pa.RecordBatch], np.ndarray], expected: float
 ) -> DataFrame:
-    """One round: bring equal names together, and report shared anchors and proven repeats."""
+    """One round: bring equal names together, and list each document's suspects and repeats."""
     count = buckets.bucket_count(texts.sparkSession, expected)
 
     def emit(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -131,8 +136,13 @@ def _compare(
         anywhere = scramble(np.arange(len(found)) // 64 + found["doc"])
         return buckets.pack(found, np.where(found["later"], anywhere, found["name"]), count)
 
-    packed = buckets.scatter(texts, _DOCUMENT, emit, combine)
-    return buckets.per_bucket(packed, count, _OCCURRENCE, _findings, _FINDINGS)
+    def report(found: np.ndarray) -> pa.RecordBatch:
+        findings = _findings(found)
+        return buckets.pack(findings, scramble(findings["doc"]), count)
+
+    by_name = buckets.scatter(texts, _DOCUMENT, emit, combine)
+    by_doc = buckets.per_bucket(by_name, count, _OCCURRENCE, report, buckets.PACKED)
+    return buckets.per_bucket(by_doc, count, _FINDING, _per_document, _FINDINGS)
 
 
 def _mark_recurrences(found: np.ndarray) -> None:
@@ -149,11 +159,33 @@ def _mark_recurrences(found: np.ndarray) -> None:
     found["shared"][tied[order]] |= later[last]
 
 
-def _findings(found: np.ndarray) -> pa.RecordBatch:
+def _findings(found: np.ndarray) -> np.ndarray:
     _mark_recurrences(found)
     found = found[np.where(found["check"] == 0, found["shared"], found["later"])]
-    columns = {name: found[name].copy() for name in ("doc", "variant", "start", "windows")}
-    return pa.record_batch(columns | {"proven": found["check"] != 0})
+    fields = {name: found[name] for name in ("doc", "variant", "start", "windows")}
+    return buckets.records_of(_FINDING, len(found), proven=found["check"] != 0, **fields)
+
+
+def _per_document(findings: np.ndarray) -> pa.RecordBatch:
+    """A row per document, with its findings merged into disjoint ones. Proof beats suspicion."""
+    doc, variant, proven = (np.tile(findings[name], 2) for name in ("doc", "variant", "proven"))
+    position = np.concatenate([findings["start"], findings["start"] + findings["windows"]])
+    order = np.lexsort([position, variant, doc])
+    change = np.repeat([1, -1], len(findings))[order]
+
+    # After the last event at a position, the windows from there on are clean, suspected or proven.
+    last = run_offsets(doc[order], variant[order], position[order])[1:] - 1
+    state = (np.sign(np.cumsum(change)) + np.sign(np.cumsum(change * proven[order])))[last]
+    turns = run_offsets(state)[:-1]
+    state, events = state[turns], order[last[turns]]
+    opening = np.flatnonzero(state)
+    first, end = events[opening], events[opening + 1]
+    fields = [position[first], position[end] - position[first], state[opening] == 2]
+    merged = pa.StructArray.from_arrays(fields, ["start", "windows", "proven"])
+
+    rows = run_offsets(doc[first], variant[first])
+    identity = {"doc": doc[first[rows[:-1]]], "variant": variant[first[rows[:-1]]]}
+    return pa.record_batch(identity | {"findings": to_lists(merged, np.diff(rows))})
 
 
 def _occurrences(
@@ -214,8 +246,7 @@ def _window_occurrences(batch: pa.RecordBatch, window: int) -> np.ndarray:
     """The windows of some texts that have a shared anchor and lie in no repeated long symbol."""
     words = Words(batch["text"])
     first, end, proven = _window_ranges(words, batch["findings"])
-    suspected = covered(first[~proven], end[~proven], len(words))
-    starts = np.flatnonzero(suspected & ~covered(first[proven], end[proven], len(words)))
+    starts = ranges(first, (end - first) * ~proven)
     name, check = (sequence_hashes(words.hashes(seed), starts, starts + window) for seed in (0, 1))
     return _occurrences(batch, words, starts, name=name, check=check | 1, windows=1)
 
