@@ -60,7 +60,7 @@ def test_neighbours_have_high_recall(spark, data_root):
         for query in range(0, len(vectors), jobs.QUERY_ID_STEP)
         for other in np.argsort(np.linalg.norm(vectors - vectors[query], axis=1))[1:11]
     }
-    found = {(row.query_id, row.vec_id) for row in jobs.search_neighbours(spark, data_dir).collect()}
+    found = set(jobs.search_neighbours(spark, data_dir).select("query_id", "vec_id").collect())
     assert len(found) == len(nearest) and len(found & nearest) >= 0.95 * len(nearest)
 
 
@@ -104,7 +104,10 @@ def test_each_stage_takes_effect_and_the_pipeline_packs_the_outcome(spark, corpu
 
 @pytest.mark.parametrize(
     ("rows", "counts"),
-    [([], [0] * 5), ([*enumerate(ODD_TEXTS, -20), (None, "a"), (-1, "b"), (-1, "b")], [10, 9, 9, 5, 5])],
+    [
+        ([], [0] * 5),
+        ([*enumerate(ODD_TEXTS, -20), (None, "a"), (-1, "b"), (-1, "b")], [10, 9, 9, 5, 5]),
+    ],
     ids=["empty", "odd"],
 )
 def test_stages_accept_odd_rows_and_empty_tables(spark, corpus_dir, rows, counts):

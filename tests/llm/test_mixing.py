@@ -4,7 +4,6 @@ from collections import Counter
 from fractions import Fraction
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from featureloom.llm.mixing import Mix, capped_targets, cheapest_flow

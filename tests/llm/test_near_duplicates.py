@@ -30,7 +30,7 @@ def least_reachable(nodes, links) -> dict[int, int]:
 
 
 def related_texts(rng) -> list[str | None]:
-    """Families of edited, cut and chained copies, with similarities on both sides of the threshold."""
+    """Families of edited, cut and chained copies, on both sides of the threshold."""
     texts = []
     for length, members in [(3, 4), (7, 8), (12, 10), (36, 12), (68, 90), (135, 25), (600, 8)]:
         family = [prose(rng, length)]
@@ -38,7 +38,8 @@ def related_texts(rng) -> list[str | None]:
             words = list(rng.choice([family[0], family[0], rng.choice(family)]))
             for _ in range(rng.randrange(2 + length // 40)):
                 words[rng.randrange(len(words))] = prose(rng, 1)[0]
-            family.append(rng.choice([words, words, words[: len(words) * 4 // 5 + 1], words + ["x"]]))
+            shortened = words[: len(words) * 4 // 5 + 1]
+            family.append(rng.choice([words, words, shortened, words + ["x"]]))
         texts += [rng.choice([str, str.upper])(" ".join(words)) for words in family]
     texts += [" ".join(prose(rng, rng.randrange(40), vocabulary=3)) for _ in range(40)]
     texts += [" ".join(prose(rng, 200)) for _ in range(20)] + 2 * ODD_TEXTS
@@ -58,7 +59,8 @@ def assert_join_is_exact(spark, texts, threshold: float, width: int) -> None:
     component = least_reachable(range(len(sets)), links)
 
     join = JaccardJoin.of(documents(spark, enumerate(texts)), threshold, width, block_weight=3_000)
-    assert_same_rows(join.groups(), [(d, len(sets[d]), component[d], classes[d]) for d in component])
+    groups = [(doc, len(sets[doc]), component[doc], classes[doc]) for doc in component]
+    assert_same_rows(join.groups(), groups)
     between_classes = [pair for pair in links if all(classes[end] == end for end in pair)]
     assert_same_rows(join.links(), [(*pair, float(similarity[pair])) for pair in between_classes])
 

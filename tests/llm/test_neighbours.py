@@ -49,7 +49,8 @@ def test_recall_against_brute_force_across_shards_and_blocks(spark):
 
 
 def test_ties_repeated_ids_and_unusable_vectors(spark):
-    usable = [(0, [1, 0]), (0, [1, 0]), (7, [1, 0]), (3, [1, 0]), (3, [9, 9]), (5, [1, 2]), (8, [1, -2])]
+    usable = [(0, [1, 0]), (0, [1, 0]), (7, [1, 0]), (3, [1, 0]), (3, [9, 9])]
+    usable += [(5, [1, 2]), (8, [1, -2])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 0], [1, 0, 0]]
     rows = frame(spark, EMBEDDINGS, [*usable, (None, [1, 0]), *enumerate(unusable, start=10)])
     rows = with_clashing_columns(rows)

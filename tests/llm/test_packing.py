@@ -18,7 +18,8 @@ from featureloom.session import SHUFFLE_PARTITIONS, session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_same_rows
 
-PIECES = [*" \n\n \t\r  \x85\x1c<.'7é😀語", "the", "'s", "ing", "<|endoftext|>"]
+PIECES = [*" \n\n \t\r\xa0\u2003\x85\x1c<.'7é😀語", "the", "'s", "ing", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def ids_of(definition):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=5))
+@given(st.lists(st.none() | TEXT, max_size=5))
 def test_encoding_by_chunks_gives_the_tokenizers_ids(definition, ids_of, texts):
     ids, offsets = encoder_for(definition).encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
@@ -55,8 +56,11 @@ def test_the_closed_form_equals_a_sequential_round_robin(rng):
             room = min(schedule.length, sum(left))
             for turn, share in enumerate(schedule.shares):
                 deficits[turn] += room * Fraction(share, 2**31)
-                taken = min(max(math.floor(deficits[turn]), room - sum(left[turn + 1 :])), left[turn])
-                deficits[turn], left[turn], room = deficits[turn] - taken, left[turn] - taken, room - taken
+                beyond_the_others = room - sum(left[turn + 1 :])
+                taken = min(max(math.floor(deficits[turn]), beyond_the_others), left[turn])
+                deficits[turn] -= taken
+                left[turn] -= taken
+                room -= taken
             turns = np.arange(len(totals))
             closed_form, _ = schedule.taken(turns, np.full_like(turns, rounds))
             assert room == 0 and (closed_form + left).tolist() == list(schedule.totals)

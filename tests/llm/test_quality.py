@@ -37,7 +37,9 @@ def test_every_labelled_document_is_in_a_pair(spark, as_if_large):
     assert {pair.loser for pair in pairs} == set(range(7))
 
 
-@pytest.mark.parametrize(("quantile", "kept"), [(0.0, 100), (0.25, 75), (0.55, 50), (0.8, 20), (1.0, 0)])
+@pytest.mark.parametrize(
+    ("quantile", "kept"), [(0.0, 100), (0.25, 75), (0.55, 50), (0.8, 20), (1.0, 0)]
+)
 def test_a_quantile_cuts_that_share_but_no_tie(spark, quantile, kept):
     strengths = [(doc, 5.0 if 50 <= doc < 60 else doc / 10) for doc in range(100)]
     scores = Ranking.of(frame(spark, "doc_id long, strength double", strengths)).scores(quantile)
@@ -54,7 +56,9 @@ def test_the_labels_choose_the_quantile_for_unlabelled_documents(spark, rng, fol
     assert scores.where(F.col("kept") != (F.col("doc_id") % 4 > 0)).count() <= 2
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (None, "a"), (0, None), (9, "b " * 10**6)]])
+@pytest.mark.parametrize(
+    "rows", [[], [*enumerate(ODD_TEXTS), (None, "a"), (0, None), (9, "b " * 10**6)]]
+)
 def test_without_labels_every_row_is_kept(spark, rows):
     features, labels = text_features(documents(spark, rows)), frame(spark, LABELS, [])
     ranking = Ranking.of(QualityRanker.fit(features, preference_pairs(labels)).strengths(features))
@@ -88,7 +92,7 @@ def test_cutoffs_are_in_force_only_where_they_are_proven_safe(spark, rules, rng)
     assert all(row.p_value <= (1 - RiskLimit().confidence) / 4 for row in certificates.values())
 
     strata = ["en", None, "code", "rare", "unseen"]
-    rows = [(int(noise > 0), noisy_text(rng, noise), stratum) for stratum in strata for noise in (0, 0.9)]
+    rows = [(bad, noisy_text(rng, 0.9 * bad), stratum) for stratum in strata for bad in (0, 1)]
     rejected = rules.apply(documents(spark, rows)).where("NOT kept")
     assert_same_rows(rejected.select("doc_id", "lang"), [(1, "en"), (1, None)])
 

@@ -41,7 +41,8 @@ def model(labelled):
 def test_unseen_texts_are_told_apart(model, rng):
     clean = [text_with(rng, []) for _ in range(200)] + ODD_TEXTS
     toxic = [text_with(rng, rng.choices(INSULTS, k=2)) for _ in range(200)]
-    assert model.probabilities(pa.array(clean)).max() < 0.5 < model.probabilities(pa.array(toxic)).min()
+    assert model.probabilities(pa.array(clean)).max() < 0.5
+    assert model.probabilities(pa.array(toxic)).min() > 0.5
 
 
 def test_unseen_misspellings_are_caught(model, rng):
@@ -72,7 +73,8 @@ def test_dropping_keeps_every_clean_row_with_its_columns(model, labelled):
 def test_training_is_repeatable_and_bounded(labelled):
     docs, labels = labelled
     settings = TrainingSettings(examples_per_label=60, max_subwords=20, steps=30)
-    first, second = (ToxicityModel.fit(d, labels, "toxic", settings) for d in (docs, docs.coalesce(1)))
+    layouts = docs, docs.coalesce(1)
+    first, second = (ToxicityModel.fit(layout, labels, "toxic", settings) for layout in layouts)
     assert first.vectors.shape == (20, settings.dimensions)
     assert (first.vectors == second.vectors).all()
 

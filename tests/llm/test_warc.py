@@ -38,7 +38,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(folder):
     assert [zlib.decompress(content[e.offset :][: e.length], GZIP) for e in index] == RECORDS
     assert gzip.decompress(content) == b"".join(RECORDS)
     response = (None, "http://a.test/", "response", None, b"\r\n\r\nWARC/1.0\r\n\x00\xff\x1f\x8b\n")
-    assert_same_rows(warc.read_pages(folder / "out"), [response, (None, None, "revisit", None, None)])
+    dangling_revisit = (None, None, "revisit", None, None)
+    assert_same_rows(warc.read_pages(folder / "out"), [response, dangling_revisit])
 
 
 def test_damaged_archives_keep_their_whole_records(folder):

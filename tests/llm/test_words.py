@@ -13,8 +13,9 @@ from featureloom.llm.text_statistics import count_all
 from featureloom.llm.words import Words, single_spaced, text_slices, word_count
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
 
-PIECES = ["a", "b", "A", "é", "😀", "#", "7", ".", " ", " ", "\n", "\r", "\x0b", "\x00", "a b a b a b "]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=6)
+PIECES = [*"abAé😀#7.  \n\r\x0b\x00", "a b a b a b "]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 
 @settings(deadline=None, database=None)
@@ -60,7 +61,7 @@ def test_slices_hold_whole_texts_and_all_rows():
 
 
 def test_column_functions_agree_with_the_definition(spark):
-    text = F.col("text")
-    rows = documents(spark, enumerate(ODD_TEXTS)).select(text, word_count(text), single_spaced(text))
+    docs, text = documents(spark, enumerate(ODD_TEXTS)), F.col("text")
+    rows = docs.select(text, word_count(text), single_spaced(text))
     for text, count, spaced in rows.collect():
         assert (count, spaced) == (len(words_of(text)), " ".join(words_of(text)))

@@ -56,7 +56,8 @@ def test_varying_furniture_is_left_out(rng):
         noise = [" ".join(prose(rng, 40)) for _ in range(7)]
         return (
             f"<div class='page has-sidebar'><header><h1>{noise[0]}</h1></header>"
-            f"<div id=cookieNotice>{noise[1]}</div><main><article><header><h1>{lines[0]}</h1></header>"
+            f"<div id=cookieNotice>{noise[1]}</div>"
+            f"<main><article><header><h1>{lines[0]}</h1></header>"
             f"<div class='ad-slot'>{noise[2]}</div><p>{'</p><p>'.join(lines[1:])}</p>"
             f"<form><p>{noise[3]}</form></article><section class=comments><article>{noise[4]}"
             f"</article></section></main><aside>{noise[5]}</aside><footer>{noise[6]}</footer></div>"
