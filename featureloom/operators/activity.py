@@ -21,9 +21,8 @@ from featureloom.functions.times import (
 )
 from featureloom.functions.values import fill_constant, threshold_flag
 from featureloom.operators.keyed import partition_before_expanding
-from featureloom.operators.lookup import look_up
+from featureloom.operators.lookup import likely_matches
 from featureloom.operators.time_sums import span_sums, trailing_sums
-from featureloom.sources.datasets import is_small
 from featureloom.sources.workspace import materialize
 
 WINDOW = timedelta(days=30)
@@ -174,9 +173,8 @@ def activity_at_deliveries(
         )
         .where(F.col("_start") <= F.col("_end"))
     )
-    # Other customers' spans do no harm, and are worth removing only if that needs no shuffle.
-    if is_small(customers := deliveries.select("customer_id")):
-        spans = look_up(spans, customers, ["customer_id"], "left_semi")
+    # A few spans of other customers do no harm.
+    spans = likely_matches(spans, deliveries, "customer_id")
     collapsed = add_up(spans, ["customer_id", "_start", "_end"])
     summed = span_sums(
         materialize(deliveries.unionByName(collapsed, allowMissingColumns=True)),

@@ -5,9 +5,11 @@ import re
 from collections.abc import Sequence
 
 from featureloom.schemas import schema_of
-from featureloom.sources.files import Location
+from featureloom.sources.files import Location, ScratchFolder
 from featureloom.sources.tables import BATCH, MONTH, Table
 
+_CATALOG_FOLDER = "_catalog"
+
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,7 +47,7 @@ class Namespace:
 
     def create(self) -> None:
         """Create the namespace unless it exists."""
-        location = _quoted((self.location / "_catalog" / self.name).uri)
+        location = _quoted((self.location / _CATALOG_FOLDER / self.name).uri)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
 
     def register(self, table: Table, batch: str | None = None) -> None:
@@ -80,10 +82,10 @@ class Namespace:
             if self.has(table.location.name) and self._registered_version(name, table):
                 self.spark.sql(f"DROP TABLE {name}")
         if self.spark.sql(f"SHOW TABLES IN {self.name}").where("NOT isTemporary").isEmpty():
-            # Spark deletes a database's folder with it, so that must be empty too.
-            folder = Location(self.spark, self.spark.catalog.getDatabase(self.name).locationUri)
-            if not folder.names():
-                self.spark.sql(f"DROP DATABASE {self.name}")
+            # Spark deletes a database's folder with it, so it is given a new, empty one first.
+            disposable = ScratchFolder(self.location / _CATALOG_FOLDER).location
+            self.spark.sql(f"ALTER DATABASE {self.name} SET LOCATION {_quoted(disposable.uri)}")
+            self.spark.sql(f"DROP DATABASE {self.name}")
 
     def define_view(self, name: str, query: str) -> None:
         """Create or redefine a view, which is computed anew whenever it is read."""

@@ -14,11 +14,10 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from decimal import Decimal
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,7 +56,11 @@ def batch_times(name: str) -> list[datetime]:
 
 def content_name(rows: DataFrame) -> str:
     """A batch name for work that is identified by its rows, in whatever order they come."""
-    return _name_of_content(*rows.agg(*_content_summary(rows)).first())
+    # Variants cannot be hashed, and only repeat a text column here.
+    names = [field.name for field in rows.schema if field.dataType != VARIANT]
+    row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names))
+    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return f"rows-{count}-{int(digest or 0) % 2**64:016x}"
 
 
 def month_of(moment: datetime) -> date:
@@ -150,16 +153,24 @@ class Table:
             if not is_named and self.spark.read.schema(self.schema).parquet(target.path).isEmpty():
                 raise _NothingToStore
 
-        try:
-            return self._publish_batch(batch, write)
-        except _NothingToStore:
-            return Commit(self, batch, False)
+        if not self.exists():
+            self.location.publish_version(Location.make_folder)
+        if is_new := not self.has_batch(batch):
+            try:
+                self.location.current_version().publish(f"{BATCH}={batch}", write)
+            except _NothingToStore:
+                return Commit(self, batch, False)
+        self._on_change(self, batch)
+        return Commit(self, batch, is_new)
 
     def origin(self) -> str | None:
-        """The ``content_name`` of the rows that the table started from, if it is on record."""
-        if self.exists() and (record := self.batch_folder(BASE_BATCH) / _ORIGIN_FILE).exists():
+        """The ``content_name`` of the base that the table started from, if it had one."""
+        if not self.has_batch(BASE_BATCH):
+            return None
+        record = self.batch_folder(BASE_BATCH) / _ORIGIN_FILE
+        if record.exists():
             return record.read_json()
-        return None
+        return content_name(self.read(batches=[BASE_BATCH]))
 
     def seed(self, rows: DataFrame) -> None:
         """Make ``rows`` the base beneath all appended batches, unless they already are.
@@ -167,16 +178,21 @@ class Table:
         A table that has another base raises ``SeedMismatch``, so no input is ever passed over.
         """
         if not self.has_batch(BASE_BATCH):
-            self._publish_batch(BASE_BATCH, lambda target: self._write_base(rows, target))
+            self.append(rows, BASE_BATCH)
         elif self.origin() != content_name(conform(rows, self.schema)):
             raise SeedMismatch(
                 f"{self.location.path} started from other rows; set it up again or use a new folder"
             )
 
-    def restart_from(self, rows: DataFrame, origin: str | None = None) -> None:
-        """Replace all contents by a new base. ``origin`` names it, if not its own content."""
-        folder = f"{BATCH}={BASE_BATCH}"
-        self._publish_version(lambda target: self._write_base(rows, target / folder, origin))
+    def fold(self, rows: DataFrame) -> None:
+        """Replace all batches by one new base, and keep a record of the table's ``origin``."""
+
+        def write(version: Location) -> None:
+            base = version / f"{BATCH}={BASE_BATCH}"
+            self._write(rows, base)
+            (base / _ORIGIN_FILE).write_json(self.origin())
+
+        self._publish_version(write)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the contents by ``rows``, which may be derived from the table itself.
@@ -220,15 +236,6 @@ class Table:
             rows = rows.where(F.col(self.time_column) <= instant(until))
         return rows.select(*self.schema.names)
 
-    def _publish_batch(self, batch: str, write: Callable[[Location], None]) -> Commit:
-        if not self.exists():
-            self.location.publish_version(Location.make_folder)
-        is_new = not self.has_batch(batch)
-        if is_new:
-            self.location.current_version().publish(f"{BATCH}={batch}", write)
-        self._on_change(self, batch)
-        return Commit(self, batch, is_new)
-
     def _publish_version(self, write: Callable[[Location], None]) -> None:
         self.location.publish_version(write)
         self._on_change(self, None)
@@ -236,12 +243,6 @@ class Table:
             for version in self.location.versions()[: -1 - self.keep_replaced]:
                 version.retire()
 
-    def _write_base(self, rows: DataFrame, target: Location, origin: str | None = None) -> None:
-        """Write rows with a record of their content, which is summed up as they pass."""
-        rows, content = conform(rows, self.schema), Observation()
-        self._write(rows.observe(content, *_content_summary(rows)), target)
-        (target / _ORIGIN_FILE).write_json(origin or _name_of_content(**content.get))
-
     def _write(self, rows: DataFrame, target: Location, partitions: Sequence[str] = ()) -> None:
         rows = conform(rows, self.schema, keep=partitions)
         if self.time_column:
@@ -289,7 +290,7 @@ class KeyedTable:
         """Merge rows into the table. Sending the last named batch again changes nothing."""
         changes = set(self.storage.batches()) - {BASE_BATCH}
         if batch not in changes and len(changes) >= self.compact_after and self._is_worth_folding():
-            self.storage.restart_from(self.read(), self.storage.origin())
+            self.storage.fold(self.read())
         return self.storage.append(self.merge(rows), batch)
 
     def read(self) -> DataFrame:
@@ -318,14 +319,3 @@ class KeyedTable:
         base_bytes = base.size() if base.exists() else 0
         change_bytes = self.storage.location.current_version().size() - base_bytes
         return change_bytes >= self.compact_share * base_bytes
-
-
-def _content_summary(rows: DataFrame) -> list[Column]:
-    """Aggregates that tell rows apart. Variants cannot be hashed, and repeat a text column."""
-    names = [field.name for field in rows.schema if field.dataType != VARIANT]
-    row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names))
-    return [F.count("*").alias("count"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest")]
-
-
-def _name_of_content(count: int, digest: Decimal | None) -> str:
-    return f"rows-{count}-{int(digest or 0) % 2**64:016x}"

@@ -50,14 +50,15 @@ def scratch_folder(spark: SparkSession) -> Location:
     return scratch.location
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, scratch: Location | None = None) -> DataFrame:
     """Compute a frame once into a scratch table in the shared folder, and read it from there.
 
     The result survives the loss of any executor. Its true size is known too, which a join needs
-    to decide whether it may be broadcast.
+    to decide whether it may be broadcast. A ``scratch`` folder from an outer scope lets it outlast
+    the present one.
     """
     spark = frame.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    path = ((scratch or scratch_folder(spark)) / "rows").path
     rows, _ = by_position(frame)
     rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path).toDF(*frame.columns)

@@ -121,7 +121,7 @@ class FeatureStore:
 
     def load_transactions(self, rows: DataFrame) -> None:
         """Replace all stored transactions by these, with their metadata parsed."""
-        self.transactions.restart_from(with_payload(as_deliveries(rows)))
+        self.transactions.replace(with_payload(as_deliveries(rows)))
 
     def append_transactions(
         self, rows: DataFrame, batch: str | None = None, *, new_ids_only: bool = False
