@@ -3,7 +3,7 @@
 Documents with the same set form a class, and only its first member takes part in the join. The
 segment index yields candidates, which are verified on the sets themselves. A large group of near
 copies has quadratically many links, but few are needed to connect it: every set is first compared
-with one *hub*, the most typical set of the longest list that it probes. The remaining candidates
+with one *hub*, the most typical set of a long list that it probes. The remaining candidates
 are verified between bounded blocks of sets, and blocks that are already connected are skipped.
 """
 
@@ -103,13 +103,13 @@ class JaccardJoin:
         return links.distinct().toDF("class_id", "other_class_id", "similarity")
 
     def _visits_with_hubs(self) -> DataFrame:
-        listed = self.plans.select(F.explode("entries").alias("longest"), "typicality", "doc")
-        wanted = stored(self.plans.select("longest").distinct())
-        listed = look_up(listed, wanted, ["longest"], "left_semi")
+        listed = self.plans.select(F.explode("entries").alias("landmark"), "typicality", "doc")
+        wanted = stored(self.plans.select("landmark").distinct())
+        listed = look_up(listed, wanted, ["landmark"], "left_semi")
         most_typical = F.max(F.struct("typicality", "doc"))["doc"]
-        hubs = listed.groupBy("longest").agg(most_typical.alias("hub"))
-        visits = self.plans.select("doc", "band", "size", "longest")
-        return stored(look_up(visits, stored(hubs), ["longest"], "left").drop("longest"))
+        hubs = listed.groupBy("landmark").agg(most_typical.alias("hub"))
+        visits = self.plans.select("doc", "band", "size", "landmark")
+        return stored(look_up(visits, stored(hubs), ["landmark"], "left").drop("landmark"))
 
     def _verified_spokes(self, visits: DataFrame) -> DataFrame:
         """The links ``a``, ``b`` from sets to their hubs."""

@@ -43,17 +43,21 @@ _ENTRY = np.dtype(
         ("size", "i4"),
         ("band", "u1"),
         ("is_deletion", "?"),
-        ("subsets", "u2"),
-        ("deletions", "u2"),
+        ("is_estimate", "?"),
+        ("subsets", "f4"),
+        ("deletions", "f4"),
+        ("tokens", "u1"),
         ("segment", "i4"),
     ]
 )
 
-# A key that one task sees this often counts as having the longest possible list, without a shuffle.
+# Entries that one task sees this often with one key are a crowd, and are counted on the spot.
 _CROWD = 16
-_LONGEST = np.iinfo(np.uint16).max
+_LENGTH_RATIO = 3
+_TELLING_TOKENS = 3
 _TOKENS_AT_ONCE = 100_000
 _TEXT_BYTES_PER_SUBSET = 8
+_ENTRIES_PER_TOKEN = 2.5
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,24 +123,27 @@ def probe_plans(sets: DataFrame, holes: Pigeonholes) -> DataFrame:
     """A row for each visit (``doc``, ``band``) of the sets that cannot avoid meeting another set.
 
     ``entries`` are the keys under which other sets can find it, and ``probes`` those that it looks
-    up. Two similar sets find each other from both sides. ``longest`` is the subset's or deletion's
-    key that meets most others, and ``typicality`` says how widely the set's subsets are shared.
+    up. Two similar sets find each other from both sides. ``landmark`` is the entry most likely to
+    list all its near copies, and ``typicality`` is how widely its subsets are shared.
     """
-    count = buckets.bucket_count(sets.sparkSession, 2.5 * total(sets, F.col("size")))
+    expected = _ENTRIES_PER_TOKEN * total(sets, F.col("size"))
+    count = buckets.bucket_count(sets.sparkSession, expected)
 
     def emit(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         offsets = offsets_of(batch["size"].to_numpy())
         return (_entries(batch[rows], holes) for rows in slices(offsets, _TOKENS_AT_ONCE))
 
     def combine(entries: np.ndarray) -> pa.RecordBatch:
-        subsets, deletions = _list_lengths(entries)
-        entries["subsets"][subsets >= _CROWD] = _LONGEST
-        entries["deletions"][deletions >= _CROWD] = _LONGEST
-        return buckets.pack(entries, _routes(entries), count)
+        _settle_crowds(entries, scale=max(expected / len(entries), 1))
+        detours = scramble(np.arange(len(entries))) * entries["is_estimate"]
+        return buckets.pack(entries, entries["key"] + detours, count)
 
     def measure_lists(entries: np.ndarray) -> pa.RecordBatch:
-        subsets, deletions = _list_lengths(entries)
-        entries["subsets"], entries["deletions"] = subsets, deletions
+        is_counted = ~entries["is_estimate"]
+        _, lists = np.unique(entries["key"][is_counted], return_inverse=True)
+        subsets, deletions = entries["subsets"], entries["deletions"]
+        for lengths in (subsets, deletions):
+            lengths[is_counted] = np.bincount(lists, lengths[is_counted])[lists]
         meets = np.where(entries["is_deletion"], subsets > 0, subsets + deletions > 1)
         return buckets.pack(entries[meets], scramble(entries["doc"][meets]), count)
 
@@ -144,7 +151,7 @@ def probe_plans(sets: DataFrame, holes: Pigeonholes) -> DataFrame:
     by_doc = buckets.per_bucket(by_key, count, _ENTRY, measure_lists, buckets.PACKED)
     schema = (
         "doc long, band long, size long, probes array<long>, entries array<long>, "
-        "longest long, typicality double"
+        "landmark long, typicality double"
     )
     return stored(buckets.per_bucket(by_doc, count, _ENTRY, partial(_plan, holes=holes), schema))
 
@@ -201,47 +208,33 @@ def _entries(batch: pa.RecordBatch, holes: Pigeonholes) -> np.ndarray:
         doc=np.repeat(batch["doc"].to_numpy()[subsets.rows], segments),
         size=np.repeat(sizes[subsets.rows], segments),
         band=np.repeat(subsets.bands, segments),
+        tokens=np.minimum(subsets.sizes, 255),
         segment=ranges(0, segments),
     )
     deletions = entries.take(subsets.deleted_from)
     deletions["key"], deletions["is_deletion"] = subsets.deletion_keys, True
+    entries["subsets"] = deletions["deletions"] = 1
     return np.concatenate([entries, deletions])
 
 
-def _list_lengths(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, how many subsets and how many deletions have its key, up to ``_LONGEST``.
+def _settle_crowds(entries: np.ndarray, scale: float) -> None:
+    """Let one entry of each crowded key count for all, and give the others estimated lengths.
 
-    Lengths that entries already carry are lower bounds, since the rest of a crowd is elsewhere.
+    Those need not go to their key. They cannot learn that a list is empty, so they never assume it.
     """
-    _, lists = np.unique(entries["key"], return_inverse=True)
-
-    def lengths(known: np.ndarray, is_listed: np.ndarray) -> np.ndarray:
-        counted = np.bincount(lists, np.maximum(known, 1) * is_listed)[lists]
-        return np.clip(counted, known, _LONGEST).astype(np.int64)
-
-    is_deletion = entries["is_deletion"]
-    return lengths(entries["subsets"], ~is_deletion), lengths(entries["deletions"], is_deletion)
-
-
-def _routes(entries: np.ndarray) -> np.ndarray:
-    """Send entries to their key, except that one of a crowd goes there for all of it.
-
-    The others cannot learn what else has their key, so they assume that both lists are long.
-    """
-    routes = entries["key"].copy()
-    own_list = np.where(entries["is_deletion"], entries["deletions"], entries["subsets"])
-    crowded = np.flatnonzero(own_list == _LONGEST)
-    _, envoys = np.unique(routes[crowded] + entries["is_deletion"][crowded], return_index=True)
-    others = np.delete(crowded, envoys)
-    entries["subsets"][others] = entries["deletions"][others] = _LONGEST
-    routes[others] += scramble(others)
-    return routes
+    _, lists, sizes = np.unique(entries["key"], return_inverse=True, return_counts=True)
+    crowded = np.flatnonzero(sizes[lists] >= _CROWD)
+    others = np.delete(crowded, np.unique(lists[crowded], return_index=True)[1])
+    entries["is_estimate"][others] = True
+    for lengths in (entries["subsets"], entries["deletions"]):
+        lengths[crowded] = np.bincount(lists, lengths)[lists[crowded]]
+        lengths[others] = np.maximum(lengths[others], 2) * scale
 
 
 def _plan(entries: np.ndarray, holes: Pigeonholes) -> pa.RecordBatch:
     """Allocate units, given all entries of some sets that meet another entry."""
     entries = entries.take(np.lexsort([entries[name] for name in ("segment", "band", "doc")]))
-    is_deletion, subsets = entries["is_deletion"], entries["subsets"].astype(np.int64)
+    is_deletion, subsets = entries["is_deletion"], entries["subsets"].astype(float)
     by_visit = run_offsets(entries["doc"], entries["band"])
     by_segment = run_offsets(entries["doc"], entries["band"], entries["segment"])
     visits, visit_of = entries[by_visit[:-1]], rows_of(np.diff(by_visit))
@@ -260,15 +253,25 @@ def _plan(entries: np.ndarray, holes: Pigeonholes) -> pa.RecordBatch:
     probes = np.column_stack([keys, np.where(is_deletion, keys, ~keys)])
     meets = np.column_stack([first_cost * (units >= 1), second_cost * (units == 2)])
     n_probes = row_sums(np.count_nonzero(meets, axis=1), by_visit)
-    most = np.repeat(np.maximum.reduceat(meets.max(axis=1), by_visit[:-1]), np.diff(by_visit))
-    longest = np.where(meets == most[:, None], probes, np.iinfo(np.int64).max).min(axis=1)
+
+    def greatest_of_visit(values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values.max(axis=1), by_visit[:-1])[visit_of, None]
+
+    # The landmark's list is about as long as the longest probed, and belongs to a subset of several
+    # tokens if possible: tiny subsets have long lists of sets with nothing else in common.
+    lengths, longest = np.column_stack([first_cost, meets[:, 1]]), greatest_of_visit(meets)
+    is_comparable = (lengths <= _LENGTH_RATIO * longest) & (longest <= _LENGTH_RATIO * lengths)
+    telling = np.minimum(entries["tokens"], _TELLING_TOKENS)[:, None] * [1, 0] + 0.5
+    promise = is_comparable * np.log1p(lengths) * telling
+    landmarks = np.where(promise == greatest_of_visit(promise), probes, np.iinfo(np.int64).min)
+    shared_tokens = np.log1p(first_cost) * entries["tokens"]
     plans = {
         "doc": visits["doc"].copy(),
         "band": visits["band"].astype(np.int64),
         "size": visits["size"].astype(np.int64),
         "probes": to_lists(probes[meets > 0], n_probes),
         "entries": to_lists(np.where(is_deletion, ~keys, keys), np.diff(by_visit)),
-        "longest": np.minimum.reduceat(longest, by_visit[:-1]),
-        "typicality": row_sums(np.minimum(first_cost, _CROWD), by_visit) / segments,
+        "landmark": np.maximum.reduceat(landmarks.max(axis=1), by_visit[:-1]),
+        "typicality": row_sums(shared_tokens, by_visit) / visits["size"],
     }
     return pa.record_batch(plans).filter(n_probes > 0)

@@ -86,6 +86,18 @@ def test_all_similar_sets_of_a_crowd_find_each_other_in_the_index(spark, rng):
         assert probes[a] & entries[b] or 100 * len(sets[a] & sets[b]) < 85 * len(sets[a] | sets[b])
 
 
+def test_each_crowd_of_near_copies_finds_its_own_centre(spark, rng):
+    centres = [prose(rng, 150) for _ in range(3)]
+    texts = [" ".join(centre) for centre in centres]
+    for doc in range(len(centres), 900):
+        words = list(centres[doc % 3])
+        for position in rng.sample(range(150), 3):
+            words[position] = f"own{doc}"
+        texts.append(" ".join(words))
+    hubs = JaccardJoin.of(documents(spark, enumerate(texts)))._visits_with_hubs().collect()
+    assert len({visit.doc for visit in hubs if visit.hub == visit.doc % 3}) > 0.98 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(200_004)]
     texts = [" ".join(words[:length]) for length in (200_004, 150_004, 112_503)]
