@@ -34,6 +34,7 @@ from featureloom.llm.words import Words, text_slices
 
 # Within a bucket, 32 bits tell subsets apart well enough: a collision only keeps a set in play.
 _SIGHTING = np.dtype([("key", "u4"), ("shared", "?"), ("band", "u1"), ("doc", "i8")])
+_VISIT = np.dtype([("doc", "i8"), ("band", "u1")])
 
 # An entry of the index, with the numbers of subsets and of deletions that have its key.
 _ENTRY = np.dtype(
@@ -105,15 +106,15 @@ def screened_sets(texts: DataFrame, holes: Pigeonholes, width: int) -> DataFrame
             for rows in text_slices(batch["text"]):
                 yield _screen(batch[rows], holes, width)
 
-    sightings = buckets.scatter(texts, ["doc", "text"], emit, combine)
-    tallies = "doc long, band long, shared long"
-    shared = (
-        buckets.per_bucket(sightings, count, _SIGHTING, _count_shared, tallies)
-        .groupBy("doc", "band")
-        .agg(F.sum("shared").alias("shared"))
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("band", "shared")).alias("shared"))
-    )
+    def report_shared(sightings: np.ndarray) -> pa.RecordBatch:
+        found = sightings[sightings["shared"] | repeated(np.ascontiguousarray(sightings["key"]))]
+        visits = buckets.records_of(_VISIT, len(found), doc=found["doc"], band=found["band"])
+        return buckets.pack(visits, scramble(visits["doc"]), count)
+
+    by_key = buckets.scatter(texts, ["doc", "text"], emit, combine)
+    by_doc = buckets.per_bucket(by_key, count, _SIGHTING, report_shared, buckets.PACKED)
+    tallies = "doc long, shared array<struct<band long, shared long>>"
+    shared = buckets.per_bucket(by_doc, count, _VISIT, _count_shared, tallies)
     rows = texts.join(stored(shared).hint("shuffle_hash"), "doc", "left")
     schema = "doc long, size long, name long, check long, tokens array<long>"
     return stored(rows.mapInArrow(describe_sets, schema))
@@ -170,12 +171,14 @@ def _filled_subsets(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> np
 
 
 def _count_shared(sightings: np.ndarray) -> pa.RecordBatch:
-    sightings = sightings[sightings["shared"] | repeated(np.ascontiguousarray(sightings["key"]))]
+    """A row per document with its number of shared subsets in each band."""
     order = np.lexsort([sightings["band"], sightings["doc"]])
     doc, band = sightings["doc"][order], sightings["band"][order].astype(np.int64)
     visits = run_offsets(doc, band)
-    first = visits[:-1]
-    return pa.record_batch({"doc": doc[first], "band": band[first], "shared": np.diff(visits)})
+    doc, band = doc[visits[:-1]], band[visits[:-1]]
+    tallies = pa.StructArray.from_arrays([band, np.diff(visits)], ["band", "shared"])
+    docs = run_offsets(doc)
+    return pa.record_batch({"doc": doc[docs[:-1]], "shared": to_lists(tallies, np.diff(docs))})
 
 
 def _screen(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> pa.RecordBatch:
