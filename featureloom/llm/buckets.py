@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.llm.arrays import from_binary, run_offsets, to_binary
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.session import shuffle_tasks
 
 PACKED = "bucket int, records binary"
@@ -58,7 +58,7 @@ def scatter(
     Where ``combine`` sends a record depends on its neighbours. Each task therefore reads its rows
     in a fixed ``order``, so that a task that is run again sends every record the same way.
     """
-    ship_library()
+    prepare_executors()
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0

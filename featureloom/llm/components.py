@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.hashing import seeded_hash
 from featureloom.llm.frames import stored
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.operators.lookup import look_up
 
 LINKS_PER_TASK = 500_000
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     takes a logarithmic number of rounds even for a chain. Once at most ``links_per_task`` links
     remain, one task finishes them. Every round is stored, so a lost executor repeats only that one.
     """
-    ship_library()
+    prepare_executors()
     links = stored(links.select("a", "b").where(F.col("a") != F.col("b")))
     labels = None
     for round_number in count():

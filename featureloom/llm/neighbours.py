@@ -25,7 +25,7 @@ from featureloom.functions.columns import literally
 from featureloom.functions.hashing import hash_bucket, seeded_hash
 from featureloom.llm.arrays import from_lists, offsets_of, ranges
 from featureloom.llm.frames import id_of
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, distance double"
 
@@ -124,7 +124,7 @@ def nearest_neighbours(
     part without an id, or if their vector is null, zero, has a null or non-finite component, or
     has another length than most rows. An id that repeats counts once, with its nearest vector.
     """
-    ship_library()
+    prepare_executors()
     rows, queries = (_usable(frame, id_col, vector_col) for frame in (rows, queries))
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()

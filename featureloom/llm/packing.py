@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from featureloom.llm.arrays import from_binary, offsets_of, ranges, rows_of, slices, to_binary
 from featureloom.llm.frames import id_of, stored, text_of
 from featureloom.llm.queues import Queues, by_code_point, draw_of, size_before
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.tokenizing import encoder_for, read_tokenizer
 from featureloom.llm.words import text_slices
 from featureloom.sources.datasets import collect_small
@@ -134,7 +134,7 @@ def pack(
     Every row is packed, also if its id is null or repeats; other columns are dropped. Null is a
     source like any other. One total per source is collected, and over ``max_sources`` is an error.
     """
-    ship_library()
+    prepare_executors()
     definition, text = read_tokenizer(tokenizer_file), text_of(text_col)
     dtype = encoder_for(definition).dtype
 

@@ -1,4 +1,4 @@
-"""Making the library importable on the executors, where the corpus operators run Python."""
+"""Preparing the executors for the corpus operators, which run Python on them."""
 
 import io
 import zipfile
@@ -11,12 +11,22 @@ from pyspark.sql import SparkSession
 from featureloom.sources.files import ScratchFolder
 from featureloom.sources.workspace import shared_folder
 
+ARROW_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8_000_000
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
-def ship_library() -> None:
-    """Send the package to the executors, once per application. Call it before defining tasks."""
-    _ship(SparkSession.active().sparkContext)
+def prepare_executors() -> None:
+    """Send the package to the executors once, and bound the batches that reach Python.
+
+    Spark batches by rows, so with whole documents every task would hold several copies of tens of
+    megabytes outside the heap. A session that has set its own bound keeps it.
+    """
+    spark = SparkSession.active()
+    _ship(spark.sparkContext)
+    if spark.conf.get(ARROW_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES_SETTING, str(ARROW_BATCH_BYTES))
 
 
 @cache

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from featureloom.llm.arrays import covered, repeated, row_sums, scramble, sequence_hashes
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.words import Words, span_hashes, text_slices
 
 SYMBOLS = "#*$%&|<>"
@@ -32,7 +32,7 @@ _OTHER, _SPACE, _CONTINUATION, _SYMBOL, _CAPITAL, _DIGIT, _MARK = _KINDS = range
 
 def text_statistics(text: Column) -> Column:
     """A struct of the ``COUNTS`` of a text. All are 0 for a null text; lines end at U+000A."""
-    ship_library()
+    prepare_executors()
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def statistics(texts: pa.Array) -> pa.Array:

@@ -30,7 +30,7 @@ from featureloom.llm.arrays import (
 )
 from featureloom.llm.frames import text_of
 from featureloom.llm.labelled import Examples
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.words import SLICE_BYTES, Words, text_slices
 from featureloom.sources.files import Location
 
@@ -83,7 +83,7 @@ class ToxicityModel:
         then fitted in numpy. Null and contradictory labels are ignored. If a label has no example,
         every text gets the smoothed share of toxic examples, which is a third without any.
         """
-        ship_library()
+        prepare_executors()
         examples = Examples.draw(
             docs,
             labels,
@@ -118,7 +118,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """``probabilities`` as a column."""
-        ship_library()
+        prepare_executors()
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:

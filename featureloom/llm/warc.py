@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureloom.llm.frames import id_of, stored, text_of
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.warc_records import (
     GZIP,
     DamagedArchive,
@@ -78,7 +78,7 @@ def write_archives(
     out, and rows that lack an id or repeat the least one are responses. Files are closed at about
     ``archive_bytes`` before compression. Only listed files count: a failed task can leave others.
     """
-    ship_library()
+    prepare_executors()
     payload = F.coalesce(text_of(html_col), F.lit("")).cast("binary")
     rows = pages.select(id_of(id_col), text_of(url_col), payload).toDF("id", "url", "payload")
     rows = spread(rows).withColumn("digest", F.sha2("payload", 256))
@@ -122,7 +122,7 @@ def normalise(archives: DataFrame, folder: Location, level: int = 4) -> DataFram
     Files get their final names, which depend only on the origin, once they are complete, and the
     index last. A task or job that is run again therefore replaces its own output.
     """
-    ship_library()
+    prepare_executors()
     paths = stored(archives.select("path").dropna().distinct())
     folder.make_folder()
     uri = folder.uri
@@ -147,7 +147,7 @@ def read_pages(folder: Location, read_bytes: int = 4 << 20) -> DataFrame:
     revisit's response. Ids are null for foreign records, and so is the payload of a revisit whose
     response is not in the folder. Each ``read_bytes`` of an archive can go to a task of their own.
     """
-    ship_library()
+    prepare_executors()
     index = stored(read_index(folder).where(F.col("type").isin("response", "revisit")))
     wanted = index.select(F.col("refers_to").alias("id")).distinct()
     originals = index.where("type = 'response'").join(wanted, "id", "left_semi")

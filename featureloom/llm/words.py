@@ -22,7 +22,7 @@ from featureloom.llm.arrays import (
     scramble,
     slices,
 )
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 
 # Texts are worked on in slices of about this size, so that temporary arrays stay small.
 SLICE_BYTES = 1 << 19
@@ -99,7 +99,7 @@ def is_capital(data: np.ndarray) -> np.ndarray:
 
 def word_count(text: Column) -> Column:
     """The number of words in a text."""
-    ship_library()
+    prepare_executors()
 
     @F.arrow_udf("long")
     def count_words(texts: pa.Array) -> pa.Array:

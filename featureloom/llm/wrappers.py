@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from featureloom.llm.frames import id_of, stored, text_of
 from featureloom.llm.page_trees import PROSE_TAGS, Block, Element, Label, Page
-from featureloom.llm.shipping import ship_library
+from featureloom.llm.shipping import prepare_executors
 from featureloom.operators.lookup import look_up
 
 COHORT_BYTES = 1 << 20
@@ -58,7 +58,7 @@ def extract_main_text(
     host. Null and repeated ids are kept, and other columns dropped. Copies of a page count once
     towards a template; a host with a single page is judged by that page's own markup.
     """
-    ship_library()
+    prepare_executors()
     rows = pages.select(
         id_of(id_col).alias("page_id"),
         text_of(url_col).alias("url"),
