@@ -1,25 +1,33 @@
 """Conventions that the corpus operators share for their inputs, outputs and intermediate tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import literally
 from featureloom.session import session_settings
-from featureloom.sources.workspace import materialize
+from featureloom.sources.files import Location
+from featureloom.sources.workspace import materialize, scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, scratch: Location | None = None) -> DataFrame:
     """Compute a frame into the shared folder, and let Spark free the shuffles that led to it.
 
     An operator of several steps then needs disk for its largest step rather than for their sum,
     and a lost executor costs only the current step.
     """
     with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(frame)
+        return materialize(frame, scratch)
+
+
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``compute`` returns, and free every table that it stored on the way."""
+    lasting = scratch_folder(spark)
+    with scratch_scope():
+        return stored(compute(), lasting)
 
 
 def id_of(name: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from featureloom.llm.arrays import from_lists, offsets_of, ranges, row_sums
 from featureloom.llm.components import connected_components
-from featureloom.llm.frames import boxed, id_of, stored, text_of, unboxed
+from featureloom.llm.frames import boxed, distilled, id_of, stored, text_of, unboxed
 from featureloom.llm.pigeonhole import Pigeonholes
 from featureloom.llm.segment_index import probe_plans, screened_sets
 from featureloom.operators.lookup import look_up
@@ -167,8 +167,12 @@ def drop_near_duplicates(
 
     Rows without words or without an id all stay. Of rows that repeat an id, the longest stays.
     """
-    join = JaccardJoin.of(docs, threshold, shingle_words, id_col=id_col, text_col=text_col)
-    surplus = stored(join.groups().where("doc_id != component_id").select("doc_id"))
+
+    def later_members() -> DataFrame:
+        join = JaccardJoin.of(docs, threshold, shingle_words, id_col=id_col, text_col=text_col)
+        return join.groups().where("doc_id != component_id").select("doc_id")
+
+    surplus = distilled(docs.sparkSession, later_members)
     rows = boxed(docs, doc_id=id_of(id_col))
     text = F.col("row")[text_col]
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length(text)), F.hash(text))
