@@ -167,18 +167,22 @@ def pack(
     return placed.mapInArrow(cut_documents, PIECES)
 
 
-def sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces into a row per sequence: its ``ids``, its ``doc_ids`` and their ``offsets``."""
+def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Join pieces into a row per sequence: ``ids``, ``n_tokens``, ``doc_ids`` and ``offsets``.
+
+    A short sequence is padded to ``length``, unless its own length is a power of two.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(in_order)
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+    joined = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
+    missing = F.when(F.bit_count("n_tokens") > 1, length - F.col("n_tokens")).otherwise(0)
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing.cast("int")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return joined.select(
+        "sequence_id",
+        F.concat(ids, padding).alias("ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )
 
 

@@ -68,7 +68,7 @@ def extract_main_text(
     weight = F.least(F.octet_length("html") + _PAGE_OVERHEAD_BYTES, heaviest)
     cohorts = rows.groupBy("host").agg(F.ceil(F.sum(weight) / cohort_bytes).alias("cohorts"))
     rows = look_up(rows, stored(cohorts.where("cohorts > 1")), ["host"], "left")
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
 
     def extract(cohort_pages: pa.Table) -> pa.Table:
         cohort_pages = cohort_pages.sort_by("html")

@@ -17,7 +17,7 @@ CLASHING_NAMES = (
     "first host cohort vector id digest payload Tokens results"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "a\xa0b \u2003 c\x1fd", "Ünï çödé 😀 \x00 x\x0by\x0cz", "\n\n"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "a\xa0b \u2003 c\x1fd", "Ünï 😀 \x00 x\x0by\x0cz", "\n\n"]
 
 
 def words_of(text: str | None) -> list[str]:

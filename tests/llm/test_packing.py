@@ -73,8 +73,9 @@ def test_every_id_is_packed_once_and_sequences_are_full(spark, rng, ids_of):
     pieces = pack(with_clashing_columns(documents(spark, rows)), 256)
     found = pieces.orderBy("start").collect()
 
-    packed = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(pieces).collect()}
-    assert [len(packed[number]) for number in range(len(packed) - 1)] == [256] * (len(packed) - 1)
+    joined = sequences(pieces, 256).orderBy("sequence_id").collect()
+    assert [row.n_tokens for row in joined[:-1]] == [256] * (len(joined) - 1)
+    packed = [np.frombuffer(row.ids, "<u4") for row in joined]
     rebuilt = defaultdict(list)
     for piece in found:
         assert piece.start == len(rebuilt[piece.doc_id]) and piece.length > 0
@@ -105,5 +106,11 @@ def test_rows_with_null_and_repeated_ids_are_each_packed(spark):
     assert len({piece.offset for piece in pieces}) == 4
 
 
+@pytest.mark.parametrize(("docs", "ids"), [(2, [1, 1]), (3, [1, 1, 1, 9, 9, 9, 9, 9])])
+def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, docs, ids):
+    (row,) = sequences(pack(documents(spark, zip(range(docs))), 8), 8, pad_id=9).collect()
+    assert np.frombuffer(row.ids, "<u4").tolist() == ids
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert sequences(pack(documents(spark, []))).collect() == []
