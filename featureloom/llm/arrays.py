@@ -94,6 +94,11 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def all_but_firsts(positions: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Those of some positions whose key an earlier one of them has too."""
+    return np.delete(positions, np.unique(keys[positions], return_index=True)[1])
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0.0, -logits))

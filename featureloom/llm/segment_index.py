@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from featureloom.llm import buckets
 from featureloom.llm.arrays import (
+    all_but_firsts,
     from_lists,
     offsets_of,
     ranges,
@@ -54,8 +55,11 @@ _ENTRY = np.dtype(
 
 # Entries that one task sees this often with one key are a crowd, and are counted on the spot.
 _CROWD = 16
+
+# Lists within this ratio are comparable, and a subset of this many tokens is as telling as any.
 _LENGTH_RATIO = 3
 _TELLING_TOKENS = 3
+
 _TOKENS_AT_ONCE = 100_000
 _TEXT_BYTES_PER_SUBSET = 8
 _ENTRIES_PER_TOKEN = 2.5
@@ -93,10 +97,9 @@ def screened_sets(texts: DataFrame, holes: Pigeonholes, width: int) -> DataFrame
         sightings = buckets.records_of(
             _SIGHTING, len(keys), key=keys >> 32, band=found["band"], doc=found["doc"]
         )
-        order = np.argsort(keys)
-        ties = np.flatnonzero(np.diff(keys[order]) == 0)
-        again = order[ties + 1]
-        sightings["shared"][order[ties]] = sightings["shared"][again] = True
+        tied = np.flatnonzero(repeated(keys))
+        sightings["shared"][tied] = True
+        again = all_but_firsts(tied, keys)
         # One sighting is enough to tell the other tasks; the rest may be counted anywhere.
         keys[again] += scramble(again)
         return buckets.pack(sightings, keys, count)
@@ -227,7 +230,7 @@ def _settle_crowds(entries: np.ndarray, scale: float) -> None:
     """
     _, lists, sizes = np.unique(entries["key"], return_inverse=True, return_counts=True)
     crowded = np.flatnonzero(sizes[lists] >= _CROWD)
-    others = np.delete(crowded, np.unique(lists[crowded], return_index=True)[1])
+    others = all_but_firsts(crowded, lists)
     entries["is_estimate"][others] = True
     for lengths in (entries["subsets"], entries["deletions"]):
         lengths[crowded] = np.bincount(lists, lengths)[lists[crowded]]

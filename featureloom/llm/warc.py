@@ -119,8 +119,8 @@ def normalise(archives: DataFrame, folder: Location, level: int = 4) -> DataFram
     ``path``, number of ``records`` and ``error``. A damaged archive keeps the whole records before
     the damage and says what was wrong. Null and repeated paths are ignored.
 
-    Files get their final names, which depend only on the origin, once they are complete, and the
-    index last. A task or job that is run again therefore replaces its own output.
+    Files get their final names once they are complete, and the index last. A name follows from the
+    origin's path, size and time, so a task or job that is run again adds and replaces nothing.
     """
     prepare_executors()
     paths = stored(archives.select("path").dropna().distinct())
@@ -239,11 +239,13 @@ def _page_record(
 
 def _rewrite(origin: str, folder: str, level: int) -> dict:
     """Normalise one archive."""
-    stem = origin.rpartition("/")[2].removesuffix(ARCHIVE_SUFFIX).lstrip("._")
-    name = f"{stem}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}{ARCHIVE_SUFFIX}"
+    files, path = file_system(origin)
+    info = files.get_file_info(path)
+    identity = hashlib.sha256(repr((origin, info.size, info.mtime_ns, level)).encode()).hexdigest()
+    stem = info.base_name.removesuffix(ARCHIVE_SUFFIX).lstrip("._")
+    name = f"{stem}-{identity[:12]}{ARCHIVE_SUFFIX}"
     staged = f"{folder}/_staged-{uuid4().hex}"
     report = {"origin": origin, "path": f"{folder}/{name}", "records": 0, "error": None}
-    files, path = file_system(origin)
     with (
         files.open_input_stream(path, compression=None) as source,
         gzip.GzipFile(mode="rb", fileobj=source) as stream,
@@ -268,11 +270,19 @@ def _rewrite(origin: str, folder: str, level: int) -> dict:
         except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
             report["error"] = str(damage)
     for suffix in ("", INDEX_SUFFIX):
-        files, path = file_system(staged + suffix)
-        files.move(path, file_system(report["path"] + suffix)[1])
+        _reveal(staged + suffix, report["path"] + suffix)
     return report
 
 
+def _reveal(staged: str, final: str) -> None:
+    """Give a file that this task wrote its final name, or discard it if another was first."""
+    (files, staged_path), (_, final_path) = file_system(staged), file_system(final)
+    if files.get_file_info(final_path).is_file:
+        files.delete_file(staged_path)
+    else:
+        files.move(staged_path, final_path)
+
+
 def _create(uri: str) -> pa.NativeFile:
     files, path = file_system(uri)
     return files.open_output_stream(path, compression=None, buffer_size=1 << 20)
