@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.hashing import seeded_hash
-from featureloom.llm.frames import stored
+from featureloom.llm.frames import compacted, stored
 from featureloom.llm.shipping import prepare_executors
 from featureloom.operators.lookup import look_up
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     remain, one task finishes them. Every round is stored, so a lost executor repeats only that one.
     """
     prepare_executors()
-    links = stored(links.select("a", "b").where(F.col("a") != F.col("b")))
+    links = compacted(links.select("a", "b").where(F.col("a") != F.col("b")))
     labels = None
     for round_number in count():
         if links.count() <= links_per_task:

@@ -23,6 +23,11 @@ def stored(frame: DataFrame, scratch: Location | None = None) -> DataFrame:
         return materialize(frame, scratch)
 
 
+def compacted(frame: DataFrame) -> DataFrame:
+    """Store a frame that is much smaller than its input in full-sized files, not one per task."""
+    return stored(frame.hint("rebalance"))
+
+
 def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the frame that ``compute`` returns, and free every table that it stored on the way."""
     lasting = scratch_folder(spark)

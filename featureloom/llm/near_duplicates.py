@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from featureloom.llm.arrays import from_lists, offsets_of, ranges, row_sums
 from featureloom.llm.components import connected_components
-from featureloom.llm.frames import boxed, distilled, id_of, stored, text_of, unboxed
+from featureloom.llm.frames import boxed, compacted, distilled, id_of, stored, text_of, unboxed
 from featureloom.llm.pigeonhole import Pigeonholes
 from featureloom.llm.segment_index import probe_plans, screened_sets
 from featureloom.operators.lookup import look_up
@@ -109,7 +109,7 @@ class JaccardJoin:
         most_typical = F.max(F.struct("typicality", "doc"))["doc"]
         hubs = listed.groupBy("landmark").agg(most_typical.alias("hub"))
         visits = self.plans.select("doc", "band", "size", "landmark")
-        return stored(look_up(visits, stored(hubs), ["landmark"], "left").drop("landmark"))
+        return compacted(look_up(visits, stored(hubs), ["landmark"], "left").drop("landmark"))
 
     def _verified_spokes(self, visits: DataFrame) -> DataFrame:
         """The links ``a``, ``b`` from sets to their hubs."""

@@ -29,7 +29,7 @@ from featureloom.llm.arrays import (
     slices,
     to_lists,
 )
-from featureloom.llm.frames import stored, total
+from featureloom.llm.frames import compacted, stored, total
 from featureloom.llm.pigeonhole import Pigeonholes, allocate
 from featureloom.llm.words import Words, text_slices
 
@@ -118,7 +118,7 @@ def screened_sets(texts: DataFrame, holes: Pigeonholes, width: int) -> DataFrame
     by_doc = buckets.per_bucket(by_key, count, _SIGHTING, report_shared, buckets.PACKED)
     tallies = "doc long, shared array<struct<band long, shared long>>"
     shared = buckets.per_bucket(by_doc, count, _VISIT, _count_shared, tallies)
-    rows = texts.join(stored(shared).hint("shuffle_hash"), "doc", "left")
+    rows = texts.join(compacted(shared).hint("shuffle_hash"), "doc", "left")
     schema = "doc long, size long, name long, check long, tokens array<long>"
     return stored(rows.mapInArrow(describe_sets, schema))
 
@@ -157,7 +157,7 @@ def probe_plans(sets: DataFrame, holes: Pigeonholes) -> DataFrame:
         "doc long, band long, size long, probes array<long>, entries array<long>, "
         "landmark long, typicality double"
     )
-    return stored(buckets.per_bucket(by_doc, count, _ENTRY, partial(_plan, holes=holes), schema))
+    return compacted(buckets.per_bucket(by_doc, count, _ENTRY, partial(_plan, holes=holes), schema))
 
 
 def _filled_subsets(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> np.ndarray:
