@@ -22,6 +22,7 @@ from featureloom.llm.frames import boxed, compacted, distilled, id_of, stored, t
 from featureloom.llm.pigeonhole import Pigeonholes
 from featureloom.llm.segment_index import probe_plans, screened_sets
 from featureloom.operators.lookup import look_up
+from featureloom.sources.workspace import scratch_folder, scratch_scope
 
 # The weight of a block: its tokens, plus a fixed amount per set that bounds their number.
 BLOCK_WEIGHT = 60_000
@@ -61,19 +62,13 @@ class JaccardJoin:
         """Index the documents for links of at least the given Jaccard similarity."""
         holes = Pigeonholes(Fraction(threshold).limit_denominator(10_000))
         texts = docs.select(id_of(id_col).alias("doc"), text_of(text_col).alias("text"))
-        screened = screened_sets(texts.where(F.col("doc").isNotNull()), holes, shingle_words)
-
-        largest = F.max(F.struct("size", *_CLASS)).alias("set")
-        described = screened.groupBy("doc").agg(largest).select("doc", "set.*")
-        classes = described.where("size > 0").groupBy(*_CLASS)
-        classes = classes.agg(F.min("doc").alias("first"), F.count("*").alias("members"))
-        copied = stored(classes.where("members > 1").drop("members"))
-        members = look_up(described, copied, _CLASS, "left")
-        members = stored(members.withColumn("first", F.coalesce("first", "doc")))
-
-        firsts = members.where("doc = first").hint("shuffle_hash")
-        sets = screened.where("tokens IS NOT NULL").join(firsts, ["doc", *_CLASS], "left_semi")
-        sets = stored(sets.select("doc", "size", "tokens").dropDuplicates(["doc"]))
+        for_members, for_sets = scratch_folder(docs.sparkSession), scratch_folder(docs.sparkSession)
+        with scratch_scope():
+            screened = screened_sets(texts.where(F.col("doc").isNotNull()), holes, shingle_words)
+            members = stored(_class_members(screened), for_members)
+            firsts = members.where("doc = first").hint("shuffle_hash")
+            sets = screened.where("tokens IS NOT NULL").join(firsts, ["doc", *_CLASS], "left_semi")
+            sets = stored(sets.select("doc", "size", "tokens").dropDuplicates(["doc"]), for_sets)
         return cls(holes, members, sets, probe_plans(sets, holes), block_weight)
 
     def groups(self) -> DataFrame:
@@ -185,6 +180,17 @@ def drop_near_duplicates(
     return unboxed(kept).union(unboxed(rows.where("doc_id IS NULL")))
 
 
+def _class_members(screened: DataFrame) -> DataFrame:
+    """Each document's largest set, and the ``first`` document that has the same one."""
+    largest = F.max(F.struct("size", *_CLASS)).alias("set")
+    described = screened.groupBy("doc").agg(largest).select("doc", "set.*")
+    classes = described.where("size > 0").groupBy(*_CLASS)
+    classes = classes.agg(F.min("doc").alias("first"), F.count("*").alias("members"))
+    copied = stored(classes.where("members > 1").drop("members"))
+    members = look_up(described, copied, _CLASS, "left")
+    return members.withColumn("first", F.coalesce("first", "doc"))
+
+
 def _meetings(planned: DataFrame) -> DataFrame:
     """The pairs of places, ``one`` <= ``other``, each of which finds the other in the index."""
     probes = planned.select(F.explode("probes").alias("key"), F.col("place").alias("seeker"))
