@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from featureloom.llm.arrays import from_binary, offsets_of, to_binary
@@ -17,6 +18,7 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 # First bytes of UTF-8 characters that no definition counts as white space.
 _SURELY_VISIBLE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xEF), *range(0xF0, 0xF5)]
 _CHUNKS_PER_CALL = 256
+_KNOWN_CHUNK_BYTES = 8 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -53,6 +55,7 @@ class Encoder:
 
         settings = json.loads(definition)
         self._can_cut = _is_plain_byte_level(settings)
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
         self._opens_chunk = np.zeros(256, bool)
         self._opens_chunk[_SURELY_VISIBLE] = True
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -71,13 +74,24 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = to_binary(data, cuts).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary).take(chunks.indices)
+        encoded = self._recall_or_encode(chunks.dictionary).take(chunks.indices)
         ids, offsets = from_binary(encoded, self.dtype)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
     def _is_safe_cut(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return ((first == ord(" ")) | (first == ord("\n"))) & self._opens_chunk[second]
 
+    def _recall_or_encode(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. The first ones met, and so the common ones, are kept."""
+        places = pc.index_in(chunks, self._known_chunks).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._known_chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(new)])
+        if self._known_chunks.nbytes + new.nbytes <= _KNOWN_CHUNK_BYTES:
+            self._known_chunks, self._known_ids = pa.concat_arrays([self._known_chunks, new]), ids
+        return ids.take(places)
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk as bytes. Chunks that begin at a safe cut share a call."""
         data, offsets = from_binary(chunks, np.uint8)
