@@ -38,7 +38,7 @@ from featureloom.llm.arrays import (
     to_binary,
     to_lists,
 )
-from featureloom.llm.frames import boxed, id_of, stored, text_of, total, unboxed
+from featureloom.llm.frames import boxed, compacted, id_of, text_of, total, unboxed
 from featureloom.llm.recompression import Level, rounds
 from featureloom.llm.words import Words, text_slices
 
@@ -109,13 +109,13 @@ def _repeated_windows(docs: DataFrame, window: int, id_col: str, text_col: str)
     texts = texts.where(F.col("doc").isNotNull())
 
     expected = total(texts, F.octet_length("text")) / _TEXT_BYTES_PER_OCCURRENCE
-    symbols = stored(_compare(texts, partial(_symbol_occurrences, window=window), expected))
+    symbols = compacted(_compare(texts, partial(_symbol_occurrences, window=window), expected))
 
     unproven = F.filter("findings", lambda finding: ~finding["proven"])["windows"]
     suspected = F.aggregate(unproven, F.lit(0), lambda so_far, windows: so_far + windows)
     suspects = texts.join(symbols.where(suspected > 0).hint("shuffle_hash"), _DOCUMENT)
     expected = total(symbols, suspected)
-    windows = stored(_compare(suspects, partial(_window_occurrences, window=window), expected))
+    windows = compacted(_compare(suspects, partial(_window_occurrences, window=window), expected))
 
     proven = F.filter(F.flatten(F.collect_list("findings")), lambda finding: finding["proven"])
     return symbols.unionByName(windows).groupBy(*_DOCUMENT).agg(proven.alias("findings"))
