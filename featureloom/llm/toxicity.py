@@ -43,6 +43,9 @@ _BLANK_WORDS = 100
 # A subword gets a vector only if its tie to a label reaches this G statistic (p < 0.005).
 _LEAST_EVIDENCE = 7.9
 
+# It learns at full pace if it is this much commoner under one label, as a natural logarithm.
+_DECISIVE_LOG_RATIO = 4
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -53,7 +56,7 @@ class TrainingSettings:
     dimensions: int = 16
     steps: int = 400
     learning_rate: float = 0.3
-    weight_decay: float = 1e-5
+    weight_penalty: float = 0.003
     seed: int = 0
 
 
@@ -190,7 +193,7 @@ class _Subwords:
 def _telling_subwords(
     examples: DataFrame, drawn: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets whose presence says most about the label, and their log odds ratios."""
+    """The sorted buckets that say most about the label, and their log frequency ratios."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
@@ -257,7 +260,8 @@ def _train(
     vectors = np.zeros((len(evidence), settings.dimensions))
     weights, biases = random.normal(size=(settings.dimensions, 2)), prior.copy()
     parameters = [vectors, weights, biases]
-    paces = [(evidence[:, None] / np.abs(evidence).max(initial=1.0)) ** 4, 1.0, 0.1]
+    paces = [np.minimum(np.abs(evidence[:, None]) / _DECISIVE_LOG_RATIO, 1) ** 4, 1.0, 0.1]
+    decay = settings.weight_penalty / len(labels)
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in parameters]
     for step in range(1, settings.steps + 1):
         # Of two softmax outputs only the difference matters, and their gradients are opposite.
@@ -266,8 +270,8 @@ def _train(
         errors = (sigmoid(margins) - labels) * importance[labels]
         per_subword = np.bincount(slots, errors[texts] * shares, len(vectors))
         gradients = [
-            np.outer(per_subword, direction) + settings.weight_decay * vectors,
-            np.outer(per_subword @ vectors, [-1, 1]) + settings.weight_decay * weights,
+            np.outer(per_subword, direction) + decay * vectors,
+            np.outer(per_subword @ vectors, [-1, 1]) + decay * weights,
             errors.sum() * np.array([-1, 1]),
         ]
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
