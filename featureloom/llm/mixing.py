@@ -128,14 +128,9 @@ class Mix:
         collected, and more than ``max_patterns`` of them are an error.
         """
         text = text_of(text_col)
-        rows = boxed(
-            docs,
-            queue=_pattern(docs, source_col),
-            draw=draw_of(id_of(id_col), text, seed),
-            size=word_count(text),
-            tie_breaker=F.hash(text),
-        )
-        queues = Queues.measure(rows)
+        draw = draw_of(id_of(id_col), text, seed)
+        rows = boxed(docs, queue=_pattern(docs, source_col), draw=draw, text=text)
+        queues = Queues.measure(_with_sizes(rows))
         totals = collect_small(queues.totals(), max_patterns, "patterns; raise max_patterns")
         totals.sort(key=lambda row: [by_code_point(source) for source in row.queue])
         sizes = {tuple(pattern): size for pattern, size in totals}
@@ -188,10 +183,10 @@ class Mix:
             return F.get("credited", F.size(F.filter("bounds", lambda bound: bound <= position)))
 
         is_divided, middle = F.exists("bounds", is_inside), F.col("middle")
-        exact_middle = size_before("tie_breaker") + F.shiftright("size", 1)
-        rows = rows.where(is_divided).withColumn("middle", exact_middle).union(
-            rows.where(~is_divided).withColumn("middle", F.col("stretch_start"))
-        )
+        exact_middle = size_before(F.hash("text")) + F.shiftright("size", 1)
+        ordered = _with_sizes(rows.where(is_divided)).withColumn("middle", exact_middle)
+        alike = _with_sizes(rows.where(~is_divided)).withColumn("middle", F.col("stretch_start"))
+        rows = ordered.union(alike)
         end = F.array_max("bounds")
         laps = F.transform(F.sequence(middle, end - 1, lap), source_at)
         is_taken = (F.col("size") > 0) & (middle < end)
@@ -215,6 +210,10 @@ def _pattern(docs: DataFrame, source_col: str) -> Column:
     return F.when(F.size(sources) > 0, distinct).otherwise(F.array(F.lit(None).cast("string")))
 
 
+def _with_sizes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("size", word_count(F.col("text")))
+
+
 def _source_sizes(sizes: Mapping[Pattern, int]) -> dict[Source, int]:
     totals: dict[Source, int] = defaultdict(int)
     for pattern, size in sizes.items():
