@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featureloom.llm.frames import id_of, stored, text_of
+from featureloom.llm.frames import compacted, id_of, stored, text_of
 from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.warc_records import (
     GZIP,
@@ -102,7 +102,7 @@ def write_archives(
                         break
             yield pa.record_batch({"path": [path]})
 
-    return stored(rows.mapInArrow(write, "path string"))
+    return compacted(rows.mapInArrow(write, "path string"))
 
 
 def find_archives(folder: Location) -> DataFrame:
@@ -132,7 +132,7 @@ def normalise(archives: DataFrame, folder: Location, level: int = 4) -> DataFram
             yield pa.RecordBatch.from_pylist([_rewrite(archive["path"], uri, level)], _REPORT)
 
     one_each = paths.repartitionByRange(max(paths.count(), 1), "path")
-    return stored(one_each.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
+    return compacted(one_each.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
 
 
 def read_index(folder: Location) -> DataFrame:
