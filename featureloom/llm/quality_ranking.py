@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.hashing import seeded_hash
 from featureloom.llm.arrays import from_lists, sigmoid
-from featureloom.llm.frames import id_of, stored, text_of
+from featureloom.llm.frames import compacted, id_of, stored, text_of
 from featureloom.llm.labelled import known_labels
 from featureloom.llm.text_statistics import shares, text_statistics
 from featureloom.operators.timeline import Timeline
@@ -38,7 +38,7 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A null text is described like an empty one. Null and repeated ids are kept as they are.
     """
     counts = text_statistics(text_of(text_col)).alias("counts")
-    return stored(docs.select(id_of(id_col).alias("doc_id"), counts))
+    return compacted(docs.select(id_of(id_col).alias("doc_id"), counts))
 
 
 def preference_pairs(
