@@ -45,22 +45,6 @@ def text_of(name: str) -> Column:
     return literally(name).cast("string")
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that none of the frame's own columns has, in any case."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def with_fields(frame: DataFrame, results: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing columns that have their names."""
-    name = unused_name(frame, "results")
-    frame = frame.withColumn(name, results)
-    fields = frame.schema[name].dataType.names
-    return frame.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def boxed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Working columns beside a struct ``row`` of the input row, whose names then cannot clash."""
     named = (column.alias(name) for name, column in columns.items())

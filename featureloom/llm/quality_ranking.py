@@ -98,10 +98,11 @@ class QualityRanker:
         strength = F.lit(0.0)
         for level, weights in zip(_levels(), np.reshape(self.weights, (-1, len(_KNOTS) - 1))):
             heights, slopes = np.cumsum(weights) - weights, weights / np.diff(_KNOTS)
-            curve = F
-            for low, high, height, slope in zip(_KNOTS, _KNOTS[1:], heights, slopes):
-                curve = curve.when(level <= high, float(height) + float(slope) * (level - low))
-            strength += curve
+            pieces = (
+                F.when(level <= high, float(height) + float(slope) * (level - low))
+                for low, high, height, slope in zip(_KNOTS, _KNOTS[1:], heights, slopes)
+            )
+            strength += F.coalesce(*pieces)
         return features.select("doc_id", strength.alias("strength"))
 
     def save(self, folder: Location) -> None:

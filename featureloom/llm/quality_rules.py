@@ -31,14 +31,18 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 # Cutoffs are multiples of one in this many.
 _GRID = 500
+_LEAST_GAIN = 0.001
 
 Steps = tuple[tuple[str, float], ...]
 
 
 @dataclass(frozen=True)
 class RiskLimit:
-    """With probability ``confidence``, no stratum loses more than ``false_rejection`` of its good
-    documents that pass the base rules. ``design_share`` of the labels go to proposing rule sets."""
+    """What the rules guarantee, and the ``design_share`` of the labels that goes to proposing them.
+
+    With probability ``confidence``, no stratum loses more than ``false_rejection`` of its good
+    documents that pass the base rules.
+    """
 
     false_rejection: float = 0.05
     confidence: float = 0.9
@@ -141,12 +145,12 @@ def _steps_passed(steps: Steps) -> Column:
 def _propose(design: DataFrame, false_rejection: float) -> Steps:
     """Add, step by step, the cutoff that rejects most bad documents less the good ones it costs.
 
-    It ends when no cutoff gains more than one document, or none that does stays within the limit.
-    Each step is one aggregation into a histogram of fixed size.
+    It ends when no cutoff within the limit gains more than one document and ``_LEAST_GAIN`` of the
+    bad ones. Each step is one aggregation into a histogram of fixed size.
     """
     values = shares(F.col("counts"))
     cells = F.posexplode(F.array(*(F.ceil(value * _GRID) for value in values.values())))
-    steps, allowance = (), None
+    steps = ()
     while True:
         left = design.where(_steps_passed(steps) == len(steps))
         counts = np.zeros((2, len(values), _GRID + 1), np.int64)
@@ -154,9 +158,10 @@ def _propose(design: DataFrame, false_rejection: float) -> Steps:
         for label, share, cell, count in histogram.collect():
             counts[label, share, cell] = count
         bad, good = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
-        allowance = false_rejection * counts[1, 0].sum() if allowance is None else allowance
+        if not steps:
+            least_gain, allowance = counts[:, 0].sum(axis=1) * [_LEAST_GAIN, false_rejection]
         gains = np.where(good <= allowance, bad - 2 * good, 0)
-        if gains.max() <= 1:
+        if gains.max() <= max(least_gain, 1):
             return steps
         # Of equally good cutoffs, the middle one of the widest range leaves most room either way.
         is_best = gains == gains.max()

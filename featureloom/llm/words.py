@@ -63,7 +63,7 @@ class Words:
     def __init__(self, texts: pa.Array, lower: bool = False):
         """Find the words. ``lower`` turns A to Z into a to z first."""
         data, self.text_offsets = from_binary(texts, np.uint8)
-        self.data = data | (is_capital(data).view(np.uint8) << 5) if lower else data
+        self.data = data | (_is_capital(data).view(np.uint8) << 5) if lower else data
         self.in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4)
 
         before = np.concatenate([[False], self.in_word])
@@ -92,7 +92,7 @@ class Words:
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
 
 
-def is_capital(data: np.ndarray) -> np.ndarray:
+def _is_capital(data: np.ndarray) -> np.ndarray:
     """Which bytes are the letters A to Z."""
     return data - np.uint8(ord("A")) < 26
 
