@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import select_exactly
 from featureloom.learning.forest import Fill, ForestModel
-from featureloom.operators.lookup import look_up
+from featureloom.operators.lookup import likely_matches, look_up
 from featureloom.operators.serving import EntityIds, filter_entities, pivot_features
 from featureloom.operators.versions import known_values
 from featureloom.schemas import STRING, schema_of
@@ -57,9 +57,9 @@ def unknown_entities(entity_ids: EntityIds, scores: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, model: ForestModel, log: DataFrame) -> DataFrame:
     """Every request with a ``status`` and, if its entity is known, the inputs and prediction.
 
-    An entity is scored once, however many requests name it.
+    An entity is scored once, however many requests name it, and the others' rows are not shuffled.
     """
-    scores = materialize(_scores(model, log, requests.select("entity_id"), "zero"))
+    scores = materialize(_scores(model, likely_matches(log, requests, "entity_id"), None, "zero"))
     answers = scores.drop("entity_id").columns
     status = F.when(F.isnull("prediction"), UNKNOWN_ENTITY).otherwise(SCORED)
     answered = look_up(requests, scores, ["entity_id"], "left").withColumn("status", status)

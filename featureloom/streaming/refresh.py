@@ -24,8 +24,7 @@ def keep_store_current(
     that is moved into place.
     """
     # A store that is started over has a new table version, and so reads all deliveries again.
-    version = store.transactions.location.current_version()
-    checkpoint = store.location / "_checkpoints" / version.name
+    checkpoint = store.transactions.location.current_version() / "_checkpoint"
     return start_stream(deliveries, partial(apply_deliveries, store), checkpoint, interval)
 
 

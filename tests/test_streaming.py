@@ -87,6 +87,17 @@ def test_a_store_stream_resumes_in_the_middle_of_a_delivery(spark, tmp_path, fol
     assert_same_rows(means.select("feature_ts", "feature_value"), expected)
 
 
+def test_a_store_that_was_dropped_reads_all_deliveries_again(spark, tmp_path, folder):
+    rows = [delivered("t1", "2025-10-28", 10.0, "2025-10-28")]
+    write_parquet(tmp_path / "inbox" / "0.parquet", DELIVERIES, rows)
+    store, inbox = FeatureStore(spark, folder.path), str(tmp_path / "inbox")
+    for _ in range(2):
+        store.drop()
+        store.create()
+        keep_store_current(read_arrivals(spark, inbox, DELIVERIES), store).awaitTermination()
+        assert store.attach().scan("customer_transactions").count() == 1
+
+
 def test_a_batch_that_was_stored_but_not_confirmed_is_not_added_again(spark, tmp_path, folder):
     rows = [
         delivered("on time", "2025-10-26", 100.0, "2025-10-28"),
