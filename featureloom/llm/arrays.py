@@ -104,6 +104,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -logits))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, as a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column of a batch or table as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

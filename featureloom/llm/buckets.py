@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from featureloom.llm.arrays import from_binary, run_offsets, to_binary
+from featureloom.llm.arrays import from_binary, release_memory, run_offsets, to_binary
 from featureloom.llm.shipping import prepare_executors
 from featureloom.session import shuffle_tasks
 
@@ -70,6 +70,7 @@ def scatter(
                 held, count = [], 0
         if count:
             yield combine(np.concatenate(held))
+        release_memory()
 
     return rows.sortWithinPartitions(*order).mapInArrow(on_partition, PACKED)
 

@@ -21,11 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.arrays import from_binary, offsets_of, ranges, rows_of, slices, to_binary
+from featureloom.llm.arrays import (
+    from_binary,
+    offsets_of,
+    ranges,
+    release_memory,
+    rows_of,
+    slices,
+    to_binary,
+)
 from featureloom.llm.frames import id_of, stored, text_of
 from featureloom.llm.queues import Queues, by_code_point, draw_of, size_before
 from featureloom.llm.shipping import prepare_executors
-from featureloom.llm.tokenizing import encoder_for, read_tokenizer
+from featureloom.llm.tokenizing import Encoder, read_tokenizer
 from featureloom.llm.words import text_slices
 from featureloom.sources.datasets import collect_small
 
@@ -35,7 +43,7 @@ PIECES = (
 )
 
 _SHARE_BITS = 31
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 2_000_000
 
 
@@ -136,12 +144,17 @@ def pack(
     """
     prepare_executors()
     definition, text = read_tokenizer(tokenizer_file), text_of(text_col)
-    dtype = encoder_for(definition).dtype
+    dtype = Encoder(definition).dtype
 
     @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        encoder, parts = encoder_for(definition), text_slices(texts, _TEXT_BYTES_AT_ONCE)
-        return pa.concat_arrays([to_binary(*encoder.encode(texts[part])) for part in parts])
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(definition)
+        for texts in batches:
+            parts = text_slices(texts, _TEXT_BYTES_AT_ONCE)
+            yield pa.concat_arrays([to_binary(*encoder.encode(texts[part])) for part in parts])
+            release_memory()
+        del encoder
+        release_memory()
 
     rows = docs.select(
         id_of(id_col).alias("doc_id"),
@@ -160,6 +173,7 @@ def pack(
         for batch in batches:
             for part in slices(offsets_of(batch["size"].to_numpy()), _TOKENS_AT_ONCE):
                 yield _pieces(batch[part], schedule, dtype, end_id)
+        release_memory()
 
     before = size_before(F.xxhash64("ids")).alias("before")
     source = F.col("queue")[0].alias("source")

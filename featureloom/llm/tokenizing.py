@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,12 +29,6 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=2)
-def encoder_for(definition: str) -> "Encoder":
-    """The encoder of a definition, built once per process."""
-    return Encoder(definition)
-
-
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole texts.
 

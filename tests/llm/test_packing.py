@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from featureloom.llm.packing import RoundRobin, pack, sequences
-from featureloom.llm.tokenizing import Encoder, encoder_for, read_tokenizer
+from featureloom.llm.tokenizing import Encoder, read_tokenizer
 from featureloom.session import SHUFFLE_PARTITIONS, session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_same_rows
@@ -27,6 +27,11 @@ def definition() -> str:
     return read_tokenizer()
 
 
+@pytest.fixture(scope="module")
+def encoder(definition) -> Encoder:
+    return Encoder(definition)
+
+
 @pytest.fixture(scope="module")
 def ids_of(definition):
     tokenizer = Tokenizer.from_str(definition)
@@ -35,8 +40,8 @@ def ids_of(definition):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.none() | TEXT, max_size=5))
-def test_encoding_by_chunks_gives_the_tokenizers_ids(definition, ids_of, texts):
-    ids, offsets = encoder_for(definition).encode(pa.array(texts, pa.string()))
+def test_encoding_by_chunks_gives_the_tokenizers_ids(encoder, ids_of, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
 
 
