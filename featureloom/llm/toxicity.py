@@ -34,18 +34,29 @@ from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.words import SLICE_BYTES, Words, text_slices
 from featureloom.sources.files import Location
 
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (3, 4, 5, 6)
 _BUCKET_BITS = 22
 
 # Every bag is filled up with this many blank words, so that a tiny text is no extreme average.
 _BLANK_WORDS = 100
 
-# A subword gets a vector only if its tie to a label reaches this G statistic (p < 0.005).
-_LEAST_EVIDENCE = 7.9
+# A text gives a subword a whole vote from this share of its bag on, and below it a part of one. So
+# a long clean text that happens to hold a word once says little in the word's favour.
+_WHOLE_VOTE_SHARE = 0.01
 
-# It learns at full pace if it is this much commoner under one label, as a natural logarithm.
+# Votes are counted in whole parts, so that their sum does not depend on the order of the texts.
+_VOTE_PARTS = 256
+
+# A subword gets a vector only if its tie to toxicity reaches this G statistic (one-sided p < 0.05).
+_LEAST_EVIDENCE = 2.7
+
+# It learns at full pace if it is this much commoner in toxic texts, as a natural logarithm.
 _DECISIVE_LOG_RATIO = 4
 
+# The strengths at which clean and toxic examples are shown. A toxic text stays toxic when it is
+# padded, or when some of its insults are spelled in ways that no example holds.
+_STRENGTHS = np.array([[1.0, 1.0], [1.0, 0.6]])
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -179,7 +190,7 @@ class _Subwords:
         self.owners = np.concatenate(owners)
 
     def per_text(self, keep: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, bucket and number of occurrences for the kept ones of ``buckets``, by text."""
+        """Text, bucket and share in the text's bag for the kept ones of ``buckets``, by text."""
         owners = self.owners[keep]
         buckets = self.buckets[keep][np.argsort(owners, kind="stable")]
         sizes = np.bincount(owners, minlength=self.distinct_words)
@@ -187,26 +198,28 @@ class _Subwords:
         found = buckets[ranges(offsets_of(sizes)[self.word_numbers], counts)]
         pairs = np.sort(np.repeat(self.words.rows, counts) << _BUCKET_BITS | found)
         runs = run_offsets(pairs)
-        return *np.divmod(pairs[runs[:-1]], 1 << _BUCKET_BITS), np.diff(runs)
+        texts, buckets = np.divmod(pairs[runs[:-1]], 1 << _BUCKET_BITS)
+        return texts, buckets, np.diff(runs) / (self.words.counts[texts] + _BLANK_WORDS)
 
 
 def _telling_subwords(
     examples: DataFrame, drawn: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that say most about the label, and their log frequency ratios."""
+    """The sorted buckets that point most clearly to toxicity, and the log ratios of their votes."""
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    def count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                texts, buckets, _ = _Subwords(batch["text"][rows]).per_text(slice(None))
+                texts, buckets, shares = _Subwords(batch["text"][rows]).per_text(slice(None))
                 labels = batch["label"][rows].to_numpy()[texts]
-                np.add.at(counts.ravel(), labels << _BUCKET_BITS | buckets, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+                given = np.rint(np.minimum(shares / _WHOLE_VOTE_SHARE, 1) * _VOTE_PARTS)
+                np.add.at(parts.ravel(), labels << _BUCKET_BITS | buckets, given.astype(np.int32))
+        seen = np.flatnonzero(parts.any(axis=0))
+        yield pa.record_batch({"bucket": seen, "clean": parts[0, seen], "toxic": parts[1, seen]})
 
-    counts = examples.mapInArrow(count_texts, "bucket long, clean int, toxic int").groupBy("bucket")
-    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    votes = examples.mapInArrow(count_votes, "bucket long, clean int, toxic int").groupBy("bucket")
+    votes = votes.agg(*((F.sum(name) / _VOTE_PARTS).alias(name) for name in ("clean", "toxic")))
     clean, toxic, (all_clean, all_toxic) = F.col("clean"), F.col("toxic"), drawn.tolist()
 
     def log_likelihood(hits: Column, trials: int) -> Column:
@@ -216,9 +229,10 @@ def _telling_subwords(
     apart = log_likelihood(clean, all_clean) + log_likelihood(toxic, all_toxic)
     g_statistic = 2 * (apart - log_likelihood(clean + toxic, all_clean + all_toxic))
     smoothing = 1 / (all_clean + all_toxic)
-    ratio = F.log((toxic / all_toxic + smoothing) / (clean / all_clean + smoothing)).alias("ratio")
-    best = counts.where(g_statistic >= _LEAST_EVIDENCE).orderBy(g_statistic.desc(), "bucket")
-    chosen = best.limit(most).select("bucket", ratio).toArrow().sort_by("bucket")
+    ratio = F.log((toxic / all_toxic + smoothing) / (clean / all_clean + smoothing))
+    telling = votes.where((ratio > 0) & (g_statistic >= _LEAST_EVIDENCE))
+    best = telling.orderBy(g_statistic.desc(), "bucket").limit(most)
+    chosen = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
@@ -229,8 +243,7 @@ def _bags(examples: DataFrame, subwords: np.ndarray) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 found = _Subwords(batch["text"][rows])
-                texts, buckets, counts = found.per_text(np.isin(found.buckets, subwords))
-                shares = counts / (found.words.counts[texts] + _BLANK_WORDS)
+                texts, buckets, shares = found.per_text(np.isin(found.buckets, subwords))
                 sizes = np.bincount(texts, minlength=len(found.words.counts))
                 slots = to_lists(np.searchsorted(subwords, buckets).astype(np.int32), sizes)
                 bags = batch[rows].select(["doc", "label"]).append_column("slots", slots)
@@ -256,19 +269,22 @@ def _train(
     slots, texts = slots.to_numpy().astype(np.intp), rows_of(sizes)
     shares, labels = from_lists(bags["shares"])[0].to_numpy(), bags["label"].to_numpy()
     offsets, random = offsets_of(sizes), np.random.default_rng(settings.seed)
+    strengths, importance = _STRENGTHS[labels], importance[labels, None] / _STRENGTHS.shape[1]
 
     vectors = np.zeros((len(evidence), settings.dimensions))
     weights, biases = random.normal(size=(settings.dimensions, 2)), prior.copy()
     parameters = [vectors, weights, biases]
-    paces = [np.minimum(np.abs(evidence[:, None]) / _DECISIVE_LOG_RATIO, 1) ** 4, 1.0, 0.1]
+    paces = [np.minimum(evidence[:, None] / _DECISIVE_LOG_RATIO, 1) ** 4, 1.0, 0.1]
     decay = settings.weight_penalty / len(labels)
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in parameters]
     for step in range(1, settings.steps + 1):
         # Of two softmax outputs only the difference matters, and their gradients are opposite.
         direction = weights[:, 1] - weights[:, 0]
-        margins = row_sums((vectors @ direction)[slots] * shares, offsets) + biases[1] - biases[0]
-        errors = (sigmoid(margins) - labels) * importance[labels]
-        per_subword = np.bincount(slots, errors[texts] * shares, len(vectors))
+        pulls = row_sums((vectors @ direction)[slots] * shares, offsets)
+        margins = pulls[:, None] * strengths + biases[1] - biases[0]
+        errors = (sigmoid(margins) - labels[:, None]) * importance
+        per_text = (errors * strengths).sum(axis=1)
+        per_subword = np.bincount(slots, per_text[texts] * shares, len(vectors))
         gradients = [
             np.outer(per_subword, direction) + decay * vectors,
             np.outer(per_subword @ vectors, [-1, 1]) + decay * weights,

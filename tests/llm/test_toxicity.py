@@ -50,6 +50,22 @@ def test_unseen_misspellings_are_caught(model, rng):
     assert model.probabilities(pa.array(texts)).min() > 0.5
 
 
+def test_an_insult_is_learned_although_long_clean_texts_mention_it(spark, rng):
+    toxic = [text_with(rng, 3 * [rng.choice(INSULTS)]) for _ in range(30)]
+    clean = [text_with(rng, []) for _ in range(100)]
+    clean += [" ".join(prose(rng, 8_000) + INSULTS) for _ in range(50)]
+    labels = frame(spark, LABELS, [(doc, int(doc < len(toxic))) for doc in range(180)])
+    model = ToxicityModel.fit(documents(spark, enumerate(toxic + clean)), labels)
+    unseen = [text_with(rng, 3 * [word]) for word in 10 * INSULTS]
+    assert model.probabilities(pa.array(unseen)).min() > 0.5
+    assert model.probabilities(pa.array(clean)).max() < 0.5
+
+
+def test_padding_a_toxic_text_with_clean_words_does_not_hide_it(model, rng):
+    padded = [" ".join(prose(rng, 450) + 2 * [word]) for word in INSULTS]
+    assert model.probabilities(pa.array(padded)).min() > 0.5
+
+
 def test_the_end_of_a_very_long_text_counts(model, rng):
     text = " ".join(prose(rng, 300_000))
     clean, toxic = model.probabilities(pa.array([text, " ".join([text, *2_000 * INSULTS])]))
