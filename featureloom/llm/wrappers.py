@@ -43,6 +43,10 @@ _DOMINANT_SHARE = 0.7
 # More siblings with one label than this are a list, and are folded into one node.
 _MOST_LAYOUT_SIBLINGS = 6
 
+# A wrapper tells this many labels apart, and knows the other elements by their tag alone. Generated
+# ids would otherwise give every element of every page a slot, and make the alignment quadratic.
+_MOST_LABELS = 512
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -134,10 +138,10 @@ def matching_size(shape: Shape, slot: Slot, tables: dict) -> int:
 
 def main_texts(pages: Sequence[Page]) -> list[str]:
     """Induce a wrapper from some pages, and return the main text of each."""
-    root, alignments, placed = Slot(Label("body")), {}, []
+    root, alignments, placed, labels = Slot(Label("body")), {}, [], _wrapper_labels(pages)
     for page in pages:
         nodes: list[list[Element]] = []
-        shape = _fold(page.elements[:1], nodes)
+        shape = _fold(page.elements[:1], labels, nodes)
         if shape not in alignments:
             alignments[shape] = list(root.absorb(shape))
         slot_of = {e: slot for node, slot in zip(nodes, alignments[shape]) for e in node}
@@ -173,18 +177,26 @@ def _matching_table(shape: Shape, slot: Slot, tables: dict) -> list[list[int]]:
     return tables[id(shape), slot]
 
 
-def _fold(elements: list[Element], nodes: list[list[Element]]) -> Shape:
+def _wrapper_labels(pages: Sequence[Page]) -> dict[Label, Label]:
+    """Each label's form in the wrapper: itself if it is among the most widespread, else its tag."""
+    per_page = (dict.fromkeys(element.label for element in page.elements) for page in pages)
+    ranked = enumerate(label for label, _ in Counter(chain.from_iterable(per_page)).most_common())
+    return {label: label if rank < _MOST_LABELS else Label(label.tag) for rank, label in ranked}
+
+
+def _fold(elements: list[Element], labels: dict[Label, Label], nodes: list[list[Element]]) -> Shape:
     """The shape of elements that count as one node. ``nodes`` gets each node's, in preorder."""
     nodes.append(elements)
-    children = [child for element in elements for child in element.children]
+    own = labels[elements[0].label]
+    children = {child: labels[child.label] for element in elements for child in element.children}
     if not children:
-        return Shape(elements[0].label, ())
-    siblings = Counter(child.label for child in children)
+        return Shape(own, ())
+    siblings = Counter(children.values())
     groups: dict[Label | Element, list[Element]] = {}
-    for child in children:
-        repeats = child.label.tag in PROSE_TAGS or siblings[child.label] > _MOST_LAYOUT_SIBLINGS
-        groups.setdefault(child.label if repeats or len(elements) > 1 else child, []).append(child)
-    return Shape(elements[0].label, tuple(_fold(group, nodes) for group in groups.values()))
+    for child, label in children.items():
+        repeats = label.tag in PROSE_TAGS or siblings[label] > _MOST_LAYOUT_SIBLINGS
+        groups.setdefault(label if repeats or len(elements) > 1 else child, []).append(child)
+    return Shape(own, tuple(_fold(group, labels, nodes) for group in groups.values()))
 
 
 def _candidate_blocks(page: Page) -> list[Block]:

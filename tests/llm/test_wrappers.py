@@ -1,10 +1,13 @@
 """Main-text extraction by wrapper induction. All pages are made up."""
 
+from itertools import count
+
 import pytest
 
+from featureloom.llm import wrappers
 from featureloom.llm.page_trees import Label, Page
 from featureloom.llm.wrappers import Shape, Slot, extract_main_text, main_texts, matching_size
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import prose, spelled, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 PAGES = "page_id long, url string, html string"
@@ -74,6 +77,22 @@ def test_copies_and_versions_of_one_article_are_no_template(rng):
     assert main_texts(pages) == list(map("\n".join, articles))
 
 
+def test_generated_ids_do_not_make_the_alignment_quadratic(rng, monkeypatch):
+    comparisons, ids = count(), map(spelled, count())
+
+    def counted(*nodes) -> int:
+        assert next(comparisons) < 100_000
+        return matching_size(*nodes)
+
+    def page(lines: list[str]) -> Page:
+        body = "".join(f"<p id={next(ids)}>{line}" for line in lines)
+        return Page(f"<div class=top>The Daily Example</div><div class=story>{body}</div>")
+
+    monkeypatch.setattr(wrappers, "matching_size", counted)
+    articles = [[" ".join(prose(rng, 8)) for _ in range(2_000)] for _ in range(8)]
+    assert main_texts(list(map(page, articles))) == list(map("\n".join, articles))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
