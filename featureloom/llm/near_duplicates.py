@@ -13,13 +13,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from featureloom.llm.arrays import from_lists, offsets_of, ranges, row_sums
 from featureloom.llm.components import connected_components
 from featureloom.llm.frames import boxed, compacted, distilled, id_of, stored, text_of, unboxed
-from featureloom.llm.pigeonhole import Pigeonholes
+from featureloom.llm.pigeonhole import Pigeonholes, band_of
 from featureloom.llm.segment_index import probe_plans, screened_sets
 from featureloom.operators.lookup import look_up
 from featureloom.sources.workspace import scratch_folder, scratch_scope
@@ -93,9 +93,29 @@ class JaccardJoin:
 
         Near copies of one text have quadratically many links. ``groups`` does not pay for them.
         """
-        visits = self._visits_with_hubs().withColumn("component", F.lit(None).cast("long"))
-        links = self._verified_blocks(visits, connect_only=False)
-        return links.distinct().toDF("class_id", "other_class_id", "similarity")
+        links = self._verified_blocks(self._unconnected_visits(), connect_only=False)
+        return links.toDF("class_id", "other_class_id", "similarity")
+
+    def link_counts(self) -> DataFrame:
+        """One row per document: ``doc_id``, ``class_id`` and ``n_links`` to other documents.
+
+        Copies count one by one, and an empty set has no links. Every link is verified, but each
+        task reports only a tally per class, so the pairs never become rows.
+        """
+        classes = self.members.groupBy(F.col("first").alias("doc"))
+        classes, holes = stored(classes.agg(F.count("*").alias("copies"))), self.holes
+
+        def tally(task: pa.Table) -> pa.Table:
+            return _linked_copies(task, holes)
+
+        tasks = self._verification_tasks(self._unconnected_visits(), self.sets.join(classes, "doc"))
+        tallies = classes.union(tasks.applyInArrow(tally, classes.schema)).groupBy("doc")
+        counts = stored(tallies.agg(F.sum("copies") - 1).toDF("class_id", "n_links"))
+        members = self.members.select("doc", "first").toDF("doc_id", "class_id")
+        return look_up(members, counts, ["class_id"]).select("doc_id", "class_id", "n_links")
+
+    def _unconnected_visits(self) -> DataFrame:
+        return self._visits_with_hubs().withColumn("component", F.lit(None).cast("long"))
 
     def _visits_with_hubs(self) -> DataFrame:
         listed = self.plans.select(F.explode("entries").alias("landmark"), "typicality", "doc")
@@ -116,7 +136,17 @@ class JaccardJoin:
         return pairs.select(F.col("doc").alias("a"), F.col("hub").alias("b"))
 
     def _verified_blocks(self, visits: DataFrame, connect_only: bool) -> DataFrame:
-        """Links among the candidates of visits whose ``component``, if known, differs.
+        """Links among the candidates of visits whose ``component``, if known, differs."""
+        holes = self.holes
+
+        def verify(task: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(list(_links_of_guests(task, holes, connect_only)), _LINKS)
+
+        schema = "a long, b long, similarity double"
+        return self._verification_tasks(visits, self.sets).applyInArrow(verify, schema)
+
+    def _verification_tasks(self, visits: DataFrame, sets: DataFrame) -> GroupedData:
+        """The rows of ``sets`` in bounded groups, so that two candidates meet once in a band.
 
         The visits of one component, or else of one hub, are a *place*, which is divided into
         blocks. A task gets one block as its host and a bounded batch of guest blocks.
@@ -136,18 +166,12 @@ class JaccardJoin:
         planned = self.plans.drop("size").join(placed.hint("shuffle_hash"), ["doc", "band"])
 
         tasks = stored(_tasks(_meetings(planned), places, self.block_weight))
-        work = look_up(planned.join(self.sets, "doc"), tasks, ["block"]).select(
-            *("host", "batch", "block", "is_host", "doc", "size", "tokens"),
+        work = look_up(planned.join(sets, "doc"), tasks, ["block"]).select(
+            *("host", "batch", "block", "is_host", "band", *sets.columns),
             F.when(F.col("is_host"), F.col("entries")).otherwise(F.col("probes")).alias("keys"),
             F.coalesce("component", "doc").alias("component"),
         )
-        holes = self.holes
-
-        def verify(task: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(list(_links_of_guests(task, holes, connect_only)), _LINKS)
-
-        schema = "a long, b long, similarity double"
-        return work.groupBy("host", "batch").applyInArrow(verify, schema)
+        return work.groupBy("host", "batch")
 
 
 def drop_near_duplicates(
@@ -215,6 +239,7 @@ def _tasks(meetings: DataFrame, places: DataFrame, block_weight: int) -> DataFra
         return F.explode(F.transform(numbers, lambda number: F.xxhash64(place["place"], number)))
 
     pairs = meetings.withColumn("host", blocks_of(host)).withColumn("block", blocks_of(guest))
+    pairs = pairs.where("one.place != other.place OR block <= host")
     in_turn = Window.partitionBy("host").orderBy("block")
     batch = F.floor(F.sum(guest["weight"] / guest["blocks"]).over(in_turn) / block_weight)
     guests = pairs.select("host", batch.alias("batch"), "block", F.lit(False).alias("is_host"))
@@ -227,14 +252,16 @@ def _links_of_guests(
 ) -> Iterator[pa.RecordBatch]:
     """Verify the candidates that each guest's probes find among the host's entries.
 
-    With ``connect_only``, one link is reported for each two components that get joined.
+    A pair is verified only in the band of its smaller set. With ``connect_only``, one link is
+    reported for each two components that get joined.
     """
-    doc, size, block, component, is_host = (
-        task[name].to_numpy() for name in ("doc", "size", "block", "component", "is_host")
+    doc, size, band, block, component, is_host = (
+        task[name].to_numpy() for name in ("doc", "size", "band", "block", "component", "is_host")
     )
     keys, tokens = _Overlaps(task["keys"]), _Overlaps(task["tokens"])
+    at_home = band_of(size) == band
     for guest in np.flatnonzero(~is_host):
-        is_new_pair = (block != block[guest]) | (doc > doc[guest])
+        is_new_pair = ((block != block[guest]) | (doc > doc[guest])) & (at_home | at_home[guest])
         others = np.flatnonzero(is_host & is_new_pair & (component != component[guest]))
         others = others[keys.between(guest, others) > 0]
         overlap = tokens.between(guest, others)
@@ -249,6 +276,16 @@ def _links_of_guests(
             yield pa.record_batch([*ends, overlap / (size[guest] + size[others] - overlap)], _LINKS)
 
 
+def _linked_copies(task: pa.Table, holes: Pigeonholes) -> pa.Table:
+    """For each class with links in a task, the ``copies`` of the classes that they lead to."""
+    doc, rows = np.unique(task["doc"].to_numpy(), return_index=True)
+    copies, linked = task["copies"].to_numpy()[rows], np.zeros(len(doc), np.int64)
+    for links in _links_of_guests(task, holes, connect_only=False):
+        ends = np.searchsorted(doc, [links["a"].to_numpy(), links["b"].to_numpy()])
+        np.add.at(linked, ends, copies[ends[::-1]])
+    return pa.table({"doc": doc, "copies": linked}).filter(linked > 0)
+
+
 class _Overlaps:
     """Counts the values that rows of a list column have in common."""
 

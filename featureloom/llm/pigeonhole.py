@@ -70,7 +70,7 @@ class Pigeonholes:
     def visits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The set and the band of every visit. An empty set visits no band."""
         smallest_partner = -(-sizes * self.threshold.numerator // self.threshold.denominator)
-        lowest, own = np.frexp(smallest_partner)[1], np.frexp(sizes)[1]
+        lowest, own = band_of(smallest_partner), band_of(sizes)
         counts = np.where(sizes > 0, own - lowest + 1, 0)
         return rows_of(counts), ranges(lowest, counts)
 
@@ -91,6 +91,11 @@ class Pigeonholes:
         return Subsets(rows, bands, offsets, keys, counts, subset, keys[subset] - terms)
 
 
+def band_of(sizes: np.ndarray) -> np.ndarray:
+    """The band that sets of these sizes belong to."""
+    return np.frexp(sizes)[1]
+
+
 def allocate(
     visits: np.ndarray, first_cost: np.ndarray, second_cost: np.ndarray, owed: np.ndarray
 ) -> np.ndarray:

@@ -1,6 +1,6 @@
 """The Jaccard join, its partition filter, and connected components."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
 
@@ -70,6 +70,18 @@ def test_groups_and_links_match_brute_force(spark, rng, threshold, width):
     assert_join_is_exact(spark, related_texts(rng), threshold, width)
 
 
+def test_link_counts_match_brute_force(spark, rng):
+    texts = related_texts(rng)
+    sets, counts = [shingles(text, 5) for text in texts], Counter()
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if one and 4 * len(one & other) >= 3 * len(one | other):
+            counts.update((a, b))
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
+    found = JaccardJoin.of(with_clashing_columns(docs), block_weight=3_000).link_counts()
+    classes = [sets.index(tokens) if tokens else doc for doc, tokens in enumerate(sets)]
+    assert_same_rows(found, [(doc, first, counts[doc]) for doc, first in enumerate(classes)])
+
+
 def test_the_join_is_exact_without_broadcasts(spark, rng, as_if_large):
     assert_join_is_exact(spark, related_texts(rng) + related_texts(rng), 0.75, 5)
 
