@@ -67,9 +67,11 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
 
 
-def promo_code(payload: ColumnOrName, default: str | None = None) -> Column:
-    """A transaction's promo code, or ``default`` without one."""
-    code = text_at(payload, "$.promo")
+def promo_code(
+    payload: ColumnOrName, default: str | None = None, text: ColumnOrName = "metadata"
+) -> Column:
+    """A transaction's promo code as the payload's ``text`` has it, or ``default`` without one."""
+    code = as_written(text_at(payload, "$.promo"), text, "$.promo")
     return code if default is None else F.coalesce(code, F.lit(default))
 
 

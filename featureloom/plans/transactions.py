@@ -170,7 +170,7 @@ def _load_exports(
     else:
         records = spread(read_dataset(spark, data_dir, "transaction_files"))
     parsed = ExportLoader(output_folder(spark, output) / "exports").load(records, file_format)
-    loaded, promo = F.isnull("reason"), payload.promo_code("payload")
+    loaded, promo = F.isnull("reason"), payload.text_at("payload", "$.promo")
     if file_format == "json":
         promo = payload.as_written(promo, "body", "$.metadata.promo")
     return cleaning.with_payload(parsed).select(

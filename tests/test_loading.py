@@ -8,6 +8,7 @@ from xml.etree import ElementTree
 
 import pytest
 
+from featureloom.operators.cleaning import clean, first_with_promos
 from featureloom.plans.transactions import load_json_transactions, load_xml_transactions
 from featureloom.schemas import DELIVERIES, EXPORT_RECORDS, TRANSACTIONS
 from featureloom.session import session_settings
@@ -95,6 +96,17 @@ def test_json_numbers_are_judged_and_returned_as_they_are_written(spark, tmp_pat
     assert loaded.select("status", "amount", "promo").collect() == list(outcomes.values())
 
 
+def test_a_numeric_promo_code_keeps_its_spelling(spark):
+    codes = ["10.50", "1e3", "-0", "7310"]
+    rows = [
+        (f"t{number}", "c", datetime(2025, 6, 1), 1.0, "web", f'{{"promo": {code}}}')
+        for number, code in enumerate(codes)
+    ]
+    transactions = frame(spark, TRANSACTIONS, rows)
+    for result in (clean(transactions), first_with_promos(transactions, len(codes))):
+        assert [row.promo_code for row in result.orderBy("transaction_id").collect()] == codes
+
+
 def test_loaded_rows_keep_their_metadata_and_rejected_ones_their_reason(spark, folder):
     basket = "<promo>P</promo><items><item><sku>a</sku><qty>2</qty></item></items>"
     bodies = {
