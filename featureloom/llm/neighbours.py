@@ -4,7 +4,8 @@ Vectors become binary codes through rotations learned by iterative quantization
 2011). A code is split into ``m`` substrings, each with an index of its own. Two codes that differ
 in fewer than ``m * (s + 1)`` bits differ in at most ``s`` bits of some substring, so probing every
 index within ``s`` bits retrieves every code within that radius. The radius grows until it holds
-enough codes, which are then reranked by their exact distances.
+enough codes. Every code retrieved on the way is then reranked by its exact distance, since the few
+bits in which near copies differ say little about which of them is nearest.
 
 Rows are dealt into shards of bounded size by a hash of their id, which also spreads copies of one
 vector. Queries go to the shards in bounded blocks, so nothing is broadcast but the rotations.
@@ -34,7 +35,7 @@ _QUANTIZATION_ROUNDS = 20
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The size of codes and shards, and how many codes per neighbour each shard reranks.
+    """The size of codes and shards, and the fewest codes per neighbour that a shard reranks.
 
     ``sample_rows`` bounds the sample from which the rotations are learned. Every row is indexed.
     """
@@ -94,6 +95,11 @@ class MultiIndex:
 
     def nearest(self, code: np.ndarray, count: int) -> np.ndarray:
         """All codes within the smallest Hamming radius that holds ``count`` of them."""
+        found, distances = self.probe(code, count)
+        return found[distances <= np.sort(distances)[:count][-1]]
+
+    def probe(self, code: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """All codes retrieved until the ``count`` nearest are certain, and their distances."""
         count = min(count, len(self._codes))
         distances = np.full(len(self._codes), np.inf)
         for flipped in range(self._bits + 1):
@@ -105,7 +111,8 @@ class MultiIndex:
             certain = distances[distances < len(code) * (flipped + 1)]
             if len(certain) >= count:
                 break
-        return np.flatnonzero(distances <= np.partition(certain, count - 1)[count - 1])
+        found = np.flatnonzero(np.isfinite(distances))
+        return found, distances[found]
 
 
 def nearest_neighbours(
@@ -141,11 +148,11 @@ def nearest_neighbours(
         if shard.num_rows and block.num_rows:
             ids, vectors, targets = shard["id"].to_numpy(), _matrix(shard), _matrix(block)
             index = MultiIndex(coder.substrings(vectors, bits), bits)
-            codes = coder.substrings(targets, bits)
+            codes, repeats = coder.substrings(targets, bits), len(ids) - len(np.unique(ids))
             for query, target, code in zip(block["id"].to_numpy(), targets, codes):
-                near = index.nearest(code, k * settings.reranked_per_neighbour + 1)
+                near, _ = index.probe(code, k * settings.reranked_per_neighbour + 1)
                 near = near[ids[near] != query] if exclude_own_id else near
-                best, distances = _rerank(ids[near], vectors[near], target, k)
+                best, distances = _rerank(ids[near], _distances(vectors, near, target), k, repeats)
                 found.append((np.full(len(best), query), best, distances))
         names = ["query_id", "vec_id", "distance"]
         pairs = pa.table(list(map(np.concatenate, zip(*found))), names).group_by(names[:2], False)
@@ -176,11 +183,19 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return from_lists(table["vector"])[0].to_numpy().astype(float).reshape(table.num_rows, -1)
 
 
+def _distances(vectors: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    differences = vectors[rows]
+    differences -= target
+    return np.sqrt(np.square(differences, out=differences).sum(axis=1))
+
+
 def _rerank(
-    ids: np.ndarray, vectors: np.ndarray, target: np.ndarray, k: int
+    ids: np.ndarray, distances: np.ndarray, k: int, repeats: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest distinct ids and their distances."""
-    distances = np.sqrt(np.square(vectors - target).sum(axis=1))
+    """The ``k`` nearest distinct ids and their distances. At most ``repeats`` rows repeat an id."""
+    if len(ids) > k + repeats:
+        within = distances <= np.partition(distances, k + repeats)[k + repeats]
+        ids, distances = ids[within], distances[within]
     order = np.lexsort([ids, distances])
     best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     return ids[best], distances[best]

@@ -48,6 +48,22 @@ def test_recall_against_brute_force_across_shards_and_blocks(spark):
     assert hits / len(found) >= 0.9
 
 
+@pytest.mark.parametrize("noise", [0.25, 0.3])
+def test_recall_within_a_large_group_of_near_copies_on_full_shards(spark, noise):
+    size = 2 * SearchSettings().shard_rows
+    vectors = np.random.default_rng(7).normal(size=(size, 64)).astype(np.float32)
+    vectors[::3] = vectors[1] + noise * vectors[::3]
+    rows = frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 150 = 0")).collect()
+    expected = {
+        (query, int(other))
+        for query in range(0, size, 150)
+        for other in np.linalg.norm(vectors.astype(float) - vectors[query], axis=1).argsort()[1:11]
+    }
+    recall = len(expected & {(row.query_id, row.vec_id) for row in found}) / len(expected)
+    assert recall >= 0.99
+
+
 def test_ties_repeated_ids_and_unusable_vectors(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (7, [1, 0]), (3, [1, 0]), (3, [9, 9])]
     usable += [(5, [1, 2]), (8, [1, -2])]
