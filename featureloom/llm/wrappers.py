@@ -5,16 +5,18 @@ Pages of one host are made from the same template. Their trees are aligned by si
 template. Slots whose text varies hold the content, unless they are link lists or the page itself
 marks them as furniture, as rotating adverts and reader comments vary too.
 
-A host is divided into *cohorts* of bounded size by a hash of the pages. Each cohort induces its own
-wrapper from all its pages and applies it in the same task, so every page is parsed once, and a host
-with a third of all pages is as parallel as the rest.
+Every page is parsed once, into its text and an *outline* without the text. Copies are reduced to one
+outline, and what is constant is counted over all the different pages of a host. Only the alignment
+works on *cohorts* of bounded size, so a host with a third of all pages is as parallel as the rest.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import chain
 from typing import NamedTuple
 
@@ -25,14 +27,16 @@ from pyspark.sql import functions as F
 from featureloom.llm.frames import id_of, stored, text_of
 from featureloom.llm.page_trees import PROSE_TAGS, Block, Element, Label, Page
 from featureloom.llm.shipping import prepare_executors
+from featureloom.llm.words import text_slices
 from featureloom.operators.lookup import look_up
+from featureloom.sources.datasets import spread
 
 COHORT_BYTES = 1 << 20
 _PAGE_OVERHEAD_BYTES = 1 << 10
 _LEAST_COHORT_PAGES = 16
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
-# Text is constant if this share of a cohort's different pages has it in the same slot. Within the
+# Text is constant if this share of a host's different pages has it under the same tags. Within the
 # content that takes more pages, since a few articles may well share a paragraph.
 _CONSTANT_SHARE = 0.9
 _LEAST_PAGES_FOR_CONSTANT_CONTENT = 5
@@ -47,6 +51,15 @@ _MOST_LAYOUT_SIBLINGS = 6
 # ids would otherwise give every element of every page a slot, and make the alignment quadratic.
 _MOST_LABELS = 512
 
+# The verdicts on a line. Constant prose within the content stays or goes for a whole host at once.
+_TEMPLATE, _CONSTANT_PROSE, _CONTENT = range(3)
+
+_PARSED = (
+    "page_id long, url string, host string, weight long, "
+    "text string, outline string, marks array<long>"
+)
+_JUDGED = "host string, digest binary, verdicts array<tinyint>, constant_chars long, chars long"
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -63,24 +76,76 @@ def extract_main_text(
     towards a template; a host with a single page is judged by that page's own markup.
     """
     prepare_executors()
-    rows = pages.select(
+    url, html = text_of(url_col), F.coalesce(text_of(html_col), F.lit(""))
+    heaviest = F.lit(max(cohort_bytes // _LEAST_COHORT_PAGES, 1))
+    rows = spread(pages).select(
         id_of(id_col).alias("page_id"),
-        text_of(url_col).alias("url"),
-        F.coalesce(text_of(html_col), F.lit("")).alias("html"),
-    ).withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)))
-    heaviest = F.lit(cohort_bytes // _LEAST_COHORT_PAGES)
-    weight = F.least(F.octet_length("html") + _PAGE_OVERHEAD_BYTES, heaviest)
-    cohorts = rows.groupBy("host").agg(F.ceil(F.sum(weight) / cohort_bytes).alias("cohorts"))
-    rows = look_up(rows, stored(cohorts.where("cohorts > 1")), ["host"], "left")
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+        url.alias("url"),
+        F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
+        F.least(F.octet_length(html) + _PAGE_OVERHEAD_BYTES, heaviest).cast("long").alias("weight"),
+        html.alias("html"),
+    )
+    digest = F.unhex(F.md5(F.col("marks").cast("string")))
+    parsed = stored(rows.mapInArrow(_parse, _PARSED).withColumn("digest", digest))
+    copies = parsed.where(F.size("marks") > 0).groupBy("host", "digest")
+    different = stored(copies.agg(*(F.min(c).alias(c) for c in ("weight", "outline", "marks"))))
+    judged = stored(_judge_by_host(different, cohort_bytes))
+
+    rows = look_up(parsed.drop("outline", "marks"), _kept_lines(judged), ["host", "digest"], "left")
+    kept = F.filter(F.split("text", "\n"), lambda _, position: F.get("kept", position))
+    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select("page_id", "url", text.alias("text"))
+
+
+class Line(NamedTuple):
+    """A block without its text. ``mark`` is a hash of the text and of the tags above it."""
+
+    element: Element
+    mark: int
+    chars: int
+    link_chars: int
+
+
+class Outline(NamedTuple):
+    """All that a wrapper needs of a page: its elements, and the lines that may be content."""
+
+    elements: list[Element]
+    lines: list[Line]
 
-    def extract(cohort_pages: pa.Table) -> pa.Table:
-        cohort_pages = cohort_pages.sort_by("html")
-        texts = main_texts([Page(html) for html in cohort_pages["html"].to_pylist()])
-        return cohort_pages.select(["page_id", "url"]).append_column("text", pa.array(texts))
+    @classmethod
+    def of(cls, page: Page, blocks: list[Block]) -> Outline:
+        """The outline of a page, with a line for each of the given blocks."""
+        paths, lines = {None: ""}, []
+        for element in page.elements:
+            paths[element] = f"{paths[element.parent]}/{element.label.tag}"
+        for element, text, link_chars in blocks:
+            mark = blake2b(f"{paths[element]} {text}".encode(), digest_size=8).digest()
+            lines.append(Line(element, int.from_bytes(mark, signed=True), len(text), link_chars))
+        return cls(page.elements, lines)
 
-    grouped = rows.withColumn("cohort", cohort).drop("cohorts").groupBy("host", "cohort")
-    return grouped.applyInArrow(extract, "page_id long, url string, text string")
+    @property
+    def marks(self) -> tuple[int, ...]:
+        """The marks of the lines. Pages with the same marks are copies."""
+        return tuple(line.mark for line in self.lines)
+
+    def to_json(self) -> str:
+        """Everything but the marks."""
+        numbers = {element: number for number, element in enumerate(self.elements)}
+        elements = [(numbers.get(element.parent), *element.label) for element in self.elements]
+        lines = [(numbers[line.element], line.chars, line.link_chars) for line in self.lines]
+        return json.dumps([elements, lines], separators=(",", ":"), default=sorted)
+
+    @classmethod
+    def from_json(cls, text: str, marks: Sequence[int]) -> Outline:
+        """The inverse of ``to_json``."""
+        (nodes, lines), elements = json.loads(text), []
+        for above, tag, words, is_furniture in nodes:
+            parent = None if above is None else elements[above]
+            elements.append(Element(Label(tag, frozenset(words), is_furniture), parent))
+            if parent:
+                parent.children.append(elements[-1])
+        lines = [Line(elements[at], mark, *sizes) for (at, *sizes), mark in zip(lines, marks)]
+        return cls(elements, lines)
 
 
 class Shape(NamedTuple):
@@ -137,7 +202,80 @@ def matching_size(shape: Shape, slot: Slot, tables: dict) -> int:
 
 
 def main_texts(pages: Sequence[Page]) -> list[str]:
-    """Induce a wrapper from some pages, and return the main text of each."""
+    """Induce a wrapper from all the pages of a host, and return the main text of each."""
+    blocks = list(map(_candidate_blocks, pages))
+    outlines = list(map(Outline.of, pages, blocks))
+    different = {outline.marks: outline for outline in outlines if outline.lines}
+    seen = Counter(chain.from_iterable(map(set, different)))
+    constant = {mark for mark, n in seen.items() if n >= max(2, _CONSTANT_SHARE * len(different))}
+    verdicts, constant_chars, chars = _judge(list(different.values()), constant)
+
+    is_mostly_constant = 2 * sum(constant_chars) > sum(chars)
+    keeps_prose = is_mostly_constant or len(different) < _LEAST_PAGES_FOR_CONSTANT_CONTENT
+    least, verdicts = _CONSTANT_PROSE if keeps_prose else _CONTENT, dict(zip(different, verdicts))
+    return [
+        "\n".join(b.text for b, v in zip(own, verdicts.get(outline.marks, ())) if v >= least)
+        for own, outline in zip(blocks, outlines)
+    ]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch["html"]):
+            texts, outlines, marks = [], [], []
+            for page in map(Page, batch["html"][rows].to_pylist()):
+                blocks = _candidate_blocks(page)
+                outline = Outline.of(page, blocks)
+                texts.append("\n".join(block.text for block in blocks))
+                outlines.append(outline.to_json())
+                marks.append(outline.marks)
+            parsed = batch[rows].drop_columns("html")
+            parsed = parsed.append_column("text", pa.array(texts, pa.string()))
+            parsed = parsed.append_column("outline", pa.array(outlines, pa.string()))
+            yield parsed.append_column("marks", pa.array(marks, pa.list_(pa.int64())))
+
+
+def _judge_by_host(different: DataFrame, cohort_bytes: int) -> DataFrame:
+    """Count the marks over each whole host, and give the constant ones to each of its cohorts."""
+    cohorts = F.ceil(F.sum("weight") / cohort_bytes).alias("cohorts")
+    hosts = stored(different.groupBy("host").agg(F.count("*").alias("pages"), cohorts))
+    marks = different.select("host", F.explode(F.array_distinct("marks")).alias("mark"))
+    seen = look_up(marks.groupBy("host", "mark").count().where("count > 1"), hosts, ["host"])
+    every_cohort = F.explode(F.sequence(F.lit(0), F.col("cohorts") - 1)).alias("cohort")
+    constant = seen.where(F.col("count") >= _CONSTANT_SHARE * F.col("pages"))
+    constant = constant.select(F.col("host").alias("of_host"), every_cohort, "mark")
+
+    def judge(pages: pa.Table, template: pa.Table) -> pa.Table:
+        pages = pages.sort_by("digest")
+        outlines = map(Outline.from_json, pages["outline"].to_pylist(), pages["marks"].to_pylist())
+        verdicts, constant_chars, chars = _judge(list(outlines), set(template["mark"].to_pylist()))
+        judged = pages.select(["host", "digest"])
+        judged = judged.append_column("verdicts", pa.array(verdicts, pa.list_(pa.int8())))
+        judged = judged.append_column("constant_chars", pa.array(constant_chars, pa.int64()))
+        return judged.append_column("chars", pa.array(chars, pa.int64()))
+
+    cohort = F.pmod(F.xxhash64("digest"), F.col("cohorts"))
+    placed = look_up(different, hosts, ["host"]).withColumn("cohort", cohort)
+    grouped = placed.groupBy("host", "cohort").cogroup(constant.groupBy("of_host", "cohort"))
+    return grouped.applyInArrow(judge, _JUDGED)
+
+
+def _kept_lines(judged: DataFrame) -> DataFrame:
+    """A stored table of the different pages that lose lines, with a flag ``kept`` for each line."""
+    # Content that is mostly constant is one article in several versions, not a template.
+    is_mostly_constant = 2 * F.sum("constant_chars") > F.sum("chars")
+    keeps_prose = is_mostly_constant | (F.count("*") < _LEAST_PAGES_FOR_CONSTANT_CONTENT)
+    least = F.when(keeps_prose, _CONSTANT_PROSE).otherwise(_CONTENT).alias("least")
+    pages = look_up(judged, stored(judged.groupBy("host").agg(least)), ["host"])
+    kept = F.transform("verdicts", lambda verdict: verdict >= F.col("least")).alias("kept")
+    losing = pages.where(F.array_min("verdicts") < F.col("least"))
+    return stored(losing.select("host", "digest", kept))
+
+
+def _judge(
+    pages: Sequence[Outline], constant: set[int]
+) -> tuple[list[list[int]], list[int], list[int]]:
+    """Align different pages. For each: its lines' verdicts, and its constant and whole content."""
     root, alignments, placed, labels = Slot(Label("body")), {}, [], _wrapper_labels(pages)
     for page in pages:
         nodes: list[list[Element]] = []
@@ -145,22 +283,24 @@ def main_texts(pages: Sequence[Page]) -> list[str]:
         if shape not in alignments:
             alignments[shape] = list(root.absorb(shape))
         slot_of = {e: slot for node, slot in zip(nodes, alignments[shape]) for e in node}
-        placed.append([(slot_of[block.element], block) for block in _candidate_blocks(page)])
+        placed.append([(slot_of[line.element], line) for line in page.lines])
+    content = _content_slots(root, list(chain.from_iterable(placed)), constant)
 
-    different = list({tuple(b.text for _, b in blocks): blocks for blocks in placed}.values())
-    seen = Counter(chain.from_iterable({(s, b.text) for s, b in blocks} for blocks in different))
-    constant = {key for key, n in seen.items() if n >= max(2, _CONSTANT_SHARE * len(different))}
-    content = _content_slots(root, list(chain.from_iterable(different)), constant)
+    verdicts, constant_chars, chars = [], [], []
+    for lines in placed:
+        inside = [line for slot, line in lines if slot in content]
+        verdicts.append([_verdict(slot, line, content, constant) for slot, line in lines])
+        constant_chars.append(sum(line.chars for line in inside if line.mark in constant))
+        chars.append(sum(line.chars for line in inside))
+    return verdicts, constant_chars, chars
 
-    # Content that is mostly constant is one article in several versions, not a template.
-    constant_chars = sum(seen[slot, text] * len(text) for slot, text in constant if slot in content)
-    is_mostly_constant = 2 * constant_chars > sum(slot.chars for slot in content)
-    if is_mostly_constant or len(different) < _LEAST_PAGES_FOR_CONSTANT_CONTENT:
-        constant = {(slot, text) for slot, text in constant if slot.label.tag not in PROSE_TAGS}
-    return [
-        "\n".join(b.text for s, b in blocks if s in content and (s, b.text) not in constant)
-        for blocks in placed
-    ]
+
+def _verdict(slot: Slot, line: Line, content: set[Slot], constant: set[int]) -> int:
+    if slot not in content:
+        return _TEMPLATE
+    if line.mark not in constant:
+        return _CONTENT
+    return _CONSTANT_PROSE if slot.label.tag in PROSE_TAGS else _TEMPLATE
 
 
 def _matching_table(shape: Shape, slot: Slot, tables: dict) -> list[list[int]]:
@@ -177,7 +317,7 @@ def _matching_table(shape: Shape, slot: Slot, tables: dict) -> list[list[int]]:
     return tables[id(shape), slot]
 
 
-def _wrapper_labels(pages: Sequence[Page]) -> dict[Label, Label]:
+def _wrapper_labels(pages: Sequence[Outline]) -> dict[Label, Label]:
     """Each label's form in the wrapper: itself if it is among the most widespread, else its tag."""
     per_page = (dict.fromkeys(element.label for element in page.elements) for page in pages)
     ranked = enumerate(label for label, _ in Counter(chain.from_iterable(per_page)).most_common())
@@ -226,16 +366,14 @@ def _candidate_blocks(page: Page) -> list[Block]:
     return [block for block in page.blocks if best and standing[block.element] == best]
 
 
-def _content_slots(
-    root: Slot, blocks: list[tuple[Slot, Block]], constant: set[tuple[Slot, str]]
-) -> set[Slot]:
+def _content_slots(root: Slot, lines: list[tuple[Slot, Line]], constant: set[int]) -> set[Slot]:
     """The slots below the deepest one that dominates the varying text, and those of articles."""
-    for slot, block in blocks:
-        slot.chars += len(block.text)
-        slot.link_chars += block.link_chars
-    for slot, block in blocks:
-        if (slot, block.text) not in constant and not slot.is_link_list:
-            slot.varying_chars += len(block.text)
+    for slot, line in lines:
+        slot.chars += line.chars
+        slot.link_chars += line.link_chars
+    for slot, line in lines:
+        if line.mark not in constant and not slot.is_link_list:
+            slot.varying_chars += line.chars
             slot.varying_titles += slot.label.tag == "h1"
     slots = [root]
     for slot in slots:

@@ -54,6 +54,24 @@ def test_a_template_is_learned_from_the_hosts_other_pages(spark, rng, as_if_larg
     assert "Print this page" in alone
 
 
+def test_a_crowd_of_copies_does_not_hide_the_template(spark, rng):
+    articles = [article(rng) for _ in range(20)]
+    pages = [(unmarked_page(rng, lines), "\n".join(lines)) for lines in articles]
+    html, text = pages[0]
+    pages += 500 * [(html, text)] + [(f"{html}<!-- {n} -->", text) for n in range(500)]
+    rows = [(n, "//news.test", *page) for n, page in enumerate(pages)]
+    found = extract_main_text(frame(spark, PAGES, rows), cohort_bytes=50_000)
+    assert_same_rows(found, [(page, url, text) for page, url, _, text in rows])
+
+
+def test_what_is_constant_does_not_depend_on_the_cohorts(spark, rng):
+    articles = [article(rng) + ["Shared by many."] * (n % 20 < 17) for n in range(200)]
+    pages = [lines + ["Shared by nearly all."] * (n % 20 > 0) for n, lines in enumerate(articles)]
+    rows = [(n, "//news.test", unmarked_page(rng, lines)) for n, lines in enumerate(pages)]
+    found = extract_main_text(frame(spark, PAGES, rows), cohort_bytes=20_000).orderBy("page_id")
+    assert [row.text for row in found.collect()] == list(map("\n".join, articles))
+
+
 def test_varying_furniture_is_left_out(rng):
     def page(lines: list[str]) -> str:
         noise = [" ".join(prose(rng, 40)) for _ in range(7)]
