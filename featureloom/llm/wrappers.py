@@ -44,6 +44,9 @@ _LEAST_PAGES_FOR_CONSTANT_CONTENT = 5
 # A slot with this share of its parent's varying text is the content, without its siblings.
 _DOMINANT_SHARE = 0.7
 
+# This share is enough for a slot whose title the pages have put in an ``article`` or in ``main``.
+_DECLARED_SHARE = 0.5
+
 # More siblings with one label than this are a list, and are folded into one node.
 _MOST_LAYOUT_SIBLINGS = 6
 
@@ -167,6 +170,8 @@ class Slot:
     varying_chars: int = 0
     """Like ``varying_titles``, this includes the slots below."""
     varying_titles: int = 0
+    is_declared: bool = False
+    """Whether this slot or one below is an ``article`` or ``main`` with a varying title."""
 
     @property
     def is_link_list(self) -> bool:
@@ -208,7 +213,7 @@ def main_texts(pages: Sequence[Page]) -> list[str]:
     different = {outline.marks: outline for outline in outlines if outline.lines}
     seen = Counter(chain.from_iterable(map(set, different)))
     constant = {mark for mark, n in seen.items() if n >= max(2, _CONSTANT_SHARE * len(different))}
-    verdicts, constant_chars, chars = _judge(list(different.values()), constant)
+    verdicts, constant_chars, chars = _judge(list(different.values()), constant, len(different) == 1)
 
     is_mostly_constant = 2 * sum(constant_chars) > sum(chars)
     keeps_prose = is_mostly_constant or len(different) < _LEAST_PAGES_FOR_CONSTANT_CONTENT
@@ -248,7 +253,8 @@ def _judge_by_host(different: DataFrame, cohort_bytes: int) -> DataFrame:
     def judge(pages: pa.Table, template: pa.Table) -> pa.Table:
         pages = pages.sort_by("digest")
         outlines = map(Outline.from_json, pages["outline"].to_pylist(), pages["marks"].to_pylist())
-        verdicts, constant_chars, chars = _judge(list(outlines), set(template["mark"].to_pylist()))
+        marks, is_alone = set(template["mark"].to_pylist()), pages["pages"].to_pylist() == [1]
+        verdicts, constant_chars, chars = _judge(list(outlines), marks, is_alone)
         judged = pages.select(["host", "digest"])
         judged = judged.append_column("verdicts", pa.array(verdicts, pa.list_(pa.int8())))
         judged = judged.append_column("constant_chars", pa.array(constant_chars, pa.int64()))
@@ -273,7 +279,7 @@ def _kept_lines(judged: DataFrame) -> DataFrame:
 
 
 def _judge(
-    pages: Sequence[Outline], constant: set[int]
+    pages: Sequence[Outline], constant: set[int], is_alone: bool
 ) -> tuple[list[list[int]], list[int], list[int]]:
     """Align different pages. For each: its lines' verdicts, and its constant and whole content."""
     root, alignments, placed, labels = Slot(Label("body")), {}, [], _wrapper_labels(pages)
@@ -284,10 +290,12 @@ def _judge(
             alignments[shape] = list(root.absorb(shape))
         slot_of = {e: slot for node, slot in zip(nodes, alignments[shape]) for e in node}
         placed.append([(slot_of[line.element], line) for line in page.lines])
-    content = _content_slots(root, list(chain.from_iterable(placed)), constant)
+    usual, articles = _content_slots(root, list(chain.from_iterable(placed)), constant, is_alone)
 
     verdicts, constant_chars, chars = [], [], []
     for lines in placed:
+        is_usual = any(slot in usual and line.mark not in constant for slot, line in lines)
+        content = usual if is_usual else usual | articles
         inside = [line for slot, line in lines if slot in content]
         verdicts.append([_verdict(slot, line, content, constant) for slot, line in lines])
         constant_chars.append(sum(line.chars for line in inside if line.mark in constant))
@@ -340,7 +348,7 @@ def _fold(elements: list[Element], labels: dict[Label, Label], nodes: list[list[
 
 
 def _candidate_blocks(page: Page) -> list[Block]:
-    """The blocks outside furniture; only those in an ``article``, or else in ``main``, if any are.
+    """The blocks outside furniture. A header within an ``article`` or ``main`` is no furniture.
 
     An element that holds the title and most of the text frames the page, whatever it is called.
     """
@@ -352,22 +360,26 @@ def _candidate_blocks(page: Page) -> list[Block]:
         if element in titled or element.label.tag in ("h1", "main"):
             titled.update((element, element.parent))
 
-    standing = {None: 1}
+    furniture, declared = set(), set()
     for element in page.elements:
         tag, words, is_furniture = element.label
-        inherited = standing[element.parent]
-        is_furniture |= (tag == "header" or "header" in words) and inherited == 1
+        is_furniture |= (tag == "header" or "header" in words) and element.parent not in declared
         is_frame = element in titled and 2 * chars[element] > chars[None]
-        if not inherited or is_furniture and not is_frame:
-            standing[element] = 0
-        else:
-            standing[element] = max(inherited, {"main": 2, "article": 3}.get(tag, 1))
-    best = max((standing[block.element] for block in page.blocks), default=0)
-    return [block for block in page.blocks if best and standing[block.element] == best]
+        if element.parent in furniture or is_furniture and not is_frame:
+            furniture.add(element)
+        elif element.parent in declared or tag in ("article", "main"):
+            declared.add(element)
+    return [block for block in page.blocks if block.element not in furniture]
+
 
+def _content_slots(
+    root: Slot, lines: list[tuple[Slot, Line]], constant: set[int], is_alone: bool
+) -> tuple[set[Slot], set[Slot]]:
+    """The slots of the content, and those of all articles for pages that have nothing there.
 
-def _content_slots(root: Slot, lines: list[tuple[Slot, Line]], constant: set[int]) -> set[Slot]:
-    """The slots below the deepest one that dominates the varying text, and those of articles."""
+    The content lies below the deepest slot that dominates the varying text. An article that it
+    touches is taken whole. Other articles are teasers if the content has a title, and else stay.
+    """
     for slot, line in lines:
         slot.chars += line.chars
         slot.link_chars += line.link_chars
@@ -379,28 +391,35 @@ def _content_slots(root: Slot, lines: list[tuple[Slot, Line]], constant: set[int
     for slot in slots:
         slots += slot.children
     for slot in reversed(slots[1:]):
+        slot.is_declared |= slot.label.tag in ("article", "main") and slot.varying_titles > 0
+        slot.parent.is_declared |= slot.is_declared
         slot.parent.varying_chars += slot.varying_chars
         slot.parent.varying_titles += slot.varying_titles
 
+    # On a host's only page the template varies too, so its amount says nothing against the markup.
+    declared_share = 0 if is_alone and root.varying_titles == 1 else _DECLARED_SHARE
     region = root
     for slot in slots:
-        if slot.parent is region and _dominates(slot):
+        share = declared_share if slot.is_declared else _DOMINANT_SHARE
+        if slot.parent is region and _dominates(slot, share):
             region = slot
-    inside, declared = {region}, set()
+    inside, article_of = {region}, {}
     for slot in slots:
         if slot.parent in inside:
             inside.add(slot)
-        if slot.parent in declared or slot.label.tag == "article":
-            declared.add(slot)
-    prose = {slot for slot in declared if slot.label.tag in PROSE_TAGS - {"li"}}
-    return {slot for slot in inside | declared if not slot.is_link_list} | prose
+        if slot.parent in article_of or slot.label.tag == "article":
+            article_of[slot] = article_of.get(slot.parent, slot)
+    touched = {article_of.get(slot) for slot in inside}
+    articles = {s for s in article_of if not s.is_link_list or s.label.tag in PROSE_TAGS - {"li"}}
+    content = {s for s in articles if article_of[s] in touched or not region.varying_titles}
+    return content | {slot for slot in inside if not slot.is_link_list}, articles
 
 
-def _dominates(slot: Slot) -> bool:
+def _dominates(slot: Slot, share: float) -> bool:
     """Whether the content is all within a slot: no title or varying prose stands beside it."""
     siblings = slot.parent.children
     return (
-        slot.varying_chars > _DOMINANT_SHARE * slot.parent.varying_chars
+        slot.varying_chars > share * slot.parent.varying_chars
         and slot.varying_titles == slot.parent.varying_titles
         and not any(other.varying_chars and other.label.tag == "p" for other in siblings)
     )

@@ -88,6 +88,22 @@ def test_varying_furniture_is_left_out(rng):
     assert main_texts([Page(page(lines)) for lines in articles]) == list(map("\n".join, articles))
 
 
+@pytest.mark.parametrize("tag", ["div", "main"])
+@pytest.mark.parametrize("pages", [1, 10])
+def test_a_story_beside_article_teasers_is_the_content(rng, tag, pages):
+    def page(lines: list[str]) -> Page:
+        cards = "".join(f"<article><p>{' '.join(prose(rng, 3))}</article>" for _ in range(2))
+        return Page(f"<{tag}><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}</{tag}>{cards}")
+
+    articles = [article(rng) for _ in range(pages)]
+    assert main_texts(list(map(page, articles))) == list(map("\n".join, articles))
+
+
+def test_a_single_page_is_judged_by_the_article_that_has_its_title():
+    html = f"<div>{'Long terms of use. ' * 60}</div><div><article><h1>a</h1><p>b</article></div>"
+    assert main_texts([Page(html)]) == ["a\nb"]
+
+
 def test_copies_and_versions_of_one_article_are_no_template(rng):
     lines = article(rng)
     articles = [[*lines, f"Version {min(number, 6)}"] for number in range(20)]
