@@ -60,10 +60,14 @@ _STRENGTHS = np.array([[1.0, 1.0], [1.0, 0.6]])
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How a model is trained. The first two settings bound what reaches the trainer's memory."""
+    """How a model is trained.
+
+    Every subword that passes the evidence test gets a vector, as the hash space bounds their
+    number. ``max_subwords`` asks for a smaller model, which then misses rarer insults.
+    """
 
     examples_per_label: int = 5_000
-    max_subwords: int = 4_000
+    max_subwords: int | None = None
     dimensions: int = 16
     steps: int = 400
     learning_rate: float = 0.3
@@ -203,9 +207,9 @@ class _Subwords:
 
 
 def _telling_subwords(
-    examples: DataFrame, drawn: np.ndarray, most: int
+    examples: DataFrame, drawn: np.ndarray, most: int | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that point most clearly to toxicity, and the log ratios of their votes."""
+    """The sorted buckets that point to toxicity, and the log ratios of their votes."""
 
     def count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
@@ -231,8 +235,9 @@ def _telling_subwords(
     smoothing = 1 / (all_clean + all_toxic)
     ratio = F.log((toxic / all_toxic + smoothing) / (clean / all_clean + smoothing))
     telling = votes.where((ratio > 0) & (g_statistic >= _LEAST_EVIDENCE))
-    best = telling.orderBy(g_statistic.desc(), "bucket").limit(most)
-    chosen = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
+    if most is not None:
+        telling = telling.orderBy(g_statistic.desc(), "bucket").limit(most)
+    chosen = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 

@@ -1,6 +1,7 @@
 """The subword toxicity classifier."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -61,6 +62,19 @@ def test_an_insult_is_learned_although_long_clean_texts_mention_it(spark, rng):
     assert model.probabilities(pa.array(clean)).max() < 0.5
 
 
+def test_the_rarer_insults_of_a_large_vocabulary_are_learned(spark, rng):
+    # These insults are random letters, made up for the test.
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(250)]
+    planted = 4 * insults + 4 * insults[:200]
+    toxic = [text_with(rng, 4 * [word]) for word in planted]
+    texts = toxic + [text_with(rng, []) for _ in range(3 * len(toxic))]
+    labels = frame(spark, LABELS, [(doc, int(doc < len(toxic))) for doc in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
+    rare = [text_with(rng, 4 * [word]) for word in insults[200:]]
+    assert (model.probabilities(pa.array(rare)) < 0.5).sum() == 0
+    assert model.probabilities(pa.array([text_with(rng, []) for _ in range(200)])).max() < 0.5
+
+
 def test_padding_a_toxic_text_with_clean_words_does_not_hide_it(model, rng):
     padded = [" ".join(prose(rng, 450) + 2 * [word]) for word in INSULTS]
     assert model.probabilities(pa.array(padded)).min() > 0.5
