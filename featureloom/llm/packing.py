@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featureloom.llm.arrays import (
     from_binary,
@@ -35,7 +36,7 @@ from featureloom.llm.queues import Queues, by_code_point, draw_of, size_before
 from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.tokenizing import Encoder, read_tokenizer
 from featureloom.llm.words import text_slices
-from featureloom.sources.datasets import collect_small
+from featureloom.sources.datasets import small_frame
 
 PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
@@ -140,7 +141,8 @@ def pack(
     the proportions of the whole corpus, so that no source runs dry early.
 
     Every row is packed, also if its id is null or repeats; other columns are dropped. Null is a
-    source like any other. One total per source is collected, and over ``max_sources`` is an error.
+    source like any other. Every source in ``weights`` has a queue of its own, and so have the
+    ``max_sources`` largest others. The rest share one queue, and so keep their proportion jointly.
     """
     prepare_executors()
     definition, text = read_tokenizer(tokenizer_file), text_of(text_col)
@@ -163,10 +165,8 @@ def pack(
         tokenize(text).alias("ids"),
     )
     size = (F.length("ids") / dtype.itemsize).cast("long") + 1
-    rows = stored(rows.withColumn("size", size))
-    queues = Queues.measure(rows)
-    totals = collect_small(queues.totals(), max_sources, "sources; raise max_sources")
-    totals = {queue[0]: size for queue, size in totals}
+    rows = stored(rows.withColumn("size", size)).withColumn("source", F.col("queue")[0])
+    rows, queues, totals = _queued(rows, set(weights or ()), max_sources)
     schedule = RoundRobin.of(totals, totals if weights is None else weights, length)
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +176,8 @@ def pack(
         release_memory()
 
     before = size_before(F.xxhash64("ids")).alias("before")
-    source = F.col("queue")[0].alias("source")
-    placed = queues.with_stretches(rows).select("doc_id", source, "size", before, "ids")
+    placed = queues.with_stretches(rows).select("doc_id", "source", "queue", "size", before, "ids")
+    placed = placed.withColumn("queue", F.col("queue")[0])
     return placed.mapInArrow(cut_documents, PIECES)
 
 
@@ -200,10 +200,32 @@ def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFra
     )
 
 
+def _queued(
+    rows: DataFrame, weighted: set[str | None], max_sources: int
+) -> tuple[DataFrame, Queues, dict[str | None, int]]:
+    """The rows in a bounded number of queues, those queues, and their totals by name.
+
+    The shared queue is named after the largest of its sources, so no other queue has its name.
+    """
+    queues = Queues.measure(rows)
+    totals = queues.totals().orderBy(F.desc("size"), "queue").take(len(weighted) + max_sources + 1)
+    others = [queue[0] for queue, _ in totals if queue[0] not in weighted]
+    if len(others) > max_sources:
+        own = [([source], True) for source in (*weighted, *others[:max_sources])]
+        schema = StructType.fromDDL("queue array<string>, is_own boolean")
+        rows = rows.join(F.broadcast(small_frame(rows.sparkSession, own, schema)), "queue", "left")
+        shared = F.array(F.lit(others[max_sources]).cast("string"))
+        queue = F.when(F.col("is_own"), F.col("queue")).otherwise(shared)
+        rows = rows.withColumn("queue", queue).drop("is_own")
+        queues = Queues.measure(rows)
+        totals = queues.totals().collect()
+    return rows, queues, {queue[0]: size for queue, size in totals}
+
+
 def _pieces(
     batch: pa.RecordBatch, schedule: RoundRobin, dtype: np.dtype, end_id: int
 ) -> pa.RecordBatch:
-    turns = _positions(batch["source"].to_pylist(), schedule.sources)
+    turns = _positions(batch["queue"].to_pylist(), schedule.sources)
     pieces = schedule.cut(turns, batch["before"].to_numpy(), batch["size"].to_numpy())
     ids, offsets = from_binary(batch["ids"], dtype)
     ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)

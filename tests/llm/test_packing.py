@@ -105,6 +105,26 @@ def test_every_sequence_has_the_target_proportions_until_a_source_runs_dry(spark
     assert tokens[with_all + 1] in ({"a": 33, "b": 67}, {"a": 34, "b": 66})
 
 
+@pytest.mark.parametrize("weights", [None, {"s7": 1, None: 3}])
+def test_sources_beyond_the_bound_are_all_packed(spark, rng, ids_of, weights):
+    sources = 20 * ["large"] + [None] + [f"s{n}" for n in range(19)]
+    rows = [(doc, " ".join(prose(rng, 40)), "en", source) for doc, source in enumerate(sources)]
+    pieces = pack(documents(spark, rows), 64, weights, max_sources=2).orderBy("start").collect()
+    rebuilt, places = defaultdict(list), []
+    for piece in pieces:
+        rebuilt[piece.doc_id, piece.source] += np.frombuffer(piece.ids, "<u4").tolist()
+        places += [64 * piece.sequence_id + piece.offset + n for n in range(piece.length)]
+    assert rebuilt == {(doc, source): [*ids_of(text), 1] for doc, text, _, source in rows}
+    assert sorted(places) == list(range(len(places)))
+
+    first = {piece.source: piece.length for piece in pieces if piece.sequence_id == 0}
+    if weights:
+        assert first == {"s7": 16, None: 48}
+    else:
+        share = sum(piece.length for piece in pieces if piece.source == "large") / len(places)
+        assert first["large"] == pytest.approx(64 * share, abs=2)
+
+
 def test_rows_with_null_and_repeated_ids_are_each_packed(spark):
     pieces = pack(documents(spark, [(None, "a"), (None, None), (1, "a"), (1, "a")])).collect()
     assert_same_rows([(p.doc_id, p.length) for p in pieces], [(None, 2), (None, 1), (1, 2), (1, 2)])
