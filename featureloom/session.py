@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,37 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class SharedDefaults:
+    """Settings that hold while any thread needs them, in sessions without values of their own.
+
+    Spark reads some settings both when it plans an action and when it runs it, so only the last of
+    several overlapping actions may take them back.
+    """
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings = settings
+        self._lock = Lock()
+        self._holders = 0
+        self._undo = ExitStack()
+
+    @contextmanager
+    def held(self, spark: SparkSession) -> Iterator[None]:
+        """Keep the settings in force for the actions inside."""
+        try:
+            with self._lock:
+                self._holders += 1
+                for name, value in self._settings.items():
+                    if spark.conf.get(name, None) is None:
+                        spark.conf.set(name, value)
+                        self._undo.callback(spark.conf.unset, name)
+            yield
+        finally:
+            with self._lock:
+                self._holders -= 1
+                if not self._holders:
+                    self._undo.close()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

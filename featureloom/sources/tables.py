@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from featureloom.functions.times import instant, truncate_to_day
 from featureloom.schemas import DATE, STRING, VARIANT, schema_of
+from featureloom.session import SharedDefaults
 from featureloom.sources.datasets import COMPRESSION, conform, is_small, small_frame
 from featureloom.sources.files import Location
 
@@ -33,6 +35,14 @@ BASE_BATCH = "base"
 _TIME_IN_NAMES = "%Y%m%dT%H%M%S.%f"
 _ORIGIN_FILE = "_origin.json"
 
+# Left to itself, a task sorts all its rows by partition before it writes any. With a file open for
+# each partition, it holds only their unfinished row groups. One that meets too many partitions
+# still sorts the rest of its rows, which small splits keep few.
+_PARTITIONED_WRITES = SharedDefaults(
+    {"spark.sql.maxConcurrentOutputFileWriters": "16", "spark.sql.files.maxPartitionBytes": "32m"}
+)
+_ROW_GROUP_BYTES = 16 << 20
+
 ChangeListener = Callable[["Table", str | None], None]
 
 
@@ -248,7 +258,9 @@ class Table:
         if self.time_column:
             rows = rows.withColumn(MONTH, F.trunc(truncate_to_day(self.time_column), "month"))
             partitions = [*partitions, MONTH]
-        rows.write.partitionBy(*partitions).parquet(target.path, compression=COMPRESSION)
+        writer = rows.write.partitionBy(*partitions).option("parquet.block.size", _ROW_GROUP_BYTES)
+        with _PARTITIONED_WRITES.held(rows.sparkSession) if partitions else nullcontext():
+            writer.parquet(target.path, compression=COMPRESSION)
 
 
 class KeyedTable:

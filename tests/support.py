@@ -1,13 +1,14 @@
 """Helpers for building test rows and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -84,6 +85,22 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def writing_stages(spark, action: Callable[[], object]) -> list:
+    """Run an action, and return Spark's metrics for each of its stages that wrote rows to files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages = map(engine.statusStore().lastStageAttempt, numbers)
+    return [stage for stage in stages if stage.outputRecords()]
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows equally often, in any order, up to floating-point error."""
     actual, expected = (_sorted_rows(rows) for rows in (actual, expected))
