@@ -23,6 +23,7 @@ from tests.support import (
     log_row,
     stop_before_write,
     write_parquet,
+    writing_stages,
 )
 
 VERSIONS = [
@@ -181,3 +182,12 @@ def test_a_backfill_fills_only_the_gaps_and_equals_nightly_runs(spark, folder):
     assert_same_rows(result, expected)
     assert stored.read().count() == 3 * len(expected)
     assert len(stored.batches()) == 4
+
+
+def test_a_backfill_stores_its_versions_without_holding_them_for_a_sort(spark, folder):
+    stored, payments = FeatureLog(folder), frame(spark, TRANSACTIONS, PAYMENTS)
+    first, last = at("2025-10-20 02:00"), at("2025-11-02 02:00")
+    vectors, log_rows = writing_stages(spark, lambda: stored.backfill(payments, first, last, TODAY))
+    assert log_rows.outputRecords() == stored.read().count() == 3 * vectors.outputRecords()
+    assert len(stored.batch_folder(*stored.batches()).names("month=")) == 2
+    assert log_rows.peakExecutionMemory() == 0
