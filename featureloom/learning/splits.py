@@ -64,7 +64,14 @@ def train_test_split(
         return train_test_split(rows, key, test_share=test_share, seed=seed)
 
     quotas = apportion(classes, "_class", test_size, total, class_count)
-    placed = look_up(drawn, quotas.select("_class", _boundary().alias("_edge")), ["_class"])
+    edges = quotas.select("_class", _boundary().alias("_edge"))
+    if stratify:
+        placed = look_up(drawn, edges, ["_class"])
+    else:
+        # A join on the one constant class would be planned as a nested loop.
+        edge = edges.first()["_edge"].asDict()
+        fields = (F.lit(value).alias(name) for name, value in edge.items())
+        placed = drawn.withColumn("_edge", F.struct(*fields))
     bucket, boundary = F.col("_bucket"), F.col("_edge.bucket")
     contested = placed.where(bucket == boundary)
     timeline = Timeline.plan(contested, ["_class"], ["_draw", "_key"], row_count=contestants)
