@@ -203,14 +203,16 @@ def _tally_by_day(transactions: DataFrame, first_day: Column, last_day: Column)
 
     Transactions with the same range are added up before being copied to their days. That leaves
     a customer about one row per date however busy they are, so the copies can be made and summed
-    within one task, and never enter a shuffle.
+    within one task, and never enter a shuffle. The ranges are measured first, to size those tasks.
     """
     ranges = transactions.select(
         "customer_id", first_day.alias("first_day"), last_day.alias("last_day"), *tallies()
     ).where(F.col("first_day") <= F.col("last_day"))
+    length = F.datediff("last_day", "first_day") + 1
+    (most_copies,) = ranges.agg(F.zeroifnull(F.sum(length))).first()
     copies = (
         add_up(ranges, ["customer_id", "first_day", "last_day"])
-        .transform(partition_before_expanding, "customer_id")
+        .transform(partition_before_expanding, "customer_id", most_copies)
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     )
     return add_up(copies, ["customer_id", "day"])

@@ -1,14 +1,15 @@
 """Grouping, sorting and joining by keys that may be null or hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.session import shuffle_tasks
-from featureloom.sources.datasets import estimated_bytes
 
-_BYTES_PER_EXPANDING_TASK = 1 << 20
+COPIES_PER_TASK_SETTING = "spark.featureloom.copiesPerTask"
+DEFAULT_COPIES_PER_TASK = 2_000_000
 
 
 def aggregate_structs(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -35,15 +36,17 @@ def newest_first(frame: DataFrame, time: str) -> DataFrame:
     return numbered.orderBy(F.desc(time), "_task").drop("_task")
 
 
-def partition_before_expanding(frame: DataFrame, key: str) -> DataFrame:
+def partition_before_expanding(frame: DataFrame, key: str, copies: int) -> DataFrame:
     """Partition rows by a key ahead of an explode, so that their copies never enter a shuffle.
 
-    Spark would size the tasks by the rows before the explode, so they are made smaller here.
+    Spark would size the tasks by the rows before the explode. Here they go by ``copies``, about how
+    many rows it will make. A task holds the groups of all its copies in memory, so there are as
+    many tasks as the copies need, even if the session has fewer shuffle partitions.
     """
     spark = frame.sparkSession
-    by_size = estimated_bytes(frame) // _BYTES_PER_EXPANDING_TASK
-    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
-    return frame.repartition(tasks, key)
+    per_task = int(spark.conf.get(COPIES_PER_TASK_SETTING, str(DEFAULT_COPIES_PER_TASK)))
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+    return frame.repartition(max(math.ceil(copies / per_task), fewest), key)
 
 
 def join_null_safe(

@@ -215,12 +215,13 @@ def mean_embeddings(sales: DataFrame, products: DataFrame) -> DataFrame:
     entry. Their vectors are then unpacked and averaged within one task, outside any shuffle.
     """
     vectors = products.select("product_id", "embedding").where(F.array_size("embedding") > 0)
+    (width,) = vectors.agg(F.zeroifnull(F.ceil(F.avg(F.array_size("embedding"))))).first()
     bought = (
         look_up(sales, vectors.select("product_id"), ["product_id"], "left_semi")
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
-        .transform(partition_before_expanding, "customer_id")
+        .transform(partition_before_expanding, "customer_id", sales.count() * width)
     )
     elements = look_up(bought, vectors, ["product_id"]).select(
         "customer_id", "times", F.posexplode("embedding").alias("dim_no", "element")

@@ -6,16 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.operators import purchases
+from featureloom.operators import activity, purchases
 from featureloom.operators.cleaning import unseen_transactions
-from featureloom.operators.keyed import newest_first
+from featureloom.operators.keyed import COPIES_PER_TASK_SETTING, newest_first
 from featureloom.operators.lookup import likely_matches, look_up
 from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from featureloom.plans import monitoring, sales, serving, transactions
 from featureloom.schemas import DELIVERIES
 from featureloom.session import SHUFFLE_PARTITIONS, session_settings
 from featureloom.sources.datasets import MAX_BROADCAST_BYTES_SETTING, read_dataset
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, at, frame, physical_plan
 
 NO_HELP_FROM_SPARK = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,6 +39,20 @@ def busiest_task_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def thirty_nights(payments):
+    return activity.nightly_activity(payments, at("2025-09-01 02:00"), at("2025-09-30 02:00"))
+
+
+def thirty_windows(payments):
+    return activity.window_tallies(payments, 30)
+
+
+def thirty_dimensions(payments):
+    schema = "product_id string, embedding array<float>"
+    products = frame(payments.sparkSession, schema, [("p", [0.5] * 30)])
+    return purchases.mean_embeddings(payments.withColumn("product_id", F.lit("p")), products)
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -126,6 +140,21 @@ def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_salted(spark, ho
     assert_same_rows(joined, rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("expand", [thirty_nights, thirty_windows, thirty_dimensions])
+@pytest.mark.parametrize("customers", [300, 1500])
+def test_more_customers_make_more_expanding_tasks_not_larger_ones(spark, expand, customers):
+    payments = spark.range(customers).selectExpr(
+        "string(id) AS customer_id",
+        "TIMESTAMP_NTZ '2025-09-01' + make_dt_interval(0, 0, 0, id) AS transaction_ts",
+        "double(id) AS amount",
+    )
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2", COPIES_PER_TASK_SETTING: "3000"}):
+        rows = expand(payments).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 30 * customers
+    assert max(Counter(row.task for row in rows).values()) < 4500
+    assert_same_rows([row[:-1] for row in rows], expand(payments))
+
+
 def test_a_sort_divides_a_crowd_of_identical_rows(spark):
     rows = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 3 = 0, 7, id) AS time")
     with session_settings(spark, NO_HELP_FROM_SPARK):
