op6 (group_near_duplicates): index only sets that may have a partner

Symptom: The Jaccard join shuffled over eight times its input, much of it token arrays and index entries of sets that could not be linked to anything.
Evidence: Screening ran before copies were known, so a set's own copies kept it in play, all its bands were indexed, and its tokens were shuffled twice just to drop the copies. On 0.10 GB, 7,922 sets were indexed; that took 235 MB of entries and 82 MB of tokens.
Fix: Describe the sets first and screen with the number of copies in hand. Copies, and pairs that only visit a band, no longer count as partners. Tokens are built once, for the sets that remain, and only the bands in doubt are indexed. No broadcast is added.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 959 -> 864 s, shuffle 5.57 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.71 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4843 -> 4190 s, shuffle 62.17 -> 43.29 GB, spill 0.00 -> 0.00 GB, read 31.58 -> 26.39 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 955 -> 1008 s, shuffle 3.65 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.89 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -18,9 +18,18 @@ from pyspark.sql import functions as F
 
 from featureloom.llm.arrays import from_lists, offsets_of, ranges, row_sums
 from featureloom.llm.components import connected_components
-from featureloom.llm.frames import boxed, compacted, distilled, id_of, stored, text_of, unboxed
+from featureloom.llm.frames import (
+    boxed,
+    compacted,
+    distilled,
+    id_of,
+    stored,
+    text_of,
+    total,
+    unboxed,
+)
 from featureloom.llm.pigeonhole import Pigeonholes, band_of
-from featureloom.llm.segment_index import probe_plans, screened_sets
+from featureloom.llm.segment_index import described_sets, probe_plans, screened_sets
 from featureloom.operators.lookup import look_up
 from featureloom.sources.workspace import scratch_folder, scratch_scope
 
@@ -62,14 +71,15 @@ class JaccardJoin:
         """Index the documents for links of at least the given Jaccard similarity."""
         holes = Pigeonholes(Fraction(threshold).limit_denominator(10_000))
         texts = docs.select(id_of(id_col).alias("doc"), text_of(text_col).alias("text"))
+        texts = texts.where(F.col("doc").isNotNull())
         for_members, for_sets = scratch_folder(docs.sparkSession), scratch_folder(docs.sparkSession)
         with scratch_scope():
-            screened = screened_sets(texts.where(F.col("doc").isNotNull()), holes, shingle_words)
-            members = stored(_class_members(screened), for_members)
-            firsts = members.where("doc = first").hint("shuffle_hash")
-            sets = screened.where("tokens IS NOT NULL").join(firsts, ["doc", *_CLASS], "left_semi")
-            sets = stored(sets.select("doc", "size", "tokens").dropDuplicates(["doc"]), for_sets)
-        return cls(holes, members, sets, probe_plans(sets, holes), block_weight)
+            described = described_sets(texts, holes, shingle_words)
+            members = stored(_class_members(described), for_members)
+            firsts, text_bytes = members.where("doc = first"), total(described, F.col("bytes"))
+            sets = stored(screened_sets(texts, firsts, text_bytes, holes, shingle_words), for_sets)
+        members = members.drop("variant", "spare", "copies")
+        return cls(holes, members, sets.drop("bands"), probe_plans(sets, holes), block_weight)
 
     def groups(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
@@ -204,15 +214,14 @@ def drop_near_duplicates(
     return unboxed(kept).union(unboxed(rows.where("doc_id IS NULL")))
 
 
-def _class_members(screened: DataFrame) -> DataFrame:
-    """Each document's largest set, and the ``first`` document that has the same one."""
-    largest = F.max(F.struct("size", *_CLASS)).alias("set")
-    described = screened.groupBy("doc").agg(largest).select("doc", "set.*")
+def _class_members(rows: DataFrame) -> DataFrame:
+    """Each document's largest set, the ``first`` document with it, and all their ``copies``."""
+    largest = F.max(F.struct("size", *_CLASS, "variant", "spare")).alias("set")
+    described = rows.groupBy("doc").agg(largest).select("doc", "set.*")
     classes = described.where("size > 0").groupBy(*_CLASS)
-    classes = classes.agg(F.min("doc").alias("first"), F.count("*").alias("members"))
-    copied = stored(classes.where("members > 1").drop("members"))
-    members = look_up(described, copied, _CLASS, "left")
-    return members.withColumn("first", F.coalesce("first", "doc"))
+    classes = classes.agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
+    members = look_up(described, stored(classes.where("copies > 1")), _CLASS, "left")
+    return members.withColumn("first", F.coalesce("first", "doc")).fillna({"copies": 1})
 
 
 def _meetings(planned: DataFrame) -> DataFrame:

@@ -74,9 +74,14 @@ class Pigeonholes:
         counts = np.where(sizes > 0, own - lowest + 1, 0)
         return rows_of(counts), ranges(lowest, counts)
 
-    def divide(self, tokens: np.ndarray, sizes: np.ndarray) -> Subsets:
-        """Divide consecutive sets of 64-bit token hashes, in every band that they visit."""
-        rows, bands = self.visits(sizes)
+    def divide(
+        self,
+        tokens: np.ndarray,
+        sizes: np.ndarray,
+        visits: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> Subsets:
+        """Divide consecutive sets of 64-bit token hashes, for the given ``visits`` or for all."""
+        rows, bands = visits or self.visits(sizes)
         segments, lengths = self.segments(bands), sizes[rows]
         offsets = offsets_of(segments)
         tokens = tokens[ranges(offsets_of(sizes)[rows], lengths)]

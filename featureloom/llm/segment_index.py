@@ -1,8 +1,10 @@
 """The distributed index of segment subsets behind the Jaccard join.
 
 Most documents resemble no other, and a first pass over the subsets alone shows it: they have enough
-segments in which nobody shares their subset. Only the remaining sets are stored, indexed with their
-one-deletion neighbourhoods, and given the cheapest probes that are sure to meet all their partners.
+segments in which no possible partner shares their subset. A set's own copies are not partners, and
+neither are two sets in a band below the home of both. Only the remaining sets are stored, indexed
+with their one-deletion neighbourhoods in the bands that are still in doubt, and given the cheapest
+probes that are sure to meet all their partners.
 """
 
 from collections.abc import Iterator
@@ -30,12 +32,17 @@ from featureloom.llm.arrays import (
     to_lists,
 )
 from featureloom.llm.frames import compacted, stored, total
-from featureloom.llm.pigeonhole import Pigeonholes, allocate
+from featureloom.llm.pigeonhole import Pigeonholes, allocate, band_of
+from featureloom.llm.shipping import prepare_executors
 from featureloom.llm.words import Words, text_slices
 
 # Within a bucket, 32 bits tell subsets apart well enough: a collision only keeps a set in play.
-_SIGHTING = np.dtype([("key", "u4"), ("shared", "?"), ("band", "u1"), ("doc", "i8")])
-_VISIT = np.dtype([("doc", "i8"), ("band", "u1")])
+# `holders` counts the rows with a subset, and `depth` the bands from a set's own down to a visit.
+_SIGHTING = np.dtype([("key", "u4"), ("doc", "i8"), ("holders", "u1"), ("depth", "u1")])
+_VISIT = np.dtype([("doc", "i8"), ("holders", "u1"), ("depth", "u1")])
+
+# Stands for holders that may include a partner, however many copies the set has.
+_UNCOUNTED = 255
 
 # An entry of the index, with the numbers of subsets and of deletions that have its key.
 _ENTRY = np.dtype(
@@ -81,46 +88,72 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[distinct], np.bincount(rows[distinct], minlength=len(texts))
 
 
-def screened_sets(texts: DataFrame, holes: Pigeonholes, width: int) -> DataFrame:
+def described_sets(texts: DataFrame, holes: Pigeonholes, width: int) -> DataFrame:
     """For each row (``doc``, ``text``), its set's ``size`` and 128-bit ``name`` and ``check``.
 
-    ``tokens`` holds the set, or null if it is certain that no other row is similar.
+    ``variant`` tells the texts of one id apart, and ``bytes`` is their length. ``spare`` says, from
+    the set's own band downwards, how many subsets it can share and yet have no partner there.
+    """
+    prepare_executors()
+
+    def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                yield _describe(batch[rows], holes, width)
+
+    schema = (
+        "doc long, variant long, size long, name long, check long, bytes int, spare array<long>"
+    )
+    return stored(_with_variants(texts).mapInArrow(describe_sets, schema))
+
+
+def screened_sets(
+    texts: DataFrame, firsts: DataFrame, text_bytes: int, holes: Pigeonholes, width: int
+) -> DataFrame:
+    """``doc``, ``size`` and ``tokens`` of the sets that may have a partner, and in which ``bands``.
+
+    ``firsts`` describes the first document of each set, with the number of its ``copies``, itself
+    included. ``text_bytes`` is the length of all texts.
     """
-    expected = total(texts, F.octet_length("text")) / _TEXT_BYTES_PER_SUBSET
-    count = buckets.bucket_count(texts.sparkSession, expected)
+    count = buckets.bucket_count(texts.sparkSession, text_bytes / _TEXT_BYTES_PER_SUBSET)
 
     def emit(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (_filled_subsets(batch[rows], holes, width) for rows in text_slices(batch["text"]))
 
     def combine(found: np.ndarray) -> pa.RecordBatch:
-        keys = found["key"].copy()
         sightings = buckets.records_of(
-            _SIGHTING, len(keys), key=keys >> 32, band=found["band"], doc=found["doc"]
+            _SIGHTING, len(found), doc=found["doc"], holders=1, depth=found["depth"]
         )
-        tied = np.flatnonzero(repeated(keys))
-        sightings["shared"][tied] = True
-        again = all_but_firsts(tied, keys)
-        # One sighting is enough to tell the other tasks; the rest may be counted anywhere.
-        keys[again] += scramble(again)
-        return buckets.pack(sightings, keys, count)
-
-    def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                yield _screen(batch[rows], holes, width)
+        sightings["key"], routes = found["key"] >> 32, found["key"] >> 1
+        kinds = 2 * routes + (found["depth"] > 0)
+        tied = np.flatnonzero(repeated(kinds))
+        sightings["holders"][tied] = _holders(kinds[tied], sightings["holders"][tied])
+        again = all_but_firsts(tied, kinds)
+        # One sighting from a set at home and one from a visitor are enough to tell the other tasks.
+        # The rest may be counted anywhere, and so never learn who else has their subset.
+        sightings["key"][again], sightings["holders"][again] = 0, _UNCOUNTED
+        routes[again] += scramble(again)
+        return buckets.pack(sightings, routes, count)
 
     def report_shared(sightings: np.ndarray) -> pa.RecordBatch:
-        found = sightings[sightings["shared"] | repeated(np.ascontiguousarray(sightings["key"]))]
-        visits = buckets.records_of(_VISIT, len(found), doc=found["doc"], band=found["band"])
+        visits = _shared_sightings(sightings)
         return buckets.pack(visits, scramble(visits["doc"]), count)
 
+    def build_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                yield _sets_with_bands(batch[rows], width)
+
     by_key = buckets.scatter(texts, ["doc", "text"], emit, combine)
     by_doc = buckets.per_bucket(by_key, count, _SIGHTING, report_shared, buckets.PACKED)
-    tallies = "doc long, shared array<struct<band long, shared long>>"
+    tallies = "doc long, depth int, holders int, shared long"
     shared = buckets.per_bucket(by_doc, count, _VISIT, _count_shared, tallies)
-    rows = texts.join(compacted(shared).hint("shuffle_hash"), "doc", "left")
-    schema = "doc long, size long, name long, check long, tokens array<long>"
-    return stored(rows.mapInArrow(describe_sets, schema))
+    in_play = compacted(_screen(firsts, shared)).hint("shuffle_hash")
+    # Visits and repeated rows are merged by the key of the join, which takes no further shuffle.
+    rows = _with_variants(texts).join(in_play, ["doc", "variant"]).groupBy("doc", "variant")
+    depths = F.sequence(F.min("depth"), F.max("depth"))
+    rows = rows.agg(F.first("text").alias("text"), depths.alias("depths"))
+    return rows.mapInArrow(build_sets, "doc long, size long, tokens array<long>, bands array<long>")
 
 
 def probe_plans(sets: DataFrame, holes: Pigeonholes) -> DataFrame:
@@ -160,52 +193,104 @@ def probe_plans(sets: DataFrame, holes: Pigeonholes) -> DataFrame:
     return compacted(buckets.per_bucket(by_doc, count, _ENTRY, partial(_plan, holes=holes), schema))
 
 
+def _with_variants(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("variant", F.xxhash64("text"))
+
+
+def _describe(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> pa.RecordBatch:
+    tokens, sizes = shingle_sets(batch["text"], width)
+    subsets = holes.divide(tokens, sizes)
+    filled = row_sums(subsets.sizes > 0, subsets.offsets)
+    spare = filled - holes.units(sizes[subsets.rows], subsets.bands)
+    downwards = np.lexsort([-subsets.bands, subsets.rows])
+    visits, offsets = np.bincount(subsets.rows, minlength=len(sizes)), offsets_of(sizes)
+    name, check = (row_sums(terms, offsets).view(np.int64) for terms in (tokens, scramble(tokens)))
+    descriptions = {
+        "doc": batch["doc"],
+        "variant": batch["variant"],
+        "size": sizes,
+        "name": name,
+        "check": check,
+        "bytes": pc.binary_length(batch["text"]).cast(pa.int32()),
+        "spare": to_lists(spare[downwards], visits),
+    }
+    return pa.record_batch(descriptions)
+
+
 def _filled_subsets(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> np.ndarray:
-    subsets = holes.divide(*shingle_sets(batch["text"], width))
+    tokens, sizes = shingle_sets(batch["text"], width)
+    subsets = holes.divide(tokens, sizes)
     is_filled = subsets.sizes > 0
     filled = row_sums(is_filled, subsets.offsets)
     return buckets.records_of(
-        np.dtype([("key", "u8"), ("doc", "i8"), ("band", "i8")]),
+        np.dtype([("key", "u8"), ("doc", "i8"), ("depth", "i8")]),
         filled.sum(),
         key=subsets.keys[is_filled],
         doc=np.repeat(batch["doc"].to_numpy()[subsets.rows], filled),
-        band=np.repeat(subsets.bands, filled),
+        depth=np.repeat(band_of(sizes[subsets.rows]) - subsets.bands, filled),
     )
 
 
+def _holders(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """For each sighting, the holders of all sightings with its key."""
+    _, subset = np.unique(keys, return_inverse=True)
+    return np.minimum(np.bincount(subset, holders), _UNCOUNTED)[subset]
+
+
+def _shared_sightings(sightings: np.ndarray) -> np.ndarray:
+    """The visit of each sighting whose subset a copy or a possible partner has too."""
+    keys, holders, at_home = sightings["key"].copy(), sightings["holders"], sightings["depth"] == 0
+    tied = np.flatnonzero(repeated(keys))
+    # A visitor can only be paired with a set at home, and no such set is a copy of it.
+    meets_resident = np.isin(keys[tied], keys[tied[at_home[tied]]])
+    tied = tied[meets_resident]
+    holders[tied] = np.where(at_home[tied], _holders(keys[tied], holders[tied]), _UNCOUNTED)
+    found = sightings[np.where(at_home, holders > 1, holders == _UNCOUNTED)]
+    return buckets.records_of(_VISIT, len(found), **{name: found[name] for name in _VISIT.names})
+
+
 def _count_shared(sightings: np.ndarray) -> pa.RecordBatch:
-    """A row per document with its number of shared subsets in each band."""
-    order = np.lexsort([sightings["band"], sightings["doc"]])
-    doc, band = sightings["doc"][order], sightings["band"][order].astype(np.int64)
-    visits = run_offsets(doc, band)
-    doc, band = doc[visits[:-1]], band[visits[:-1]]
-    tallies = pa.StructArray.from_arrays([band, np.diff(visits)], ["band", "shared"])
-    docs = run_offsets(doc)
-    return pa.record_batch({"doc": doc[docs[:-1]], "shared": to_lists(tallies, np.diff(docs))})
-
-
-def _screen(batch: pa.RecordBatch, holes: Pigeonholes, width: int) -> pa.RecordBatch:
-    """Describe sets, and keep the tokens of those with too few unshared subsets in a band."""
+    """The number of ``shared`` subsets for each visit and number of holders."""
+    order = np.lexsort([sightings[name] for name in ("holders", "depth", "doc")])
+    doc, depth, holders = (sightings[name][order] for name in ("doc", "depth", "holders"))
+    runs = run_offsets(doc, depth, holders)
+    tallies = {
+        "doc": doc[runs[:-1]],
+        "depth": depth[runs[:-1]].astype(np.int32),
+        "holders": holders[runs[:-1]].astype(np.int32),
+        "shared": np.diff(runs),
+    }
+    return pa.record_batch(tallies)
+
+
+def _screen(firsts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The visits (``doc``, ``variant``, ``depth``) that share more subsets than they can spare."""
+    each_visit = F.posexplode("spare").alias("depth", "spare")
+    with_others = F.col("holders") > F.least("copies", F.lit(_UNCOUNTED - 1))
+    return (
+        firsts.select("doc", "variant", "copies", each_visit)
+        .join(shared.hint("shuffle_hash"), ["doc", "depth"], "left")
+        .groupBy("doc", "depth", "variant", "spare")
+        .agg(F.sum(F.when(with_others, F.col("shared")).otherwise(0)).alias("shared"))
+        .where("shared > spare")
+        .select("doc", "variant", "depth")
+    )
+
+
+def _sets_with_bands(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     tokens, sizes = shingle_sets(batch["text"], width)
-    subsets = holes.divide(tokens, sizes)
-    counted, counts = from_lists(batch["shared"])
-    shared = np.zeros((len(sizes), 64), np.int64)
-    shared[rows_of(counts), counted.field("band").to_numpy()] = counted.field("shared").to_numpy()
-
-    own = row_sums(subsets.sizes > 0, subsets.offsets) - shared[subsets.rows, subsets.bands]
-    in_play = np.zeros(len(sizes), bool)
-    in_play[subsets.rows[own < holes.units(sizes[subsets.rows], subsets.bands)]] = True
-    kept = to_lists(tokens[np.repeat(in_play, sizes)].view(np.int64), sizes * in_play)
-    offsets = offsets_of(sizes)
-    name, check = (row_sums(terms, offsets).view(np.int64) for terms in (tokens, scramble(tokens)))
-    columns = [batch["doc"], sizes, name, check, pc.if_else(in_play, kept, None)]
-    return pa.record_batch(columns, names=["doc", "size", "name", "check", "tokens"])
+    depths, visits = from_lists(batch["depths"])
+    bands = np.repeat(band_of(sizes), visits) - depths.to_numpy().astype(np.int64)
+    columns = [batch["doc"], sizes, to_lists(tokens.view(np.int64), sizes), to_lists(bands, visits)]
+    return pa.record_batch(columns, names=["doc", "size", "tokens", "bands"])
 
 
 def _entries(batch: pa.RecordBatch, holes: Pigeonholes) -> np.ndarray:
-    """The subsets of some sets, empty ones included, followed by their deletions."""
+    """The subsets of some sets in their bands, empty ones included, and then their deletions."""
     tokens, sizes = from_lists(batch["tokens"])
-    subsets = holes.divide(tokens.to_numpy().view(np.uint64), sizes)
+    bands, counts = from_lists(batch["bands"])
+    visits = rows_of(counts), bands.to_numpy()
+    subsets = holes.divide(tokens.to_numpy().view(np.uint64), sizes, visits)
     segments = np.diff(subsets.offsets)
     entries = buckets.records_of(
         _ENTRY,

@@ -110,6 +110,35 @@ def test_each_crowd_of_near_copies_finds_its_own_centre(spark, rng):
     assert len({visit.doc for visit in hubs if visit.hub == visit.doc % 3}) > 0.98 * len(texts)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_set_is_indexed_only_where_it_may_have_a_partner(spark, rng, partitions):
+    copied, edited, cut = prose(rng, 80), prose(rng, 80), prose(rng, 72)
+    texts = [*[copied] * 6, edited, edited, [*edited, "x"], cut, cut[:64]]
+    join = JaccardJoin.of(documents(spark, enumerate(map(" ".join, texts)), partitions))
+    assert_same_rows(join.sets.select("doc"), [(6,), (8,), (9,), (10,)])
+    assert_same_rows(join.plans.select("doc", "band"), [(6, 7), (8, 7), (9, 6), (10, 6)])
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_no_number_of_copies_hides_a_partner(spark, rng, partitions):
+    texts, expected = [], []
+    for copies in (2, 253, 254, 255, 256, 1_100):
+        words, first = prose(rng, 66), len(texts)
+        texts += [*[words] * copies, words + prose(rng, 1 + 4 * (copies % 2))]
+        expected += [(doc, first) for doc in range(first, len(texts))]
+    groups = JaccardJoin.of(documents(spark, enumerate(map(" ".join, texts)), partitions)).groups()
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+
+
+def test_groups_of_repeated_ids_and_missing_values(spark, rng):
+    long, short = " ".join(prose(rng, 54)), " ".join(prose(rng, 24))
+    rows = [(1, long), (1, long), (1, long.upper()), (1, short), (1, None), (2, f"{long} x")]
+    rows += [(3, short), (4, f"{short} x"), (5, None), (5, ""), (6, ""), (None, long)]
+    expected = [(1, 50, 1, 1), (2, 51, 1, 2), (3, 20, 3, 3), (4, 21, 3, 4)]
+    groups = JaccardJoin.of(documents(spark, rows)).groups()
+    assert_same_rows(groups, [*expected, (5, 0, 5, 5), (6, 0, 6, 6)])
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(200_004)]
     texts = [" ".join(words[:length]) for length in (200_004, 150_004, 112_503)]
