@@ -18,11 +18,12 @@ from dataclasses import dataclass, field, replace
 from enum import Enum
 from operator import le, lt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from featureloom.functions.columns import ColumnOrName, as_column, mapped
+from featureloom.functions.hashing import hash_bucket
 from featureloom.functions.values import flag
 from featureloom.operators.keyed import join_null_safe
 from featureloom.session import shuffle_tasks
@@ -98,6 +99,12 @@ def nearest_known(value: ColumnOrName, reach: Reach = Reach.EARLIER) -> Fold:
     )
 
 
+def key_bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """Deals keys into two buckets per segment, so that only hot keys fill one beyond a segment."""
+    buckets = min(2 * shuffle_tasks(spark) * _SEGMENTS_PER_TASK, MAX_CUTS)
+    return hash_bucket(F.struct(*keys), buckets)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and sorted ascending by ``order``. Create one with ``plan``.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +47,17 @@ def count_violations(frame: DataFrame, rules: Mapping[str, Column], unique: str)
     return counts.select("rule_name", "violations", "checked_rows", rate.alias("violation_rate"))
 
 
-def with_verdicts(candidates: DataFrame, definitions: DataFrame) -> DataFrame:
+def with_verdicts(
+    candidates: DataFrame,
+    definitions: DataFrame,
+    row_count: int | None = None,
+    most_per_key: int | None = None,
+) -> DataFrame:
     """Feature log rows with a ``verdict``: the first rule that they break, or ``accepted``.
 
     Of the otherwise valid rows that share entity, feature and time, only the newest is accepted.
+    The candidates' ``row_count`` saves a pass over them, and so may ``most_per_key``, a bound on
+    the rows that share entity, feature and time.
     """
     rules = definitions.select(
         "feature_name", "min_value", "max_value", "allow_null", F.lit(True).alias("registered")
@@ -66,12 +74,16 @@ def with_verdicts(candidates: DataFrame, definitions: DataFrame) -> DataFrame:
     checked = look_up(candidates, rules, ["feature_name"], "left").select(
         *FEATURE_LOG.names, verdict.alias("verdict")
     )
-    timeline = Timeline.plan(
-        checked,
-        [*VERSION_KEY, "verdict"],
-        ["created_at", "feature_value", "source", "feature_id"],
-        row_count=candidates.count(),
+    plan = partial(
+        Timeline.plan,
+        keys=[*VERSION_KEY, "verdict"],
+        order=["created_at", "feature_value", "source", "feature_id"],
+        row_count=candidates.count() if row_count is None else row_count,
     )
+    # A plan made without rows reads nothing, and is right if every key fits one of its segments.
+    timeline = plan(checked.limit(0))
+    if most_per_key is None or most_per_key > timeline.segment_rows:
+        timeline = plan(checked)
     ranked = timeline.accumulate(checked, {"no": running_count(), "of": running_count(Reach.ALL)})
     superseded = (F.col("verdict") == ACCEPTED) & (F.col("no") < F.col("of"))
     final = F.when(superseded, "repeated_key").otherwise(F.col("verdict"))

@@ -18,7 +18,7 @@ from datetime import date, datetime
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,13 +64,29 @@ def batch_times(name: str) -> list[datetime]:
     return [datetime.strptime(part, _TIME_IN_NAMES) for part in name.split("-")[1:]]
 
 
-def content_name(rows: DataFrame) -> str:
+@dataclass(frozen=True)
+class Content:
+    """What one pass over some rows tells, in whatever order they come. Create one with ``of``."""
+
+    row_count: int
+    largest_group: int
+    digest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *groups: Column) -> Content:
+        """Count and hash the rows. Only ``largest_group`` depends on how they are grouped."""
+        # Variants cannot be hashed, and only repeat a text column here.
+        names = [field.name for field in rows.schema if field.dataType != VARIANT]
+        row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names)).cast("decimal(38,0)")
+        parts = rows.groupBy(*groups).agg(F.count("*").alias("rows"), F.sum(row_hash).alias("hash"))
+        totals = parts.agg(F.sum("rows"), F.max("rows"), F.sum("hash")).first()
+        return cls(*(int(total or 0) for total in totals))
+
+
+def content_name(rows: DataFrame | Content) -> str:
     """A batch name for work that is identified by its rows, in whatever order they come."""
-    # Variants cannot be hashed, and only repeat a text column here.
-    names = [field.name for field in rows.schema if field.dataType != VARIANT]
-    row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names))
-    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"rows-{count}-{int(digest or 0) % 2**64:016x}"
+    content = rows if isinstance(rows, Content) else Content.of(rows)
+    return f"rows-{content.row_count}-{content.digest % 2**64:016x}"
 
 
 def month_of(moment: datetime) -> date:

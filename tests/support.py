@@ -85,8 +85,8 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def writing_stages(spark, action: Callable[[], object]) -> list:
-    """Run an action, and return Spark's metrics for each of its stages that wrote rows to files."""
+def stages_of(spark, action: Callable[[], object]) -> list:
+    """Run an action, and return Spark's metrics for each of its stages."""
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -97,8 +97,12 @@ def writing_stages(spark, action: Callable[[], object]) -> list:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     numbers = sorted({number for job in jobs for number in job.stageIds})
-    stages = map(engine.statusStore().lastStageAttempt, numbers)
-    return [stage for stage in stages if stage.outputRecords()]
+    return list(map(engine.statusStore().lastStageAttempt, numbers))
+
+
+def writing_stages(spark, action: Callable[[], object]) -> list:
+    """Run an action, and return Spark's metrics for each of its stages that wrote rows to files."""
+    return [stage for stage in stages_of(spark, action) if stage.outputRecords()]
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

@@ -1,6 +1,7 @@
 """Adding to the feature log and reading it back."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from featureloom.operators import serving
 from featureloom.operators.activity import recent_activity
 from featureloom.operators.point_in_time import join_as_of
+from featureloom.operators.timeline import MIN_SEGMENT_ROWS_SETTING, Timeline
 from featureloom.operators.versions import known_values, unpivot_features
 from featureloom.plans.selection import derive_fallback_target
 from featureloom.plans.serving import latest_feature_values, serve_training_set
 from featureloom.schemas import CUSTOMERS, FEATURE_DEFINITIONS, FEATURE_LOG, LABELS, TRANSACTIONS
-from featureloom.sources.tables import Table
+from featureloom.session import session_settings
+from featureloom.sources.tables import Table, content_name
 from featureloom.store.feature_log import REJECTED_FEATURES, FeatureLog
 from tests.shop import PAYMENTS, TODAY
 from tests.support import (
@@ -21,6 +24,7 @@ from tests.support import (
     at,
     frame,
     log_row,
+    stages_of,
     stop_before_write,
     write_parquet,
     writing_stages,
@@ -163,6 +167,46 @@ def test_validation_stores_the_newest_of_repeated_rows_and_quarantines_the_rest(
     )
 
 
+def validated(spark, rows, folder, max_value=9.0, batch=None) -> list:
+    definitions = frame(spark, FEATURE_DEFINITIONS, [("visits", None, None, 2.0, max_value, False)])
+    stored = FeatureLog(folder / "log")
+    return stored.append_validated(rows, definitions, folder / "rejected", batch).collect()
+
+
+def test_validation_reads_twice_and_judges_once(spark, folder, tmp_path):
+    rows = [log_row(f"e{number}", "visits", 3.0, "2025-10-01") for number in range(20_000)]
+    write_parquet(tmp_path / "candidates.parquet", FEATURE_LOG, rows)
+    candidates = spark.read.parquet(str(tmp_path / "candidates.parquet"))
+    with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "100"}):
+        stages = stages_of(spark, lambda: validated(spark, candidates, folder))
+    assert 2 <= sum(stage.inputRecords() for stage in stages) / len(rows) < 2.1
+    assert 1 <= sum(stage.shuffleReadRecords() for stage in stages) / len(rows) < 1.1
+
+
+@pytest.mark.parametrize("batch", [None, "named"])
+def test_validation_cuts_crowded_and_missing_keys(spark, folder, as_if_large, batch):
+    rows = [log_row("a", "visits", 2.0 + number % 5, "2025-10-01") for number in range(60)]
+    rows += [log_row(f"e{number}", "visits", 3.0, "2025-10-01") for number in range(40)]
+    candidates = frame(spark, FEATURE_LOG, rows + [()] * 30)
+    accumulate = Timeline.accumulate
+    with patch.object(Timeline, "accumulate", autospec=True, side_effect=accumulate) as spy:
+        counts = validated(spark, candidates, folder, batch=batch)
+    assert len(spy.call_args.args[0].cuts_by_key_hash) == 2
+    expected = [("visits", "accepted", 41), ("visits", "repeated_key", 59)]
+    assert_same_rows(counts, [*expected, (None, "missing_key", 30)])
+
+
+def test_validation_of_a_stored_batch_counts_what_was_stored(spark, log, folder):
+    first = validated(spark, log, folder)
+    assert_same_rows(validated(spark, log, folder, max_value=0.0), first)
+    assert FeatureLog(folder / "log").batches() == [content_name(log)]
+
+
+def test_validation_of_no_rows_counts_nothing(spark, folder):
+    assert validated(spark, frame(spark, FEATURE_LOG, []), folder) == []
+    assert FeatureLog(folder / "log").batches() == ["rows-0-0000000000000000"]
+
+
 def test_a_backfill_fills_only_the_gaps_and_equals_nightly_runs(spark, folder):
     stored, payments = FeatureLog(folder), frame(spark, TRANSACTIONS, PAYMENTS)
     nights = [at("2025-10-07 10:00") + timedelta(days=number) for number in range(7)]
