op4 (search_neighbours): skip work that cannot change a query's result

Symptom: The neighbour search took 1,083 CPU seconds a GB, 819 of them in Python.
Evidence: The search stage took 18 task seconds, against about 1 for each scan. A profile shows each query visiting every slot of its widest radii to find a few more codes, then subtracting and squaring nearly every vector of the shard to keep ten.
Fix: The substring tables still retrieve the codes, but once a radius has more slots than there are codes missing, those codes are tested directly; tables and codes use narrower integers. Dot products with a margin for rounding rule out far rows, so exact distances are worked out only for rows that can be among the nearest.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 194 -> 161 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4189 -> 1204 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 346 -> 95 s, peak JVM execution memory of a task 157 -> 157 MB; with hot keys, at 0.6 GB of input CPU 167 -> 148 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,7 +5,8 @@ Vectors become binary codes through rotations learned by iterative quantization
 in fewer than ``m * (s + 1)`` bits differ in at most ``s`` bits of some substring, so probing every
 index within ``s`` bits retrieves every code within that radius. The radius grows until it holds
 enough codes. Every code retrieved on the way is then reranked by its exact distance, since the few
-bits in which near copies differ say little about which of them is nearest.
+bits in which near copies differ say little about which of them is nearest. Dot products bound these
+distances, so that only the few which can be among the nearest are worked out in full.
 
 Rows are dealt into shards of bounded size by a hash of their id, which also spreads copies of one
 vector. Queries go to the shards in bounded blocks, so nothing is broadcast but the rotations.
@@ -14,6 +15,7 @@ vector. Queries go to the shards in bounded blocks, so nothing is broadcast but
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,6 +33,7 @@ from featureloom.llm.shipping import prepare_executors
 NEIGHBOURS = "query_id long, rank int, vec_id long, distance double"
 
 _QUANTIZATION_ROUNDS = 20
+_QUERIES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -86,12 +89,15 @@ class MultiIndex:
     """One table per substring, from its value to the codes that have it."""
 
     def __init__(self, codes: np.ndarray, bits: int):
-        self._codes, self._bits = codes, bits
+        self._count, self._bits = len(codes), bits
+        self._substrings = np.ascontiguousarray(codes.T, np.min_scalar_type((1 << bits) - 1))
         self._tables = np.arange(codes.shape[1]) << bits
         slots = (codes + self._tables).ravel()
-        self._sizes = np.bincount(slots, minlength=codes.shape[1] << bits)
-        self._starts = offsets_of(self._sizes)
-        self._entries = np.argsort(slots, kind="stable") // codes.shape[1]
+        # Look-ups jump about, so narrow tables that stay in the processor's cache are faster.
+        narrow = np.min_scalar_type(len(codes))
+        self._sizes = np.bincount(slots, minlength=codes.shape[1] << bits).astype(narrow)
+        self._starts = offsets_of(self._sizes).astype(np.min_scalar_type(len(slots)))
+        self._entries = (np.argsort(slots, kind="stable") // codes.shape[1]).astype(narrow)
 
     def nearest(self, code: np.ndarray, count: int) -> np.ndarray:
         """All codes within the smallest Hamming radius that holds ``count`` of them."""
@@ -100,20 +106,35 @@ class MultiIndex:
 
     def probe(self, code: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """All codes retrieved until the ``count`` nearest are certain, and their distances."""
-        count = min(count, len(self._codes))
-        distances = np.full(len(self._codes), np.inf)
+        count, own = min(count, self._count), code.astype(self._substrings.dtype)[:, None]
+        distances, is_missing = np.full(self._count, np.inf), np.ones(self._count, bool)
         for flipped in range(self._bits + 1):
-            slots = ((code[:, None] ^ _masks(self._bits, flipped)) + self._tables[:, None]).ravel()
-            is_new = np.zeros(len(self._codes), bool)
-            is_new[self._entries[ranges(self._starts[slots], self._sizes[slots])]] = True
-            new = np.flatnonzero(is_new & np.isinf(distances))
-            distances[new] = np.bitwise_count(self._codes[new] ^ code).sum(axis=1)
-            certain = distances[distances < len(code) * (flipped + 1)]
-            if len(certain) >= count:
+            new = self._candidates(code, flipped, is_missing)
+            differences = np.bitwise_count(self._substrings.take(new, axis=1) ^ own)
+            is_within = differences.min(axis=0) <= flipped
+            new = new[is_within]
+            distances[new] = differences.sum(axis=0, dtype=np.int32)[is_within]
+            is_missing[new] = False
+            if np.count_nonzero(distances < len(code) * (flipped + 1)) >= count:
                 break
-        found = np.flatnonzero(np.isfinite(distances))
+        found = np.flatnonzero(~is_missing)
         return found, distances[found]
 
+    def _candidates(self, code: np.ndarray, flipped: int, is_missing: np.ndarray) -> np.ndarray:
+        """Missing codes, including all that differ in ``flipped`` bits of some substring.
+
+        A wide radius has very many slots, which list mostly codes that are known already. Once the
+        slots outnumber the missing codes, those are all handed over instead.
+        """
+        masks = _masks(self._bits, flipped)
+        if np.count_nonzero(is_missing) < len(code) * len(masks):
+            return np.flatnonzero(is_missing)
+        slots = ((code + self._tables)[:, None] ^ masks).ravel()
+        listed = self._entries.take(ranges(self._starts.take(slots), self._sizes.take(slots)))
+        is_listed = np.zeros(self._count, bool)
+        is_listed[listed.astype(np.intp)] = True
+        return np.flatnonzero(is_listed & is_missing)
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -149,9 +170,11 @@ def nearest_neighbours(
             ids, vectors, targets = shard["id"].to_numpy(), _matrix(shard), _matrix(block)
             index = MultiIndex(coder.substrings(vectors, bits), bits)
             codes, repeats = coder.substrings(targets, bits), len(ids) - len(np.unique(ids))
-            for query, target, code in zip(block["id"].to_numpy(), targets, codes):
+            query_ids, bounds = block["id"].to_numpy(), _squared_distance_bounds(vectors, targets)
+            for query, target, code, (lower, upper) in zip(query_ids, targets, codes, bounds):
                 near, _ = index.probe(code, k * settings.reranked_per_neighbour + 1)
                 near = near[ids[near] != query] if exclude_own_id else near
+                near = _contenders(near, lower, upper, k + repeats)
                 best, distances = _rerank(ids[near], _distances(vectors, near, target), k, repeats)
                 found.append((np.full(len(best), query), best, distances))
         names = ["query_id", "vec_id", "distance"]
@@ -183,6 +206,34 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return from_lists(table["vector"])[0].to_numpy().astype(float).reshape(table.num_rows, -1)
 
 
+def _squared_distance_bounds(
+    vectors: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each target, a lower and an upper bound on its squared distance from every vector.
+
+    ``|v|² + |t|² - 2 v·t`` is cheap but loses digits for near copies. The margin covers its
+    rounding and that of ``_distances``, underflow included.
+    """
+    squares, limits = np.einsum("ij,ij->i", vectors, vectors), np.finfo(float)
+    rounding = 4 * (vectors.shape[1] + 4) * limits.eps
+    for first in range(0, len(targets), _QUERIES_AT_ONCE):
+        some = targets[first : first + _QUERIES_AT_ONCE]
+        for target, products in zip(some, some @ vectors.T):
+            both = squares + target @ target
+            estimates, margins = both - 2 * products, rounding * both + limits.tiny
+            yield estimates - margins, estimates + margins
+
+
+def _contenders(rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, count: int) -> np.ndarray:
+    """The rows without those that are sure to be farther than ``count`` others.
+
+    A bound that has overflowed is not a number, and rules nothing out.
+    """
+    if len(rows) <= count:
+        return rows
+    return rows[~(lower[rows] > np.partition(upper[rows], count)[count])]
+
+
 def _distances(vectors: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
     differences = vectors[rows]
     differences -= target

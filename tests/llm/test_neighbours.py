@@ -1,10 +1,12 @@
 """Nearest neighbours by multi-index hashing."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from featureloom.llm import neighbours
 from featureloom.llm.neighbours import BinaryCoder, MultiIndex, SearchSettings, nearest_neighbours
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -23,6 +25,36 @@ def test_probing_retrieves_every_code_within_the_radius(count):
         assert index.nearest(code, count).tolist() == np.flatnonzero(distances <= radius).tolist()
 
 
+@pytest.mark.parametrize("size", [1, 255, 256, 8_000])
+def test_wide_probes_retrieve_by_substring_without_visiting_every_slot(size):
+    random = np.random.default_rng(size)
+    codes = random.integers(0, 2**12, (size, 20), dtype=np.uint32)
+    index = MultiIndex(codes, 12)
+    for code in random.integers(0, 2**12, (5, 20), dtype=np.uint32):
+        flips = np.bitwise_count(codes ^ code)
+        radius = np.sort(flips.sum(axis=1))[:400][-1] // 20
+        with patch.object(neighbours, "ranges", wraps=neighbours.ranges) as look_ups:
+            found, distances = index.probe(code, 400)
+        assert found.tolist() == np.flatnonzero(flips.min(axis=1) <= radius).tolist()
+        assert distances.tolist() == flips[found].sum(axis=1).tolist()
+        assert all(len(call.args[0]) <= size for call in look_ups.call_args_list)
+
+
+@pytest.mark.parametrize(
+    ("scale", "offset", "most"),
+    [(1, 0, 12), (1e-3, 10, 12), (1e-6, 1e6, 600), (1e-165, 0, 600), (1e160, 0, 600)],
+)
+def test_only_rows_that_can_be_nearest_get_exact_distances(scale, offset, most):
+    vectors = np.random.default_rng(3).normal(size=(300, 64)).repeat(2, axis=0) * scale + offset
+    rows, targets = np.arange(len(vectors)), vectors[::15]
+    with np.errstate(all="ignore"):
+        for target, bounds in zip(targets, neighbours._squared_distance_bounds(vectors, targets)):
+            contenders = neighbours._contenders(rows, *bounds, 10)
+            distances = neighbours._distances(vectors, rows, target)
+            assert set(rows[distances <= np.sort(distances)[9]]) <= set(contenders)
+            assert len(contenders) <= most
+
+
 def test_the_learned_rotation_quantizes_better_than_a_random_one():
     random = np.random.default_rng(0)
     turn = np.linalg.qr(random.normal(size=(8, 8)))[0]
