op6 (group_near_duplicates): stop reshuffling the probe plans

Symptom: The probe plans, which hold long arrays of index keys, went through two shuffles that did no work.
Evidence: They were rebalanced before being stored. For verification they were shuffled by document and band, and at once again by document to meet their sets. On 0.10 GB the join wrote 634 MB of shuffle in 57 exchanges.
Fix: Store the plans where they are made, and join the sets by document and band too, so that one partitioning serves both joins.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 959 -> 864 s, shuffle 5.57 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.71 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4843 -> 4190 s, shuffle 62.17 -> 43.29 GB, spill 0.00 -> 0.00 GB, read 31.58 -> 26.39 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 955 -> 1008 s, shuffle 3.65 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.89 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -79,7 +79,7 @@ class JaccardJoin:
             firsts, text_bytes = members.where("doc = first"), total(described, F.col("bytes"))
             sets = stored(screened_sets(texts, firsts, text_bytes, holes, shingle_words), for_sets)
         members = members.drop("variant", "spare", "copies")
-        return cls(holes, members, sets.drop("bands"), probe_plans(sets, holes), block_weight)
+        return cls(holes, members, sets, probe_plans(sets, holes), block_weight)
 
     def groups(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
@@ -139,7 +139,7 @@ class JaccardJoin:
     def _verified_spokes(self, visits: DataFrame) -> DataFrame:
         """The links ``a``, ``b`` from sets to their hubs."""
         spokes = visits.where("doc != hub").select("doc", "hub")
-        hubs = self.sets.toDF("hub", "hub_size", "hub_tokens")
+        hubs = self.sets.drop("bands").toDF("hub", "hub_size", "hub_tokens")
         pairs = look_up(self.sets.join(spokes.hint("shuffle_hash"), "doc"), hubs, ["hub"])
         overlap = F.size(F.array_intersect("tokens", "hub_tokens")).cast("long")
         pairs = pairs.where(self.holes.is_similar(overlap, F.col("size"), F.col("hub_size")))
@@ -176,8 +176,10 @@ class JaccardJoin:
         planned = self.plans.drop("size").join(placed.hint("shuffle_hash"), ["doc", "band"])
 
         tasks = stored(_tasks(_meetings(planned), places, self.block_weight))
-        work = look_up(planned.join(sets, "doc"), tasks, ["block"]).select(
-            *("host", "batch", "block", "is_host", "band", *sets.columns),
+        # With a row per visit, the sets are joined by the key that the plans are partitioned by.
+        sets = sets.withColumn("band", F.explode("bands")).drop("bands")
+        work = look_up(planned.join(sets, ["doc", "band"]), tasks, ["block"]).select(
+            *("host", "batch", "block", "is_host", *sets.columns),
             F.when(F.col("is_host"), F.col("entries")).otherwise(F.col("probes")).alias("keys"),
             F.coalesce("component", "doc").alias("component"),
         )

@@ -1,5 +1,6 @@
 """The Jaccard join, its partition filter, and connected components."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
@@ -10,8 +11,9 @@ import pytest
 from featureloom.llm.components import connected_components
 from featureloom.llm.near_duplicates import JaccardJoin, drop_near_duplicates
 from featureloom.llm.pigeonhole import Pigeonholes, allocate
+from featureloom.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -139,6 +141,14 @@ def test_groups_of_repeated_ids_and_missing_values(spark, rng):
     assert_same_rows(groups, [*expected, (5, 0, 5, 5), (6, 0, 6, 6)])
 
 
+def test_verification_shuffles_the_probe_plans_once(spark, rng):
+    words = prose(rng, 40)
+    join = JaccardJoin.of(documents(spark, enumerate(map(" ".join, [words, words[1:]]))))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", physical_plan(join.links()), re.M)
+    assert sum("probes" in columns for columns in shuffled) == 1
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(200_004)]
     texts = [" ".join(words[:length]) for length in (200_004, 150_004, 112_503)]
